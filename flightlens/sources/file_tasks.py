@@ -77,7 +77,11 @@ class _StoredFile(io.RawIOBase):
         return True
 
     def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        return self._file.seek(offset, whence)
+        try:
+            return self._file.seek(offset, whence)
+        except ValueError as error:
+            # zipfile probes before the start of short archives and expects this kind of error.
+            raise OSError(str(error)) from error
 
     def readinto(self, buffer: memoryview) -> int:
         try:

@@ -16,9 +16,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table's files as a stream with its declared schema."""
+    if escape_glob(data_dir) != data_dir:
+        raise ValueError(f"Spark's file stream repeats rows if a path looks like a glob: {data_dir}")
     # A file stream takes a folder or a pattern; the braces make a single file a pattern too.
-    pattern = f"{escape_glob(data_dir)}/{{{name}.parquet}}"
-    return spark.readStream.schema(INPUT_TABLES[name]).parquet(pattern)
+    return spark.readStream.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,9 +55,11 @@ def ingest_arriving_files(
         return clean(bind_records(blocks, RAW_COLUMNS, keep=["file_path"]))
 
     def store(arrived: DataFrame) -> None:
-        # An empty file starts a batch but has no row in it, and it too needs its status.
+        # An empty file starts a batch but has no row in it, and it too needs its status. And if a
+        # path in the batch has square brackets, Spark's file stream names every file repeatedly.
         empty = list_files(table.spark, root, pattern).where("size_bytes = 0")
-        load_listed_files(arrived.unionByName(empty.select(*arrived.columns)), table, to_rows)
+        files = arrived.unionByName(empty.select(*arrived.columns)).distinct()
+        load_listed_files(files, table, to_rows)
 
     return run.for_each_batch(arriving_files(table.spark, root, pattern, files_per_batch), store)
 
