@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.delays import row_per_cause, sum_or_zero, total_delay
-from flightlens.operators.columns import keep_all_filled
+from flightlens.operators.columns import keep_all_filled, keep_any_filled, with_row_for_each
 from flightlens.operators.ordering import top_per_group, with_running_total
 from flightlens.schemas import CAUSES, ROUTE
 
@@ -71,24 +71,22 @@ def costliest_routes(flights: DataFrame, count: int = 10) -> DataFrame:
 
 def distance_fit(flights: DataFrame) -> DataFrame:
     """The least-squares line of each cause on distance, and Pearson's correlation."""
-
-    def fit(cause: str) -> dict[str, Column]:
-        def varies(name: str, other: str) -> Column:
-            # Exact, where a variance in floating point might only come close to zero.
-            paired = F.when(F.col(other).isNotNull(), F.col(name))
-            return F.min(paired) < F.max(paired)
-
-        pair = (cause, "distance")
-        has_line = varies("distance", cause)
-        spread = F.sqrt(F.regr_sxx(*pair) * F.regr_syy(*pair))
-        return {
-            "flights": F.regr_count(*pair),
-            "slope": F.when(has_line, F.regr_slope(*pair)),
-            "intercept": F.when(has_line, F.regr_intercept(*pair)),
-            "correlation": F.when(has_line & varies(*pair), F.regr_sxy(*pair) / spread),
-        }
-
-    return flights.select(row_per_cause(fit))
+    pair = ("delay", "distance")
+    # Comparing extremes is exact, where a variance in floating point might only come close to zero.
+    delay_varies, has_line = (F.min(name) < F.max(name) for name in pair)
+    spread = F.stddev_pop("delay") * F.stddev_pop("distance")
+    values = keep_any_filled(flights, CAUSES).unpivot("distance", list(CAUSES), "cause", "delay")
+    fits = (
+        keep_all_filled(values)
+        .groupBy("cause")
+        .agg(
+            F.count("*").alias("flights"),
+            F.when(has_line, F.regr_slope(*pair)).alias("slope"),
+            F.when(has_line, F.regr_intercept(*pair)).alias("intercept"),
+            F.when(has_line & delay_varies, F.covar_pop(*pair) / spread).alias("correlation"),
+        )
+    )
+    return with_row_for_each(fits, "cause", CAUSES).fillna(0, ["flights"])
 
 
 def carrier_percentiles(flights: DataFrame) -> DataFrame:

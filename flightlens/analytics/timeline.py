@@ -29,8 +29,9 @@ def clock_offsets(flights: DataFrame) -> DataFrame:
     The anchor is the busiest airport of its connected part of the network; offsets under different
     anchors cannot be compared. An offset follows the best attested chain of routes from the anchor,
     so a few wrong clocks are outvoted. ``flights`` counts the airport's usable flights and
-    ``agreeing_share`` is the part of them that fits the result. A low share points to an airport
-    that changes its clocks on other dates than its neighbours: run each season separately then.
+    ``agreeing_share`` is the part of them that fits the result. A low share marks an id that
+    stands for several places, or an airport that does not follow its neighbours' daylight saving;
+    for the latter, run each season separately.
     """
     evidence = _evidence(flights)
     # Each airport starts as its own anchor. The least struct has the busiest anchor, and among

@@ -21,16 +21,14 @@ def split_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
 
 
-def field_value_sql(field: str) -> str:
-    """SQL for the text of one element of ``split_fields``; an empty field is null."""
-    return f"""replace(nullif({field}, ''), '""', '"')"""
+def field_value(field: Column) -> Column:
+    """The text that an element of ``split_fields`` stands for; an empty field is null."""
+    return F.when(field != "", _undouble_quotes(field))
 
 
 def header_names(header: Column) -> Column:
     """The names in a header line, without outer spaces; none for a null header."""
-    names = F.transform(
-        split_fields(header), lambda name: F.trim(F.replace(name, F.lit('""'), F.lit('"')))
-    )
+    names = F.transform(split_fields(header), lambda name: F.trim(_undouble_quotes(name)))
     return F.coalesce(names, F.array())
 
 
@@ -70,5 +68,9 @@ def field_positions(keys: Column, wanted: Sequence[str]) -> Column:
     )
 
 
+def _undouble_quotes(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))
+
+
 def _occurrences(keys: Column, name: Column) -> Column:
     return F.size(keys) - F.size(F.array_remove(keys, name))

@@ -59,6 +59,17 @@ def lookup(values: Mapping[str, float], key: Column, default: float) -> Column:
     return F.coalesce(F.try_element_at(table, key.cast("string")), F.lit(default))
 
 
+def invert_symmetric(matrix: np.ndarray) -> np.ndarray:
+    """A generalised inverse, which also exists where factors cannot be told apart.
+
+    ``inv`` and ``solve`` are no alternative: with some OpenBLAS builds they deadlock in a process
+    that has forked, as PySpark does to start its JVM.
+    """
+    sizes = np.sqrt(np.maximum(np.diag(matrix), 1))
+    scale = np.outer(sizes, sizes)
+    return np.linalg.pinv(matrix / scale, rcond=1e-12, hermitian=True) / scale
+
+
 class NormalEquations:
     """The sufficient statistics of ``rows`` for the non-null numeric ``targets``."""
 
@@ -84,13 +95,13 @@ class NormalEquations:
         counts = zip(self._levels, self._counts[0])
         return {level: float(count) for (name, level), count in counts if name == factor}
 
-    def fit(self, factors: Sequence[str], shrinkage: float) -> dict[str, AdditiveFit]:
+    def fit(self, factors: Sequence[str], shrinkage: float = 0) -> dict[str, AdditiveFit]:
         """Fit each target on ``factors``, as if every level had ``shrinkage`` more average rows."""
         used = [0, *(i for i, (factor, _) in enumerate(self._levels) if factor in factors)]
         counts, sums = self._counts[np.ix_(used, used)], self._sums[used]
         penalty = np.full(len(used), float(shrinkage))
-        penalty[0] = 0 if self.row_count else 1
-        inverse = np.linalg.inv(counts + np.diag(penalty))
+        penalty[0] = 0
+        inverse = invert_symmetric(counts + np.diag(penalty))
         degrees_of_freedom = float((inverse * counts).sum())
 
         fits = {}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,12 +20,21 @@ DISTANCE_BAND_MILES = 250
 # with a handful of bad flights does not come out worst.
 PRIOR_FLIGHTS = 200
 
-# Just enough shrinkage to make the comparison of models unique.
-_NO_SHRINKAGE = 1e-3
-
-_FINDING = """cause string, factor string, flights bigint, levels int, explained_share double,
-              explained_share_alone double, f_statistic double, effect_spread double,
-              worst_level string, worst_effect double"""
+_FINDING = pa.schema(
+    {
+        "cause": pa.string(),
+        "factor": pa.string(),
+        "factor_rank": pa.int32(),
+        "flights": pa.int64(),
+        "levels": pa.int32(),
+        "explained_share": pa.float64(),
+        "explained_share_alone": pa.float64(),
+        "f_statistic": pa.float64(),
+        "effect_spread": pa.float64(),
+        "worst_level": pa.string(),
+        "worst_effect": pa.float64(),
+    }
+)
 
 
 def factor_columns() -> dict[str, Column]:
@@ -51,29 +61,39 @@ def rank_factors(flights: DataFrame) -> DataFrame:
     factors = factor_columns()
     flown = flights.where(~is_cancelled()).withColumns(factors).fillna(0, list(CAUSES))
     equations = NormalEquations(flown, list(factors), CAUSES)
-    findings = flights.sparkSession.createDataFrame(_findings(equations, list(factors)), _FINDING)
-    order = Window.partitionBy("cause").orderBy(F.desc("explained_share"), F.desc("f_statistic"), "factor")
-    rank = F.row_number().over(order).alias("factor_rank")
-    return findings.select("cause", "factor", rank, *findings.columns[2:])
+    findings = pa.Table.from_pylist(list(_findings(equations, list(factors))), _FINDING)
+    strongest_first = Window.partitionBy("cause").orderBy(
+        F.desc("explained_share"), F.desc("f_statistic"), "factor"
+    )
+    rank = F.row_number().over(strongest_first)
+    return flights.sparkSession.createDataFrame(findings).withColumn("factor_rank", rank)
 
 
-def _findings(equations: NormalEquations, factors: list[str]) -> Iterator[tuple]:
+def _findings(equations: NormalEquations, factors: list[str]) -> Iterator[dict]:
     count = equations.row_count
-    empty, full = (equations.fit(used, _NO_SHRINKAGE) for used in ([], factors))
+    empty, full = equations.fit([]), equations.fit(factors)
     shrunk = equations.fit(factors, PRIOR_FLIGHTS)
     for factor in factors:
-        alone = equations.fit([factor], _NO_SHRINKAGE)
-        without = equations.fit([other for other in factors if other != factor], _NO_SHRINKAGE)
+        alone = equations.fit([factor])
+        without = equations.fit([other for other in factors if other != factor])
         weights = equations.level_counts(factor)
         for cause in CAUSES:
             total = empty[cause].residual_squares
             share, f_statistic = full[cause].gain_over(without[cause], count, total)
-            share_alone, _ = alone[cause].gain_over(empty[cause], count, total)
             effects = shrunk[cause].effects[factor]
             worst = max(effects, key=effects.get, default=None)
-            shares = (share, share_alone, f_statistic)
-            sizes = (_spread(effects, weights), worst, effects.get(worst))
-            yield (cause, factor, count, len(weights), *shares, *sizes)
+            yield {
+                "cause": cause,
+                "factor": factor,
+                "flights": count,
+                "levels": len(weights),
+                "explained_share": share,
+                "explained_share_alone": alone[cause].gain_over(empty[cause], count, total)[0],
+                "f_statistic": f_statistic,
+                "effect_spread": _spread(effects, weights),
+                "worst_level": worst,
+                "worst_effect": effects.get(worst),
+            }
 
 
 def _spread(effects: dict[str, float], weights: dict[str, float]) -> float | None:

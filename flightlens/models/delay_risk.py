@@ -64,7 +64,7 @@ class DelayRiskModel:
             weightCol="weight",
             regParam=1 / (TYPICAL_EFFECT**2 * (count + 2)),
             standardization=False,
-            tol=1e-5,
+            tol=1e-3,
         ).fit(_with_features(cells.unionByName(prior, allowMissingColumns=True)))
         rates = {str(hour): late / total for hour, total, late in hours if hour is not None}
         return cls(classifier, delayed / count if count else 0.5, rates)

@@ -57,3 +57,9 @@ def keep_all_filled(rows: DataFrame, names: Sequence[str] | None = None) -> Data
     """Keep rows with a value in every named column, by default all; the test reaches the scan."""
     names = rows.columns if names is None else names
     return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "true")
+
+
+def with_row_for_each(summary: DataFrame, name: str, labels: Sequence[str]) -> DataFrame:
+    """One row per label of the column ``name``; labels that the summary lacks get nulls."""
+    expected = summary.sparkSession.tvf.explode(F.lit(list(labels))).toDF(name)
+    return expected.join(summary, name, "left")

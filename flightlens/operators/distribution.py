@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.scratch import checkpoint
@@ -42,18 +42,31 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), parts)
 
 
+def core_count(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a scan has tasks for at most half of the cores."""
+    return 2 * scan.rdd.getNumPartitions() <= core_count(scan)
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that would leave half the cores idle; larger scans are not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    """Spread a scan that ``leaves_cores_idle``; larger scans are not shuffled."""
+    return scan.repartition(core_count(scan)) if leaves_cores_idle(scan) else scan
+
+
+def plan_tasks(work: DataFrame, size: Column | str = "size_bytes") -> tuple[int, int]:
+    """How many tasks to use for rows that each stand for ``size`` bytes, and the bytes per task."""
+    count, total = work.agg(F.count("*"), F.sum(size)).first()
+    total = (total or 0) + count * _OPEN_COST_BYTES
+    tasks = max(1, min(core_count(work), total // _OPEN_COST_BYTES), math.ceil(total / TASK_BYTES))
+    return tasks, total // tasks
 
 
-def spread_by_size(work: DataFrame, size: str = "size_bytes") -> DataFrame:
-    """Deal out rows that each stand for ``size`` bytes of file work, in tasks of even load.
+def spread_by_size(work: DataFrame, size: Column | str = "size_bytes") -> DataFrame:
+    """Deal out rows that each stand for ``size`` bytes of work.
 
     Spark would judge by the size of the rows themselves and give them all to one task.
     """
-    count, total = work.agg(F.count("*"), F.sum(F.col(size) + _OPEN_COST_BYTES)).first()
-    cores = work.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil((total or 0) / TASK_BYTES))
-    return work.repartition(max(1, min(count, tasks)))
+    return work.repartition(plan_tasks(work, size)[0])

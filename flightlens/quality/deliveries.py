@@ -15,6 +15,7 @@ CAST_OUTCOMES = ("missing", "unreadable", "out_of_range", "truncated", "intact")
 
 # Roughly what one pair of file names weighs as a row.
 _PAIR_BYTES = 256
+_FILES_PER_PORTION = 64
 
 
 def reconcile(raw: DataFrame) -> DataFrame:
@@ -52,17 +53,12 @@ def file_overlaps(raw: DataFrame) -> DataFrame:
         .groupBy("files")
         .agg(F.count("*").alias("flights"))
     )
-    members = file_sets.select("*", F.posexplode("files").alias("position", "file_a"))
-    totals = members.groupBy("file_a").agg(F.sum("flights").alias("flights_a"))
-    partners = members.selectExpr(
-        "file_a", "flights", "slice(files, position + 2, size(files)) AS later_files"
-    ).withColumn("size_bytes", F.size("later_files").cast("bigint") * _PAIR_BYTES)
-    pairs = (
-        spread_by_size(partners.where("size_bytes > 0"))
-        .select("file_a", F.explode("later_files").alias("file_b"), "flights")
-        .groupBy("file_a", "file_b")
-        .agg(F.sum("flights").alias("shared_flights"))
+    totals = (
+        file_sets.select(F.explode("files").alias("file_a"), "flights")
+        .groupBy("file_a")
+        .agg(F.sum("flights").alias("flights_a"))
     )
+    pairs = _shared_flights(file_sets.where("size(files) > 1"))
     overlap = F.col("shared_flights") / F.least("flights_a", "flights_b")
     return (
         pairs.join(totals, "file_a")
@@ -118,3 +114,18 @@ def arrival_progress(raw: DataFrame) -> DataFrame:
     month = Window.partitionBy("flight_month")
     so_far = F.sum("records").over(month.orderBy("delivery_date"))
     return days.withColumn("arrived_share", so_far / F.sum("records").over(month))
+
+
+def _shared_flights(file_sets: DataFrame) -> DataFrame:
+    """Credit each set's ``flights`` to its pairs of files. A large set is dealt out in portions."""
+    portions = file_sets.withColumn(
+        "start", F.expr(f"explode(sequence(1, size(files) - 1, {_FILES_PER_PORTION}))")
+    ).selectExpr("flights", "slice(files, start, size(files)) AS files")
+    pair_count = F.expr(f"bigint(size(files)) * least(size(files), {_FILES_PER_PORTION})")
+    return (
+        spread_by_size(portions, pair_count * _PAIR_BYTES)
+        .selectExpr("*", f"posexplode(slice(files, 1, {_FILES_PER_PORTION})) AS (index, file_a)")
+        .withColumn("file_b", F.expr("explode(slice(files, index + 2, size(files)))"))
+        .groupBy("file_a", "file_b")
+        .agg(F.sum("flights").alias("shared_flights"))
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flightlens.functions.clocks import is_valid_clock
 from flightlens.functions.delays import sum_or_zero
 from flightlens.functions.text_values import quoted
-from flightlens.operators.columns import keep_all_filled
+from flightlens.operators.columns import keep_all_filled, with_row_for_each
 from flightlens.operators.distribution import union_all
 from flightlens.operators.ordering import with_running_total
 from flightlens.schemas import ACTUALS, CAUSES, CLOCKS
@@ -41,9 +41,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         .agg(*measures)
         for names in by_type.values()
     )
-    # A table without rows has no values to count, but it still has its columns.
-    names = rows.sparkSession.tvf.explode(F.lit(rows.columns)).toDF("column_name")
-    return names.join(profiles, "column_name", "left").fillna(0)
+    return with_row_for_each(profiles, "column_name", rows.columns).fillna(0)
 
 
 def flight_rules() -> dict[str, Column]:

@@ -1,11 +1,20 @@
-"""The Spark session that the command line runs its jobs in."""
+"""Starting a Spark session, and working within one that belongs to the caller."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Keeps a stream that runs for months from piling up checkpoints that it no longer needs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; the master and resources come from ``spark-submit``.
@@ -13,4 +22,24 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     Library functions work in any session, with ANSI mode on or off and in any time zone.
     """
     builder = SparkSession.builder.appName("flightlens")
-    return builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session has no value for."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def run_side_by_side(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> None:
+    """Submit independent steps at once, under the caller's job group, and wait for all of them."""
+    with ThreadPoolExecutor() as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
+            running.result()

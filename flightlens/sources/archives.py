@@ -7,21 +7,20 @@ then streams the accepted members. Inflating twice is far cheaper than storing t
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.functions import csv_text
-from flightlens.operators.distribution import TASK_BYTES, spread_by_size
+from flightlens.operators.distribution import core_count, plan_tasks, spread_by_size
 from flightlens.schemas import RAW_COLUMNS
 from flightlens.scratch import checkpoint
 from flightlens.sources import file_tasks
 from flightlens.sources.csv_files import bind_records
 from flightlens.sources.listing import list_files
 
-LARGE_MEMBER_BYTES = 8 << 20
+LARGE_MEMBER_BYTES = 2 << 20
 
 _MEMBERS = "member_no: int, member: string, size_bytes: bigint, header: string, records: bigint"
 _INSPECTED = f"archive_path string, uri string, members array<struct<{_MEMBERS}>>"
@@ -72,29 +71,28 @@ def csv_members(inspected: DataFrame) -> DataFrame:
 def read_members(members: DataFrame) -> DataFrame:
     """Cut members into blocks of lines for ``bind_records``.
 
-    A compressed stream can only be inflated from its start, by one task. If a member is more than
-    a core's fair share of the work, that task does nothing else: its blocks are shuffled to others.
+    A compressed stream can only be inflated from its start, by one task. If a member is a large
+    part of one core's work, that task only inflates it, and its blocks are shuffled to the others.
     """
-    cores = members.sparkSession.sparkContext.defaultParallelism
-    total, largest = members.agg(F.sum("size_bytes"), F.max("size_bytes")).first()
-    fair_share = max(LARGE_MEMBER_BYTES, (total or 0) // cores)
+    tasks, task_bytes = plan_tasks(members)
+    core_bytes = tasks * task_bytes // core_count(members)
+    is_large = F.col("size_bytes") > max(LARGE_MEMBER_BYTES, core_bytes // 4)
 
     def blocks(chosen: DataFrame) -> DataFrame:
-        return file_tasks.run_task(_deal_out(chosen), file_tasks.read_members, _BLOCK, 32)
+        return file_tasks.run_task(_deal_out(chosen, tasks), file_tasks.read_members, _BLOCK)
 
-    if (largest or 0) <= fair_share:
+    if members.where(is_large).isEmpty():
         return blocks(members)
-    is_large = F.col("size_bytes") > fair_share
-    shared = blocks(members.where(is_large)).repartition(max(cores, math.ceil(total / TASK_BYTES)))
+    shared = blocks(members.where(is_large)).repartition(tasks)
     return blocks(members.where(~is_large)).unionByName(shared)
 
 
 def unpack_members(members: DataFrame, target: Column) -> DataFrame:
     """Write each member to the URI ``target``; returns their ``size_bytes`` and ``sha256``."""
-    work = _deal_out(members.withColumn("target", target))
+    work = _deal_out(members.withColumn("target", target), plan_tasks(members)[0])
     return checkpoint(file_tasks.run_task(work, file_tasks.unpack_members, _UNPACKED))
 
 
-def _deal_out(members: DataFrame) -> DataFrame:
+def _deal_out(members: DataFrame, tasks: int) -> DataFrame:
     """Share members among tasks, ordered so that a task opens each archive once."""
-    return spread_by_size(members.drop("header")).sortWithinPartitions("uri", "member_no")
+    return members.drop("header").repartition(tasks).sortWithinPartitions("uri", "member_no")

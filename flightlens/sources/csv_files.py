@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from flightlens.functions import csv_text
 from flightlens.functions.text_values import quoted
-from flightlens.operators.distribution import spread_by_size, use_all_cores
+from flightlens.operators.distribution import core_count, plan_tasks, spread_by_size
 from flightlens.schemas import RAW_COLUMNS
 from flightlens.sources import file_tasks
 from flightlens.sources.listing import list_files
 
-SPLIT_BYTES = 8 << 20
+SPLITS_PER_TASK = 8
+MIN_SPLIT_BYTES = 1 << 20
 BLOCK_LINES = 2000
 
 _BLOCK = "file_path string, header string, block_no bigint, lines array<string>"
@@ -47,22 +48,26 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 def read_blocks(listing: DataFrame) -> DataFrame:
     """Cut the listed files into blocks. A large file is shared among many tasks."""
-    starts = F.expr(f"sequence(0, greatest(size_bytes - 1, 0), {SPLIT_BYTES})")
-    ranges = listing.select("path", "uri", "size_bytes", F.explode(starts).alias("start"))
-    ranges = ranges.withColumn("stop", F.least(F.col("start") + SPLIT_BYTES, "size_bytes"))
-    ranges = spread_by_size(ranges.withColumn("size_bytes", F.col("stop") - F.col("start")))
-    return file_tasks.run_task(ranges, file_tasks.read_ranges, _BLOCK, batch_rows=32)
+    tasks, task_bytes = plan_tasks(listing)
+    split = max(MIN_SPLIT_BYTES, task_bytes // SPLITS_PER_TASK)
+    starts = F.expr(f"explode(sequence(0, greatest(size_bytes - 1, 0), {split}))")
+    ranges = listing.withColumn("start", starts).selectExpr(
+        "path", "uri", "start", f"least(start + {split}, size_bytes) AS stop"
+    )
+    return file_tasks.run_task(ranges.repartition(tasks), file_tasks.read_ranges, _BLOCK)
 
 
 def read_headers(listing: DataFrame) -> DataFrame:
     """Add each listed file's ``header`` without reading its records."""
-    files = spread_by_size(listing.withColumn("_read_bytes", F.lit(0)), "_read_bytes")
     schema = f"{listing.schema.toDDL()}, header string"
-    return file_tasks.run_task(files.drop("_read_bytes"), file_tasks.read_headers, schema)
+    return file_tasks.run_task(spread_by_size(listing, F.lit(0)), file_tasks.read_headers, schema)
 
 
 def stored_blocks(files: DataFrame) -> DataFrame:
-    """Cut files that are kept as rows of ``file_path`` and ``content`` into blocks."""
+    """Cut files that are kept as rows of ``file_path`` and ``content`` into blocks.
+
+    A row cannot be split as a file can, so the blocks are shuffled to share out a large one.
+    """
     body = F.regexp_replace("content", _UP_TO_HEADER, "$1")
     lines = F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
     texts = files.select("file_path", _stored_header().alias("header"), lines.alias("lines"))
@@ -70,9 +75,9 @@ def stored_blocks(files: DataFrame) -> DataFrame:
         F.sequence(F.lit(1), F.size("lines"), F.lit(BLOCK_LINES)),
         lambda first: F.slice("lines", first, BLOCK_LINES),
     )
-    return use_all_cores(
-        texts.select("file_path", "header", F.posexplode(pieces).alias("block_no", "lines"))
-    )
+    blocks = texts.select("file_path", "header", F.posexplode(pieces).alias("block_no", "lines"))
+    tasks = max(core_count(files), files.rdd.getNumPartitions())
+    return blocks.repartition(tasks, "file_path", "block_no")
 
 
 def stored_headers(files: DataFrame) -> DataFrame:
@@ -94,11 +99,10 @@ def bind_records(blocks: DataFrame, columns: Sequence[str], keep: Sequence[str])
     headed = blocks.withColumn("keys", csv_text.column_keys(F.col("header")))
     headed = headed.withColumn("positions", csv_text.field_positions(F.col("keys"), columns))
     records = record_lines(headed).withColumn("fields", csv_text.split_fields(F.col("line")))
-    values = [
-        f"{csv_text.field_value_sql(f'get(fields, positions[{index}])')} AS {quoted(name)}"
-        for index, name in enumerate(columns)
-    ]
-    return records.selectExpr(*keep, *values)
+    # One loop over the columns, since code for each would be too long for the JVM to compile.
+    bound = F.transform("positions", lambda at: csv_text.field_value(F.get("fields", at)))
+    values = [f"get(bound, {index}) AS {quoted(name)}" for index, name in enumerate(columns)]
+    return records.withColumn("bound", bound).selectExpr(*keep, *values)
 
 
 def record_lines(blocks: DataFrame) -> DataFrame:

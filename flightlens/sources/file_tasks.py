@@ -28,7 +28,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Rows = Iterator[dict]
 
-BLOCK_BYTES = 1 << 20
+# A row holds at most about one block of text, so these two bound the memory of a task.
+BLOCK_BYTES = 256 << 10
+BATCH_ROWS = 128
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _URI = re.compile(r"(?s)([a-z0-9+.-]+):(?://([^/]*))?(/.*)")
@@ -36,14 +38,12 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
-def run_task(
-    rows: DataFrame, task: Callable[[Rows], Rows], schema: str, batch_rows: int = 1024
-) -> DataFrame:
+def run_task(rows: DataFrame, task: Callable[[Rows], Rows], schema: str) -> DataFrame:
     """Apply ``task`` to each partition's rows and hand its output to Spark in Arrow batches."""
 
     def on_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         output = task(row for frame in frames for row in frame.to_dict("records"))
-        while batch := list(itertools.islice(output, batch_rows)):
+        while batch := list(itertools.islice(output, BATCH_ROWS)):
             yield pd.DataFrame(batch)
 
     return rows.mapInPandas(on_partition, schema)

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.folders import escape_glob
-from flightlens.operators.distribution import use_all_cores
+from flightlens.operators.distribution import (
+    TASK_BYTES,
+    core_count,
+    leaves_cores_idle,
+    use_all_cores,
+)
 from flightlens.schemas import INPUT_TABLES
 
 
@@ -14,14 +19,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table's files as a stream with its declared schema."""
-    if escape_glob(data_dir) != data_dir:
-        raise ValueError(f"Spark's file stream repeats rows if a path looks like a glob: {data_dir}")
-    # A file stream takes a folder or a pattern; the braces make a single file a pattern too.
-    return spark.readStream.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
 def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed fact table: one row per flight."""
     return read_table(spark, data_dir, "on_time_performance")
@@ -30,3 +27,23 @@ def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered records as text, spread so that converting them keeps every core busy."""
     return use_all_cores(read_table(spark, data_dir, "flight_extracts"))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table's files as a stream with its declared schema.
+
+    A backlog is taken in batches of about one task per core, so a restart repeats little work.
+    """
+    if escape_glob(data_dir) != data_dir:
+        raise ValueError(f"A file stream would repeat rows; this path looks like a glob: {data_dir}")
+    batch_bytes = spark.sparkContext.defaultParallelism * TASK_BYTES
+    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
+    # A file stream takes a folder or a pattern; the braces make a single file a pattern too.
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def stream_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``read_extracts`` as a stream."""
+    records = stream_table(spark, data_dir, "flight_extracts")
+    is_small = leaves_cores_idle(read_table(spark, data_dir, "flight_extracts"))
+    return records.repartition(core_count(records)) if is_small else records

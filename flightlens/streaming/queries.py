@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.plans.fact_table import parquet_facts
 from flightlens.scratch import scratch_folder
-from flightlens.sources.tables import read_table, stream_table
+from flightlens.sources.tables import read_table, stream_extracts, stream_table
 from flightlens.streaming import boards, gates
 from flightlens.streaming.runner import StreamRun
 
@@ -18,7 +18,7 @@ from flightlens.streaming.runner import StreamRun
 def stream_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep both delay analyses current while text records stream in and are cleaned."""
     report = boards.report_table(spark, scratch_folder(spark, "report"))
-    records = stream_table(spark, data_dir, "flight_extracts")
+    records = stream_extracts(spark, data_dir)
     boards.keep_report_current(records, report, _first_run(spark)).awaitTermination()
     return report.read()
 
@@ -34,7 +34,7 @@ def stream_airport_delay_windows(spark: SparkSession, data_dir: str) -> DataFram
 def stream_dedup_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each cleaned flight on once, however often and in whichever files it is delivered."""
     table = parquet_facts(spark, scratch_folder(spark, "flights"))
-    records = stream_table(spark, data_dir, "flight_extracts")
+    records = stream_extracts(spark, data_dir)
     gates.pass_on_once(records, table, _first_run(spark)).awaitTermination()
     return table.read()
 
@@ -43,7 +43,7 @@ def stream_key_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divert arriving flights that name an unknown airport or carrier, and list them."""
     path = scratch_folder(spark, "checked")
     gates.divert_unknown_keys(
-        stream_table(spark, data_dir, "flight_extracts"),
+        stream_extracts(spark, data_dir),
         read_table(spark, data_dir, "master_coordinates"),
         read_table(spark, data_dir, "carrier_decode"),
         path,

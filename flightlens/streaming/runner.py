@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flightlens.scratch import temporary_copy
+from flightlens.session import default_settings
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -27,20 +27,18 @@ class StreamRun:
     interval: str | None = None
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a query. Its state goes to RocksDB, unless the session names another store.
+        """Start a query, with its state in one RocksDB per core unless the session says otherwise.
 
         No row is too late for these jobs, so state never expires and must not be bound by the heap.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        if spark.conf.get(_STATE_STORE_SETTING, None):
-            return writer.start()
+        defaults = {
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        }
         # A query copies the session's settings as it starts.
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.unset(_STATE_STORE_SETTING)
+        with default_settings(spark, defaults):
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def for_each_batch(
         self, stream: DataFrame, store: Callable[[DataFrame], object], mode: str = "append"

@@ -86,8 +86,8 @@ def test_fields_come_back_as_the_standard_library_wrote_them(spark, records, quo
     text = io.StringIO()
     csv.writer(text, quoting=quoting).writerows(records)
     lines = frame(spark, schema_of(line=STRING), [{"line": x} for x in text.getvalue().splitlines()])
-    split = lines.select(csv_functions.split_fields(F.col("line")).alias("fields"))
-    values = split.selectExpr(f"transform(fields, f -> {csv_functions.field_value_sql('f')})")
+    fields = csv_functions.split_fields(F.col("line"))
+    values = lines.select(F.transform(fields, csv_functions.field_value))
     assert [row[0] for row in values.collect()] == [[v or None for v in r] for r in records]
 
 
@@ -111,7 +111,8 @@ def test_every_line_is_in_exactly_one_range(tmp_path, split):
 
 
 def test_checks_agree_on_real_and_stored_files(spark, tmp_path, awkward_dir, monkeypatch):
-    monkeypatch.setattr(csv_files, "SPLIT_BYTES", 3000)
+    monkeypatch.setattr(csv_files, "MIN_SPLIT_BYTES", 3000)
+    monkeypatch.setattr(csv_files, "SPLITS_PER_TASK", 10_000)
     stored = {row["file_path"]: row["content"] for row in awkward_tables.build()["landed_files"]}
     listing = list_files(spark, write_files(tmp_path, stored), "**.csv")
     blocks = csv_files.read_blocks(listing)

@@ -3,6 +3,9 @@
 import datetime
 import json
 import random
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -127,6 +130,15 @@ def test_additive_fit_equals_ridge_regression(spark, monkeypatch):
     assert fit.residual_squares == pytest.approx(((data.y - design @ solution) ** 2).sum())
 
 
+def test_solving_does_not_hang_in_a_process_that_has_forked():
+    script = """
+import numpy, subprocess
+from flightlens.models.additive import invert_symmetric
+subprocess.run("true", preexec_fn=lambda: None)
+invert_symmetric(numpy.eye(500) + 1)"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[1], check=True, timeout=60)
+
+
 def test_a_factor_that_only_stands_in_for_another_explains_nothing(spark):
     draw, rows = random.Random(5), []
     for _ in range(4000):
