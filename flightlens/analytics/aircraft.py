@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from flightlens.functions.clocks import minutes_between
 from flightlens.functions.delays import total_delay
 from flightlens.operators.columns import keep_all_filled
 from flightlens.operators.corrections import IDENTITY, RECENCY, current_flights, flight_versions
@@ -13,18 +14,19 @@ from flightlens.operators.ordering import latest_per_key
 AIRCRAFT_DAY = ("tail_number", "flightdate")
 LEG = (*AIRCRAFT_DAY, "crsdeptime")
 
+_ARRIVAL = ("destairportid", "crsarrtime", "cancelled", "delay")
+_LONGEST_OVERLAP_MINUTES = 360
+
 
 def legs(raw: DataFrame) -> DataFrame:
     """The current flights, with at most one per aircraft, date and scheduled departure.
 
     An aircraft's day thus has no more legs than a clock has readings, whatever was delivered.
     """
-    versions = flight_versions(raw, ["tail_number"]).select(
-        *IDENTITY,
-        *RECENCY,
-        *("tail_number", "crsdeptime", "crsarrtime", "destairportid", "lateaircraftdelay"),
-        "cancelled",
-        total_delay().alias("delay"),
+    versions = (
+        flight_versions(raw, ["tail_number"])
+        .withColumn("delay", total_delay())
+        .select(*IDENTITY, *RECENCY, "tail_number", "crsdeptime", "lateaircraftdelay", *_ARRIVAL)
     )
     return latest_per_key(keep_all_filled(current_flights(versions), LEG), LEG, RECENCY)
 
@@ -54,5 +56,34 @@ def knock_on_chains(raw: DataFrame) -> DataFrame:
     )
 
 
+def turnaround_risk(raw: DataFrame, band_minutes: int = 15) -> DataFrame:
+    """How often a delayed arrival makes the next leg late, by scheduled time on the ground.
+
+    A turnaround is two successive legs that both flew and meet at one airport, so that both clocks
+    are local to it. ``ground_minutes`` is the start of its band; an overlapping schedule has less
+    than 0. ``pass_on_rate`` is the share of delayed arrivals after which the next leg reported
+    late-aircraft delay.
+    """
+    day = _in_flying_order()
+    inbound = {f"inbound_{name}": F.lag(name).over(day) for name in _ARRIVAL}
+    ground = minutes_between("inbound_crsarrtime", "crsdeptime", earliest=-_LONGEST_OVERLAP_MINUTES)
+    band = (F.floor(ground / band_minutes) * band_minutes).cast("int")
+    arrived_late = F.col("inbound_delay") > 0
+    knock_on = F.when(arrived_late & (F.col("lateaircraftdelay") > 0), F.col("lateaircraftdelay"))
+    return (
+        legs(raw)
+        .withColumns(inbound)
+        .where("originairportid = inbound_destairportid AND NOT (cancelled OR inbound_cancelled)")
+        .where(ground.isNotNull())
+        .groupBy(band.alias("ground_minutes"))
+        .agg(
+            F.count("*").alias("turnarounds"),
+            F.count_if(arrived_late).alias("delayed_arrivals"),
+            F.try_divide(F.count(knock_on), F.count_if(arrived_late)).alias("pass_on_rate"),
+            F.avg(knock_on).alias("avg_knock_on_minutes"),
+        )
+    )
+
+
 def _in_flying_order() -> WindowSpec:
     return Window.partitionBy(*AIRCRAFT_DAY).orderBy("crsdeptime")

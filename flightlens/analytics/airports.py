@@ -19,7 +19,7 @@ from flightlens.scratch import checkpoint
 
 
 def geographic_totals(flights: DataFrame, airports: DataFrame, areas: DataFrame) -> DataFrame:
-    """Flights and minutes per cause at each ``geo_level``: departure airport, area, country, all."""
+    """Flights and minutes per cause at each ``geo_level``: origin airport, area, country, all."""
     per_airport = checkpoint(
         flights.groupBy(F.col("originairportid").alias("airportid")).agg(
             F.count("*").alias("flights"), *(F.sum(c).alias(f"{c}_minutes") for c in CAUSES)
@@ -40,7 +40,7 @@ def geographic_totals(flights: DataFrame, airports: DataFrame, areas: DataFrame)
 
 
 def daily_totals(flights: DataFrame) -> DataFrame:
-    """Departures per airport and day: how many, how many cancelled or delayed, and their minutes."""
+    """Departures per airport and day: how many, how many cancelled or delayed, and by how much."""
     day = ["originairportid", "flightdate"]
     return (
         keep_all_filled(flights, day)
@@ -74,14 +74,15 @@ def rolling_delay(flights: DataFrame, days: int = 7) -> DataFrame:
 
 
 def disrupted_runs(flights: DataFrame, factor: int = 2) -> DataFrame:
-    """Unbroken runs of days on which an airport's affected share is over ``factor`` times its usual.
+    """Runs of days on which an airport's affected share is over ``factor`` times its usual one.
 
     A flight is affected if it is cancelled or delayed. A day without flights ends a run.
     """
     airport = Window.partitionBy("originairportid")
     # The shares are compared by cross-multiplying decimals, which is exact at any count.
     affected, count = (F.col(c).cast("decimal(19,0)") for c in ("affected_flights", "flights"))
-    disrupted = affected * F.sum(count).over(airport) > count * factor * F.sum(affected).over(airport)
+    all_affected, all_flights = F.sum(affected).over(airport), F.sum(count).over(airport)
+    disrupted = affected * all_flights > count * factor * all_affected
     run = F.unix_date("flightdate") - F.row_number().over(airport.orderBy("flightdate"))
     days = daily_totals(flights)
     return (
@@ -105,7 +106,8 @@ def congestion_profile(flights: DataFrame, reach: int = 30) -> DataFrame:
     Departures are counted per scheduled minute and summed in a sliding window over one airport's
     day. Minutes near midnight also appear in the neighbouring day, to be counted there.
     """
-    minute = F.unix_date("flightdate").cast("bigint") * MINUTES_PER_DAY + clock_minutes("crsdeptime")
+    midnight = F.unix_date("flightdate").cast("bigint") * MINUTES_PER_DAY
+    minute = midnight + clock_minutes("crsdeptime")
     slots = (
         scheduled_flights(keep_all_filled(flights, ["originairportid"]))
         .select("originairportid", "nasdelay", minute.alias("minute"))
@@ -125,7 +127,8 @@ def congestion_profile(flights: DataFrame, reach: int = 30) -> DataFrame:
             sum_or_zero("nasdelay").alias("nas_minutes"),
         )
     )
-    near = Window.partitionBy("originairportid", "day").orderBy("minute").rangeBetween(-reach, reach)
+    airport_day = Window.partitionBy("originairportid", "day")
+    near = airport_day.orderBy("minute").rangeBetween(-reach, reach)
     return (
         slots.withColumn("nearby_departures", F.sum("flights").over(near) - 1)
         .where(F.col("day") == F.floor(F.col("minute") / MINUTES_PER_DAY))

@@ -39,7 +39,8 @@ def chart_series(flights: str) -> str:
     )
     return f"""
         WITH reported AS MATERIALIZED (
-            FROM ({flights}) WHERE cancelled IS NOT NULL OR coalesce({each("$", CAUSES)}) IS NOT NULL)
+            FROM ({flights})
+            WHERE cancelled IS NOT NULL OR coalesce({each("$", CAUSES)}) IS NOT NULL)
         {series}"""
 
 
@@ -149,7 +150,8 @@ WHERE scheduled_departure IS NOT NULL"""
 
 GEOGRAPHIC_TOTALS = f"""
 SELECT CASE grouping(countrycode, wac, airportid)
-           WHEN 0 THEN 'airport' WHEN 1 THEN 'area' WHEN 3 THEN 'country' ELSE 'all' END AS geo_level,
+           WHEN 0 THEN 'airport' WHEN 1 THEN 'area' WHEN 3 THEN 'country' ELSE 'all'
+       END AS geo_level,
        countrycode, wac, airportid, count(*) AS flights,
        {each("coalesce(sum($), 0)::BIGINT AS $_minutes", CAUSES)}
 FROM (SELECT countrycode, airportwac AS wac, originairportid AS airportid, {each("$", CAUSES)}
@@ -203,7 +205,8 @@ FROM (SELECT *, count(*) OVER (
 GROUP BY ALL"""
 
 TAXI_TIMES = f"""
-SELECT airportid, phase, count(*) AS flights, avg(minutes) AS avg_minutes, max(minutes) AS max_minutes
+SELECT airportid, phase, count(*) AS flights, avg(minutes) AS avg_minutes,
+       max(minutes) AS max_minutes
 FROM (SELECT originairportid AS airportid, 'out' AS phase,
              (wheelsoff_min - deptime_min + 1440) % 1440 AS minutes FROM {FLIGHTS} WHERE flown
       UNION ALL
@@ -231,6 +234,32 @@ FROM (FROM legs WHERE follows_on) leg ASOF JOIN (FROM legs WHERE NOT follows_on)
     AND leg.crsdeptime > root.crsdeptime
 GROUP BY ALL"""
 
+TURNAROUND_RISK = f"""
+WITH legs AS MATERIALIZED (
+    SELECT *, {_DELAY} AS delay, {each(_CLOCK_MINUTES, CLOCKS)},
+           row_number() OVER (PARTITION BY tail_number, flightdate ORDER BY crsdeptime) AS leg_no
+    FROM ({_LEGS})
+)
+SELECT (b.crsdeptime_min - a.crsarrtime_min + 1800) % 1440 // 15 * 15 - 360 AS ground_minutes,
+       count(*) AS turnarounds, count(*) FILTER (a.delay > 0) AS delayed_arrivals,
+       avg(if(b.lateaircraftdelay > 0, 1, 0)) FILTER (a.delay > 0) AS pass_on_rate,
+       avg(b.lateaircraftdelay) FILTER (a.delay > 0 AND b.lateaircraftdelay > 0)
+           AS avg_knock_on_minutes
+FROM legs a JOIN legs b USING (tail_number, flightdate)
+WHERE b.leg_no = a.leg_no + 1 AND b.originairportid = a.destairportid
+  AND NOT a.cancelled AND NOT b.cancelled AND ground_minutes IS NOT NULL
+GROUP BY ground_minutes"""
+
+PADDING_BY_ROUTE = """
+SELECT operating_airline, originairportid, destairportid, count(*) AS flights,
+       avg(crselapsedtime) AS avg_scheduled_minutes,
+       avg(crselapsedtime - actualelapsedtime) AS avg_padding_minutes,
+       avg(if(actualelapsedtime > crselapsedtime, 1, 0)) AS overrun_share
+FROM on_time_performance
+WHERE cancelled IS NOT TRUE AND crselapsedtime > 0 AND actualelapsedtime > 0
+  AND COLUMNS('airline|airportid') IS NOT NULL
+GROUP BY ALL"""
+
 PASSENGER_MINUTES = f"""
 SELECT year, month, uniquecarrier, sum(passengers)::BIGINT AS passengers,
        coalesce(sum(passengers) FILTER (delay IS NOT NULL), 0)::BIGINT AS matched_passengers,

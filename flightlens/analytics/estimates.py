@@ -48,7 +48,8 @@ def distinct_flights(flights: DataFrame, precision_bits: int = 16) -> DataFrame:
     overall = months.agg(
         sum_or_zero("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch")
     )
-    estimate = F.least(F.hll_sketch_estimate("sketch"), "row_count").alias("distinct_flights")
+    # Once a sketch has been merged, even with itself, its estimate ignores the order of the rows.
+    estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).alias("distinct_flights")
     both = months.unionByName(overall, allowMissingColumns=True)
     return both.select("month_start", "row_count", estimate)
 

@@ -14,7 +14,7 @@ from flightlens.scratch import checkpoint
 
 
 def flown_routes(flights: DataFrame) -> DataFrame:
-    """One-way routes from ``src`` to another ``dst``, their flights (``weight``) and least miles."""
+    """One-way routes from ``src`` to another ``dst``: flights (``weight``) and least ``miles``."""
     flown = flights.where(~is_cancelled() & (F.col("originairportid") != F.col("destairportid")))
     routes = flown.groupBy(*ROUTE).agg(F.count("*"), F.min("distance"))
     return checkpoint(routes.toDF("src", "dst", "weight", "miles"))

@@ -46,7 +46,7 @@ def numbered_by_distance(profile: DataFrame) -> DataFrame:
 
 
 def chart_series(flights: DataFrame) -> DataFrame:
-    """Both profiles from one scan, as rows of ``analysis``, ``group_key``, ``cause``, ``avg_delay``.
+    """Both profiles from one scan: ``analysis``, ``group_key``, ``cause`` and ``avg_delay``.
 
     ``analysis`` is ``distance`` or ``dep_hour``. ``flights`` may be a stream.
     """
@@ -60,8 +60,10 @@ def chart_series(flights: DataFrame) -> DataFrame:
 
 
 def delay_by_airport(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """The means per ``side`` (``origin`` or ``dest``) and airport, with its current code and name."""
-    sides = F.expr("stack(2, 'origin', originairportid, 'dest', destairportid) AS (side, airportid)")
+    """The means per ``side`` (``origin`` or ``dest``) and airport, with its code and name."""
+    sides = F.expr(
+        "stack(2, 'origin', originairportid, 'dest', destairportid) AS (side, airportid)"
+    )
     means = (
         flights.select(sides, *CAUSES)
         .groupBy("side", "airportid")

@@ -9,8 +9,7 @@ from flightlens.functions import clocks, delays
 from flightlens.functions.text_values import is_one, real_number
 from flightlens.operators.columns import keep_all_filled
 from flightlens.operators.dimensions import carrier_names
-
-LATE_ARRIVAL_MINUTES = 15
+from flightlens.schemas import ROUTE
 
 # A departure clock further ahead of the schedule than this belongs to the following day.
 EARLIEST_DEPARTURE_MINUTES = -180
@@ -67,6 +66,29 @@ def by_weekday_and_hour(flights: DataFrame) -> DataFrame:
     return scheduled_flights(flights).groupBy(*slot).agg(*delays.punctuality(), mean)
 
 
+def padding_by_route(flights: DataFrame) -> DataFrame:
+    """Per carrier and route: scheduled against actual minutes from gate to gate.
+
+    A generous schedule hides delay, so on-time rates compare only where the padding is similar.
+    ``overrun_share`` is the part of the flights that took longer than scheduled.
+    """
+    timed = flights.where(~delays.is_cancelled()).where(
+        "crselapsedtime > 0 AND actualelapsedtime > 0"
+    )
+    service = ["operating_airline", *ROUTE]
+    padding = F.col("crselapsedtime") - F.col("actualelapsedtime")
+    return (
+        keep_all_filled(timed, service)
+        .groupBy(*service)
+        .agg(
+            F.count("*").alias("flights"),
+            F.avg("crselapsedtime").alias("avg_scheduled_minutes"),
+            F.avg(padding).alias("avg_padding_minutes"),
+            (F.count_if(padding < 0) / F.count("*")).alias("overrun_share"),
+        )
+    )
+
+
 def by_network_and_operator(raw: DataFrame) -> DataFrame:
     """Departure and arrival delays of text records, per selling network and operating carrier."""
     pair = ["marketing_airline_network", "operating_airline"]
@@ -80,5 +102,5 @@ def by_network_and_operator(raw: DataFrame) -> DataFrame:
         *delays.flight_counts(),
         F.avg("depdelay").alias("avg_dep_delay"),
         F.avg("arrdelay").alias("avg_arr_delay"),
-        F.count_if(F.col("arrdelay") >= LATE_ARRIVAL_MINUTES).alias("late_arrivals"),
+        F.count_if(F.col("arrdelay") >= delays.LATE_ARRIVAL_MINUTES).alias("late_arrivals"),
     )

@@ -128,6 +128,16 @@ def late_aircraft_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return aircraft.knock_on_chains(read_extracts(spark, data_dir))
 
 
+def turnaround_buffers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much scheduled ground time it takes to keep a late arrival from delaying the next leg."""
+    return aircraft.turnaround_risk(read_extracts(spark, data_dir))
+
+
+def schedule_padding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much slack each carrier builds into each route, which flatters its on-time rate."""
+    return punctuality.padding_by_route(read_flights(spark, data_dir))
+
+
 def passenger_delay_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes that each carrier's passengers lost per month, weighted by reported traffic."""
     reported = convert_traffic(read_table(spark, data_dir, "t_100_carrier"))

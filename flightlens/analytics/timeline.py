@@ -68,7 +68,9 @@ def on_anchor_clock(flights: DataFrame, offsets: DataFrame) -> DataFrame:
 
     The times are null where the origin has no offset.
     """
-    origins = offsets.selectExpr("airportid AS originairportid", "anchor_airportid", "offset_minutes")
+    origins = offsets.selectExpr(
+        "airportid AS originairportid", "anchor_airportid", "offset_minutes"
+    )
     placed = with_departure_times(flights).join(broadcast_if_small(origins), ROUTE[0], "left")
     times = []
     for kind, duration in (("scheduled", "crselapsedtime"), ("actual", "actualelapsedtime")):
@@ -79,8 +81,9 @@ def on_anchor_clock(flights: DataFrame, offsets: DataFrame) -> DataFrame:
 
 
 def _evidence(flights: DataFrame) -> DataFrame:
-    """How many flights, in either direction, put ``dst``'s clock ``shift`` minutes after ``src``'s."""
-    shift = clocks.minutes_between("crsdeptime", "crsarrtime") - F.col("crselapsedtime").cast("long")
+    """How many flights, in either direction, put ``dst`` ``shift`` minutes ahead of ``src``."""
+    duration = F.col("crselapsedtime").cast("bigint")
+    shift = clocks.minutes_between("crsdeptime", "crsarrtime") - duration
     observed = (
         flights.where("originairportid != destairportid AND crselapsedtime > 0")
         .where(shift % ZONE_STEP_MINUTES == 0)

@@ -159,7 +159,7 @@ def _parser() -> ArgumentParser:
             sub.add_argument("root", help="the landing folder")
             sub.add_argument("--pattern", default=pattern, help="files below it (%(default)s)")
         sub.add_argument("--output", metavar="FOLDER", help="write the result as Parquet")
-        sub.add_argument("--show", metavar="ROWS", type=int, default=20, help="else print this many")
+        sub.add_argument("--show", metavar="ROWS", type=int, default=20, help="or print this many")
         return sub
 
     add("load-archives", _load_archives, archive_load.FLIGHT_ARCHIVES)

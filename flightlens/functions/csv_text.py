@@ -6,6 +6,7 @@ stands for one quote.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -34,7 +35,10 @@ def header_names(header: Column) -> Column:
 
 def column_keys(header: Column) -> Column:
     """The header's names in lower case, which is how columns are matched."""
-    return header_names(F.lower(header))
+    # The first use of lower() makes each JVM load Unicode tables for seconds, so ASCII avoids it.
+    is_ascii = F.length(header) == F.octet_length(header)
+    ascii_lower = F.translate(header, string.ascii_uppercase, string.ascii_lowercase)
+    return header_names(F.when(is_ascii, ascii_lower).otherwise(F.lower(header)))
 
 
 def name_list(names: Sequence[str]) -> Column:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from flightlens.schemas import CAUSES
 
+# From this arrival delay on, a flight counts as late and its causes are reported.
+LATE_ARRIVAL_MINUTES = 15
+
 
 def total_delay() -> Column:
     """A flight's delay in minutes: the sum of its five causes, nulls as 0."""
@@ -35,7 +38,7 @@ def flight_counts() -> list[Column]:
 
 
 def punctuality() -> list[Column]:
-    """``flight_counts`` plus ``delayed_flights`` and the share that is neither, ``on_time_rate``."""
+    """``flight_counts``, ``delayed_flights`` and the share that is neither, ``on_time_rate``."""
     flown, late = ~is_cancelled(), total_delay() > 0
     return [
         *flight_counts(),

@@ -21,7 +21,8 @@ def has_wildcard(pattern: str) -> bool:
 def pattern_regex(pattern: str) -> str:
     """A regular expression, valid in Python and Java, for the whole paths that match."""
     pieces = re.split(r"(\*\*/|\*\*|\*|\?)", pattern)
-    return r"(?s)\A" + "".join(_WILDCARDS.get(piece, re.escape(piece)) for piece in pieces) + "(?!.)"
+    body = "".join(_WILDCARDS.get(piece, re.escape(piece)) for piece in pieces)
+    return rf"(?s)\A{body}(?!.)"
 
 
 def matches_pattern(path: str, pattern: str) -> Column:

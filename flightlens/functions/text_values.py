@@ -2,7 +2,7 @@
 
 Outer spaces are ignored. A number is a plain decimal: an optional sign, ASCII digits and at most
 one point. Whatever cannot be read is null, never an error, with ANSI mode on or off. Numbers are
-taken apart as text, so none is too long to be judged exactly.
+taken apart as text, so none is too long to be read exactly.
 
 Most functions take a column name and build one SQL expression, which keeps plans over dozens of
 columns quick to assemble.

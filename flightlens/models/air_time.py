@@ -53,8 +53,9 @@ class AirTimeModel:
     def train(cls, flights: DataFrame) -> AirTimeModel:
         timed = timed_flights(flights)
         distance, airtime = F.col("distance"), F.col("airtime")
-        plausible = (distance <= LONGEST_FLIGHT_MILES) & (distance / airtime).between(*MILES_PER_MINUTE)
-        sound, plain = timed.agg(_fitted_line(F.when(plausible, airtime)), _fitted_line(airtime)).first()
+        is_flyable = distance <= LONGEST_FLIGHT_MILES
+        plausible = F.when(is_flyable & (distance / airtime).between(*MILES_PER_MINUTE), airtime)
+        sound, plain = timed.agg(_fitted_line(plausible), _fitted_line(airtime)).first()
         baseline = Line(*plain) if plain else Line(0.0, 0.0)
         line = Line(*sound) if sound else baseline
 
@@ -82,8 +83,9 @@ class AirTimeModel:
         both = self.score(times).withColumns(
             {"model": F.col("predicted_airtime"), "distance_line": self.baseline.minutes()}
         )
-        error = F.expr("sum(abs(airtime - minutes) * flights) / sum(flights) AS mean_absolute_error")
-        rows = both.unpivot(["airtime", "flights"], ["model", "distance_line"], "predictor", "minutes")
+        error = F.expr("sum(abs(airtime - guess) * flights) / sum(flights) AS mean_absolute_error")
+        predictors = ["model", "distance_line"]
+        rows = both.unpivot(["airtime", "flights"], predictors, "predictor", "guess")
         return rows.groupBy("predictor").agg(error)
 
 
@@ -94,7 +96,7 @@ def timed_flights(flights: DataFrame) -> DataFrame:
 
 
 def train_and_score(flights: DataFrame, cutoff: datetime.date, model_path: str) -> DataFrame:
-    """Learn from flights before ``cutoff``, store the model, and score and judge the later routes."""
+    """Learn from flights before ``cutoff``, store the model, and score and assess later routes."""
     earlier, later = split_at(flights, cutoff)
     model = AirTimeModel.train(earlier)
     model.save(flights.sparkSession, model_path)

@@ -95,7 +95,10 @@ class DelayRiskModel:
                 "punctual": F.col("flights") - F.col("delayed_flights"),
             }
         ).unpivot(
-            ["delayed_flights", "punctual"], ["model", "overall_rate", "hourly_rate"], "predictor", "p"
+            ids=["delayed_flights", "punctual"],
+            values=["model", "overall_rate", "hourly_rate"],
+            variableColumnName="predictor",
+            valueColumnName="p",
         )
         steps = risks.groupBy("predictor", F.floor(F.col("p") * _RISK_STEPS).alias("step")).agg(
             F.expr("double(sum(delayed_flights)) AS delayed"),
@@ -108,7 +111,9 @@ class DelayRiskModel:
             .groupBy("predictor")
             .agg(
                 F.expr("sum(squared_error) / sum(delayed + punctual) AS mean_squared_error"),
-                F.expr("try_divide(sum(delayed * outranked), sum(delayed) * sum(punctual)) roc_area"),
+                F.try_divide(
+                    F.expr("sum(delayed * outranked)"), F.expr("sum(delayed) * sum(punctual)")
+                ).alias("roc_area"),
             )
         )
 
@@ -120,7 +125,7 @@ def outcomes(flights: DataFrame) -> DataFrame:
 
 
 def train_and_score(flights: DataFrame, cutoff: datetime.date, model_path: str) -> DataFrame:
-    """Learn from flights before ``cutoff``, store the model, and score and judge the later ones."""
+    """Learn from flights before ``cutoff``, store the model, and score and assess later ones."""
     earlier, later = split_at(flights, cutoff)
     model = DelayRiskModel.train(earlier)
     model.save(flights.sparkSession, model_path)
@@ -139,7 +144,11 @@ def _hour() -> Column:
 
 def _with_categories(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
-        {"hour": _hour(), "weekday": F.weekday("flightdate"), "month_of_year": F.month("flightdate")}
+        {
+            "hour": _hour(),
+            "weekday": F.weekday("flightdate"),
+            "month_of_year": F.month("flightdate"),
+        }
     )
 
 

@@ -30,8 +30,10 @@ _NORMAL_IQR = 1.349
 _CODES = {"carrier": "operating_airline", "origin": "originairportid"}
 
 
-def suspect_files(history: DataFrame, raw: DataFrame, limit: float = SUSPECT_DEVIATION) -> DataFrame:
-    """One row per delivered file: its largest deviation as ``score``, and whether it is ``suspect``.
+def suspect_files(
+    history: DataFrame, raw: DataFrame, limit: float = SUSPECT_DEVIATION
+) -> DataFrame:
+    """One row per file: its largest deviation as ``score``, and whether it is ``suspect``.
 
     ``reasons`` lists every measure that deviates by more than ``limit``, and in which direction.
     """
@@ -88,7 +90,8 @@ def _amounts() -> dict[str, Column]:
         "log_speed": F.log("distance") - F.log("airtime"),
         "log_overrun": F.log("actualelapsedtime") - F.log("crselapsedtime"),
         "departure_minute": clock_minutes("crsdeptime"),
-        **{f"{label}_familiarity": F.log1p(F.expr(f"coalesce({label}_flights, 0)")) for label in _CODES},
+        "carrier_familiarity": F.expr("log1p(coalesce(carrier_flights, 0))"),
+        "origin_familiarity": F.expr("log1p(coalesce(origin_flights, 0))"),
     }
 
 
@@ -108,7 +111,7 @@ def _measure(flights: DataFrame, group: Column, frequencies: dict[str, DataFrame
     values = [value.cast("double").alias(name) for name, value in (shares | _amounts()).items()]
     rows = with_broken_rules(flights).select(group, *values)
     key, *names = rows.columns
-    summaries = ", ".join(f"'{name}', count({name}), avg({name}), var_pop({name})" for name in names)
+    summaries = ", ".join(f"'{n}', count({n}), avg({n}), var_pop({n})" for n in names)
     measured = rows.groupBy(key).agg(
         F.count("*").alias("records"),
         F.expr(f"stack({len(names)}, {summaries}) AS (measure, filled, observed, variance)"),

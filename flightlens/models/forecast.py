@@ -28,7 +28,7 @@ _AIRPORT_DAY = ["originairportid", "forecast_date"]
 
 
 def forecast(history: DataFrame, start: datetime.date, days: int = 28) -> DataFrame:
-    """``forecast_minutes`` per airport and ``forecast_date``, from ``daily_totals`` before start."""
+    """``forecast_minutes`` per airport and ``forecast_date``, from earlier ``daily_totals``."""
     first_day, minutes, count = history.agg(
         F.min("flightdate"), F.sum("delay_minutes"), F.sum("flights")
     ).first()
@@ -55,7 +55,9 @@ def forecast(history: DataFrame, start: datetime.date, days: int = 28) -> DataFr
     )
 
 
-def backtest(flights: DataFrame, start: datetime.date, report_folder: str, days: int = 28) -> DataFrame:
+def backtest(
+    flights: DataFrame, start: datetime.date, report_folder: str, days: int = 28
+) -> DataFrame:
     """Forecast from ``start`` with only earlier flights, next to the ``actual_minutes``.
 
     The squared error is reported with those of repeating the last week and of forecasting 0.

@@ -1,4 +1,4 @@
-"""Judging a model on flights later than all it has learned from."""
+"""Assessing a model on flights later than all it has learned from."""
 
 from __future__ import annotations
 

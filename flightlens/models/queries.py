@@ -35,7 +35,8 @@ def predict_air_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_airport_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every airport's daily delay minutes for four weeks, next to what happened."""
-    return backtest(read_flights(spark, data_dir), FORECAST_START, scratch_folder(spark, "forecast"))
+    report_folder = scratch_folder(spark, "forecast")
+    return backtest(read_flights(spark, data_dir), FORECAST_START, report_folder)
 
 
 def cluster_airports_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:

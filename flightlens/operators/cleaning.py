@@ -1,6 +1,6 @@
 """From delivered text records to typed fact rows.
 
-Repeats are judged on the values as delivered, before anything is truncated or blanked: ``12.0``
+Repeats are found by the values as delivered, before anything is truncated or blanked: ``12.0``
 repeats ``12.00``, while ``12.2`` and ``12.7`` are two records that both become 12.
 """
 

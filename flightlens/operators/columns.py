@@ -36,7 +36,9 @@ def keep_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*(f"{quoted(present[n.lower()])} AS {quoted(n)}" for n in names))
 
 
-def convert_text(rows: DataFrame, schema: StructType, keep: Sequence[Column | str] = ()) -> DataFrame:
+def convert_text(
+    rows: DataFrame, schema: StructType, keep: Sequence[Column | str] = ()
+) -> DataFrame:
     """The ``keep`` columns, then the text columns that ``schema`` names, read as its types."""
     return rows.select(*keep, *map(typed_value, schema))
 

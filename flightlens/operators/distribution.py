@@ -67,6 +67,6 @@ def plan_tasks(work: DataFrame, size: Column | str = "size_bytes") -> tuple[int,
 def spread_by_size(work: DataFrame, size: Column | str = "size_bytes") -> DataFrame:
     """Deal out rows that each stand for ``size`` bytes of work.
 
-    Spark would judge by the size of the rows themselves and give them all to one task.
+    Spark would go by the size of the rows themselves and give them all to one task.
     """
     return work.repartition(plan_tasks(work, size)[0])

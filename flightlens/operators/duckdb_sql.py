@@ -26,7 +26,8 @@ def number_value(text: str) -> str:
     """A plain decimal in one spelling per value, such as ``-012.5``; otherwise null."""
     digits = f"ltrim(trim({text}), '+-')"
     return rf"""CASE WHEN regexp_full_match({text}, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *') THEN
-        if(regexp_matches({text}, '-.*[1-9]'), '-0', '0') || ltrim(split_part({digits}, '.', 1), '0')
+        if(regexp_matches({text}, '-.*[1-9]'), '-0', '0')
+        || ltrim(split_part({digits}, '.', 1), '0')
         || '.' || rtrim(split_part({digits}, '.', 2), '0') END"""
 
 

@@ -1,4 +1,4 @@
-"""Jobs on the input folder of ZIP archives: judge them, stage them, or load them.
+"""Jobs on the input folder of ZIP archives: check them, stage them, or load them.
 
 An archive is known by its path. Each job records what it has processed and skips that in later
 runs; the archives themselves stay where they are.
@@ -6,6 +6,8 @@ runs; the archives themselves stay where they are.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from flightlens.analytics.profiles import chart_series
 from flightlens.folders import Folder
 from flightlens.functions.paths import base_name
 from flightlens.operators.cleaning import clean_records
+from flightlens.operators.distribution import core_count
 from flightlens.plans.fact_table import FactTable
 from flightlens.schemas import BIGINT, DOWNLOAD_PREFIX, FACT_COLUMNS, INT, STRING, schema_of
 from flightlens.sinks.parquet_table import ParquetTable
@@ -36,6 +39,9 @@ STAGING_LOG = schema_of(
     target=STRING,
 )
 
+# About a quarter of an hour of work, which is the most that a stopped load has to do again.
+STEP_RECORDS_PER_CORE = 20_000_000
+
 # How much of an archive's name a staged file keeps, leaving room within the usual 255 bytes.
 _STEM_BYTES = 200
 
@@ -44,17 +50,19 @@ def load_archives(root: str, table: FactTable, pattern: str = FLIGHT_ARCHIVES) -
     """Append the flights of the new archives below ``root``; return each new archive's status.
 
     An archive loads wholly or not at all, and a bad one does not hold up the others. Repeats are
-    dropped within each CSV member. Rows and statuses are stored in one step, so a run that stops
-    anywhere can simply be started again.
+    dropped within each CSV member. A large backlog is loaded in steps. Each step stores its rows
+    and statuses at once, so a run that stops can be started again and keeps its finished steps.
     """
     inspected = _inspect_new(table.spark, root, pattern, table.receipts(ARCHIVE_STATUS))
-    status = archive_status(inspected)
-    if not inspected.isEmpty():
-        usable = inspected.where(archives.archive_fault(FACT_COLUMNS).isNull())
-        member = ["archive_path", "member_no"]
-        blocks = archives.read_members(archives.csv_members(usable))
-        table.append(clean_records(bind_records(blocks, FACT_COLUMNS, member), member), status)
-    return status
+    count, records = inspected.agg(F.count("*"), F.sum(_record_count())).first()
+    steps = min(count, 1 + (records or 0) // (STEP_RECORDS_PER_CORE * core_count(inspected)))
+    member = ["archive_path", "member_no"]
+    for step in range(steps):
+        portion = inspected.where(F.pmod(F.xxhash64("archive_path"), steps) == step)
+        blocks = archives.read_members(archives.csv_members(portion.where("fault IS NULL")))
+        flights = clean_records(bind_records(blocks, FACT_COLUMNS, member), within=member)
+        table.append(flights, archive_status(portion))
+    return archive_status(inspected)
 
 
 def load_and_report(root: str, table: FactTable, pattern: str = FLIGHT_ARCHIVES) -> DataFrame:
@@ -66,7 +74,7 @@ def load_and_report(root: str, table: FactTable, pattern: str = FLIGHT_ARCHIVES)
 def record_archive_status(
     spark: SparkSession, root: str, status_path: str, pattern: str = ALL_ARCHIVES
 ) -> DataFrame:
-    """Judge the new archives below ``root`` without loading them; return the whole status table."""
+    """Check the new archives below ``root`` without loading them; return the whole status table."""
     table = ParquetTable(spark, status_path, ARCHIVE_STATUS)
     inspected = _inspect_new(spark, root, pattern, table.read())
     if not inspected.isEmpty():
@@ -83,11 +91,11 @@ def stage_members(
     A run that stops before it has logged writes the same files again, under the same names.
     """
     log = ParquetTable(spark, log_path, STAGING_LOG)
-    inspected = _inspect_new(spark, root, pattern, log.read())
+    inspected = _inspect_new(spark, root, pattern, log.read(), required_columns=())
     if not inspected.isEmpty():
         target = F.concat(F.lit(f"{Folder(spark, staging).uri}/"), _staged_name())
         staged = archives.unpack_members(archives.csv_members(inspected), target)
-        faults = inspected.select("archive_path", archives.archive_fault().alias("reason"))
+        faults = inspected.selectExpr("archive_path", "fault AS reason")
         entries = staged.unionByName(faults.where("reason IS NOT NULL"), allowMissingColumns=True)
         log.append(entries.withColumn("status", status_from("reason")))
     return log.read()
@@ -95,13 +103,12 @@ def stage_members(
 
 def archive_status(inspected: DataFrame) -> DataFrame:
     """Whether each inspected archive can be loaded, why not, and how much it holds."""
-    judged = inspected.withColumn("reason", archives.archive_fault(FACT_COLUMNS))
-    return judged.select(
+    return inspected.select(
         "archive_path",
-        status_from("reason").alias("status"),
-        "reason",
+        status_from("fault").alias("status"),
+        F.col("fault").alias("reason"),
         F.array_size("members").alias("csv_members"),
-        F.expr("aggregate(members, 0L, (total, member) -> total + member.records) AS records"),
+        _record_count().alias("records"),
     )
 
 
@@ -109,9 +116,19 @@ def status_from(reason: str) -> Column:
     return F.when(F.col(reason).isNull(), "completed").otherwise("error")
 
 
-def _inspect_new(spark: SparkSession, root: str, pattern: str, processed: DataFrame) -> DataFrame:
+def _inspect_new(
+    spark: SparkSession,
+    root: str,
+    pattern: str,
+    processed: DataFrame,
+    required_columns: Sequence[str] = FACT_COLUMNS,
+) -> DataFrame:
     waiting = without_paths(list_files(spark, root, pattern), processed.select("archive_path"))
-    return archives.inspect_archives(waiting)
+    return archives.inspect_archives(waiting, required_columns)
+
+
+def _record_count() -> Column:
+    return F.expr("aggregate(members, 0L, (total, member) -> total + member.records)")
 
 
 def _staged_name() -> Column:

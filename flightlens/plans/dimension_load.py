@@ -29,7 +29,7 @@ def store_airports(versions: DataFrame, path: str) -> DataFrame:
 
 
 def store_carriers(carriers: DataFrame, path: str) -> DataFrame:
-    """Add the carrier rows that are new, and judge ``key_ok`` afresh for all."""
+    """Add the carrier rows that are new, and set ``key_ok`` afresh for all."""
     table = ParquetTable(carriers.sparkSession, path, schema_of(CARRIERS, key_ok=BOOLEAN))
     table.replace(distinct_carriers(carriers.unionByName(table.read().drop("key_ok"))))
     return table.read()

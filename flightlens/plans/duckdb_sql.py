@@ -9,7 +9,6 @@ from flightlens.operators.duckdb_sql import (
     EXPLORATION_COLUMNS,
     FACTS,
     LATEST_FLIGHT_VERSIONS,
-    TYPED_TRAFFIC,
     each,
 )
 from flightlens.schemas import ACTUALS, CAUSES, CLOCKS
@@ -19,7 +18,8 @@ _RULES = {
                    OR dayofmonth <> day(flightdate) OR dayofweek <> isodow(flightdate)""",
     "clock": each("$ < 0 OR $ > 2400 OR $ % 100 > 59", CLOCKS, " OR "),
     "negative_delay": each("$ < 0", CAUSES, " OR "),
-    "not_positive": "distance <= 0 OR crselapsedtime <= 0 OR actualelapsedtime <= 0 OR airtime <= 0",
+    "not_positive": """distance <= 0 OR crselapsedtime <= 0 OR actualelapsedtime <= 0
+                       OR airtime <= 0""",
     "airtime": "airtime > actualelapsedtime",
     "cancelled_with_actuals": f"cancelled AND ({each('$ IS NOT NULL', ACTUALS, ' OR ')})",
 }

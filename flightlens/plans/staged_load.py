@@ -41,10 +41,10 @@ def load_listed_files(
     """
     waiting = without_paths(listing, table.receipts(FILE_STATUS).select("file_path"))
     headers = csv_files.read_headers(waiting.select("path", "uri", "size_bytes"))
-    judged = checkpoint(_with_header_fault(headers))
-    status = judged.select("path", status_from("reason"), "reason").toDF(*FILE_STATUS.names)
-    if not judged.isEmpty():
-        table.append(to_rows(csv_files.read_blocks(judged.where("reason IS NULL"))), status)
+    checked = checkpoint(_with_header_fault(headers))
+    status = checked.select("path", status_from("reason"), "reason").toDF(*FILE_STATUS.names)
+    if not checked.isEmpty():
+        table.append(to_rows(csv_files.read_blocks(checked.where("reason IS NULL"))), status)
     return status
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions import text_values
+from flightlens.functions.delays import LATE_ARRIVAL_MINUTES, sum_or_zero, total_delay
 from flightlens.operators import cleaning
+from flightlens.operators.corrections import IDENTITY, RECENCY, flight_versions, is_identified
 from flightlens.operators.distribution import spread_by_size
 from flightlens.schemas import ACTUALS, FACT_COLUMNS, ROUTE
 from flightlens.scratch import checkpoint
@@ -101,6 +103,54 @@ def cast_losses(raw: DataFrame) -> DataFrame:
     )
 
 
+def corrected_columns(raw: DataFrame) -> DataFrame:
+    """Per correcting file and fact column, how many flights had a value added, removed or changed.
+
+    A flight's current record is compared with its first one, after conversion.
+    """
+    columns = [name for name in FACT_COLUMNS if name not in IDENTITY]
+    version, recency = F.struct("source_file", *columns), F.struct(*RECENCY)
+    histories = (
+        flight_versions(raw)
+        .where(is_identified())
+        .groupBy(*IDENTITY)
+        .agg(F.min_by(version, recency).alias("old"), F.max_by(version, recency).alias("new"))
+        .where("old != new")
+    )
+    cells = ", ".join(f"'{name}', string(old.{name}), string(new.{name})" for name in columns)
+    return (
+        histories.selectExpr(
+            "new.source_file", f"stack({len(columns)}, {cells}) AS (column_name, was, now)"
+        )
+        .where("was IS DISTINCT FROM now")
+        .groupBy("source_file", "column_name")
+        .agg(
+            F.expr("count_if(was IS NULL) AS added"),
+            F.expr("count_if(now IS NULL) AS removed"),
+            F.expr("count_if(was != now) AS changed"),
+        )
+    )
+
+
+def cause_attribution(raw: DataFrame) -> DataFrame:
+    """Per file, whether the five causes add up to the arrival delay that they are to explain.
+
+    The fact table keeps only the causes, so what is ``unexplained`` here is missing from every
+    analysis. Causes are due from 15 minutes of arrival delay; cancelled flights are left aside.
+    """
+    arrival = text_values.whole_number("arrdelay").alias("arrdelay")
+    flights = cleaning.convert_records(raw, ["source_file", arrival])
+    is_late = ~F.col("cancelled") & (F.col("arrdelay") >= LATE_ARRIVAL_MINUTES)
+    gap = F.when(is_late, F.col("arrdelay") - total_delay())
+    return flights.groupBy("source_file").agg(
+        F.count(gap).alias("late_arrivals"),
+        F.count_if(gap > 0).alias("under_explained"),
+        F.count_if(gap < 0).alias("over_explained"),
+        sum_or_zero(F.when(gap > 0, gap)).alias("unexplained_minutes"),
+        F.count_if(gap.isNull() & (total_delay() > 0)).alias("causes_without_delay"),
+    )
+
+
 def arrival_progress(raw: DataFrame) -> DataFrame:
     """Per flight month and delivery date: the records, their greatest lag, the share in by then."""
     dated = raw.select(

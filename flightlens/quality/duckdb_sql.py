@@ -1,15 +1,17 @@
 """What the checks return, stated in DuckDB SQL. The tests compare the two."""
 
+from flightlens.operators.cleaning import FACT_NUMBERS
 from flightlens.operators.duckdb_sql import (
     CAUTIOUSLY_CLEAN_FLIGHTS,
     CLEAN_FLIGHTS,
     DISTINCT_RECORDS,
+    FLIGHT_VERSIONS,
     date_value,
     each,
     number_value,
     truncated,
 )
-from flightlens.schemas import ACTUALS, FACT_COLUMNS, FOREIGN_KEYS, PRIMARY_KEYS
+from flightlens.schemas import ACTUALS, CAUSES, FACT_COLUMNS, FOREIGN_KEYS, PRIMARY_KEYS
 from flightlens.sources.duckdb_sql import CSV_FIELDS
 
 INFERRED_TYPES = rf"""
@@ -78,11 +80,12 @@ CAST_LOSSES = f"""
 WITH cells AS (
     SELECT source_file, column_name, cell, {number_value("cell")} AS number
     FROM flight_extracts UNPIVOT INCLUDE NULLS (
-        cell FOR column_name IN ({each("$", (c for c in FACT_COLUMNS if c != "operating_airline"))}))
+        cell FOR column_name IN (flightdate, {each("$", FACT_NUMBERS)}))
 ), outcomes AS (
     SELECT source_file, column_name, CASE
         WHEN cell IS NULL THEN 'missing'
-        WHEN column_name = 'flightdate' THEN if({date_value("cell")} IS NULL, 'unreadable', 'intact')
+        WHEN column_name = 'flightdate'
+            THEN if({date_value("cell")} IS NULL, 'unreadable', 'intact')
         WHEN number IS NULL THEN 'unreadable'
         WHEN CASE WHEN column_name = 'cancelled' THEN number NOT IN ('0.', '01.')
                   WHEN column_name LIKE '%airportid' THEN {truncated("number", "BIGINT")} IS NULL
@@ -99,6 +102,35 @@ SELECT source_file, column_name,
        count(*) FILTER (outcome = 'intact') AS intact
 FROM outcomes GROUP BY ALL"""
 
+_FIRST_AND_LAST = """
+    SELECT source_file, '$' AS column_name, (first($) OVER history)::VARCHAR AS was,
+           $::VARCHAR AS now
+    FROM versions
+    WINDOW history AS (PARTITION BY flightdate, marketing_airline_network, flight_number,
+                       originairportid ORDER BY delivered_at, source_file, line_no)
+    QUALIFY lead(line_no) OVER history IS NULL"""
+
+CORRECTED_COLUMNS = f"""
+WITH versions AS MATERIALIZED (
+    FROM ({FLIGHT_VERSIONS}) WHERE COLUMNS('flightdate|network|flight_number|origin') IS NOT NULL
+)
+SELECT source_file, column_name, count(*) - count(was) AS added, count(*) - count(now) AS removed,
+       count(was || now) AS changed
+FROM ({each(_FIRST_AND_LAST, FACT_COLUMNS, " UNION ALL ")})
+WHERE was IS DISTINCT FROM now GROUP BY ALL"""
+
+CAUSE_ATTRIBUTION = f"""
+SELECT source_file, count(*) FILTER (late) AS late_arrivals,
+       count(*) FILTER (late AND causes < arrival) AS under_explained,
+       count(*) FILTER (late AND causes > arrival) AS over_explained,
+       sum(if(late, greatest(arrival - causes, 0), 0))::BIGINT AS unexplained_minutes,
+       count(*) FILTER (NOT late AND causes > 0) AS causes_without_delay
+FROM (SELECT source_file, {truncated(number_value("arrdelay"))} AS arrival,
+             {each("coalesce(typed.$, 0)::BIGINT", CAUSES, " + ")} AS causes,
+             (arrival >= 15 AND NOT typed.cancelled) IS TRUE AS late
+      FROM ({FLIGHT_VERSIONS}) typed JOIN flight_extracts USING (source_file, line_no))
+GROUP BY ALL"""
+
 ARRIVAL_PROGRESS = f"""
 SELECT *, sum(records) OVER (PARTITION BY flight_month ORDER BY delivery_date)
           / sum(records) OVER (PARTITION BY flight_month) AS arrived_share
@@ -123,7 +155,8 @@ WITH active AS (
     WHERE operating_airline IS NOT NULL AND flightdate IS NOT NULL
 ), gaps AS (
     SELECT operating_airline, flightdate + 1 AS first_date,
-           lead(flightdate) OVER (PARTITION BY operating_airline ORDER BY flightdate) - 1 AS last_date
+           lead(flightdate) OVER (PARTITION BY operating_airline ORDER BY flightdate) - 1
+               AS last_date
     FROM active
 )
 SELECT *, (last_date - first_date + 1)::INTEGER AS n_days,

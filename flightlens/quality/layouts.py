@@ -43,7 +43,7 @@ def header_layouts(headers: DataFrame, required: Sequence[str] = FACT_COLUMNS) -
 def inferred_types(blocks: DataFrame) -> DataFrame:
     """For each file and header field, the narrowest type that fits all of its values.
 
-    All files are judged in one job, where Spark's own inference would take a job for each.
+    All files are typed in one job, where Spark's own inference would take a job for each.
     """
     # The added empty line has no values; it makes the columns of a file without records appear.
     records = blocks.select(

@@ -41,6 +41,16 @@ def cast_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.cast_losses(read_extracts(spark, data_dir))
 
 
+def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns each file corrects in earlier flights, to know which early figures to trust."""
+    return deliveries.corrected_columns(read_extracts(spark, data_dir))
+
+
+def cause_attribution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file, the late arrivals whose five causes do not add up to their delay."""
+    return deliveries.cause_attribution(read_extracts(spark, data_dir))
+
+
 def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each flight month's records keep arriving, to know when its reports are final."""
     return deliveries.arrival_progress(read_table(spark, data_dir, "flight_extracts"))

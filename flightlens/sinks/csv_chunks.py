@@ -30,7 +30,8 @@ def write_chunks(
     chunks = chunks or CHUNKS_PER_CORE * spark.sparkContext.defaultParallelism
     folder = Folder(spark, path)
     with folder.create_atomically() as draft:
-        rows.repartition(chunks).write.options(maxRecordsPerFile=max_rows, **_DIALECT).csv(draft.uri)
+        writer = rows.repartition(chunks).write.options(maxRecordsPerFile=max_rows, **_DIALECT)
+        writer.csv(draft.uri)
         if folder.exists():
             folder.rename(f"_replaced-{folder.uri.rpartition('/')[2]}-{uuid.uuid4().hex}")
     return manifest(list_files(spark, path, "*"))

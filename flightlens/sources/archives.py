@@ -41,26 +41,15 @@ def read_zipped_csv(
     return bind_records(blocks, columns, keep=["archive_path", "member", record_no])
 
 
-def inspect_archives(listing: DataFrame) -> DataFrame:
-    """One row per listed archive with its CSV ``members``, which are null unless it is intact."""
-    archives = spread_by_size(listing).select(F.col("path").alias("archive_path"), "uri")
-    return checkpoint(file_tasks.run_task(archives, file_tasks.inspect_archives, _INSPECTED))
-
-
-def archive_fault(required_columns: Sequence[str] = ()) -> Column:
-    """Why an inspected archive is unusable: ``corrupt``, ``no_csv`` or ``bad_header``; else null.
+def inspect_archives(listing: DataFrame, required_columns: Sequence[str] = ()) -> DataFrame:
+    """One row per listed archive with its CSV ``members`` (null if corrupt) and its ``fault``.
 
-    A header is bad if it is missing, or lacks or repeats one of ``required_columns``.
+    The fault is ``corrupt``, ``no_csv``, ``bad_header`` or null. A header is bad if it lacks or
+    repeats one of ``required_columns``.
     """
-    members = F.col("members")
-    fault = F.when(members.isNull(), "corrupt").when(F.size(members) == 0, "no_csv")
-    if not required_columns:
-        return fault
-
-    def is_complete(member: Column) -> Column:
-        return csv_text.names_each_once(csv_text.column_keys(member.header), required_columns)
-
-    return fault.when(~F.forall(members, is_complete), "bad_header")
+    archives = spread_by_size(listing).select(F.col("path").alias("archive_path"), "uri")
+    inspected = file_tasks.run_task(archives, file_tasks.inspect_archives, _INSPECTED)
+    return checkpoint(inspected.withColumn("fault", _fault(required_columns)))
 
 
 def csv_members(inspected: DataFrame) -> DataFrame:
@@ -96,3 +85,12 @@ def unpack_members(members: DataFrame, target: Column) -> DataFrame:
 def _deal_out(members: DataFrame, tasks: int) -> DataFrame:
     """Share members among tasks, ordered so that a task opens each archive once."""
     return members.drop("header").repartition(tasks).sortWithinPartitions("uri", "member_no")
+
+
+def _fault(required_columns: Sequence[str]) -> Column:
+    def is_complete(member: Column) -> Column:
+        return csv_text.names_each_once(csv_text.column_keys(member.header), required_columns)
+
+    members = F.col("members")
+    fault = F.when(members.isNull(), "corrupt").when(F.size(members) == 0, "no_csv")
+    return fault.when(~F.forall(members, is_complete), "bad_header") if required_columns else fault

@@ -1,4 +1,4 @@
-"""How files are listed and split into fields, stated in DuckDB SQL for the tests to compare with."""
+"""How files are listed and split into fields, stated in DuckDB SQL. The tests compare the two."""
 
 CSV_MANIFEST = r"""
 SELECT file_path, split_part(string_split(file_path, '/')[-1], '.', 1) AS file_name,
@@ -21,7 +21,8 @@ csv_files AS (
           FROM csv_files)
     WHERE line <> ''
 ), csv_headers AS (
-    SELECT file_path, modified_at, coalesce([coalesce(trim(f, ' '), '') FOR f IN fields], []) AS names
+    SELECT file_path, modified_at,
+           coalesce([coalesce(trim(f, ' '), '') FOR f IN fields], []) AS names
     FROM csv_files LEFT JOIN (FROM csv_lines WHERE is_header) USING (file_path)
 ), csv_records AS (
     SELECT file_path, [lower(name) FOR name IN names] AS names, line_no, line, fields

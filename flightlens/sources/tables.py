@@ -35,7 +35,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A backlog is taken in batches of about one task per core, so a restart repeats little work.
     """
     if escape_glob(data_dir) != data_dir:
-        raise ValueError(f"A file stream would repeat rows; this path looks like a glob: {data_dir}")
+        raise ValueError(f"A file stream repeats rows if its path looks like a glob: {data_dir}")
     batch_bytes = spark.sparkContext.defaultParallelism * TASK_BYTES
     reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
     # A file stream takes a folder or a pattern; the braces make a single file a pattern too.

@@ -42,7 +42,9 @@ def keep_report_current(records: DataFrame, report: ParquetTable, run: StreamRun
     return run.for_each_batch(chart_series(clean_records(records)), report.replace, "complete")
 
 
-def airport_periods(flights: DataFrame, length: str = "6 hours", step: str = "3 hours") -> DataFrame:
+def airport_periods(
+    flights: DataFrame, length: str = "6 hours", step: str = "3 hours"
+) -> DataFrame:
     """Departures, cancellations and delay per airport in overlapping periods of scheduled time."""
     departures = with_departure_times(flights.where("originairportid IS NOT NULL")).select(
         "originairportid", "scheduled_departure", "cancelled", total_delay().alias("delay")

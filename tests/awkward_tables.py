@@ -28,7 +28,10 @@ DATES = [
     datetime.date(2019, 12, 2),
     None,
 ]
-CLOCK_READINGS = [0, 5, 29, 30, 230, 300, 900, 930, 931, 2330, 2359, 2400, 975, 2515, -5, -130, None]
+CLOCK_READINGS = [
+    *(0, 5, 29, 30, 230, 300, 900, 930, 931, 2330, 2359, 2400),
+    *(975, 2515, -5, -130, None),
+]
 NUMBER_TEXTS = [
     *("12", "12.0", "012.00", "+12", " 12 ", "12.", "12.2", "12.70", "12.7", "-12.7"),
     *("0", "-0", "-0.0", ".5", "-.5", ".00", "1", "1.00", "+01.", "1.5", "2.00", "15", "14.99"),
@@ -40,7 +43,8 @@ NUMBER_TEXTS = [
 ]
 DATE_TEXTS = [
     *("2019-01-15", "20190115", " 2019-01-15 ", "2020-02-29", "20191231", "1500-03-01"),
-    *("2019-02-29", "20191301", "2019-1-5", "2019-0115", "0000-01-01", "2019-01-15T00:00", "", None),
+    *("2019-02-29", "20191301", "2019-1-5", "2019-0115", "0000-01-01", "2019-01-15T00:00", ""),
+    None,
 ]
 
 
@@ -137,7 +141,9 @@ def _csv_variants(draw: random.Random) -> dict[str, str]:
 
 def _texts(draw: random.Random) -> dict[str, str]:
     variants = _csv_variants(draw)
-    typed = "i,b,d,t,s,n,\n1,2147483648,1.,2019-01-15,2019-01-15,,\n -2 ,3,4, 2020-02-29,20190115,,\n"
+    typed = (
+        "i,b,d,t,s,n,\n1,2147483648,1.,2019-01-15,2019-01-15,,\n -2 ,3,4, 2020-02-29,20190115,,\n"
+    )
     return {
         **{staged_name(tag): text for tag, text in variants.items()},
         **{f"data/2019_01/{DATASET_PREFIX}_{tag}.csv": text for tag, text in variants.items()},
@@ -146,6 +152,7 @@ def _texts(draw: random.Random) -> dict[str, str]:
         f"staging/{DATASET_PREFIX}.CSV": variants["gated"],
         "data/2019_02/_types: 100%.csv": typed,
         "data/2019_02/deeper/long.csv": "a,b\n" + "1,2\n\n3\n" * 1500,
+        "data/2019_02/accents.csv": "YEAR,PORTE D'EMBARQUÉ\n2019,1\n",
         "data/.csv": "\N{BYTE ORDER MARK}",
         "data/csv": typed,
     }

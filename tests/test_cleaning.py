@@ -48,7 +48,7 @@ def test_cancelled_flight_keeps_its_wheel_times(raw):
     assert rows_of(cancelled, "deptime", "carrierdelay", "wheelsoff") == [(None, None, 1310)]
 
 
-def test_repeats_are_judged_per_file_and_before_truncation(spark):
+def test_repeats_are_found_per_file_and_before_truncation(spark):
     raw = extracts(
         spark,
         *(record(airtime=text) for text in ("12.2", "12.20", "12.7")),

@@ -15,7 +15,8 @@ def root(spark, tmp_path, monkeypatch):
 
 
 def mean_nas_delays(spark, folder):
-    return rows_of(spark.read.parquet(folder).where("cause = 'NAS Delay'"), "group_key", "avg_delay")
+    series = spark.read.parquet(folder).where("cause = 'NAS Delay'")
+    return rows_of(series, "group_key", "avg_delay")
 
 
 def test_stage_load_compact_report(spark, root, capsys):

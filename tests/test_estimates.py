@@ -5,12 +5,13 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightlens.analytics import estimates, queries
 from flightlens.analytics.duckdb_sql import FLIGHTS
 from flightlens.operators.queries import stratified_flight_sample
 from flightlens.operators.sampling import stratified_sample
-from tests.support import flight, flights, rows_of, run_sql
+from tests.support import flight, flights, rows_of, run_sql, values_of
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -44,6 +45,18 @@ def test_distinct_flights_are_within_two_percent(spark, data_dir):
     assert rows_of(queries.approx_distinct_flights(spark, data_dir)) == exact
 
 
+def test_the_distinct_estimate_ignores_order_and_repeats(spark):
+    one_month = flights(spark, flight()).withColumn(
+        "crsdeptime", F.expr("explode(sequence(1, 50000))")
+    )
+    shuffled_twice = one_month.union(one_month).repartition(5)
+    once, twice = (
+        values_of(estimates.distinct_flights(rows), "distinct_flights")
+        for rows in (one_month, shuffled_twice)
+    )
+    assert once == twice == [pytest.approx(50_000, rel=0.02)] * 2
+
+
 def test_it_matters_which_airport_is_null(spark):
     pair = [flight(originairportid=None, destairportid=1), flight(destairportid=None)]
     assert rows_of(estimates.distinct_flights(flights(spark, *pair * 2)))[0] == (None, 4, 2)

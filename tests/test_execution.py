@@ -57,7 +57,9 @@ def test_a_merge_reads_only_the_months_it_touches(spark, tmp_path, plan_of):
 
 
 @pytest.mark.parametrize(("limit", "broadcasts"), [(1 << 20, 3), (10, 0)])
-def test_lookups_are_broadcast_only_if_small(spark, awkward_dir, plan_of, monkeypatch, limit, broadcasts):
+def test_lookups_are_broadcast_only_if_small(
+    spark, awkward_dir, plan_of, monkeypatch, limit, broadcasts
+):
     monkeypatch.setattr(distribution, "BROADCAST_LIMIT_BYTES", limit)
     areas, airports, carriers = (read_table(spark, awkward_dir, name) for name in PRIMARY_KEYS)
     wide = dimensions.with_names(read_flights(spark, awkward_dir), airports, areas, carriers)

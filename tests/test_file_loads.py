@@ -54,6 +54,18 @@ def test_archives_load_once_and_bad_ones_are_recorded(tmp_path, open_table):
     assert values_of(open_table().read(), "distance") == [1, 2, 2, 2, 3]
 
 
+def test_a_stopped_backlog_keeps_its_finished_steps(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive_load, "STEP_RECORDS_PER_CORE", 2)
+    backlog = {archive_name(str(n)): zip_bytes({"a.csv": miles(n)}) for n in range(10)}
+    root = write_files(tmp_path, backlog)
+    table = parquet_facts(spark, f"{root}/flights")
+    with stopping_at(ParquetTable, "append", after_calls=1):
+        archive_load.load_archives(root, table)
+    done = table.read().count()
+    assert 0 < done < 10 and archive_load.load_archives(root, table).count() == 10 - done
+    assert values_of(table.read(), "distance") == list(range(10))
+
+
 def test_the_report_covers_old_and_new_flights(spark, tmp_path):
     archive = zip_bytes({"a.csv": csv_text(record(nasdelay=30))})
     root = write_files(tmp_path, {archive_name("1"): archive})
@@ -122,4 +134,5 @@ def test_exploring_sets_aside_only_the_files_in_the_table(spark, tmp_path):
     write_files(tmp_path, {later: miles(1)})
     exploration.explore(spark, root, pattern, f"{root}/table", name)
     assert rows_of(spark.sql(f"SELECT cancelled, nasdelay FROM {name}")) == [(1.0, 2.5)] * 2
-    assert {str(f.relative_to(tmp_path)) for f in tmp_path.rglob("*.csv")} == {f"done/{first}", later}
+    left = {str(file.relative_to(tmp_path)) for file in tmp_path.rglob("*.csv")}
+    assert left == {f"done/{first}", later}

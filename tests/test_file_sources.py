@@ -59,7 +59,11 @@ def test_no_match_is_no_rows(spark, tmp_path):
 
 
 def test_columns_bind_by_each_files_own_header(spark, tmp_path):
-    files = {"d/1/a.csv": "A,B\n1,2\n3\n", "d/2/b.csv": " b ,c,a\n4,x,5,6\n", "d/2/c.csv": "a,b,A\n7,8,9"}
+    files = {
+        "d/1/a.csv": "A,B\n1,2\n3\n",
+        "d/2/b.csv": " b ,c,a\n4,x,5,6\n",
+        "d/2/c.csv": "a,b,A\n7,8,9",
+    }
     read = csv_files.read_csv(spark, write_files(tmp_path, files), "d/*/*.csv", ["a", "b"])
     assert rows_of(read, "a", "b") == [(None, "8"), ("1", "2"), ("3", None), ("5", "4")]
 
@@ -85,7 +89,8 @@ def test_inferring_reader_refuses_to_swap_columns(spark, tmp_path):
 def test_fields_come_back_as_the_standard_library_wrote_them(spark, records, quoting):
     text = io.StringIO()
     csv.writer(text, quoting=quoting).writerows(records)
-    lines = frame(spark, schema_of(line=STRING), [{"line": x} for x in text.getvalue().splitlines()])
+    written = [{"line": line} for line in text.getvalue().splitlines()]
+    lines = frame(spark, schema_of(line=STRING), written)
     fields = csv_functions.split_fields(F.col("line"))
     values = lines.select(F.transform(fields, csv_functions.field_value))
     assert [row[0] for row in values.collect()] == [[v or None for v in r] for r in records]
@@ -125,7 +130,7 @@ def test_checks_agree_on_real_and_stored_files(spark, tmp_path, awkward_dir, mon
 
 
 def test_archives_are_read_wholly_or_not_at_all(spark, tmp_path):
-    members = {"x.csv": "a\n1\n\n2\n", "deep/y.csv": "b,A\n0,3\n", "z.CSV": "a\n4\n", "note": "fine"}
+    members = {"x.csv": "a\n1\n\n2\n", "deep/y.csv": "b,A\n0,3\n", "z.CSV": "a\n4\n", "n": "fine"}
     intact = zip_bytes(members, zipfile.ZIP_STORED)
     files = {"in/ok.zip": intact, "in/crc.zip": intact.replace(b"fine", b"fire"), "in/0.zip": b""}
     read = archives.read_zipped_csv(spark, write_files(tmp_path, files), columns=["a"])
@@ -140,7 +145,8 @@ def test_a_large_member_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(archives, "LARGE_MEMBER_BYTES", 1000)
     large = "a,b\n" + "".join(f"{n},{'x' * 200}\n" for n in range(1, 30_001))
     root = write_files(tmp_path, {"a.zip": zip_bytes({"large.csv": large, "small.csv": "a\n1"})})
-    read = archives.read_zipped_csv(spark, root, columns=["a"]).withColumn("task", F.spark_partition_id())
+    read = archives.read_zipped_csv(spark, root, columns=["a"])
+    read = read.withColumn("task", F.spark_partition_id())
     counts = read.groupBy("member").agg(F.expr("count_if(a = record_no)"), F.count_distinct("task"))
     assert rows_of(counts) == [("large.csv", 30_000, 4), ("small.csv", 1, 1)]
 

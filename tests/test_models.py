@@ -64,11 +64,13 @@ def test_air_time_beats_the_line_and_can_be_reloaded(spark, tmp_path, sample_dir
     earlier = timed[timed.flightdate < CUTOFF]
     later = timed[timed.flightdate >= CUTOFF].merge(scored.toPandas(), on=key)
     line = np.polyval(np.polyfit(earlier.distance, earlier.airtime, 1), later.distance)
-    error, line_error = (later.airtime - later.predicted_airtime).abs(), (later.airtime - line).abs()
+    error = (later.airtime - later.predicted_airtime).abs()
+    line_error = (later.airtime - line).abs()
     assert len(later) == len(timed) - len(earlier)
     assert error.mean() < 0.7 * line_error.mean()
     assert reported(path)["model"]["mean_absolute_error"] == pytest.approx(error.mean())
-    assert reported(path)["distance_line"]["mean_absolute_error"] == pytest.approx(line_error.mean())
+    baseline = reported(path)["distance_line"]
+    assert baseline["mean_absolute_error"] == pytest.approx(line_error.mean())
 
     is_new = ~later.set_index(key[:2]).index.isin(earlier.set_index(key[:2]).index)
     assert error[is_new].mean() < 0.8 * line_error[is_new].mean()
@@ -91,7 +93,8 @@ def test_forecast_beats_both_baselines_without_seeing_the_future(spark, tmp_path
         for name, guess in zip(errors, (minutes, 0, totals.get((airport, same_weekday), 0))):
             errors[name] += (actual - guess) ** 2
     assert errors["model"] < min(errors["zero"], errors["last_week"])
-    assert {k: row["squared_error"] for k, row in reported(tmp_path).items()} == pytest.approx(errors)
+    stated = {name: row["squared_error"] for name, row in reported(tmp_path).items()}
+    assert stated == pytest.approx(errors)
 
     blind = forecast.backtest(stored.where(F.col("flightdate") < start), start, f"{tmp_path}/blind")
     assert_same_rows(blind.drop("actual_minutes"), result.drop("actual_minutes"))
@@ -110,9 +113,15 @@ def test_clusters_are_stable_and_tight(spark, sample_dir):
 
 
 def test_fewer_different_mixes_give_fewer_clusters(spark):
-    delays = [{"nasdelay": 5}, {"weatherdelay": 9, "nasdelay": -9}, {"nasdelay": 50}, {"nasdelay": 0}]
+    delays = [
+        {"nasdelay": 5},
+        {"weatherdelay": 9, "nasdelay": -9},
+        {"nasdelay": 50},
+        {"nasdelay": 0},
+    ]
     stored = flights(spark, *(flight(originairportid=n, **d) for n, d in enumerate(delays)))
-    assert rows_of(cluster_by_mix(stored), "originairportid", "cluster_no") == [(0, 1), (1, 2), (2, 1)]
+    clustered = cluster_by_mix(stored)
+    assert rows_of(clustered, "originairportid", "cluster_no") == [(0, 1), (1, 2), (2, 1)]
 
 
 def test_additive_fit_equals_ridge_regression(spark, monkeypatch):
@@ -123,7 +132,8 @@ def test_additive_fit_equals_ridge_regression(spark, monkeypatch):
     fit = additive.NormalEquations(rows, ["a", "b"], ["y"]).fit(["a", "b"], shrinkage=5)["y"]
 
     data = rows.toPandas()
-    design = np.column_stack([np.ones(300), data.a == 1, data.a == 2, *(data.b == b for b in (2, 3, 4))])
+    levels = [data.a == 1, data.a == 2, data.b == 2, data.b == 3, data.b == 4]
+    design = np.column_stack([np.ones(300), *levels])
     solution = np.linalg.solve(design.T @ design + np.diag([0, 5, 5, 5, 5, 5]), design.T @ data.y)
     found = [fit.intercept, *fit.effects["a"].values(), *fit.effects["b"].values()]
     assert found == pytest.approx(solution)
@@ -136,7 +146,8 @@ import numpy, subprocess
 from flightlens.models.additive import invert_symmetric
 subprocess.run("true", preexec_fn=lambda: None)
 invert_symmetric(numpy.eye(500) + 1)"""
-    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[1], check=True, timeout=60)
+    project = Path(__file__).parents[1]
+    subprocess.run([sys.executable, "-c", script], cwd=project, check=True, timeout=60)
 
 
 def test_a_factor_that_only_stands_in_for_another_explains_nothing(spark):
@@ -166,7 +177,9 @@ def test_damaged_deliveries_stand_out_and_others_do_not(spark, sample_dir):
     dealt = raw.withColumn("source_file", F.expr("string(pmod(hash(source_file, line_no), 20))"))
     damaged = dealt.where("source_file != '4' OR line_no % 40 = 0").withColumns(
         {
-            "distance": F.expr("if(source_file = '0', string(try_cast(distance AS double) * 1.6), distance)"),
+            "distance": F.expr(
+                "if(source_file = '0', string(try_cast(distance AS double) * 1.6), distance)"
+            ),
             "cancelled": F.expr("if(source_file = '1' AND line_no % 3 = 0, '1', cancelled)"),
             "wheelsoff": F.expr("if(source_file = '2', '12:30', wheelsoff)"),
             "operating_airline": F.expr("if(source_file = '3', 'new', operating_airline)"),

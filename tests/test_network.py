@@ -125,9 +125,10 @@ def test_offsets_are_recovered_along_chains_and_despite_wrong_clocks(spark):
 def test_offsets_explain_nearly_all_realistic_schedules(spark, sample_dir):
     inferred = queries.infer_airport_clock_offsets(spark, sample_dir)
     offset = dict(rows_of(inferred, "airportid", "offset_minutes"))
-    minutes = "crsarrtime // 100 * 60 + crsarrtime % 100 - crsdeptime // 100 * 60 - crsdeptime % 100"
+    minutes = "(crsarrtime // 100 - crsdeptime // 100) * 60 + crsarrtime % 100 - crsdeptime % 100"
     sql = FLOWN.replace("distance", f"{minutes} - crselapsedtime AS shift") + " AND shift NOT NULL"
-    fits = [(offset[b] - offset[a] - s) % 1440 == 0 for a, b, s in rows_of(run_sql(sql, sample_dir))]
+    legs = rows_of(run_sql(sql, sample_dir))
+    fits = [(offset[dest] - offset[origin] - shift) % 1440 == 0 for origin, dest, shift in legs]
     assert sum(fits) / len(fits) > 0.995
 
 

@@ -38,6 +38,8 @@ SQL = {
     quality.load_reconciliation: quality_sql.RECORD_ACCOUNTS,
     quality.overlapping_deliveries: quality_sql.FILE_OVERLAPS,
     quality.cast_loss_audit: quality_sql.CAST_LOSSES,
+    quality.correction_audit: quality_sql.CORRECTED_COLUMNS,
+    quality.cause_attribution_audit: quality_sql.CAUSE_ATTRIBUTION,
     quality.late_delivery_report: quality_sql.ARRIVAL_PROGRESS,
     quality.profile_fact_columns: quality_sql.COLUMN_PROFILES,
     quality.coverage_gaps: quality_sql.MISSING_DAYS,
@@ -79,6 +81,8 @@ SQL = {
     analytics.congestion_delay_profile: analytics_sql.CONGESTION_PROFILE,
     analytics.taxi_times_by_airport: analytics_sql.TAXI_TIMES,
     analytics.late_aircraft_chains: analytics_sql.KNOCK_ON_CHAINS,
+    analytics.turnaround_buffers: analytics_sql.TURNAROUND_RISK,
+    analytics.schedule_padding: analytics_sql.PADDING_BY_ROUTE,
     analytics.passenger_delay_minutes: analytics_sql.PASSENGER_MINUTES,
     analytics.traffic_coverage: analytics_sql.ROUTE_COVERAGE,
     analytics.carrier_network_components: analytics_sql.DAILY_AIRPORT_GROUPS,

@@ -99,7 +99,7 @@ def test_a_chunk_inserted_twice_is_not_published_twice(spark, monkeypatch):
 
 def test_read_slices_stay_even_with_a_busy_day_and_a_stray_date():
     days = "CASE WHEN n < 3000 THEN 50 WHEN n = 3000 THEN 900000 WHEN n > 3010 THEN n % 100 END"
-    rows = duckdb.sql(f"SELECT DATE '2019-01-01' + ({days})::INT AS d, -n AS s FROM range(9000) t(n)")
+    rows = duckdb.sql(f"SELECT DATE '2019-01-01' + ({days})::INT d, -n s FROM range(9000) t(n)")
     counts = dict(rows.aggregate("d, count(*)").fetchall())
     slices = [rows.filter(p).fetchall() for p in balanced_predicates(counts, ("d", "s"), 9)]
     assert sorted(-n for part in slices for _, n in part) == list(range(9000))

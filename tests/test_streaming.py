@@ -71,7 +71,7 @@ def test_each_flight_passes_once(spark, tmp_path, awkward_dir, feed):
 def test_every_record_is_either_accepted_or_quarantined(spark, tmp_path, awkward_dir, feed):
     known = [read_table(spark, awkward_dir, t) for t in ("master_coordinates", "carrier_decode")]
     path = str(tmp_path / "checked")
-    feed("flight_extracts", lambda stream, run: gates.divert_unknown_keys(stream, *known, path, run))
+    feed("flight_extracts", lambda rows, run: gates.divert_unknown_keys(rows, *known, path, run))
 
     accepted, quarantine = gates.read_diverted(spark, path)
     expected = run_sql(duckdb_sql.UNKNOWN_KEYS, awkward_dir)

@@ -119,7 +119,9 @@ def test_star_schema_keeps_its_keys_through_a_stop_and_a_second_load(spark, tmp_
         "master_coordinates": frame(spark, schemas.AIRPORTS, airports),
         "carrier_decode": carriers(("AA", 5, 2), ("AA", 6, 1), ("AA", 7, None), (None, 8, 1)),
         "on_time_performance": flights(spark, flight(), *[flight(destairportid=None)] * 2),
-        "t_100_carrier": frame(spark, schemas.TRAFFIC, [{"uniquecarrier": "aa", "destairportid": 3}]),
+        "t_100_carrier": frame(
+            spark, schemas.TRAFFIC, [{"uniquecarrier": "aa", "destairportid": 3}]
+        ),
     }
     with stopping_at(ParquetTable, "append_once", after_calls=4):
         StarSchema(spark, str(tmp_path)).load(candidates, "first")
