@@ -6,6 +6,7 @@ DB_URL (or DB_HOST, DB_PORT and DB_NAME) with DB_USER, DB_PASSWORD and DB_TABLE
 
 from __future__ import annotations
 
+import datetime
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from flightlens.analytics import queries as analytics_queries
 from flightlens.analytics.profiles import chart_series
+from flightlens.models import air_time, delay_risk
 from flightlens.models import queries as model_queries
 from flightlens.operators import queries as cleaning_queries
 from flightlens.plans import archive_load, exploration, fact_table, staged_load
@@ -44,6 +46,11 @@ _QUERY_MODULES = (
     model_queries,
 )
 
+_MODELS = {
+    "delay-risk": (delay_risk.train_and_score, delay_risk.DelayRiskModel.load),
+    "air-time": (air_time.train_and_score, air_time.AirTimeModel.load),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -141,6 +148,19 @@ def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
     return fact_table.compact(table.read(), table, options.month)
 
 
+def _train(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Learn a model from the fact table, store it, and test it on the flights from a date on."""
+    train_and_score, _ = _MODELS[options.model]
+    flights = fact_table.configured_facts(spark).read()
+    return train_and_score(flights, options.cutoff, options.folder)
+
+
+def _score(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Apply a stored model to planned flights, without training."""
+    _, load = _MODELS[options.model]
+    return load(spark, options.folder).score(spark.read.parquet(options.schedule))
+
+
 def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query over a folder of input tables."""
     return named_queries()[options.name](spark, options.data_dir)
@@ -189,6 +209,16 @@ def _parser() -> ArgumentParser:
 
     add("compact", _compact).add_argument("--month", type=_year_and_month, help="YYYY-MM")
 
+    sub = add("train", _train)
+    sub.add_argument("model", choices=_MODELS)
+    sub.add_argument("folder", help="a new folder for the model")
+    sub.add_argument("cutoff", type=datetime.date.fromisoformat, help="first held-out day")
+
+    sub = add("score", _score)
+    sub.add_argument("model", choices=_MODELS)
+    sub.add_argument("folder", help="where the model is stored")
+    sub.add_argument("schedule", help="Parquet with the fact table's schedule columns")
+
     sub = add("run", _run)
     sub.add_argument("name", choices=named_queries(), metavar="NAME", help="see the command 'list'")
     sub.add_argument("data_dir", help="folder that holds <table>.parquet")

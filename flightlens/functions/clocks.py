@@ -41,3 +41,8 @@ def add_minutes(moment: Column, minutes: Column) -> Column:
 def local_timestamp(date: str, clock: str) -> Column:
     """The moment, without time zone, at which the clock shows this reading on this date."""
     return add_minutes(F.col(date).cast("timestamp_ntz"), clock_minutes(clock))
+
+
+def month_number(date: str) -> Column:
+    """Year and month as one integer, such as 201901, for dividing a table."""
+    return F.year(date) * 100 + F.month(date)

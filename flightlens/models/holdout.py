@@ -27,3 +27,4 @@ def report_quality(quality: DataFrame, folder: str) -> None:
     for row in figures:
         log.info("Held-out quality: %s", row)
     Folder(quality.sparkSession, folder).write_text(QUALITY_REPORT, json.dumps(figures, indent=2))
+    log.info("Stored in %s", folder)

@@ -6,6 +6,7 @@ runs; the archives themselves stay where they are.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,8 @@ from flightlens.sources import archives
 from flightlens.sources.csv_files import bind_records
 from flightlens.sources.listing import list_files, without_paths
 
+log = logging.getLogger(__name__)
+
 ALL_ARCHIVES = "input/*.zip"
 FLIGHT_ARCHIVES = f"input/{DOWNLOAD_PREFIX}*.zip"
 
@@ -54,7 +57,9 @@ def load_archives(root: str, table: FactTable, pattern: str = FLIGHT_ARCHIVES) -
     and statuses at once, so a run that stops can be started again and keeps its finished steps.
     """
     inspected = _inspect_new(table.spark, root, pattern, table.receipts(ARCHIVE_STATUS))
-    count, records = inspected.agg(F.count("*"), F.sum(_record_count())).first()
+    totals = inspected.agg(F.count("*"), F.count("fault"), F.sum(_record_count()))
+    count, refused, records = totals.first()
+    log.info("%d new archives, of which %d cannot be loaded", count, refused)
     steps = min(count, 1 + (records or 0) // (STEP_RECORDS_PER_CORE * core_count(inspected)))
     member = ["archive_path", "member_no"]
     for step in range(steps):
@@ -90,15 +95,15 @@ def stage_members(
     The log has a row for each staged member, and one for each archive that is corrupt or has none.
     A run that stops before it has logged writes the same files again, under the same names.
     """
-    log = ParquetTable(spark, log_path, STAGING_LOG)
-    inspected = _inspect_new(spark, root, pattern, log.read(), required_columns=())
+    journal = ParquetTable(spark, log_path, STAGING_LOG)
+    inspected = _inspect_new(spark, root, pattern, journal.read(), required_columns=())
     if not inspected.isEmpty():
         target = F.concat(F.lit(f"{Folder(spark, staging).uri}/"), _staged_name())
         staged = archives.unpack_members(archives.csv_members(inspected), target)
         faults = inspected.selectExpr("archive_path", "fault AS reason")
         entries = staged.unionByName(faults.where("reason IS NOT NULL"), allowMissingColumns=True)
-        log.append(entries.withColumn("status", status_from("reason")))
-    return log.read()
+        journal.append(entries.withColumn("status", status_from("reason")))
+    return journal.read()
 
 
 def archive_status(inspected: DataFrame) -> DataFrame:

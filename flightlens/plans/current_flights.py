@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from flightlens.functions.clocks import month_number
 from flightlens.operators.corrections import current_flights, flight_versions, is_identified
 from flightlens.schemas import BIGINT, FACT, INT, STRING, TIMESTAMP, schema_of
-from flightlens.scratch import temporary_copy
 from flightlens.sinks.merging import append_unseen, merge
 from flightlens.sinks.parquet_table import ParquetTable
 
@@ -37,10 +36,10 @@ class CurrentFlights:
 
         A stored row keeps its delivery time, so an older record that arrives late loses against it.
         """
-        with temporary_copy(self.table.spark, flight_versions(raw)) as versions:
-            append_unseen(self.quarantine, versions.where(~is_identified()))
-            month = F.year("flightdate") * 100 + F.month("flightdate")
-            merge(self.table, versions.withColumn("flight_month", month), current_flights)
+        versions = flight_versions(raw)
+        append_unseen(self.quarantine, versions.where(~is_identified()))
+        monthly = versions.withColumn("flight_month", month_number("flightdate"))
+        merge(self.table, monthly, current_flights)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("flight_month")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ from flightlens.scratch import checkpoint
 from flightlens.sources import csv_files
 from flightlens.sources.listing import list_files, without_paths
 
+log = logging.getLogger(__name__)
+
 STAGED_FILES = f"staging/{DATASET_PREFIX}*.csv"
 
 FILE_STATUS = schema_of(file_path=STRING, status=STRING, reason=STRING)
@@ -43,7 +46,9 @@ def load_listed_files(
     headers = csv_files.read_headers(waiting.select("path", "uri", "size_bytes"))
     checked = checkpoint(_with_header_fault(headers))
     status = checked.select("path", status_from("reason"), "reason").toDF(*FILE_STATUS.names)
-    if not checked.isEmpty():
+    count, refused = checked.agg(F.count("*"), F.count("reason")).first()
+    log.info("%d new files, of which %d cannot be loaded", count, refused)
+    if count:
         table.append(to_rows(csv_files.read_blocks(checked.where("reason IS NULL"))), status)
     return status
 

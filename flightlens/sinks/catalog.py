@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlens.folders import Folder, escape_glob
 from flightlens.scratch import scratch_folder
 
-_RECEIPTS = "_receipts"
+_RECEIPTS = "_receipts/inputs"
 
 
 def save_if_absent(
@@ -35,7 +35,7 @@ def save_if_absent(
 def saved_receipts(spark: SparkSession, path: str) -> DataFrame | None:
     """The receipts that were saved with the table at ``path``, if any."""
     folder = Folder(spark, f"{path}/{_RECEIPTS}")
-    return spark.read.parquet(f"{escape_glob(folder.uri)}/*.parquet") if folder.exists() else None
+    return spark.read.parquet(escape_glob(folder.uri)) if folder.exists() else None
 
 
 def scratch_namespace(spark: SparkSession) -> str:

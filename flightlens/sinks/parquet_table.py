@@ -26,7 +26,11 @@ from pyspark.sql.types import StructType
 from flightlens.folders import Folder, escape_glob
 from flightlens.operators.columns import keep_columns, no_rows
 
-_DEFINITION = "table.json"
+_WRITERS_PER_PARTITION = 8
+
+_DEFINITION = "_definition"
+_DEFINITION_FILE = "table.json"
+_LOAD_MARKER = "_load-"
 _RECEIPTS = "_receipts"
 _REPLACES = "_replaces"
 
@@ -49,6 +53,10 @@ class ParquetTable:
         self._create_or_check()
         self._last_commit = max(map(_commit_no, self._folder.find("commit=*")), default=0)
 
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        return Folder(spark, f"{path}/{_DEFINITION}").exists()
+
     @property
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
@@ -76,11 +84,11 @@ class ParquetTable:
         return self.read().where(partition.isin(touched))
 
     def receipts(self, schema: StructType) -> DataFrame:
-        """The receipts of all writes so far."""
-        folders = self._folder.find(f"commit=*/{_RECEIPTS}")
+        """All receipts of one kind so far. Kinds differ in the name of their first column."""
+        folders = self._folder.find(f"commit=*/{_RECEIPTS}/{schema.names[0]}")
         if not folders:
             return no_rows(self.spark, schema)
-        paths = [f"{escape_glob(self.uri)}/{name}/*.parquet" for name in folders]
+        paths = [escape_glob(f"{self.uri}/{name}") for name in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 
     def append(self, rows: DataFrame, receipts: DataFrame | None = None) -> None:
@@ -89,7 +97,7 @@ class ParquetTable:
 
     def append_once(self, rows: DataFrame, load_id: str) -> None:
         """Add rows unless an earlier call has done so under the same ``load_id``."""
-        marker = "_load-" + hashlib.sha256(load_id.encode()).hexdigest()
+        marker = _LOAD_MARKER + hashlib.sha256(load_id.encode()).hexdigest()
         if not self._folder.find(f"commit=*/{marker}"):
             self._commit(rows, marker=marker)
 
@@ -99,7 +107,9 @@ class ParquetTable:
 
     def superseded_folders(self) -> list[str]:
         """Replaced data that a retention job may remove once no query is reading it any more."""
-        return [f"{self.uri}/{name}" for name in self._partition_folders()[1]]
+        bookkeeping = self._folder.find(f"commit=*/{{{_RECEIPTS},{_LOAD_MARKER}*}}")
+        needed = {path.partition("/")[0] for path in bookkeeping}
+        return [f"{self.uri}/{name}" for name in self._partition_folders()[1] if name not in needed]
 
     def _read_folders(self, names: Collection[str]) -> DataFrame:
         if not names:
@@ -110,30 +120,33 @@ class ParquetTable:
 
     def _create_or_check(self) -> None:
         wanted = {"schema": self.schema.simpleString(), "partition_by": self.partition_by}
-        definition = Folder(self.spark, f"{self.uri}/_definition")
+        definition = Folder(self.spark, f"{self.uri}/{_DEFINITION}")
         if definition.exists():
-            found = json.loads(definition.read_text(_DEFINITION))
+            found = json.loads(definition.read_text(_DEFINITION_FILE))
             if found != wanted:
                 raise ValueError(f"{self.uri} is defined as {found}, not as {wanted}")
         elif self._folder.find("[!_.]*"):
             raise ValueError(f"{self.uri} holds other files; give the table a folder of its own")
         else:
             with definition.create_atomically() as draft:
-                draft.write_text(_DEFINITION, json.dumps(wanted))
+                draft.write_text(_DEFINITION_FILE, json.dumps(wanted))
 
     def _commit(
         self, rows: DataFrame, receipts: DataFrame | None = None, marker: str | None = None
     ) -> None:
         rows = keep_columns(rows, self.schema.names).to(self.schema)
         if self.partition_by:
-            # Gathers small partitions into few files and splits large ones among many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+            # Gathering each partition keeps the files few. The salt shares a busy one among several
+            # writers, and adaptive execution splits whatever is still too large for one task.
+            salted = rows.withColumn("_salt", F.spark_partition_id() % _WRITERS_PER_PARTITION)
+            rows = salted.hint("rebalance", *self.partition_by, "_salt").drop("_salt")
         commit = Folder(self.spark, f"{self.uri}/commit={self._last_commit + 1}")
         try:
             with commit.create_atomically() as draft:
                 rows.write.partitionBy(self.partition_by).parquet(draft.uri)
                 if receipts is not None:
-                    receipts.hint("rebalance").write.parquet(f"{draft.uri}/{_RECEIPTS}")
+                    kind = receipts.columns[0]
+                    receipts.hint("rebalance").write.parquet(f"{draft.uri}/{_RECEIPTS}/{kind}")
                 if marker:
                     draft.write_text(marker)
         except FileExistsError as error:

@@ -11,7 +11,8 @@ from flightlens.operators.distribution import (
     leaves_cores_idle,
     use_all_cores,
 )
-from flightlens.schemas import INPUT_TABLES
+from flightlens.schemas import FACT, INPUT_TABLES, MONTH
+from flightlens.sinks.parquet_table import ParquetTable
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,7 +21,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed fact table: one row per flight."""
+    """The typed fact table: plain Parquet, or a table that the loads keep at that path."""
+    path = f"{data_dir}/on_time_performance.parquet"
+    if ParquetTable.exists(spark, path):
+        return ParquetTable(spark, path, FACT, MONTH).read()
     return read_table(spark, data_dir, "on_time_performance")
 
 
@@ -36,6 +40,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     if escape_glob(data_dir) != data_dir:
         raise ValueError(f"A file stream repeats rows if its path looks like a glob: {data_dir}")
+    if ParquetTable.exists(spark, f"{data_dir}/{name}.parquet"):
+        raise ValueError(f"{name} can be rewritten in place, so its new files are not new rows")
     batch_bytes = spark.sparkContext.defaultParallelism * TASK_BYTES
     reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
     # A file stream takes a folder or a pattern; the braces make a single file a pattern too.

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightlens.analytics.profiles import chart_series
 from flightlens.analytics.punctuality import with_departure_times
+from flightlens.functions.clocks import month_number
 from flightlens.functions.delays import flight_counts, total_delay
 from flightlens.operators.cleaning import clean_records
 from flightlens.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, schema_of
@@ -66,6 +67,5 @@ def keep_board_current(flights: DataFrame, board: ParquetTable, run: StreamRun)
         unchanged = stored.join(changed, ["originairportid", "period_start"], "left_anti")
         board.replace(changed.unionByName(unchanged))
 
-    month = F.year("period_start") * 100 + F.month("period_start")
-    periods = airport_periods(flights).withColumn("period_month", month)
+    periods = airport_periods(flights).withColumn("period_month", month_number("period_start"))
     return run.for_each_batch(periods, store, "update")

@@ -12,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from flightlens.folders import Folder, escape_glob
 from flightlens.functions.paths import matches_pattern
 from flightlens.operators.cleaning import clean_records
-from flightlens.plans.fact_table import MONTH, FactTable
+from flightlens.plans.fact_table import FactTable
 from flightlens.plans.staged_load import load_listed_files
-from flightlens.schemas import DOWNLOAD_PREFIX, FACT, RAW_COLUMNS, STRING, schema_of
+from flightlens.schemas import DOWNLOAD_PREFIX, FACT, MONTH, RAW_COLUMNS, STRING, schema_of
 from flightlens.sinks.parquet_table import ParquetTable
 from flightlens.sources.csv_files import bind_records
 from flightlens.sources.listing import list_files

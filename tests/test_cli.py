@@ -3,12 +3,21 @@
 import pytest
 
 from flightlens.cli import main, named_queries
-from tests.support import archive_name, csv_text, record, rows_of, write_files, zip_bytes
+from tests.support import (
+    archive_name,
+    csv_text,
+    flight,
+    flights,
+    record,
+    rows_of,
+    write_files,
+    zip_bytes,
+)
 
 
 @pytest.fixture
 def root(spark, tmp_path, monkeypatch):
-    monkeypatch.setenv("FACT_TABLE_PATH", str(tmp_path / "flights"))
+    monkeypatch.setenv("FACT_TABLE_PATH", str(tmp_path / "on_time_performance.parquet"))
     records = [record(nasdelay=10), record(nasdelay=10, tail_number="N1"), record(nasdelay=40)]
     archives = {archive_name("1"): zip_bytes({"a.csv": csv_text(*records)}), archive_name("2"): b""}
     return write_files(tmp_path, archives)
@@ -26,8 +35,10 @@ def test_stage_load_compact_report(spark, root, capsys):
     main(["report", "--output", f"{root}/before"])
     main(["compact", "--month", "2019-01"])
     main(["report", "--output", f"{root}/after"])
+    main(["run", "delay_report", root, "--output", f"{root}/query"])
     assert mean_nas_delays(spark, f"{root}/before") == [(9, 20.0), (700, 20.0)]
     assert mean_nas_delays(spark, f"{root}/after") == [(9, 25.0), (700, 25.0)]
+    assert mean_nas_delays(spark, f"{root}/query") == [(9, 25.0), (700, 25.0)]
 
 
 def test_load_and_report_in_one_command(spark, root):
@@ -35,6 +46,14 @@ def test_load_and_report_in_one_command(spark, root):
     assert mean_nas_delays(spark, f"{root}/report") == [(9, 25.0), (700, 25.0)]
 
 
+def test_a_stored_model_scores_a_new_route(spark, root):
+    main(["load-archives", root])
+    main(["train", "air-time", f"{root}/model", "2020-01-01"])
+    flights(spark, flight(originairportid=8, destairportid=9)).write.parquet(f"{root}/planned")
+    main(["score", "air-time", f"{root}/model", f"{root}/planned", "--output", f"{root}/scored"])
+    assert rows_of(spark.read.parquet(f"{root}/scored"), "predicted_airtime") == [(100.0,)]
+
+
 def test_queries_are_listed_and_run_by_name(spark, sample_dir, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())

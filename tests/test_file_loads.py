@@ -5,7 +5,7 @@ from pathlib import Path
 
 from flightlens.plans import archive_load, exploration
 from flightlens.plans.fact_table import import_history, parquet_facts
-from flightlens.plans.staged_load import load_staged_files
+from flightlens.plans.staged_load import FILE_STATUS, load_staged_files
 from flightlens.schemas import DATASET_PREFIX, RAW_COLUMNS
 from flightlens.sinks.catalog import scratch_namespace
 from flightlens.sinks.parquet_table import ParquetTable
@@ -124,6 +124,15 @@ def test_staged_files_compare_under_every_header_field(tmp_path, open_table):
     assert all((tmp_path / name).exists() for name in files)
 
 
+def test_archives_and_staged_files_can_feed_one_table(tmp_path, open_table):
+    files = {archive_name("1"): zip_bytes({"a.csv": miles(1)}), staged_name("2"): miles(2)}
+    root = write_files(tmp_path, files)
+    archive_load.load_archives(root, open_table())
+    load_staged_files(root, open_table())
+    assert values_of(open_table().read(), "distance") == [1, 2]
+    assert values_of(open_table().receipts(FILE_STATUS), "file_path") == [staged_name("2")]
+
+
 def test_exploring_sets_aside_only_the_files_in_the_table(spark, tmp_path):
     first, later = (f"data/2019_01/{DATASET_PREFIX}_{number}.csv" for number in (1, 2))
     root = write_files(tmp_path, {first: csv_text(*[record(cancelled=1, nasdelay="2.5")] * 2)})

@@ -61,6 +61,16 @@ def test_replacing_touches_only_the_partitions_given(spark, tmp_path):
     assert "commit=1/year=2019/month=_" in superseded
 
 
+def test_superseded_folders_leave_out_those_with_receipts(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), RECEIPT)
+    rows = frame(spark, RECEIPT, [{"name": "a"}])
+    table.append(rows, receipts=rows)
+    table.append_once(rows, "a load")
+    table.replace(rows)
+    table.replace(rows)
+    assert table.superseded_folders() == [f"{table.uri}/commit=3"]
+
+
 def test_a_load_id_counts_once(spark, tmp_path):
     for load_id in ("a/1", "a/1", "a/2"):
         parquet_facts(spark, str(tmp_path)).append_once(flights(spark, flight()), load_id)
