@@ -31,6 +31,7 @@ _PUNCTUALITY = """
 
 
 def chart_series(flights: str) -> str:
+    """Both delay analyses over the rows of the query ``flights``."""
     series = "\nUNION ALL ".join(
         f"""SELECT '{analysis}' AS analysis, {key} AS group_key, '{label}' AS cause,
                    avg({cause}) AS avg_delay FROM reported GROUP BY group_key"""

@@ -53,6 +53,7 @@ _MODELS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, and print or store the table that it returns."""
     options = _parser().parse_args(arguments)
     if options.command is None:
         for name, query in named_queries().items():

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 def escape_glob(path: str) -> str:
     """Protect a literal path from Spark's readers, which take every path as a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
 class Folder:
@@ -44,6 +44,7 @@ class Folder:
             stream.close()
 
     def read_text(self, name: str) -> str:
+        """The content of a small file in the folder."""
         stream = self._system.open(self._hadoop_path(self._path, name))
         try:
             return bytes(stream.readAllBytes()).decode()

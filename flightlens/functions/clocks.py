@@ -35,6 +35,7 @@ def minutes_between(start: str, end: str, earliest: int = 0) -> Column:
 
 
 def add_minutes(moment: Column, minutes: Column) -> Column:
+    """A timestamp without zone moved on by minutes; daylight saving plays no part."""
     return F.timestamp_add("MINUTE", minutes, moment)
 
 

@@ -24,6 +24,7 @@ def is_cancelled() -> Column:
 
 
 def sum_or_zero(value: Column | str) -> Column:
+    """A sum that is 0 rather than null where there are no values."""
     return F.coalesce(F.sum(value), F.lit(0))
 
 

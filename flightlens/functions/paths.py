@@ -26,10 +26,12 @@ def pattern_regex(pattern: str) -> str:
 
 
 def matches_pattern(path: str, pattern: str) -> Column:
+    """Whether the whole path in the named column matches."""
     return F.col(path).rlike(pattern_regex(pattern))
 
 
 def base_name(path: str) -> Column:
+    """What follows the path's last slash."""
     return F.substring_index(path, "/", -1)
 
 

@@ -92,6 +92,7 @@ class NormalEquations:
         return int(self._counts[0, 0])
 
     def level_counts(self, factor: str) -> dict[str, float]:
+        """The number of rows of each level that has an effect of its own."""
         counts = zip(self._levels, self._counts[0])
         return {level: float(count) for (name, level), count in counts if name == factor}
 

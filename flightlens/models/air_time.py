@@ -29,6 +29,8 @@ _LEG = (*ROUTE, "distance")
 
 
 class Line(NamedTuple):
+    """Air time as a straight line in distance."""
+
     intercept: float
     slope: float
 
@@ -51,6 +53,7 @@ class AirTimeModel:
 
     @classmethod
     def train(cls, flights: DataFrame) -> AirTimeModel:
+        """Fit the line to plausible flights, then the airports' effects to what it leaves over."""
         timed = timed_flights(flights)
         distance, airtime = F.col("distance"), F.col("airtime")
         is_flyable = distance <= LONGEST_FLIGHT_MILES
@@ -66,10 +69,12 @@ class AirTimeModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> AirTimeModel:
+        """Read a model that ``save`` has stored."""
         saved = json.loads(Folder(spark, path).read_text("model.json"))
         return cls(Line(*saved["line"]), AdditiveFit(**saved["airports"]), Line(*saved["baseline"]))
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder."""
         with Folder(spark, path).create_atomically() as draft:
             draft.write_text("model.json", json.dumps(asdict(self)))
 

@@ -38,6 +38,7 @@ _FINDING = pa.schema(
 
 
 def factor_columns() -> dict[str, Column]:
+    """Each factor's level: the airport is the origin, the hour the scheduled one."""
     distance = F.when(F.col("distance") > 0, F.col("distance"))
     return {
         "carrier": F.col("operating_airline"),

@@ -30,6 +30,7 @@ TYPICAL_EFFECT = 0.15
 _CATEGORIES = ("operating_airline", "originairportid", "hour", "weekday", "month_of_year")
 _WAVES = ("hour_sine", "hour_cosine")
 _HASHED_FEATURES = 1 << 15
+_LARGEST_CELL_FACTOR = 10
 _RISK_STEPS = 10_000
 
 
@@ -47,34 +48,27 @@ class DelayRiskModel:
 
     @classmethod
     def train(cls, flights: DataFrame) -> DelayRiskModel:
-        """Learn from typed flights. Flights with equal features are merged into weighted rows."""
-        cells = materialize(
-            _with_categories(_flown(flights))
-            .groupBy(*_CATEGORIES, (total_delay() > 0).cast("double").alias("label"))
-            .agg(F.count("*").alias("weight"))
-        )
-        hours = cells.groupBy("hour").agg(F.sum("weight"), F.expr("sum(weight * label)")).collect()
+        """Learn from typed flights. Flights with equal features are merged into one cell first."""
+        cells = materialize(_with_categories(_flown(flights)).groupBy(*_CATEGORIES).agg(*_counts()))
+        hours = cells.groupBy("hour").sum("flights", "delayed_flights").collect()
         count, delayed = sum(row[1] for row in hours), sum(row[2] for row in hours)
-
-        # One imaginary flight of each kind keeps the odds finite if the data shows only one kind.
-        prior = cells.sparkSession.range(2, numPartitions=1).selectExpr(
-            "CAST(id AS double) AS label", "1L AS weight"
-        )
         classifier = LogisticRegression(
             weightCol="weight",
             regParam=1 / (TYPICAL_EFFECT**2 * (count + 2)),
             standardization=False,
             tol=1e-3,
-        ).fit(_with_features(cells.unionByName(prior, allowMissingColumns=True)))
+        ).fit(_with_features(_weighted_examples(cells)))
         rates = {str(hour): late / total for hour, total, late in hours if hour is not None}
         return cls(classifier, delayed / count if count else 0.5, rates)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DelayRiskModel:
+        """Read a model that ``save`` has stored."""
         baselines = json.loads(Folder(spark, path).read_text("baselines.json"))
         return cls(LogisticRegressionModel.load(f"{path}/classifier"), **baselines)
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder."""
         baselines = {"overall_rate": self.overall_rate, "hourly_rates": self.hourly_rates}
         with Folder(spark, path).create_atomically() as draft:
             self.classifier.save(f"{draft.uri}/classifier")
@@ -120,8 +114,7 @@ class DelayRiskModel:
 
 def outcomes(flights: DataFrame) -> DataFrame:
     """One row per scheduled flight that flew, with its ``flights`` and ``delayed_flights``."""
-    counts = [F.count("*").alias("flights"), F.count_if(total_delay() > 0).alias("delayed_flights")]
-    return _flown(flights).groupBy(*SCHEDULED_FLIGHT).agg(*counts)
+    return _flown(flights).groupBy(*SCHEDULED_FLIGHT).agg(*_counts())
 
 
 def train_and_score(flights: DataFrame, cutoff: datetime.date, model_path: str) -> DataFrame:
@@ -138,6 +131,23 @@ def _flown(flights: DataFrame) -> DataFrame:
     return keep_all_filled(flights.where(~is_cancelled()), SCHEDULED_FLIGHT)
 
 
+def _counts() -> list[Column]:
+    return [F.count("*").alias("flights"), F.count_if(total_delay() > 0).alias("delayed_flights")]
+
+
+def _weighted_examples(cells: DataFrame) -> DataFrame:
+    """A row with ``label`` and ``weight`` for the delayed and the punctual flights of each cell."""
+    # A cell far larger than nearly all others is a flight loaded many times over. It is scaled
+    # down as a whole, which keeps its rate but stops it from deciding the effects alone.
+    (large,) = cells.agg(F.percentile_approx("flights", 0.99)).first()
+    scale = F.least(F.lit(1.0), _LARGEST_CELL_FACTOR * (large or 1) / F.col("flights"))
+    kinds = F.expr("stack(2, 1D, delayed_flights, 0D, flights - delayed_flights) AS (label, cases)")
+    examples = cells.select("*", kinds).withColumn("weight", F.col("cases") * scale)
+    # One imaginary flight of each kind keeps the odds finite if the data shows only one kind.
+    prior = cells.sparkSession.range(2, numPartitions=1).selectExpr("double(id) label", "1D weight")
+    return examples.where("cases > 0").unionByName(prior, allowMissingColumns=True)
+
+
 def _hour() -> Column:
     return F.when(is_valid_clock("crsdeptime"), clock_hour("crsdeptime"))
 

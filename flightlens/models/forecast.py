@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.analytics.airports import daily_totals
+from flightlens.functions.clocks import MINUTES_PER_DAY
 from flightlens.functions.delays import sum_or_zero
 from flightlens.models.additive import lookup
 from flightlens.models.holdout import report_quality, split_at
@@ -24,11 +25,15 @@ VOLUME_DAYS = 364
 # Rates are estimated as if each airport, weekday and month had this many more average flights.
 PRIOR_FLIGHTS = 200
 
+# A day with more than this many times an airport's usual flights is taken for a faulty load.
+BUSIEST_DAY_FACTOR = 10
+
 _AIRPORT_DAY = ["originairportid", "forecast_date"]
 
 
 def forecast(history: DataFrame, start: datetime.date, days: int = 28) -> DataFrame:
     """``forecast_minutes`` per airport and ``forecast_date``, from earlier ``daily_totals``."""
+    history = checkpoint(_without_spikes(history))
     first_day, minutes, count = history.agg(
         F.min("flightdate"), F.sum("delay_minutes"), F.sum("flights")
     ).first()
@@ -39,14 +44,14 @@ def forecast(history: DataFrame, start: datetime.date, days: int = 28) -> DataFr
 
     def calendar_factor(part: str) -> Column:
         rates = history.groupBy(F.expr(f"{part}(flightdate)")).agg(delay_per_flight).collect()
-        factors = {str(key): max(rate / usual, 0.0) for key, rate in rates if usual > 0}
+        factors = {str(key): rate / usual for key, rate in rates if usual > 0}
         return lookup(factors, F.expr(f"{part}(forecast_date)"), 1.0)
 
     span = min(VOLUME_DAYS, (start - first_day).days) if first_day else 1
     is_recent = F.datediff(F.lit(start), "flightdate") <= span
     flights_per_day = sum_or_zero(F.when(is_recent, F.col("flights"))) / span
     levels = history.groupBy("originairportid").agg(
-        F.greatest(flights_per_day * delay_per_flight, F.lit(0.0)).alias("level")
+        (flights_per_day * delay_per_flight).alias("level")
     )
     dates = F.explode(F.sequence(F.lit(start), F.date_add(F.lit(start), days - 1)))
     expected = F.col("level") * calendar_factor("weekday") * calendar_factor("month")
@@ -82,3 +87,11 @@ def backtest(
     squared_error = F.expr("sum(pow(actual_minutes - minutes, 2)) AS squared_error")
     report_quality(errors.groupBy("predictor").agg(squared_error), report_folder)
     return compared.select(*_AIRPORT_DAY, "actual_minutes", "forecast_minutes")
+
+
+def _without_spikes(history: DataFrame) -> DataFrame:
+    """Scale down days with an incredible volume or mean delay, so none can set a forecast alone."""
+    usual_flights = F.median("flights").over(Window.partitionBy("originairportid"))
+    count = F.least("flights", usual_flights * BUSIEST_DAY_FACTOR)
+    mean_delay = F.expr(f"greatest(0, least(delay_minutes / flights, {MINUTES_PER_DAY}))")
+    return history.withColumns({"flights": count, "delay_minutes": count * mean_delay})

@@ -23,6 +23,7 @@ def flight_versions(raw: DataFrame, keep: Sequence[Column | str] = ()) -> DataFr
 
 
 def is_identified() -> Column:
+    """Whether all ``IDENTITY`` columns are filled."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in IDENTITY))
 
 

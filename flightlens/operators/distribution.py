@@ -39,10 +39,12 @@ def join_null_safe(
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more tables with the same column names."""
     return reduce(lambda left, right: left.unionByName(right), parts)
 
 
 def core_count(rows: DataFrame) -> int:
+    """How many tasks the table's session can run at once."""
     return rows.sparkSession.sparkContext.defaultParallelism
 
 

@@ -32,12 +32,14 @@ def number_value(text: str) -> str:
 
 
 def date_value(text: str) -> str:
+    """A real date in either accepted format; otherwise null."""
     return rf"""CASE WHEN regexp_full_match({text}, ' *(\d{{8}}|\d{{4}}-\d\d-\d\d) *')
         AND trim({text}) NOT LIKE '0000%'
         THEN try_strptime(replace(trim({text}), '-', ''), '%Y%m%d')::DATE END"""
 
 
 def truncated(number: str, sql_type: str = "INTEGER") -> str:
+    """The whole part of a ``number_value``; null if it does not fit."""
     return f"TRY_CAST(split_part({number}, '.', 1) AS {sql_type})"
 
 
@@ -78,6 +80,7 @@ def typed_rows(records: str, keep: str, also_compare: str = "NULL") -> str:
 
 
 def masked(flights: str) -> str:
+    """The rows of a query, without the actuals of cancelled flights."""
     return f"SELECT * REPLACE ({each('if(cancelled, NULL, $) AS $', ACTUALS)}) FROM ({flights})"
 
 

@@ -19,6 +19,7 @@ EDGES_PER_TASK = 1_000_000
 
 
 def vertices(edges: DataFrame) -> DataFrame:
+    """The ``id`` of each vertex at either end of an edge."""
     return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
 
 

@@ -118,6 +118,7 @@ def archive_status(inspected: DataFrame) -> DataFrame:
 
 
 def status_from(reason: str) -> Column:
+    """``error`` where the named column gives a reason, otherwise ``completed``."""
     return F.when(F.col(reason).isNull(), "completed").otherwise("error")
 
 

@@ -42,4 +42,5 @@ class CurrentFlights:
         merge(self.table, monthly, current_flights)
 
     def read(self) -> DataFrame:
+        """One row per flight, with the delivery that it comes from."""
         return self.table.read().drop("flight_month")

@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 
 def month_pattern(year: int, month: int) -> str:
+    """Where one month's raw files lie within the landing folder."""
     return f"data/{year}_{month:02d}/{DATASET_PREFIX}*.csv"
 
 

@@ -66,7 +66,7 @@ def load_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_carrier_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load monthly passengers, freight and mail into the typed traffic table."""
     downloaded = read_table(spark, data_dir, "t_100_carrier")
-    return dimension_load.store_traffic(downloaded, scratch_folder(spark, "traffic"), data_dir)
+    return dimension_load.store_traffic(downloaded, scratch_folder(spark, "traffic"), "initial")
 
 
 def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         name: prepare(read_table(spark, data_dir, name)) for name, prepare in preparations.items()
     }
     candidates["on_time_performance"] = _delivered_flights(spark, data_dir)
-    return StarSchema(spark, scratch_folder(spark, "star")).load(candidates, load_id=data_dir)
+    return StarSchema(spark, scratch_folder(spark, "star")).load(candidates, load_id="initial")
 
 
 def create_table_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,6 +96,7 @@ class _StoredFile(io.RawIOBase):
 
 
 def open_file(uri: str) -> BinaryIO:
+    """A buffered, seekable stream of a file's bytes."""
     return io.BufferedReader(_StoredFile(uri), 64 << 10)
 
 

@@ -38,7 +38,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     A backlog is taken in batches of about one task per core, so a restart repeats little work.
     """
-    if escape_glob(data_dir) != data_dir:
+    if escape_glob(data_dir) != str(data_dir):
         raise ValueError(f"A file stream repeats rows if its path looks like a glob: {data_dir}")
     if ParquetTable.exists(spark, f"{data_dir}/{name}.parquet"):
         raise ValueError(f"{name} can be rewritten in place, so its new files are not new rows")

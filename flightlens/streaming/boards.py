@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +14,7 @@ from flightlens.analytics.punctuality import with_departure_times
 from flightlens.functions.clocks import month_number
 from flightlens.functions.delays import flight_counts, total_delay
 from flightlens.operators.cleaning import clean_records
-from flightlens.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, schema_of
+from flightlens.schemas import BIGINT, DOUBLE, FACT_COLUMNS, INT, STRING, TIMESTAMP, schema_of
 from flightlens.sinks.parquet_table import ParquetTable
 from flightlens.streaming.runner import StreamRun
 
@@ -27,10 +30,12 @@ _BOARD = schema_of(
 
 
 def report_table(spark: SparkSession, path: str) -> ParquetTable:
+    """The table for ``keep_report_current``; created unless it exists."""
     return ParquetTable(spark, path, _REPORT)
 
 
 def board_table(spark: SparkSession, path: str) -> ParquetTable:
+    """The table for ``keep_board_current``, divided by month; created unless it exists."""
     return ParquetTable(spark, path, _BOARD, ["period_month"])
 
 
@@ -40,7 +45,8 @@ def keep_report_current(records: DataFrame, report: ParquetTable, run: StreamRun
     A file's repeats may come in any later batch, so the state remembers every different record. It
     is keyed by the whole record and thus spreads evenly, however large one file is.
     """
-    return run.for_each_batch(chart_series(clean_records(records)), report.replace, "complete")
+    flights = clean_records(_thin_out_repeats(records.select("source_file", *FACT_COLUMNS)))
+    return run.for_each_batch(chart_series(flights), report.replace, "complete")
 
 
 def airport_periods(
@@ -69,3 +75,17 @@ def keep_board_current(flights: DataFrame, board: ParquetTable, run: StreamRun)
 
     periods = airport_periods(flights).withColumn("period_month", month_number("period_start"))
     return run.for_each_batch(periods, store, "update")
+
+
+def _thin_out_repeats(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch, without a shuffle.
+
+    On a stream, ``distinct`` shuffles every row, so a much repeated one would flood a single task.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).combine_chunks().to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)

@@ -32,9 +32,12 @@ class StreamRun:
         No row is too late for these jobs, so state never expires and must not be bound by the heap.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        cores = str(spark.sparkContext.defaultParallelism)
         defaults = {
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.shuffle.partitions": cores,
+            # Otherwise Spark starts a task per file of a batch, only to look up its size.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         }
         # A query copies the session's settings as it starts.
         with default_settings(spark, defaults):

@@ -48,8 +48,8 @@ DATE_TEXTS = [
 ]
 
 
-def build() -> dict[str, list[dict]]:
-    draw = random.Random(7)
+def build(seed: int = 7) -> dict[str, list[dict]]:
+    draw = random.Random(seed)
     return {
         "on_time_performance": _flights(draw),
         "flight_extracts": numbered(_records(draw, 1500)),

@@ -3,12 +3,16 @@
 import hashlib
 from pathlib import Path
 
+from pyspark import TaskContext
+
 from flightlens.plans import archive_load, exploration
 from flightlens.plans.fact_table import import_history, parquet_facts
 from flightlens.plans.staged_load import FILE_STATUS, load_staged_files
 from flightlens.schemas import DATASET_PREFIX, RAW_COLUMNS
 from flightlens.sinks.catalog import scratch_namespace
 from flightlens.sinks.parquet_table import ParquetTable
+from flightlens.sources import file_tasks
+from flightlens.sources.listing import list_files
 from tests.support import (
     archive_name,
     csv_text,
@@ -105,6 +109,28 @@ def test_staging_keeps_every_member_apart_also_after_a_stop(spark, tmp_path):
         assert hashlib.sha256(Path(target.removeprefix("file:")).read_bytes()).hexdigest() == digest
 
 
+def test_tasks_that_are_lost_after_their_work_do_no_harm(spark, tmp_path, monkeypatch):
+    run_task = file_tasks.run_task
+
+    def run_and_lose_first_attempt(rows, task, schema):
+        def fragile(files):
+            yield from task(files)
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("lost for the test")
+
+        return run_task(rows, fragile, schema)
+
+    monkeypatch.setattr(file_tasks, "run_task", run_and_lose_first_attempt)
+    root = write_files(tmp_path, {archive_name("1"): zip_bytes({"a.csv": miles(1, 2)})})
+    archive_load.stage_members(spark, root, f"{root}/staging", f"{root}/log")
+    table = parquet_facts(spark, f"{root}/flights")
+    load_staged_files(root, table)
+    exploration.set_aside(list_files(spark, root, "staging/*"), f"{root}/done")
+
+    assert values_of(table.read(), "distance") == [1, 2]
+    assert [file.parent for file in tmp_path.rglob("*.csv")] == [tmp_path / "done/staging"]
+
+
 def test_staged_files_compare_under_every_header_field(tmp_path, open_table):
     records = [
         record(depdelay="5.0") | {"gate": "1"},

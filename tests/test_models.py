@@ -100,6 +100,20 @@ def test_forecast_beats_both_baselines_without_seeing_the_future(spark, tmp_path
     assert_same_rows(blind.drop("actual_minutes"), result.drop("actual_minutes"))
 
 
+def test_one_flight_loaded_many_times_does_not_mislead_the_models(spark, tmp_path, sample_dir):
+    stored = read_flights(spark, sample_dir)
+    one = stored.where("flightdate > '2019-03-04' AND nasdelay > 0").sort(stored.columns).limit(1)
+    flooded = stored.union(one.withColumn("n", F.expr("explode(sequence(1, 12000))")).drop("n"))
+
+    forecast.backtest(flooded, queries.FORECAST_START, str(tmp_path / "forecast"))
+    errors = {name: row["squared_error"] for name, row in reported(tmp_path / "forecast").items()}
+    assert min(errors, key=errors.get) == "model"
+
+    delay_risk.train_and_score(flooded, CUTOFF, str(tmp_path / "risk"))
+    quality = reported(tmp_path / "risk")
+    assert quality["model"]["roc_area"] > quality["hourly_rate"]["roc_area"] + 0.02
+
+
 def test_clusters_are_stable_and_tight(spark, sample_dir):
     airports = queries.cluster_airports_by_cause(spark, sample_dir).toPandas()
     points = airports[list(SHARES)].to_numpy()
