@@ -14,17 +14,12 @@ from pyspark.sql import functions as F
 
 # One field and the comma after it; the group leaves out enclosing quotes. The quantifiers are
 # possessive, so a field of any length is matched without recursion.
-_FIELD = r'"?((?<=")(?:[^"]++|"")*+(?=",)|[^,]*+)"?,'
+FIELD = r'"?((?<=")(?:[^"]++|"")*+(?=",)|[^,]*+)"?,'
 
 
 def split_fields(line: Column) -> Column:
     """All fields of a line, without enclosing quotes. Inner quotes are still doubled."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-
-
-def field_value(field: Column) -> Column:
-    """The text that an element of ``split_fields`` stands for; an empty field is null."""
-    return F.when(field != "", _undouble_quotes(field))
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD), 1)
 
 
 def header_names(header: Column) -> Column:
@@ -62,16 +57,6 @@ def names_each_once(keys: Column, wanted: Sequence[str]) -> Column:
     return F.sort_array(found) == F.sort_array(name_list(wanted))
 
 
-def field_positions(keys: Column, wanted: Sequence[str]) -> Column:
-    """Where each wanted name stands, from 0; null if it is absent or repeated."""
-    return F.transform(
-        name_list(wanted),
-        lambda name: F.when(
-            _occurrences(keys, name) == 1, F.array_position(keys, name).cast("int") - 1
-        ),
-    )
-
-
 def _undouble_quotes(field: Column) -> Column:
     return F.replace(field, F.lit('""'), F.lit('"'))
 

@@ -21,7 +21,6 @@ from flightlens.plans.fact_table import FactTable
 from flightlens.schemas import BIGINT, DOWNLOAD_PREFIX, FACT_COLUMNS, INT, STRING, schema_of
 from flightlens.sinks.parquet_table import ParquetTable
 from flightlens.sources import archives
-from flightlens.sources.csv_files import bind_records
 from flightlens.sources.listing import list_files, without_paths
 
 log = logging.getLogger(__name__)
@@ -61,12 +60,11 @@ def load_archives(root: str, table: FactTable, pattern: str = FLIGHT_ARCHIVES) -
     count, refused, records = totals.first()
     log.info("%d new archives, of which %d cannot be loaded", count, refused)
     steps = min(count, 1 + (records or 0) // (STEP_RECORDS_PER_CORE * core_count(inspected)))
-    member = ["archive_path", "member_no"]
     for step in range(steps):
         portion = inspected.where(F.pmod(F.xxhash64("archive_path"), steps) == step)
-        blocks = archives.read_members(archives.csv_members(portion.where("fault IS NULL")))
-        flights = clean_records(bind_records(blocks, FACT_COLUMNS, member), within=member)
-        table.append(flights, archive_status(portion))
+        members = archives.csv_members(portion.where("fault IS NULL"))
+        raw = archives.read_members(members, archives.MEMBER_ID, FACT_COLUMNS)
+        table.append(clean_records(raw, within=archives.MEMBER_ID), archive_status(portion))
     return archive_status(inspected)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions import csv_text
@@ -37,7 +37,7 @@ def load_staged_files(root: str, table: FactTable, pattern: str = STAGED_FILES)
 def load_listed_files(
     listing: DataFrame, table: FactTable, to_rows: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Append ``to_rows`` of the blocks of the listed files that the table has no receipt for.
+    """Append ``to_rows`` of the part of the listing that the table has no receipt for.
 
     A file whose header lacks or repeats a fact column loads nothing and is recorded as an error.
     Rows and statuses are stored in one step. Returns the statuses of this call.
@@ -49,7 +49,7 @@ def load_listed_files(
     count, refused = checked.agg(F.count("*"), F.count("reason")).first()
     log.info("%d new files, of which %d cannot be loaded", count, refused)
     if count:
-        table.append(to_rows(csv_files.read_blocks(checked.where("reason IS NULL"))), status)
+        table.append(to_rows(checked.where("reason IS NULL")), status)
     return status
 
 
@@ -70,17 +70,11 @@ def _with_header_fault(headers: DataFrame) -> DataFrame:
     return keyed.withColumn("reason", reason).drop("header", "keys")
 
 
-def _clean_cautiously(blocks: DataFrame) -> DataFrame:
-    def other_column(key: Column, position: Column) -> Column:
-        described = F.struct(position.alias("position"), key.isin(*EXTRA_NUMBERS).alias("numeric"))
-        return F.when(~key.isin(*FACT_COLUMNS), described)
-
-    def comparable_field(column: Column) -> Column:
-        text = F.nullif(F.get("fields", column.position), F.lit(""))
-        return F.when(column.numeric, canonical_number(text)).otherwise(text)
-
-    others = F.array_compact(F.transform(csv_text.column_keys(F.col("header")), other_column))
-    records = csv_files.bind_records(
-        blocks.withColumn("others", others), FACT_COLUMNS, keep=["file_path", "others", "fields"]
-    )
-    return clean_records(records, ["file_path"], [F.transform("others", comparable_field)])
+def _clean_cautiously(listing: DataFrame) -> DataFrame:
+    others = {
+        "other_numbers": lambda name: name in EXTRA_NUMBERS,
+        "other_texts": lambda name: name not in FACT_COLUMNS + EXTRA_NUMBERS,
+    }
+    records = csv_files.read_records(listing, FACT_COLUMNS, others)
+    compared = [F.transform("other_numbers", canonical_number), F.col("other_texts")]
+    return clean_records(records, ["file_path"], compared)

@@ -7,7 +7,7 @@ then streams the accepted members. Inflating twice is far cheaper than storing t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,15 +17,18 @@ from flightlens.operators.distribution import core_count, plan_tasks, spread_by_
 from flightlens.schemas import RAW_COLUMNS
 from flightlens.scratch import checkpoint
 from flightlens.sources import file_tasks
-from flightlens.sources.csv_files import bind_records
+from flightlens.sources.csv_records import parse_records
+from flightlens.sources.file_tasks import Rows
 from flightlens.sources.listing import list_files
 
 LARGE_MEMBER_BYTES = 2 << 20
 
+# Identifies a member within one inspection, in far fewer bytes per record than its names would.
+MEMBER_ID = ("archive_no", "member_no")
+
 _MEMBERS = "member_no: int, member: string, size_bytes: bigint, header: string, records: bigint"
 _INSPECTED = f"archive_path string, uri string, members array<struct<{_MEMBERS}>>"
-_BLOCK = """archive_path string, member_no int, member string, header string,
-            records_before bigint, lines array<string>"""
+_BLOCK = "header string, records_before bigint, text binary"
 _UNPACKED = "archive_path string, member string, target string, size_bytes bigint, sha256 string"
 
 
@@ -36,9 +39,8 @@ def read_zipped_csv(
 
     Members ending in ``.csv`` are read at any depth. A corrupt archive gives no rows.
     """
-    blocks = read_members(csv_members(inspect_archives(list_files(spark, root, pattern))))
-    record_no = "records_before + line_index + 1 AS record_no"
-    return bind_records(blocks, columns, keep=["archive_path", "member", record_no])
+    members = csv_members(inspect_archives(list_files(spark, root, pattern)))
+    return read_members(members, ["archive_path", "member"], columns)
 
 
 def inspect_archives(listing: DataFrame, required_columns: Sequence[str] = ()) -> DataFrame:
@@ -49,16 +51,17 @@ def inspect_archives(listing: DataFrame, required_columns: Sequence[str] = ()) -
     """
     archives = spread_by_size(listing).select(F.col("path").alias("archive_path"), "uri")
     inspected = file_tasks.run_task(archives, file_tasks.inspect_archives, _INSPECTED)
-    return checkpoint(inspected.withColumn("fault", _fault(required_columns)))
+    added = {"archive_no": F.monotonically_increasing_id(), "fault": _fault(required_columns)}
+    return checkpoint(inspected.withColumns(added))
 
 
 def csv_members(inspected: DataFrame) -> DataFrame:
     """One row per CSV member of the intact archives."""
-    return inspected.select("archive_path", "uri", F.inline("members"))
+    return inspected.select("archive_no", "archive_path", "uri", F.inline("members"))
 
 
-def read_members(members: DataFrame) -> DataFrame:
-    """Cut members into blocks of lines for ``bind_records``.
+def read_members(members: DataFrame, labels: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per record: its member's ``labels`` columns, ``record_no``, and ``columns`` as text.
 
     A compressed stream can only be inflated from its start, by one task. If a member is a large
     part of one core's work, that task only inflates it, and its blocks are shuffled to the others.
@@ -67,13 +70,17 @@ def read_members(members: DataFrame) -> DataFrame:
     core_bytes = tasks * task_bytes // core_count(members)
     is_large = F.col("size_bytes") > max(LARGE_MEMBER_BYTES, core_bytes // 4)
 
-    def blocks(chosen: DataFrame) -> DataFrame:
-        return file_tasks.run_task(_deal_out(chosen, tasks), file_tasks.read_members, _BLOCK)
-
-    if members.where(is_large).isEmpty():
-        return blocks(members)
-    shared = blocks(members.where(is_large)).repartition(tasks)
-    return blocks(members.where(~is_large)).unionByName(shared)
+    def parse(work: DataFrame, read: Callable[[Rows], Rows]) -> DataFrame:
+        return parse_records(work, read, labels, columns, numbered=True)
+
+    records = parse(_deal_out(members.where(~is_large), tasks), file_tasks.read_members)
+    large = members.where(is_large)
+    if large.isEmpty():
+        return records
+    work = _deal_out(large, tasks)
+    blocks = file_tasks.run_task(work, file_tasks.read_members, f"{work.schema.toDDL()}, {_BLOCK}")
+    shared = blocks.repartition(tasks, *MEMBER_ID, "records_before")
+    return records.unionByName(parse(shared, iter))
 
 
 def unpack_members(members: DataFrame, target: Column) -> DataFrame:

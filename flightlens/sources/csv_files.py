@@ -1,12 +1,11 @@
-"""CSV files whose columns are bound by each file's own header.
+"""CSV files, in folders or kept as rows of a table, read as records or as blocks of lines.
 
-Spark's CSV source gives all files of a scan one column order, so it swaps values when deliveries
-disagree. Here files are first cut into *blocks*: rows of ``file_path``, ``header`` (null if the
-file has none), ``block_no`` (ascending within the file) and ``lines``. Every file has at least one
-block, and every line is in one, the header as an empty line. Binding a block needs no join, so
-files of any size and in any number of layouts are read in a single pass without a shuffle.
+Lines end in LF or CRLF. A leading byte-order mark and empty lines are ignored, and the first other
+line is the header.
 
-Lines end in LF or CRLF. A leading byte-order mark and empty lines are ignored.
+Checks on a file's form need its lines as written. They take *blocks*: rows of ``file_path``,
+``header`` (null if the file has none), ``block_no`` (ascending within the file) and ``lines``.
+Every file has at least one block, and every line is in one, the header as an empty line.
 """
 
 from __future__ import annotations
@@ -16,11 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.functions import csv_text
-from flightlens.functions.text_values import quoted
 from flightlens.operators.distribution import core_count, plan_tasks, spread_by_size
 from flightlens.schemas import RAW_COLUMNS
 from flightlens.sources import file_tasks
+from flightlens.sources.csv_records import FieldGroups, parse_records
 from flightlens.sources.listing import list_files
 
 SPLITS_PER_TASK = 8
@@ -37,8 +35,7 @@ def read_csv(
     spark: SparkSession, root: str, pattern: str, columns: Sequence[str] = RAW_COLUMNS
 ) -> DataFrame:
     """Read the matching files below ``root`` as one table of ``file_path`` and text columns."""
-    blocks = read_blocks(list_files(spark, root, pattern))
-    return bind_records(blocks, columns, keep=["file_path"])
+    return read_records(list_files(spark, root, pattern), columns)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -46,15 +43,16 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, inferSchema=True, enforceSchema=False, escape='"')
 
 
+def read_records(
+    listing: DataFrame, columns: Sequence[str], groups: FieldGroups | None = None
+) -> DataFrame:
+    """The listed files' records: ``file_path`` and the columns as ``parse_records`` binds them."""
+    return parse_records(_ranges(listing), file_tasks.read_ranges, ["file_path"], columns, groups)
+
+
 def read_blocks(listing: DataFrame) -> DataFrame:
-    """Cut the listed files into blocks. A large file is shared among many tasks."""
-    tasks, task_bytes = plan_tasks(listing)
-    split = max(MIN_SPLIT_BYTES, task_bytes // SPLITS_PER_TASK)
-    starts = F.expr(f"explode(sequence(0, greatest(size_bytes - 1, 0), {split}))")
-    ranges = listing.withColumn("start", starts).selectExpr(
-        "path", "uri", "start", f"least(start + {split}, size_bytes) AS stop"
-    )
-    return file_tasks.run_task(ranges.repartition(tasks), file_tasks.read_ranges, _BLOCK)
+    """Cut the listed files into blocks of lines."""
+    return file_tasks.run_task(_ranges(listing), file_tasks.read_range_lines, _BLOCK)
 
 
 def read_headers(listing: DataFrame) -> DataFrame:
@@ -87,28 +85,15 @@ def stored_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def bind_records(blocks: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """One row per record: the ``keep`` expressions, then ``columns`` as untrimmed text.
-
-    Columns are named in lower case and found whatever the header's case and outer spaces. Absent
-    and repeated names, empty fields and the fields that a short record lacks give null.
-
-    Besides the block's own columns, ``keep`` may use ``keys`` (the header's names), ``fields``
-    (all fields of the record) and ``line_index`` (its place in the block, from 0).
-    """
-    headed = blocks.withColumn("keys", csv_text.column_keys(F.col("header")))
-    headed = headed.withColumn("positions", csv_text.field_positions(F.col("keys"), columns))
-    records = record_lines(headed).withColumn("fields", csv_text.split_fields(F.col("line")))
-    # One loop over the columns, since code for each would be too long for the JVM to compile.
-    bound = F.transform("positions", lambda at: csv_text.field_value(F.get("fields", at)))
-    values = [f"get(bound, {index}) AS {quoted(name)}" for index, name in enumerate(columns)]
-    return records.withColumn("bound", bound).selectExpr(*keep, *values)
-
-
-def record_lines(blocks: DataFrame) -> DataFrame:
-    """One row per record: the block's other columns, ``line_index`` and ``line``."""
-    lines = blocks.select("*", F.posexplode_outer("lines").alias("line_index", "line"))
-    return lines.drop("lines").where(F.col("line") != "")
+def _ranges(listing: DataFrame) -> DataFrame:
+    """Deal the listed files out to tasks as byte ranges, so that many tasks share a large one."""
+    tasks, task_bytes = plan_tasks(listing)
+    split = max(MIN_SPLIT_BYTES, task_bytes // SPLITS_PER_TASK)
+    starts = F.expr(f"explode(sequence(0, greatest(size_bytes - 1, 0), {split}))")
+    ranges = listing.withColumn("start", starts).selectExpr(
+        "path AS file_path", "uri", "start", f"least(start + {split}, size_bytes) AS stop"
+    )
+    return ranges.repartition(tasks)
 
 
 def _stored_header() -> Column:

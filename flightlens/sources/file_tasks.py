@@ -2,8 +2,7 @@
 
 Spark's own file sources cannot open ZIP archives, and they pass over empty files and names that
 start with ``_`` or ``.``, all of which a load has to account for. Each task here takes rows that
-describe files and yields plain rows; everything about CSV fields is left to Spark expressions.
-Files are streamed, so their size is not limited by memory.
+describe files and yields plain rows. Files are streamed, so their size is not limited by memory.
 """
 
 from __future__ import annotations
@@ -163,17 +162,24 @@ def read_ranges(ranges: Rows) -> Rows:
     for piece in ranges:
         with open_file(piece["uri"]) as stream:
             header, header_lines = _read_header(stream)
-            block = {"file_path": piece["path"], "header": header}
+            block = {"file_path": piece["file_path"], "header": header}
             if piece["start"] == 0:
-                yield {**block, "block_no": -1, "lines": [""] * header_lines}
+                yield {**block, "block_no": -1, "text": b"\n" * header_lines}
             if piece["start"] > stream.tell():
                 stream.seek(piece["start"] - 1)
                 stream.readline()
             while (position := stream.tell()) < piece["stop"]:
-                lines = _read_lines(stream, min(BLOCK_BYTES, piece["stop"] - position))
-                if not lines:
+                text = _read_lines(stream, min(BLOCK_BYTES, piece["stop"] - position))
+                if not text:
                     raise StorageError(f"{piece['uri']} has shrunk since it was listed")
-                yield {**block, "block_no": position, "lines": lines}
+                yield {**block, "block_no": position, "text": text}
+
+
+def read_range_lines(ranges: Rows) -> Rows:
+    """``read_ranges``, with each block's text as a list of ``lines``."""
+    for block in read_ranges(ranges):
+        block["lines"] = decode_lines(block.pop("text"))
+        yield block
 
 
 def inspect_archives(archives: Rows) -> Rows:
@@ -191,15 +197,13 @@ def inspect_archives(archives: Rows) -> Rows:
 
 
 def read_members(members: Rows) -> Rows:
-    """Blocks of each member's records, with the number of records before the block."""
+    """Blocks of each member's lines, with the number of records before the block."""
     for member, stream in _open_members(members):
         header, _ = _read_header(stream)
-        block = {name: member[name] for name in ("archive_path", "member_no", "member")}
         before = 0
-        while lines := _read_lines(stream, BLOCK_BYTES):
-            records = list(filter(None, lines))
-            yield {**block, "header": header, "records_before": before, "lines": records}
-            before += len(records)
+        while text := _read_lines(stream, BLOCK_BYTES):
+            yield {**member, "header": header, "records_before": before, "text": text}
+            before += count_records(text)
 
 
 def unpack_members(members: Rows) -> Rows:
@@ -209,6 +213,18 @@ def unpack_members(members: Rows) -> Rows:
         yield {**described, **write_file(member["target"], stream)}
 
 
+def decode_lines(text: bytes) -> list[str]:
+    """The lines of a block without their LF or CRLF; bytes that are not UTF-8 are replaced."""
+    decoded = text.decode("utf-8", errors="replace")
+    return decoded.replace("\r\n", "\n").removesuffix("\n").split("\n")
+
+
+def count_records(text: bytes) -> int:
+    """The number of lines in a block that are not empty."""
+    *ended, rest = text.split(b"\n")
+    return len(ended) - ended.count(b"") - ended.count(b"\r") + bool(rest)
+
+
 def _describe_members(archive: zipfile.ZipFile) -> Rows:
     for member_no, entry in enumerate(archive.infolist()):
         with archive.open(entry) as stream:
@@ -218,8 +234,8 @@ def _describe_members(archive: zipfile.ZipFile) -> Rows:
                 continue
             header, _ = _read_header(stream)
             records = 0
-            while lines := _read_lines(stream, BLOCK_BYTES):
-                records += len(lines) - lines.count("")
+            while text := _read_lines(stream, BLOCK_BYTES):
+                records += count_records(text)
         yield {
             "member_no": member_no,
             "member": entry.filename,
@@ -242,17 +258,10 @@ def _read_header(stream: BinaryIO) -> tuple[str | None, int]:
     line, count = stream.readline().removeprefix(_BYTE_ORDER_MARK), 1
     while line in (b"\n", b"\r\n"):
         line, count = stream.readline(), count + 1
-    return (_decode_lines(line)[0] if line else None), count
+    return (decode_lines(line)[0] if line else None), count
 
 
-def _read_lines(stream: BinaryIO, size: int) -> list[str]:
+def _read_lines(stream: BinaryIO, size: int) -> bytes:
     """The whole lines that start within the next ``size`` bytes."""
-    chunk = stream.read(size)
-    if not chunk:
-        return []
-    return _decode_lines(chunk if chunk.endswith(b"\n") else chunk + stream.readline())
-
-
-def _decode_lines(chunk: bytes) -> list[str]:
-    text = chunk.decode("utf-8", errors="replace")
-    return text.replace("\r\n", "\n").removesuffix("\n").split("\n")
+    text = stream.read(size)
+    return text if text.endswith(b"\n") else text + stream.readline()

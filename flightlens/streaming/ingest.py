@@ -16,7 +16,7 @@ from flightlens.plans.fact_table import FactTable
 from flightlens.plans.staged_load import load_listed_files
 from flightlens.schemas import DOWNLOAD_PREFIX, FACT, MONTH, RAW_COLUMNS, STRING, schema_of
 from flightlens.sinks.parquet_table import ParquetTable
-from flightlens.sources.csv_files import bind_records
+from flightlens.sources.csv_files import read_records
 from flightlens.sources.listing import list_files
 from flightlens.streaming.runner import StreamRun
 
@@ -51,8 +51,8 @@ def ingest_arriving_files(
     even if the checkpoint is lost. Files must appear whole, for instance by being renamed.
     """
 
-    def to_rows(blocks: DataFrame) -> DataFrame:
-        return clean(bind_records(blocks, RAW_COLUMNS, keep=["file_path"]))
+    def to_rows(files: DataFrame) -> DataFrame:
+        return clean(read_records(files, RAW_COLUMNS))
 
     def store(arrived: DataFrame) -> None:
         # An empty file starts a batch but has no row in it, and it too needs its status. And if a

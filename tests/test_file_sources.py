@@ -11,15 +11,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from flightlens.functions import csv_text as csv_functions
 from flightlens.functions.paths import pattern_regex
 from flightlens.quality import layouts
 from flightlens.quality.queries import csv_scan_infer, header_drift_report, ragged_record_report
-from flightlens.schemas import STRING, schema_of
 from flightlens.sources import archives, csv_files, file_tasks
+from flightlens.sources.csv_records import bind_block
 from flightlens.sources.listing import list_files, manifest
 from tests import awkward_tables
-from tests.support import assert_same_rows, frame, rows_of, values_of, write_files, zip_bytes
+from tests.support import assert_same_rows, rows_of, values_of, write_files, zip_bytes
+
+FIELD_TEXTS = st.text('a ,"\\é\r\0\N{BYTE ORDER MARK}', max_size=4) | st.just("NA")
 
 
 @pytest.mark.parametrize(
@@ -81,19 +82,25 @@ def test_inferring_reader_refuses_to_swap_columns(spark, tmp_path):
         csv_files.read_csv_inferred(spark, root).collect()
 
 
-@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
 @given(
-    st.lists(st.lists(st.text('a ,"\\é', max_size=5), min_size=1, max_size=5), min_size=30),
+    st.lists(st.lists(FIELD_TEXTS, min_size=2, max_size=2), min_size=1)
+    | st.lists(st.lists(FIELD_TEXTS, min_size=1, max_size=3), min_size=1),
     st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
 )
-def test_fields_come_back_as_the_standard_library_wrote_them(spark, records, quoting):
-    text = io.StringIO()
-    csv.writer(text, quoting=quoting).writerows(records)
-    written = [{"line": line} for line in text.getvalue().splitlines()]
-    lines = frame(spark, schema_of(line=STRING), written)
-    fields = csv_functions.split_fields(F.col("line"))
-    values = lines.select(F.transform(fields, csv_functions.field_value))
-    assert [row[0] for row in values.collect()] == [[v or None for v in r] for r in records]
+def test_fields_come_back_as_the_standard_library_wrote_them(records, quoting):
+    written = io.StringIO()
+    csv.writer(written, quoting=quoting).writerows(records)
+    text = written.getvalue().encode()
+    count, groups = file_tasks.count_records(text), {"all": bool, "none": str.isdigit}
+    first, both, nothing = (a.to_pylist() for a in bind_block("A,b", text, count, ["a"], groups))
+    assert both == [[value or None for value in [*record, ""][:2]] for record in records]
+    assert first == [pair[0] for pair in both] and nothing == [[]] * count
+
+
+def test_an_open_quote_or_a_bad_byte_spoils_only_its_own_line():
+    for text in (b'1,"x\n2,y"\n3,z', b"1,\xff\n2,y\n3,z"):
+        assert bind_block("a,b", text, 3, ["a"], {})[0].to_pylist() == ["1", "2", "3"]
 
 
 def test_a_huge_quoted_field_is_read_whole(spark, tmp_path):
@@ -107,10 +114,10 @@ def test_a_huge_quoted_field_is_read_whole(spark, tmp_path):
 def test_every_line_is_in_exactly_one_range(tmp_path, split):
     write_files(tmp_path, {"a": "\N{BYTE ORDER MARK}\n\r\nhead\r\néa\n\nb\r\r\nc"})
     ranges = (
-        {"path": "a", "uri": f"file:{tmp_path}/a", "start": start, "stop": min(start + split, 22)}
-        for start in range(0, 22, split)
+        {"file_path": "a", "uri": f"file:{tmp_path}/a", "start": at, "stop": min(at + split, 22)}
+        for at in range(0, 22, split)
     )
-    blocks = list(file_tasks.read_ranges(ranges))
+    blocks = list(file_tasks.read_range_lines(ranges))
     assert {block["header"] for block in blocks} == {"head"}
     assert [line for b in blocks for line in b["lines"]] == ["", "", "", "éa", "", "b\r", "c"]
 
