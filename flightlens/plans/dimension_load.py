@@ -37,6 +37,6 @@ def store_carriers(carriers: DataFrame, path: str) -> DataFrame:
 
 def store_traffic(downloaded: DataFrame, path: str, load_id: str) -> DataFrame:
     """Append a download of monthly traffic, once per ``load_id``. Equal rows all stay."""
-    table = ParquetTable(downloaded.sparkSession, path, TRAFFIC, ["year"])
+    table = ParquetTable(downloaded.sparkSession, path, TRAFFIC)
     table.append_once(convert_traffic(downloaded), load_id)
     return table.read()

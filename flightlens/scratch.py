@@ -5,6 +5,7 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from flightlens.folders import Folder, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_choosing_folder = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``.
@@ -23,14 +26,11 @@ def shared_folder(spark: SparkSession) -> str:
     long as the process. On a cluster it is an error, because no other machine would see it.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors share")
-            folder = tempfile.mkdtemp(prefix="flightlens-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            named = spark.conf.get(SHARED_FOLDER_SETTING, None)
+            folder = named or _folder_on_this_machine(context.master)
+            context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -60,6 +60,14 @@ def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_through(spark, rows, folder.uri)
 
 
+def _folder_on_this_machine(master: str) -> str:
+    if not master.startswith("local"):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    folder = tempfile.mkdtemp(prefix="flightlens-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def _write_through(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))

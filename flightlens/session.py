@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# The JVM only interprets methods of more than 8,000 bytes, and converting 25 text columns in one
+# generated method exceeds that. With this limit Spark splits such code into methods that compile.
+COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 _SETTINGS = {
+    **COMPILABLE_CODE,
     "spark.ui.enabled": "false",
     # Keeps a stream that runs for months from piling up checkpoints that it no longer needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -38,8 +43,16 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
-def run_side_by_side(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> None:
-    """Submit independent steps at once, under the caller's job group, and wait for all of them."""
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yield a function that starts a step in a thread, under the caller's job group.
+
+    Steps start in the order given, and the block ends when all have ended. A step's error is raised
+    by the ``result`` of its future.
+    """
     with ThreadPoolExecutor() as pool:
-        for running in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
-            running.result()
+
+        def start(step: Callable, *arguments: object) -> Future:
+            return pool.submit(inheritable_thread_target(spark)(step), *arguments)
+
+        yield start

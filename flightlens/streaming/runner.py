@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flightlens.scratch import temporary_copy
-from flightlens.session import default_settings
+from flightlens.session import COMPILABLE_CODE, default_settings
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -34,6 +34,7 @@ class StreamRun:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         cores = str(spark.sparkContext.defaultParallelism)
         defaults = {
+            **COMPILABLE_CODE,
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.shuffle.partitions": cores,
             # Otherwise Spark starts a task per file of a batch, only to look up its size.
