@@ -122,7 +122,7 @@ def test_every_line_is_in_exactly_one_range(tmp_path, split):
     assert [line for b in blocks for line in b["lines"]] == ["", "", "", "éa", "", "b\r", "c"]
 
 
-def test_checks_agree_on_real_and_stored_files(spark, tmp_path, awkward_dir, monkeypatch):
+def test_reports_agree_on_real_and_stored_files(spark, tmp_path, awkward_dir, monkeypatch):
     monkeypatch.setattr(csv_files, "MIN_SPLIT_BYTES", 3000)
     monkeypatch.setattr(csv_files, "SPLITS_PER_TASK", 10_000)
     stored = {row["file_path"]: row["content"] for row in awkward_tables.build()["landed_files"]}
