@@ -64,6 +64,13 @@ class Folder:
             raise FileExistsError(target.uri)
         return target
 
+    def child_until_exit(self, prefix: str) -> Folder:
+        """Create a subfolder with a name never used before; it goes when the application ends."""
+        child = Folder(self._spark, f"{self.uri}/{prefix}-{uuid.uuid4().hex}")
+        self._system.mkdirs(child._path)
+        self._system.deleteOnExit(child._path)
+        return child
+
     @contextmanager
     def temporary_child(self, prefix: str) -> Iterator[Folder]:
         """Yield a subfolder with a name never used before, and remove it when the block ends."""

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.operators.distribution import broadcast_if_small
-from flightlens.operators.propagation import is_unchanged
-from flightlens.scratch import materialize
+from flightlens.scratch import intermediates, materialize
 
 # The Arrow function travels with the task, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -74,25 +73,37 @@ def _smallest_connected(lows: pa.Array, highs: pa.Array) -> pa.Array:
 
 
 def _label_by_joins(links: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Alternate large-star and small-star steps (Kiveris et al., 2014) until only stars remain."""
-    stars = links.where("low < high").select(*graph, "low", "high")
-    while True:
-        rewired = _small_star(_large_star(stars, graph), graph)
-        if is_unchanged(stars, rewired) and is_unchanged(rewired, stars):
-            break
-        stars = rewired
-    centres = rewired.select(*graph, F.col("high").alias("low"), F.col("low").alias("component"))
-    labelled = links.join(centres, [*graph, "low"], "left")
+    roots = component_roots(links, graph).withColumnRenamed("vertex", "low")
+    labelled = links.join(roots, [*graph, "low"], "left")
     return labelled.withColumn("component", F.coalesce("component", "low"))
 
 
+def component_roots(links: DataFrame, graph: Sequence[str] = ()) -> DataFrame:
+    """Each ``vertex`` that is connected to a smaller one, with the smallest as ``component``.
+
+    Large-star and small-star steps (Kiveris et al., 2014) alternate until only stars remain. They
+    are aggregations and joins alone, so neither a graph nor a vertex's links need fit in a task.
+    """
+    with intermediates(links.sparkSession) as store:
+        stars = store(links.where("low < high").select(*graph, "low", "high").distinct())
+        while not _are_stars(stars, graph):
+            stars = store(_small_star(_large_star(stars, graph), graph))
+        return materialize(stars.selectExpr(*graph, "high AS vertex", "low AS component"))
+
+
+def _are_stars(links: DataFrame, graph: Sequence[str]) -> bool:
+    """Whether every vertex with a smaller neighbour has no other link."""
+    ends = links.select(*graph, F.posexplode(F.array("low", "high")).alias("is_high", "vertex"))
+    degrees = ends.groupBy(*graph, "vertex").agg((F.max("is_high") * F.count("*")).alias("links"))
+    return degrees.where("links > 1").count() == 0
+
+
 def _large_star(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Link each vertex's greater neighbours to the smallest vertex around it."""
     least = links.groupBy(*graph, F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    rewired = links.join(least, [*graph, "low"], "left").select(
+    return links.join(least, [*graph, "low"], "left").select(
         *graph, F.coalesce("least", "low").alias("low"), "high"
     )
-    return materialize(rewired.distinct())
 
 
 def _small_star(links: DataFrame, graph: Sequence[str]) -> DataFrame:
@@ -101,4 +112,4 @@ def _small_star(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     rewired = links.join(least, [*graph, "high"]).select(
         *graph, F.col("least").alias("low"), F.expr("if(low = least, high, low) AS high")
     )
-    return materialize(rewired.distinct())
+    return rewired.distinct()

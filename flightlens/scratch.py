@@ -7,15 +7,19 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.folders import Folder, escape_glob
+from flightlens.session import default_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Spark otherwise keeps a finished job's shuffle files until the next full garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _choosing_folder = threading.Lock()
 
 
@@ -48,9 +52,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write a result that grows with the input to Parquet and read it back.
 
-    Unlike a checkpoint, the copy is columnar and can be split, and Spark knows its true size.
+    Unlike a checkpoint, the copy is columnar and can be split, and Spark knows its true size. It is
+    removed when the application ends.
     """
-    return _write_through(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "rows"))
+    spark = rows.sparkSession
+    folder = Folder(spark, shared_folder(spark)).child_until_exit("result")
+    return _write_through(spark, rows, f"{folder.uri}/rows")
 
 
 @contextmanager
@@ -60,6 +67,20 @@ def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_through(spark, rows, folder.uri)
 
 
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that works like ``materialize``, for the steps of a longer job.
+
+    A step's shuffle files are released as soon as its result is stored, and all stored results are
+    removed when the block ends. What the job returns must therefore be materialized on its own.
+    """
+    with (
+        default_settings(spark, _RELEASE_SHUFFLES),
+        Folder(spark, shared_folder(spark)).temporary_child("steps") as folder,
+    ):
+        yield lambda rows: _write_through(spark, rows, f"{folder.uri}/{uuid.uuid4().hex}")
+
+
 def _folder_on_this_machine(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
