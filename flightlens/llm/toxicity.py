@@ -47,28 +47,32 @@ class ToxicityModel:
         limit: SampleLimit = SAMPLE_LIMIT,
         rank: int = 4,
         max_terms: int = 4_096,
-        penalty: float = 0.01,
+        penalty: float = 0.001,
+        factor_penalty: float = 0.15,
     ) -> ToxicityModel:
         """Learn the 0/1 column ``label`` of ``labels`` from a sample of texts within ``limit``.
 
         ``rank`` is the number of factors; 0 gives plain logistic regression. The model takes the
         ``max_terms`` terms that differ most between the classes, and also the most frequent ones,
         which may matter only in pairs. The less evidence there is for a term, the more strongly
-        ``penalty`` holds its weight down. Without labelled texts every score is 0.5.
+        ``penalty`` holds its weight down. The greater ``factor_penalty`` leaves the factors at zero
+        unless single terms cannot explain the labels. Without labelled texts every score is 0.5.
         """
         sample = labelled_sample(documents, labels, label, limit)
         examples = annotate(sample, lambda texts: _features(texts).to_arrow(), SparseRows.SCHEMA)
         examples = examples.drop("text").toArrow().sort_by("doc_id")
         is_toxic = examples["label"].to_numpy() > 0
         weights = examples["weight"].to_numpy()
+        weights = weights / weights.min(initial=np.inf)
         rows = SparseRows.from_arrow(examples)
 
         terms, evidence = _select_terms(rows, is_toxic, max_terms)
         rows = rows.renumbered(slots_of(terms, _BITS))
-        loss = _Loss(rows, is_toxic, weights / weights.min(initial=np.inf), evidence, penalty)
+        penalties = np.repeat([penalty, factor_penalty], [1 + len(terms), rank * len(terms)])
+        loss = _Loss(rows, is_toxic, weights, evidence, penalties)
         factors = np.random.default_rng(0).normal(0, 0.1, rank * len(terms))
         start = np.concatenate([np.zeros(1 + len(terms)), factors])
-        return cls(terms, *loss.parameters(minimise(loss, start, steps=80)))
+        return cls(terms, *loss.parameters(minimise(loss, start, steps=120)))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score``: the probability that each whole ``text`` is toxic.
@@ -142,7 +146,7 @@ class _Loss:
     is_toxic: np.ndarray
     weights: np.ndarray
     evidence: np.ndarray
-    penalty: float
+    penalties: np.ndarray
 
     def parameters(self, point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         width = len(self.evidence)
@@ -160,5 +164,5 @@ class _Loss:
         gradient = [[errors.sum()], rows.transposed_dot(errors, width) * self.evidence]
         for factor, total in zip(factors, sums, strict=True):
             gradient.append(rows.transposed_dot(errors * total, width) - factor * by_square)
-        penalty = self.penalty * (point**2).sum() / 2
-        return loss + penalty, np.concatenate(gradient) + self.penalty * point
+        pull = self.penalties * point
+        return loss + (pull * point).sum() / 2, np.concatenate(gradient) + pull
