@@ -37,7 +37,7 @@ class Automaton:
 
     @classmethod
     def start_finder(cls, patterns: Sequence[str]) -> Automaton:
-        """Reads a whole text backwards, and accepts wherever a match of any pattern starts."""
+        """Reads a whole text backwards, and accepts wherever a match that is not empty starts."""
         return _minimise(*_determinise(_Positions(patterns, backwards=True), restart=True))
 
     def longest_match(self, data: bytes, start: int) -> int | None:
