@@ -1,152 +1,92 @@
 """Least-squares models in which a value is the sum of one effect per categorical factor.
 
-Spark reduces the rows to counts and sums per level and per pair of levels. These determine the fit
-for every target and every subset of the factors, so the rows are read twice however many models
-are compared, and what is solved locally depends on the number of levels alone.
+The models are fitted by backfitting: in turn, each factor's effects become the group means of what
+the other factors leave over, until the residuals stop shrinking. Every step is a join and an
+aggregation, and effects are tables, so a factor may have any number of levels. Several models on
+the same rows are fitted in the same steps, as the entries of array columns.
 """
 
 from __future__ import annotations
 
-import itertools
-import json
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.operators.ordering import top_per_group
 
-# Only this many of a factor's most frequent levels get an effect of their own. Rows with a rarer
-# or a null level still count in full, with the average effect.
-MAX_LEVELS = 1000
+@dataclass(frozen=True)
+class Formula:
+    """A ``target`` explained by ``factors``, as if each level had ``shrinkage`` more rows of 0."""
 
-_ALL_ROWS = ("", "")
+    target: str
+    factors: Collection[str]
+    shrinkage: float = 0.0
 
 
 @dataclass(frozen=True)
 class AdditiveFit:
-    """``effects`` maps each factor to its levels, written as text, and their effects."""
-
-    intercept: float
-    effects: Mapping[str, Mapping[str, float]]
-    residual_squares: float
-    degrees_of_freedom: float
-
-    def prediction(self) -> Column:
-        """The fitted value for rows with the factor columns; an unseen level has no effect."""
-        looked_up = (lookup(levels, F.col(factor), 0.0) for factor, levels in self.effects.items())
-        return sum(looked_up, F.lit(self.intercept))
-
-    def gain_over(
-        self, simpler: AdditiveFit, row_count: int, total_squares: float
-    ) -> tuple[float, float | None]:
-        """Omega squared and the F statistic for the factors that ``simpler`` lacks."""
-        added = self.degrees_of_freedom - simpler.degrees_of_freedom
-        left = row_count - self.degrees_of_freedom
-        if added < 0.5 or left < 0.5 or total_squares <= 0:
-            return 0.0, None
-        noise = max(self.residual_squares, 0.0) / left
-        gain = simpler.residual_squares - self.residual_squares
-        share = max(0.0, (gain - added * noise) / (total_squares + noise))
-        return share, gain / added / noise if noise else None
-
-
-def lookup(values: Mapping[str, float], key: Column, default: float) -> Column:
-    """The learned value for a key, compared as text."""
-    table = F.from_json(F.lit(json.dumps(values)), "map<string, double>")
-    return F.coalesce(F.try_element_at(table, key.cast("string")), F.lit(default))
-
-
-def invert_symmetric(matrix: np.ndarray) -> np.ndarray:
-    """A generalised inverse, which also exists where factors cannot be told apart.
-
-    ``inv`` and ``solve`` are no alternative: with some OpenBLAS builds they deadlock in a process
-    that has forked, as PySpark does to start its JVM.
+    """The fitted formulas, in the order given.
+
+    ``effects`` has a table per factor, of ``level`` (null is one too), its ``weight`` and an array
+    ``effect``. ``explained`` is by how much each formula lowers its target's sum of squares.
+    """
+
+    effects: Mapping[str, DataFrame]
+    explained: Sequence[float]
+
+
+def backfit(
+    cells: DataFrame,
+    formulas: Sequence[Formula],
+    tolerances: Sequence[float],
+    store: Callable[[DataFrame], DataFrame],
+) -> AdditiveFit:
+    """Fit the formulas until a sweep explains less than each one's tolerance.
+
+    ``cells`` are rows grouped by the factors, with their ``weight`` and the weighted *sum* of each
+    target. There is no intercept, so targets should be centred. ``store`` keeps each step's effects
+    as Parquet, by whose size Spark decides whether to broadcast them.
     """
-    sizes = np.sqrt(np.maximum(np.diag(matrix), 1))
-    scale = np.outer(sizes, sizes)
-    return np.linalg.pinv(matrix / scale, rcond=1e-12, hermitian=True) / scale
-
-
-class NormalEquations:
-    """The sufficient statistics of ``rows`` for the non-null numeric ``targets``."""
-
-    def __init__(self, rows: DataFrame, factors: Sequence[str], targets: Sequence[str]):
-        self._targets = list(targets)
-        rows = rows.select(*factors, *(F.col(name).cast("double") for name in targets))
-        totals = self._level_totals(rows, factors)
-        self._levels = [_ALL_ROWS, *sorted(totals.keys() - {_ALL_ROWS})]
-
-        nothing = [0.0] * (1 + 2 * len(targets))
-        table = np.array([totals.get(level, nothing) for level in self._levels])
-        self._sums = table[:, 1 : 1 + len(targets)]
-        self._squares = table[0, 1 + len(targets) :]
-        self._counts = np.diag(table[:, 0])
-        self._counts[0, :] = self._counts[:, 0] = table[:, 0]
-        self._count_pairs(rows, factors)
-
-    @property
-    def row_count(self) -> int:
-        return int(self._counts[0, 0])
-
-    def level_counts(self, factor: str) -> dict[str, float]:
-        """The number of rows of each level that has an effect of its own."""
-        counts = zip(self._levels, self._counts[0])
-        return {level: float(count) for (name, level), count in counts if name == factor}
-
-    def fit(self, factors: Sequence[str], shrinkage: float = 0) -> dict[str, AdditiveFit]:
-        """Fit each target on ``factors``, as if every level had ``shrinkage`` more average rows."""
-        used = [0, *(i for i, (factor, _) in enumerate(self._levels) if factor in factors)]
-        counts, sums = self._counts[np.ix_(used, used)], self._sums[used]
-        penalty = np.full(len(used), float(shrinkage))
-        penalty[0] = 0
-        inverse = invert_symmetric(counts + np.diag(penalty))
-        degrees_of_freedom = float((inverse * counts).sum())
-
-        fits = {}
-        for target, total, squares in zip(self._targets, sums.T, self._squares):
-            solution = inverse @ total
-            effects: dict[str, dict[str, float]] = {factor: {} for factor in factors}
-            for index, effect in zip(used[1:], solution[1:]):
-                factor, level = self._levels[index]
-                effects[factor][level] = float(effect)
-            residual = float(squares - 2 * solution @ total + solution @ counts @ solution)
-            fits[target] = AdditiveFit(float(solution[0]), effects, residual, degrees_of_freedom)
-        return fits
-
-    def _level_totals(self, rows: DataFrame, factors: Sequence[str]) -> dict[tuple, list[float]]:
-        """Count, sums and sums of squares for each frequent level, and for all rows."""
-        measures = [
-            F.count("*").alias("count"),
-            *(F.sum(name).alias(f"sum_{name}") for name in self._targets),
-            *(F.sum(F.col(name) * F.col(name)).alias(f"squares_{name}") for name in self._targets),
-        ]
-        factor = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in factors), F.lit(""))
-        level = F.coalesce(*(F.col(name).cast("string") for name in factors))
-        totals = (
-            rows.groupingSets([[], *([name] for name in factors)], *factors)
-            .agg(factor.alias("factor"), *measures)
-            .withColumn("level", F.when(F.col("factor") == "", "").otherwise(level))
-            .where("level IS NOT NULL")
-            .drop(*factors)
-        )
-        frequent = top_per_group(totals, ["factor"], [F.desc("count"), "level"], MAX_LEVELS)
-        return {(row.factor, row.level): list(map(float, row[1:-2])) for row in frequent.collect()}
-
-    def _count_pairs(self, rows: DataFrame, factors: Sequence[str]) -> None:
-        pairs = [list(pair) for pair in itertools.combinations(factors, 2)]
-        if not pairs:
-            return
+    factors = list(dict.fromkeys(factor for formula in formulas for factor in formula.factors))
+    effects: dict[str, DataFrame] = {}
+    explained = [0.0] * len(formulas)
+    while True:
         for factor in factors:
-            if len(known := self.level_counts(factor)) == MAX_LEVELS:
-                is_known = F.col(factor).cast("string").isin(*known)
-                rows = rows.withColumn(factor, F.when(is_known, F.col(factor)))
-        counted = rows.groupingSets(pairs, *factors).agg(F.count("*").alias("count"))
-        index = {level: position for position, level in enumerate(self._levels)}
-        as_text = [F.col(factor).cast("string") for factor in factors]
-        for *levels, count in counted.select(*as_text, "count").collect():
-            ends = [index[level] for level in zip(factors, levels) if level in index]
-            if len(ends) == 2:
-                self._counts[ends[0], ends[1]] = self._counts[ends[1], ends[0]] = count
+            others = {name: table for name, table in effects.items() if name != factor}
+            means = (
+                f"sum({formula.target} - weight * ({_fitted(formula, number, others)}))"
+                f" / (sum(weight) + {formula.shrinkage}D)"
+                if factor in formula.factors
+                else "0D"
+                for number, formula in enumerate(formulas)
+            )
+            levels = _with_effects(cells, others).groupBy(F.col(factor).alias("level"))
+            effect = F.expr(f"array({', '.join(means)}) AS effect")
+            effects[factor] = store(levels.agg(effect, F.sum("weight").alias("weight")))
+
+        before, explained = explained, _explained(cells, effects, formulas)
+        changes = zip(before, explained, tolerances, strict=True)
+        if all(math.isclose(old, new, rel_tol=1e-9, abs_tol=most) for old, new, most in changes):
+            return AdditiveFit(effects, explained)
+
+
+def _explained(
+    cells: DataFrame, effects: Mapping[str, DataFrame], formulas: Sequence[Formula]
+) -> list[float]:
+    fitted = ((f.target, _fitted(f, number, effects)) for number, f in enumerate(formulas))
+    sums = (f"sum(({value}) * (2 * {target} - weight * ({value})))" for target, value in fitted)
+    return [total or 0.0 for total in _with_effects(cells, effects).selectExpr(*sums).first()]
+
+
+def _with_effects(cells: DataFrame, effects: Mapping[str, DataFrame]) -> DataFrame:
+    for factor, table in effects.items():
+        own = table.select("level", F.col("effect").alias(f"{factor}_effect"))
+        cells = cells.join(own, F.col(factor).eqNullSafe(F.col("level")), "left").drop("level")
+    return cells
+
+
+def _fitted(formula: Formula, number: int, known: Collection[str]) -> str:
+    """The sum of the formula's effects so far, as SQL."""
+    return " + ".join(f"{name}_effect[{number}]" for name in known if name in formula.factors) or "0D"

@@ -4,27 +4,25 @@ from __future__ import annotations
 
 import datetime
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.folders import Folder
+from flightlens.folders import Folder, escape_glob
 from flightlens.functions.delays import is_cancelled
-from flightlens.models.additive import AdditiveFit, NormalEquations
+from flightlens.models.additive import Formula, backfit
 from flightlens.models.holdout import report_quality, split_at
 from flightlens.operators.columns import keep_all_filled
+from flightlens.operators.distribution import broadcast_if_small, union_all
 from flightlens.schemas import ROUTE
-from flightlens.scratch import checkpoint
+from flightlens.scratch import checkpoint, intermediates, materialize
 
-# What an airliner can do. Flights outside these limits are typing errors that would tilt the line.
-LONGEST_FLIGHT_MILES = 12_000
-MILES_PER_MINUTE = (1, 13)
-
-# A flight pulls on its airports' effects by at most this part of the time that the line expects.
-LARGEST_PULL = 0.3
+# How far a correctly recorded air time usually lies from the line.
+USUAL_ERROR_MINUTES = 45.0
 
+_REWEIGHTINGS = 4
 _LEG = (*ROUTE, "distance")
 
 
@@ -48,40 +46,59 @@ class AirTimeModel:
     """
 
     line: Line
-    airports: AdditiveFit
+    airports: DataFrame
     baseline: Line
 
     @classmethod
-    def train(cls, flights: DataFrame) -> AirTimeModel:
-        """Fit the line to plausible flights, then the airports' effects to what it leaves over."""
+    def train(cls, flights: DataFrame, usual_error: float = USUAL_ERROR_MINUTES) -> AirTimeModel:
+        """Fit the line to all timed flights, then the airports' effects to what it leaves over.
+
+        Typing errors give the residuals heavy tails, so they are taken to follow a Cauchy law of
+        scale ``usual_error``. Its likelihood is maximised by reweighted least squares, starting
+        from the median pace. An infinite scale gives ordinary least squares.
+        """
         timed = timed_flights(flights)
-        distance, airtime = F.col("distance"), F.col("airtime")
-        is_flyable = distance <= LONGEST_FLIGHT_MILES
-        plausible = F.when(is_flyable & (distance / airtime).between(*MILES_PER_MINUTE), airtime)
-        sound, plain = timed.agg(_fitted_line(plausible), _fitted_line(airtime)).first()
-        baseline = Line(*plain) if plain else Line(0.0, 0.0)
-        line = Line(*sound) if sound else baseline
-
-        limit = F.abs(line.minutes()) * LARGEST_PULL
-        excess = F.greatest(-limit, F.least(limit, airtime - line.minutes()))
-        equations = NormalEquations(timed.withColumn("excess", excess), ROUTE, ["excess"])
-        return cls(line, equations.fit(ROUTE, shrinkage=1)["excess"], baseline)
+        pace = F.percentile_approx(F.col("airtime") / F.col("distance"), 0.5)
+        line = Line(0.0, timed.agg(pace).first()[0] or 0.0)
+
+        def weight() -> Column:
+            return F.col("flights") / (1 + ((F.col("airtime") - line.minutes()) / usual_error) ** 2)
+
+        with intermediates(flights.sparkSession) as store:
+            times = store(_count_times(timed))
+            baseline = _fitted_line(times, F.col("flights"))
+            for _ in range(_REWEIGHTINGS):
+                line = _fitted_line(times, weight())
+            excess = F.sum(weight() * (F.col("airtime") - line.minutes())).alias("excess")
+            routes = store(times.groupBy(*ROUTE).agg(F.sum(weight()).alias("weight"), excess))
+            tolerance = 0.01 * (routes.agg(F.sum("weight")).first()[0] or 1.0)
+            fit = backfit(routes, [Formula("excess", ROUTE, shrinkage=1)], [tolerance], store)
+            airports = union_all(
+                effects.selectExpr(f"'{side}' AS side", "level AS airportid", "effect[0] AS minutes")
+                for side, effects in fit.effects.items()
+            )
+            return cls(line, materialize(airports), baseline)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> AirTimeModel:
         """Read a model that ``save`` has stored."""
-        saved = json.loads(Folder(spark, path).read_text("model.json"))
-        return cls(Line(*saved["line"]), AdditiveFit(**saved["airports"]), Line(*saved["baseline"]))
+        line, baseline = json.loads(Folder(spark, path).read_text("lines.json"))
+        return cls(Line(*line), spark.read.parquet(f"{escape_glob(path)}/airports"), Line(*baseline))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a new folder."""
         with Folder(spark, path).create_atomically() as draft:
-            draft.write_text("model.json", json.dumps(asdict(self)))
+            self.airports.write.parquet(f"{draft.uri}/airports")
+            draft.write_text("lines.json", json.dumps([self.line, self.baseline]))
 
     def score(self, legs: DataFrame) -> DataFrame:
         """Add ``predicted_airtime`` to rows with both airports and a distance."""
-        minutes = F.greatest(self.line.minutes() + self.airports.prediction(), F.lit(1.0))
-        return legs.withColumn("predicted_airtime", minutes)
+        known, minutes = legs, self.line.minutes()
+        for side in ROUTE:
+            effects = self.airports.where(F.col("side") == side).select("airportid", "minutes")
+            known = known.join(broadcast_if_small(effects.toDF(side, f"_{side}")), side, "left")
+            minutes += F.zeroifnull(f"_{side}")
+        return known.select(*legs.columns, F.greatest(minutes, F.lit(1.0)).alias("predicted_airtime"))
 
     def evaluate(self, times: DataFrame) -> DataFrame:
         """The mean absolute error of model and baseline, over rows weighted by ``flights``."""
@@ -105,16 +122,20 @@ def train_and_score(flights: DataFrame, cutoff: datetime.date, model_path: str)
     earlier, later = split_at(flights, cutoff)
     model = AirTimeModel.train(earlier)
     model.save(flights.sparkSession, model_path)
-    times = checkpoint(
-        timed_flights(later).groupBy(*_LEG, "airtime").agg(F.count("*").alias("flights"))
-    )
+    times = checkpoint(_count_times(timed_flights(later)))
     report_quality(model.evaluate(times), model_path)
     mean = F.expr("sum(airtime * flights) / sum(flights) AS avg_airtime")
     return model.score(times.groupBy(*_LEG).agg(F.sum("flights").alias("flights"), mean))
 
 
-def _fitted_line(airtime: Column) -> Column:
-    """Intercept and slope on distance: level if the distance never varies, null without rows."""
-    intercept = F.coalesce(F.regr_intercept(airtime, "distance"), F.avg(airtime))
-    slope = F.coalesce(F.regr_slope(airtime, "distance"), F.lit(0.0))
-    return F.when(intercept.isNotNull(), F.array(intercept, slope))
+def _count_times(timed: DataFrame) -> DataFrame:
+    return timed.groupBy(*_LEG, "airtime").agg(F.count("*").alias("flights"))
+
+
+def _fitted_line(times: DataFrame, weight: Column) -> Line:
+    """The weighted least-squares line: level if the distance never varies, zero without rows."""
+    x, y = F.col("distance").cast("double"), F.col("airtime").cast("double")
+    means = (F.zeroifnull(F.sum(weight * value) / F.sum(weight)) for value in (x, y, x * x, x * y))
+    x, y, square, product = times.agg(*means).first()
+    slope = (product - x * y) / (square - x * x) if square - x * x > 1e-12 * square else 0.0
+    return Line(y - slope * x, slope)

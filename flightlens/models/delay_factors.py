@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Mapping
+from itertools import starmap
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.clocks import clock_hour, is_valid_clock
 from flightlens.functions.delays import is_cancelled
-from flightlens.models.additive import NormalEquations
+from flightlens.models.additive import Formula, backfit
+from flightlens.operators.distribution import union_all
 from flightlens.schemas import CAUSES
+from flightlens.scratch import intermediates
 
 DISTANCE_BAND_MILES = 250
 
@@ -20,6 +22,9 @@ DISTANCE_BAND_MILES = 250
 # with a handful of bad flights does not come out worst.
 PRIOR_FLIGHTS = 200
 
+# A fit has settled when a sweep explains less than this part of what one level does by chance.
+_TOLERANCE = 0.25
+
 _FINDING = pa.schema(
     {
         "cause": pa.string(),
@@ -61,8 +66,53 @@ def rank_factors(flights: DataFrame) -> DataFrame:
     """
     factors = factor_columns()
     flown = flights.where(~is_cancelled()).withColumns(factors).fillna(0, list(CAUSES))
-    equations = NormalEquations(flown, list(factors), CAUSES)
-    findings = pa.Table.from_pylist(list(_findings(equations, list(factors))), _FINDING)
+    sums = [F.expr(f"double(sum({cause})) AS {cause}") for cause in CAUSES]
+    squares = [F.expr(f"sum(pow({cause}, 2)) AS {cause}_squares") for cause in CAUSES]
+    everything = frozenset(factors)
+    subsets = [everything, *(own for f in factors for own in (frozenset([f]), everything - {f}))]
+    shrunk = [Formula(cause, tuple(factors), PRIOR_FLIGHTS) for cause in CAUSES]
+    formulas = shrunk + [Formula(cause, subset) for cause in CAUSES for subset in subsets]
+
+    with intermediates(flights.sparkSession) as store:
+        cells = store(flown.groupBy(*factors).agg(F.count("*").alias("weight"), *sums, *squares))
+        measures = cells.columns[len(factors) :]
+        totals = cells.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in measures)).first()
+        count = totals["weight"]
+        mean = {cause: totals[cause] / max(count, 1) for cause in CAUSES}
+        variation = {c: max(totals[f"{c}_squares"] - mean[c] * totals[c], 0.0) for c in CAUSES}
+        centred = cells.withColumns({c: F.col(c) - F.col("weight") * mean[c] for c in CAUSES})
+        tolerances = [_TOLERANCE * variation[f.target] / max(count, 1) + 1e-9 for f in formulas]
+        fit = backfit(centred, formulas, tolerances, store)
+        summaries = _effect_summaries(fit.effects)
+
+    explained = dict(zip(formulas, fit.explained))
+    freedom = {factor: max(summaries[factor].groups - 1, 0) for factor in factors}
+
+    def gain(cause: str, subset: frozenset[str], factor: str) -> tuple[float, float | None]:
+        """Omega squared and the F statistic for what the factor adds to the rest of a subset."""
+        left = count - 1 - sum(freedom[name] for name in subset)
+        if not freedom[factor] or left < 1 or not variation[cause]:
+            return 0.0, None
+        with_factor = explained[Formula(cause, subset)]
+        added = max(with_factor - explained.get(Formula(cause, subset - {factor}), 0.0), 0.0)
+        noise = max(variation[cause] - with_factor, 0.0) / left
+        share = max(added - freedom[factor] * noise, 0.0) / (variation[cause] + noise)
+        return share, added / freedom[factor] / noise if noise else None
+
+    def finding(cause: str, factor: str) -> dict:
+        share, f_statistic = gain(cause, everything, factor)
+        return {
+            "cause": cause,
+            "factor": factor,
+            "flights": count,
+            "levels": summaries[factor].levels,
+            "explained_share": share,
+            "explained_share_alone": gain(cause, frozenset([factor]), factor)[0],
+            "f_statistic": f_statistic,
+            **summaries[factor][cause].asDict(),
+        }
+
+    findings = pa.Table.from_pylist([finding(c, f) for c in CAUSES for f in factors], _FINDING)
     strongest_first = Window.partitionBy("cause").orderBy(
         F.desc("explained_share"), F.desc("f_statistic"), "factor"
     )
@@ -70,36 +120,25 @@ def rank_factors(flights: DataFrame) -> DataFrame:
     return flights.sparkSession.createDataFrame(findings).withColumn("factor_rank", rank)
 
 
-def _findings(equations: NormalEquations, factors: list[str]) -> Iterator[dict]:
-    count = equations.row_count
-    empty, full = equations.fit([]), equations.fit(factors)
-    shrunk = equations.fit(factors, PRIOR_FLIGHTS)
-    for factor in factors:
-        alone = equations.fit([factor])
-        without = equations.fit([other for other in factors if other != factor])
-        weights = equations.level_counts(factor)
-        for cause in CAUSES:
-            total = empty[cause].residual_squares
-            share, f_statistic = full[cause].gain_over(without[cause], count, total)
-            effects = shrunk[cause].effects[factor]
-            worst = max(effects, key=effects.get, default=None)
-            yield {
-                "cause": cause,
-                "factor": factor,
-                "flights": count,
-                "levels": len(weights),
-                "explained_share": share,
-                "explained_share_alone": alone[cause].gain_over(empty[cause], count, total)[0],
-                "f_statistic": f_statistic,
-                "effect_spread": _spread(effects, weights),
-                "worst_level": worst,
-                "worst_effect": effects.get(worst),
-            }
-
-
-def _spread(effects: dict[str, float], weights: dict[str, float]) -> float | None:
-    if not effects:
-        return None
-    values, counts = np.array([(effects[level], weights[level]) for level in effects]).T
-    mean = np.average(values, weights=counts)
-    return float(np.sqrt(np.average((values - mean) ** 2, weights=counts)))
+def _effect_summaries(effects: Mapping[str, DataFrame]) -> dict[str, Row]:
+    """One row per factor: its numbers of levels, and each cause's spread and worst level.
+
+    The first effects are the shrunk ones. Flights without a level form a group but not a level.
+    """
+
+    def summary(number: int, cause: str) -> str:
+        effect, weight = f"if(level IS NULL, NULL, effect[{number}])", "nvl2(level, weight, NULL)"
+        mean, square = (f"sum(weight * pow({effect}, {n})) / sum({weight})" for n in (1, 2))
+        return f"""struct(
+            sqrt(abs({square} - pow({mean}, 2))) AS effect_spread,
+            max(struct({effect}, string(level) AS level)).level AS worst_level,
+            max({effect}) AS worst_effect) AS {cause}"""
+
+    levels = union_all(
+        table.selectExpr(f"'{factor}' AS factor", "string(level) AS level", "weight", "effect")
+        for factor, table in effects.items()
+    )
+    measures = ["count(*) AS groups", "count(level) AS levels", *starmap(summary, enumerate(CAUSES))]
+    summaries = levels.groupBy("factor").agg(*map(F.expr, measures))
+    nothing = Row(groups=0, levels=0, **dict.fromkeys(CAUSES, Row(worst_level=None)))
+    return dict.fromkeys(effects, nothing) | {row.factor: row for row in summaries.collect()}

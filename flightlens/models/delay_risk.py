@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flightlens.folders import Folder
 from flightlens.functions.clocks import clock_hour, is_valid_clock
 from flightlens.functions.delays import is_cancelled, total_delay
-from flightlens.models.additive import lookup
+from flightlens.functions.lookups import lookup
 from flightlens.models.holdout import report_quality, split_at
 from flightlens.operators.columns import keep_all_filled
 from flightlens.schemas import SCHEDULED_FLIGHT
@@ -29,9 +29,9 @@ TYPICAL_EFFECT = 0.15
 
 _CATEGORIES = ("operating_airline", "originairportid", "hour", "weekday", "month_of_year")
 _WAVES = ("hour_sine", "hour_cosine")
+_OWN_EFFECTS = tuple(f"own_effect_{slot}" for slot in range(16))
 _HASHED_FEATURES = 1 << 15
-_LARGEST_CELL_FACTOR = 10
-_RISK_STEPS = 10_000
+_RISK_BANDS = 10_000
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,12 @@ class DelayRiskModel:
 
     @classmethod
     def train(cls, flights: DataFrame) -> DelayRiskModel:
-        """Learn from typed flights. Flights with equal features are merged into one cell first."""
+        """Learn from typed flights, each counting in full.
+
+        Flights with equal features are merged into one cell first. A cell may depart from what its
+        features predict, so it has a hashed effect of its own, whose prior widens with its size.
+        That keeps one crowded cell from bending the effects that it shares with others.
+        """
         cells = materialize(_with_categories(_flown(flights)).groupBy(*_CATEGORIES).agg(*_counts()))
         hours = cells.groupBy("hour").sum("flights", "delayed_flights").collect()
         count, delayed = sum(row[1] for row in hours), sum(row[2] for row in hours)
@@ -57,7 +62,7 @@ class DelayRiskModel:
             regParam=1 / (TYPICAL_EFFECT**2 * (count + 2)),
             standardization=False,
             tol=1e-3,
-        ).fit(_with_features(_weighted_examples(cells)))
+        ).fit(_with_features(_weighted_examples(_with_own_effects(cells)), _OWN_EFFECTS))
         rates = {str(hour): late / total for hour, total, late in hours if hour is not None}
         return cls(classifier, delayed / count if count else 0.5, rates)
 
@@ -94,14 +99,20 @@ class DelayRiskModel:
             variableColumnName="predictor",
             valueColumnName="p",
         )
-        steps = risks.groupBy("predictor", F.floor(F.col("p") * _RISK_STEPS).alias("step")).agg(
+        levels = risks.groupBy("predictor", "p").agg(
             F.expr("double(sum(delayed_flights)) AS delayed"),
             F.expr("double(sum(punctual)) AS punctual"),
             F.expr("sum(delayed_flights * pow(1 - p, 2) + punctual * pow(p, 2)) AS squared_error"),
         )
-        up_to_step = F.sum("punctual").over(Window.partitionBy("predictor").orderBy("step"))
+        # Ranks are exact; the bands only divide the running total among tasks.
+        levels = levels.withColumn("band", F.floor(F.col("p") * _RISK_BANDS))
+        bands = levels.groupBy("predictor", "band").agg(F.sum("punctual").alias("in_band"))
+        up_to_band = F.sum("in_band").over(Window.partitionBy("predictor").orderBy("band"))
+        bands = bands.withColumn("below_band", up_to_band - F.col("in_band"))
+        up_to_level = F.sum("punctual").over(Window.partitionBy("predictor", "band").orderBy("p"))
         return (
-            steps.withColumn("outranked", up_to_step - F.col("punctual") / 2)
+            levels.join(bands, ["predictor", "band"])
+            .withColumn("outranked", F.col("below_band") + up_to_level - F.col("punctual") / 2)
             .groupBy("predictor")
             .agg(
                 F.expr("sum(squared_error) / sum(delayed + punctual) AS mean_squared_error"),
@@ -135,14 +146,18 @@ def _counts() -> list[Column]:
     return [F.count("*").alias("flights"), F.count_if(total_delay() > 0).alias("delayed_flights")]
 
 
+def _with_own_effects(cells: DataFrame) -> DataFrame:
+    """In the one of ``_OWN_EFFECTS`` that a cell hashes to, the log of its size over the mean."""
+    (usual,) = cells.agg(F.avg("flights")).first()
+    slot = F.pmod(F.xxhash64(*_CATEGORIES), len(_OWN_EFFECTS))
+    crowding = F.greatest(F.log(F.col("flights") / (usual or 1)), F.lit(0.0))
+    return cells.withColumns({name: F.when(slot == n, crowding) for n, name in enumerate(_OWN_EFFECTS)})
+
+
 def _weighted_examples(cells: DataFrame) -> DataFrame:
     """A row with ``label`` and ``weight`` for the delayed and the punctual flights of each cell."""
-    # A cell far larger than nearly all others is a flight loaded many times over. It is scaled
-    # down as a whole, which keeps its rate but stops it from deciding the effects alone.
-    (large,) = cells.agg(F.percentile_approx("flights", 0.99)).first()
-    scale = F.least(F.lit(1.0), _LARGEST_CELL_FACTOR * (large or 1) / F.col("flights"))
     kinds = F.expr("stack(2, 1D, delayed_flights, 0D, flights - delayed_flights) AS (label, cases)")
-    examples = cells.select("*", kinds).withColumn("weight", F.col("cases") * scale)
+    examples = cells.select("*", kinds).withColumn("weight", F.col("cases").cast("double"))
     # One imaginary flight of each kind keeps the odds finite if the data shows only one kind.
     prior = cells.sparkSession.range(2, numPartitions=1).selectExpr("double(id) label", "1D weight")
     return examples.where("cases > 0").unionByName(prior, allowMissingColumns=True)
@@ -162,12 +177,12 @@ def _with_categories(rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
+def _with_features(rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Hash the categories, with a smooth daily wave that lets quiet hours learn from the others."""
     angle = F.col("hour") * (2 * math.pi / 24)
     hasher = FeatureHasher(
         numFeatures=_HASHED_FEATURES,
-        inputCols=[*_CATEGORIES, *_WAVES],
+        inputCols=[*_CATEGORIES, *_WAVES, *extra],
         categoricalCols=list(_CATEGORIES),
         outputCol="features",
     )

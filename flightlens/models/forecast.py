@@ -9,49 +9,67 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.analytics.airports import daily_totals
-from flightlens.functions.clocks import MINUTES_PER_DAY
-from flightlens.functions.delays import sum_or_zero
-from flightlens.models.additive import lookup
+from flightlens.functions.lookups import lookup
 from flightlens.models.holdout import report_quality, split_at
 from flightlens.scratch import checkpoint
 
-# The stretch that an airport's volume is taken from: whole weeks, and all seasons.
-VOLUME_DAYS = 364
-
 # Rates are estimated as if each airport, weekday and month had this many more average flights.
 PRIOR_FLIGHTS = 200
 
-# A day with more than this many times an airport's usual flights is taken for a faulty load.
-BUSIEST_DAY_FACTOR = 10
-
+# Volume is counted in whole weeks, so that no weekday weighs more than another.
+_PERIOD_DAYS = 28
 _AIRPORT_DAY = ["originairportid", "forecast_date"]
 
 
-def forecast(history: DataFrame, start: datetime.date, days: int = 28) -> DataFrame:
-    """``forecast_minutes`` per airport and ``forecast_date``, from earlier ``daily_totals``."""
-    history = checkpoint(_without_spikes(history))
-    first_day, minutes, count = history.agg(
-        F.min("flightdate"), F.sum("delay_minutes"), F.sum("flights")
-    ).first()
-    usual = minutes / count if count else 0.0
-    delay_per_flight = (F.sum("delay_minutes") + PRIOR_FLIGHTS * usual) / (
-        F.sum("flights") + PRIOR_FLIGHTS
+def forecast(
+    history: DataFrame,
+    start: datetime.date,
+    days: int = 28,
+    half_life_days: float = 56,
+    same_day_correlation: float = 0.1,
+) -> DataFrame:
+    """``forecast_minutes`` per airport and ``forecast_date``, from earlier ``daily_totals``.
+
+    Every day of the history counts, with a weight that halves every ``half_life_days``. Volumes
+    are averaged by their square roots, on which counts vary alike whatever their size. Flights of
+    one airport and day share their weather, so n of them tell as much about the delay per flight as
+    ``n / (1 + (n - 1) * same_day_correlation)`` independent ones.
+    """
+    age, count = F.datediff(F.lit(start), "flightdate") - 1, F.col("flights")
+    history = history.withColumns(
+        {
+            "period": F.floor(age / _PERIOD_DAYS),
+            "evidence": count / (1 + (count - 1) * same_day_correlation),
+            "minutes": F.col("delay_minutes") / (1 + (count - 1) * same_day_correlation),
+        }
     )
+    minutes, evidence, last_period = history.agg(
+        F.sum("minutes"), F.sum("evidence"), F.max("period")
+    ).first()
+    usual = minutes / evidence if evidence else 0.0
+
+    def delay_per_flight(weight: Column | float = 1.0) -> Column:
+        total, flights = (F.sum(weight * F.col(name)) for name in ("minutes", "evidence"))
+        return (total + PRIOR_FLIGHTS * usual) / (flights + PRIOR_FLIGHTS)
 
     def calendar_factor(part: str) -> Column:
-        rates = history.groupBy(F.expr(f"{part}(flightdate)")).agg(delay_per_flight).collect()
-        factors = {str(key): rate / usual for key, rate in rates if usual > 0}
+        rates = history.groupBy(F.expr(f"{part}(flightdate)")).agg(delay_per_flight()).collect()
+        factors = {str(key): max(rate / usual, 0.0) for key, rate in rates if usual > 0}
         return lookup(factors, F.expr(f"{part}(forecast_date)"), 1.0)
 
-    span = min(VOLUME_DAYS, (start - first_day).days) if first_day else 1
-    is_recent = F.datediff(F.lit(start), "flightdate") <= span
-    flights_per_day = sum_or_zero(F.when(is_recent, F.col("flights"))) / span
-    levels = history.groupBy("originairportid").agg(
-        (flights_per_day * delay_per_flight).alias("level")
+    fading = 0.5 ** (_PERIOD_DAYS / half_life_days)
+    recency = F.pow(fading, "period")
+    all_periods = sum(fading**period for period in range((last_period or 0) + 1))
+    flights_per_day = (F.sum(recency * F.sqrt("flights")) / all_periods) ** 2 / _PERIOD_DAYS
+    levels = (
+        history.groupBy("originairportid", "period")
+        .agg(*(F.sum(name).alias(name) for name in ("flights", "evidence", "minutes")))
+        .groupBy("originairportid")
+        .agg(F.greatest(flights_per_day * delay_per_flight(recency), F.lit(0.0)).alias("level"))
     )
     dates = F.explode(F.sequence(F.lit(start), F.date_add(F.lit(start), days - 1)))
     expected = F.col("level") * calendar_factor("weekday") * calendar_factor("month")
@@ -87,11 +105,3 @@ def backtest(
     squared_error = F.expr("sum(pow(actual_minutes - minutes, 2)) AS squared_error")
     report_quality(errors.groupBy("predictor").agg(squared_error), report_folder)
     return compared.select(*_AIRPORT_DAY, "actual_minutes", "forecast_minutes")
-
-
-def _without_spikes(history: DataFrame) -> DataFrame:
-    """Scale down days with an incredible volume or mean delay, so none can set a forecast alone."""
-    usual_flights = F.median("flights").over(Window.partitionBy("originairportid"))
-    count = F.least("flights", usual_flights * BUSIEST_DAY_FACTOR)
-    mean_delay = F.expr(f"greatest(0, least(delay_minutes / flights, {MINUTES_PER_DAY}))")
-    return history.withColumns({"flights": count, "delay_minutes": count * mean_delay})

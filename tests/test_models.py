@@ -3,9 +3,6 @@
 import datetime
 import json
 import random
-import subprocess
-import sys
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -18,6 +15,7 @@ from flightlens.models.delay_factors import rank_factors
 from flightlens.models.delivery_anomalies import suspect_files
 from flightlens.models.holdout import QUALITY_REPORT
 from flightlens.schemas import CAUSES, SCHEDULED_FLIGHT
+from flightlens.scratch import intermediates
 from flightlens.sources.tables import read_extracts, read_flights
 from tests.support import assert_same_rows, flight, flights, rows_of, run_sql, values_of
 
@@ -48,7 +46,7 @@ def test_delay_risk_beats_both_baselines_and_can_be_reloaded(spark, tmp_path, sa
     assert error < ((earlier.late.mean() - later.late) ** 2).mean()
     assert area > roc_area(hourly.fillna(0), later.late) + 0.02
     assert reported(path)["model"]["mean_squared_error"] == pytest.approx(error)
-    assert reported(path)["model"]["roc_area"] == pytest.approx(area, abs=1e-3)
+    assert reported(path)["model"]["roc_area"] == pytest.approx(area)
 
     reloaded = delay_risk.DelayRiskModel.load(spark, str(path))
     assert_same_rows(reloaded.score(scored.select(key)), scored.select(*key, "risk"))
@@ -138,30 +136,42 @@ def test_fewer_different_mixes_give_fewer_clusters(spark):
     assert rows_of(clustered, "originairportid", "cluster_no") == [(0, 1), (1, 2), (2, 1)]
 
 
-def test_additive_fit_equals_ridge_regression(spark, monkeypatch):
-    monkeypatch.setattr(additive, "MAX_LEVELS", 3)
+def test_additive_fit_equals_ridge_regression(spark):
     rows = spark.range(300).selectExpr(
         "nullif(id % 3, 0) AS a", "floor(sqrt(id % 25)) AS b", "hash(id) % 50 + id % 3 * 9 AS y"
     )
-    fit = additive.NormalEquations(rows, ["a", "b"], ["y"]).fit(["a", "b"], shrinkage=5)["y"]
-
-    data = rows.toPandas()
-    levels = [data.a == 1, data.a == 2, data.b == 2, data.b == 3, data.b == 4]
-    design = np.column_stack([np.ones(300), *levels])
-    solution = np.linalg.solve(design.T @ design + np.diag([0, 5, 5, 5, 5, 5]), design.T @ data.y)
-    found = [fit.intercept, *fit.effects["a"].values(), *fit.effects["b"].values()]
-    assert found == pytest.approx(solution)
-    assert fit.residual_squares == pytest.approx(((data.y - design @ solution) ** 2).sum())
-
-
-def test_solving_does_not_hang_in_a_process_that_has_forked():
-    script = """
-import numpy, subprocess
-from flightlens.models.additive import invert_symmetric
-subprocess.run("true", preexec_fn=lambda: None)
-invert_symmetric(numpy.eye(500) + 1)"""
-    project = Path(__file__).parents[1]
-    subprocess.run([sys.executable, "-c", script], cwd=project, check=True, timeout=60)
+    cells = rows.groupBy("a", "b").agg(F.count("*").alias("weight"), F.sum("y").alias("y"))
+    formulas = [additive.Formula("y", "ab", shrinkage=300), additive.Formula("y", "ab")]
+    with intermediates(spark) as store:
+        fit = additive.backfit(store(cells), formulas, [1.0, 1.0], store)
+        found = [e[0] for name in "ab" for _, e in rows_of(fit.effects[name], "level", "effect")]
+
+    data = rows.toPandas().fillna(0)
+    design = np.column_stack([data.a == n for n in range(3)] + [data.b == n for n in range(5)]) * 1.0
+    ridge = np.linalg.pinv(design.T @ design + 300 * np.eye(8), hermitian=True) @ design.T @ data.y
+    plain = np.linalg.pinv(design.T @ design, 1e-9, hermitian=True) @ design.T @ data.y
+    assert found == pytest.approx(ridge, abs=1e-3)
+    assert fit.explained[1] == pytest.approx(((design @ plain) ** 2).sum())
+
+
+def test_every_airport_gets_an_effect_however_many_there_are(spark):
+    delays = [(n % 1200, n % 7 + 60 * (800 <= n % 1200 < 1000)) for n in range(6000)]
+    stored = flights(spark, *(flight(originairportid=a, weatherdelay=d) for a, d in delays))
+    found = rank_factors(stored).where("cause = 'weatherdelay' AND factor = 'airport'").first()
+    assert found.levels == 1200 and 800 <= int(found.worst_level) < 1000
+    assert found.worst_effect > 0 and found.explained_share > 0.9
+
+
+def test_a_growing_airport_is_forecast_at_its_new_level_and_an_old_one_above_zero(spark):
+    history = spark.range(1, 701).selectExpr(
+        "explode(if(id > 400, array(1L, 2L), array(1L))) AS originairportid",
+        f"date_sub(DATE'{queries.FORECAST_START}', int(id)) AS flightdate",
+        "if(id <= 300, 50L, 1L) AS flights",
+        "if(id <= 300, 500L, 10L) AS delay_minutes",
+    )
+    result = forecast.forecast(history, queries.FORECAST_START, days=1)
+    (_, growing), (_, old) = rows_of(result, "originairportid", "forecast_minutes")
+    assert growing == pytest.approx(500, rel=0.05) and 0 < old < 1
 
 
 def test_a_factor_that_only_stands_in_for_another_explains_nothing(spark):
