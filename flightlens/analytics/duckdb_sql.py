@@ -13,6 +13,7 @@ from flightlens.operators.duckdb_sql import (
 from flightlens.schemas import CAUSE_LABELS, CAUSES, CLOCKS
 
 _AVERAGES = each("avg($) AS avg$", CAUSES)
+_OUTCOMES = ("cancelled", "unknown", "missed", "made")
 _DELAY = each("coalesce($, 0)::BIGINT", CAUSES, " + ")
 _CLOCK_MINUTES = "if($ BETWEEN 0 AND 2400 AND $ % 100 < 60, $ // 100 * 60 + $ % 100, NULL) AS $_min"
 
@@ -306,3 +307,22 @@ FREQUENTLY_DELAYED = f"""
 SELECT originairportid, destairportid, count(*) AS estimated_flights FROM {FLIGHTS}
 WHERE originairportid IS NOT NULL AND destairportid IS NOT NULL AND delay > 0
 GROUP BY originairportid, destairportid QUALIFY count(*) * 500 >= sum(count(*)) OVER ()"""
+
+# Reads ``timeline``: the flights on their anchor's clock, which SQL does not work out.
+CONNECTION_OUTCOMES = f"""
+WITH used AS (
+    FROM timeline WHERE scheduled_departure IS NOT NULL AND originairportid <> destairportid),
+pairs AS (
+    SELECT a.destairportid AS airportid, a.operating_airline,
+           date_trunc('month', a.flightdate)::DATE AS month_start,
+           CASE WHEN a.cancelled OR d.cancelled THEN 'cancelled'
+                WHEN a.actual_arrival IS NULL OR d.actual_departure IS NULL THEN 'unknown'
+                WHEN d.actual_departure < a.actual_arrival + INTERVAL 30 MINUTE THEN 'missed'
+                ELSE 'made' END AS outcome
+    FROM used a JOIN used d USING (operating_airline, anchor_airportid)
+    WHERE d.originairportid = a.destairportid AND d.destairportid <> a.originairportid
+      AND date_diff('minute', a.scheduled_arrival, d.scheduled_departure) BETWEEN 30 AND 180)
+SELECT *, missed_connections / nullif(missed_connections + made_connections, 0) AS miss_rate
+FROM (SELECT airportid, operating_airline, month_start, count(*) AS connections,
+             {each("count(*) FILTER (outcome = '$') AS $_connections", _OUTCOMES)}
+      FROM pairs GROUP BY ALL)"""

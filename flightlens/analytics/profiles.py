@@ -6,7 +6,9 @@ without values has a null mean. A null key is a group of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.clocks import clock_hour
@@ -16,6 +18,8 @@ from flightlens.operators.dimensions import current_airports
 from flightlens.operators.ordering import with_running_total
 from flightlens.schemas import CAUSE_LABELS, CAUSES
 
+SERIES_POINT = ("analysis", "group_key", "cause")
+
 
 def reported_flights(flights: DataFrame) -> DataFrame:
     """The flights whose outcome is known at all: a cancelled flag or any cause is filled."""
@@ -48,15 +52,18 @@ def numbered_by_distance(profile: DataFrame) -> DataFrame:
 def chart_series(flights: DataFrame) -> DataFrame:
     """Both profiles from one scan: ``analysis``, ``group_key``, ``cause`` and ``avg_delay``.
 
-    ``analysis`` is ``distance`` or ``dep_hour``. ``flights`` may be a stream.
+    ``analysis`` is ``distance`` or ``dep_hour``.
     """
-    keyed = reported_flights(flights).withColumn("dep_hour", clock_hour("deptime"))
-    means = keyed.groupingSets([["distance"], ["dep_hour"]], "distance", "dep_hour").agg(
-        F.expr("if(grouping(distance) = 0, 'distance', 'dep_hour') AS analysis"),
-        *(F.avg(cause).alias(label) for cause, label in CAUSE_LABELS.items()),
-    )
-    key = F.coalesce("distance", "dep_hour").alias("group_key")
-    return means.unpivot(["analysis", key], list(CAUSE_LABELS.values()), "cause", "avg_delay")
+    return _per_series(flights, F.avg, "avg_delay")
+
+
+def series_totals(flights: DataFrame) -> DataFrame:
+    """Like ``chart_series``, but with ``minutes`` and ``reports``, which add up over batches."""
+
+    def totals(cause: str) -> Column:
+        return F.struct(F.sum(cause).alias("minutes"), F.count(cause).alias("reports"))
+
+    return _per_series(flights, totals, "totals").select(*SERIES_POINT, "totals.*")
 
 
 def delay_by_airport(flights: DataFrame, airports: DataFrame) -> DataFrame:
@@ -71,3 +78,13 @@ def delay_by_airport(flights: DataFrame, airports: DataFrame) -> DataFrame:
     )
     names = current_airports(airports).select("airportid", "airport", "airportname")
     return means.join(names, "airportid", "left").select("side", *names.columns, *means.columns[2:])
+
+
+def _per_series(flights: DataFrame, measure: Callable[[str], Column], name: str) -> DataFrame:
+    keyed = reported_flights(flights).withColumn("dep_hour", clock_hour("deptime"))
+    measured = keyed.groupingSets([["distance"], ["dep_hour"]], "distance", "dep_hour").agg(
+        F.expr("if(grouping(distance) = 0, 'distance', 'dep_hour') AS analysis"),
+        *(measure(cause).alias(label) for cause, label in CAUSE_LABELS.items()),
+    )
+    key = F.coalesce("distance", "dep_hour").alias("group_key")
+    return measured.unpivot(["analysis", key], list(CAUSE_LABELS.values()), "cause", name)

@@ -8,6 +8,7 @@ from flightlens.analytics import (
     aircraft,
     airports,
     causes,
+    connections,
     estimates,
     network,
     profiles,
@@ -176,6 +177,14 @@ def flights_on_one_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.on_anchor_clock(flights, timeline.clock_offsets(flights))
 
 
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where delays and cancellations break changes of plane, per airport, carrier and month."""
+    flights = read_flights(spark, data_dir)
+    offsets = timeline.clock_offsets(flights)
+    placed = timeline.on_anchor_clock(flights, offsets, keep=["flightdate", "cancelled"])
+    return connections.connection_outcomes(placed)
+
+
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of flight delay per airport and overall."""
     return estimates.delay_quantiles(read_flights(spark, data_dir))

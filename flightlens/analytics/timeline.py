@@ -6,6 +6,8 @@ minus duration is the offset between its two airports, and routes chain these to
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,10 +65,10 @@ def clock_offsets(flights: DataFrame) -> DataFrame:
     )
 
 
-def on_anchor_clock(flights: DataFrame, offsets: DataFrame) -> DataFrame:
+def on_anchor_clock(flights: DataFrame, offsets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each scheduled flight's departure and arrival as the clock of its anchor airport shows them.
 
-    The times are null where the origin has no offset.
+    The times are null where the origin has no offset. The ``keep`` columns follow them.
     """
     origins = offsets.selectExpr(
         "airportid AS originairportid", "anchor_airportid", "offset_minutes"
@@ -77,7 +79,7 @@ def on_anchor_clock(flights: DataFrame, offsets: DataFrame) -> DataFrame:
         departure = clocks.add_minutes(F.col(f"{kind}_departure"), -F.col("offset_minutes"))
         arrival = F.when(F.col(duration) > 0, clocks.add_minutes(departure, F.col(duration)))
         times += [departure.alias(f"{kind}_departure"), arrival.alias(f"{kind}_arrival")]
-    return placed.select("operating_airline", *ROUTE, "anchor_airportid", *times)
+    return placed.select("operating_airline", *ROUTE, "anchor_airportid", *times, *keep)
 
 
 def _evidence(flights: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Load, check and analyse flight on-time records.
 
 Commands that use the fact table find it through the environment: FACT_TABLE_PATH for Parquet, or
-DB_URL (or DB_HOST, DB_PORT and DB_NAME) with DB_USER, DB_PASSWORD and DB_TABLE for a database.
+DB_URL (or DB_HOST, DB_PORT and DB_NAME) with DB_USER, DB_PASSWORD, DB_TABLE and DB_CONNECTIONS for
+a database.
 """
 
 from __future__ import annotations
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 
 from flightlens.analytics import queries as analytics_queries
 from flightlens.analytics.profiles import chart_series
+from flightlens.database import Database
 from flightlens.models import air_time, delay_risk
 from flightlens.models import queries as model_queries
 from flightlens.operators import queries as cleaning_queries
-from flightlens.plans import archive_load, exploration, fact_table, staged_load
+from flightlens.plans import archive_load, draining, exploration, fact_table, staged_load
 from flightlens.plans import queries as load_queries
+from flightlens.plans.star_schema import DatabaseSchema, StarSchema, read_candidates
 from flightlens.quality import layouts
 from flightlens.quality import queries as quality_queries
 from flightlens.session import build_session
@@ -30,8 +33,9 @@ from flightlens.sinks.parquet_table import ParquetTable
 from flightlens.sources import csv_files
 from flightlens.sources import queries as source_queries
 from flightlens.sources.listing import list_files, manifest
+from flightlens.sources.tables import read_extracts
 from flightlens.streaming import queries as streaming_queries
-from flightlens.streaming.ingest import ARRIVING_FILES, ingest_arriving_files
+from flightlens.streaming.ingest import ingest_arriving_files
 from flightlens.streaming.runner import StreamRun
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
@@ -106,6 +110,31 @@ def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     return _errors_first(table.receipts(staged_load.FILE_STATUS))
 
 
+def _drain(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load waiting archives and staged files, then move each to a completed or error folder."""
+    table = fact_table.configured_facts(spark)
+    return _errors_first(draining.drain(table, options.root, options.staging_root))
+
+
+def _load_schema(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load areas, airports, carriers, flights and traffic into the database, with their keys."""
+    if options.folder:
+        schema = StarSchema(spark, options.folder)
+    else:
+        schema = DatabaseSchema(spark, Database.from_environment())
+    return schema.load(read_candidates(spark, options.data_dir), options.load_id or options.data_dir)
+
+
+def _extend(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Append delivered records in place to a monthly Parquet table that any tool has written."""
+    return fact_table.extend_folder(read_extracts(spark, options.data_dir), options.folder)
+
+
+def _peek(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Read any CSV file with the types that Spark infers, and its column names trimmed."""
+    return csv_files.read_csv_inferred(spark, options.path)
+
+
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Give the mean delay of each cause by distance and by departure hour."""
     table = fact_table.configured_facts(spark)
@@ -187,10 +216,25 @@ def _parser() -> ArgumentParser:
     add("stage", _stage, archive_load.ALL_ARCHIVES)
     add("load-staged", _load_staged, staged_load.STAGED_FILES)
 
-    sub = add("ingest", _ingest, ARRIVING_FILES)
+    sub = add("ingest", _ingest, staged_load.ARRIVING_FILES)
     sub.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
     sub.add_argument("--interval", help="keep running and look this often, such as '5 minutes'")
-    sub.add_argument("--files-per-batch", type=int, help="most files to store in one step")
+    sub.add_argument("--files-per-batch", type=int, default=staged_load.FILES_PER_STEP)
+
+    sub = add("drain", _drain)
+    sub.add_argument("root", help="the landing folder, which holds input/")
+    sub.add_argument("--staging-root", help="the folder that holds staging/, if it is another")
+
+    sub = add("load-schema", _load_schema)
+    sub.add_argument("data_dir", help="folder that holds <table>.parquet")
+    sub.add_argument("--folder", help="keep the tables as Parquet here instead of in the database")
+    sub.add_argument("--load-id", help="names this delivery, which loads once (DATA_DIR)")
+
+    sub = add("extend", _extend)
+    sub.add_argument("data_dir", help="folder that holds flight_extracts.parquet")
+    sub.add_argument("folder", help="the Parquet fact table, divided by year and month")
+
+    add("peek", _peek).add_argument("path", help="a CSV file, or a pattern for files of one layout")
 
     sub = add("report", _report)
     sub.add_argument("--load", metavar="ROOT", help="first load this landing folder's new archives")

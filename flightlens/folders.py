@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import copy
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +31,45 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._path)
+
+    def child(self, relative_path: str) -> Folder:
+        """A folder or file below this one."""
+        child = copy.copy(self)
+        child.uri = f"{self.uri.removesuffix('/')}/{relative_path}"
+        child._path = self._hadoop_path(child.uri)
+        return child
+
+    def create(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def size_bytes(self) -> int:
+        """The size of all files in and below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def move_into(self, target: Folder) -> None:
+        """Become ``target``, or if that is a folder already, move the content there.
+
+        Nothing is overwritten, and what is gone already is passed over, so a move that stopped
+        midway can be repeated.
+        """
+        if not self.exists():
+            return
+        if not target.exists():
+            self._system.mkdirs(target._path.getParent())
+            try:
+                is_moved = self._system.rename(self._path, target._path)
+            except Py4JJavaError:
+                if self.exists():
+                    raise
+            else:
+                if not is_moved and self.exists():
+                    raise OSError(f"Could not move {self.uri} to {target.uri}")
+        elif self.is_folder():
+            for name in self.find("*"):
+                self.child(name).move_into(target.child(name))
+
     def find(self, pattern: str) -> list[str]:
         """The relative paths of the entries that match a Hadoop glob."""
         found = self._system.globStatus(self._hadoop_path(f"{escape_glob(self.uri)}/{pattern}"))
@@ -66,15 +107,15 @@ class Folder:
 
     def child_until_exit(self, prefix: str) -> Folder:
         """Create a subfolder with a name never used before; it goes when the application ends."""
-        child = Folder(self._spark, f"{self.uri}/{prefix}-{uuid.uuid4().hex}")
-        self._system.mkdirs(child._path)
+        child = self.child(f"{prefix}-{uuid.uuid4().hex}")
+        child.create()
         self._system.deleteOnExit(child._path)
         return child
 
     @contextmanager
     def temporary_child(self, prefix: str) -> Iterator[Folder]:
         """Yield a subfolder with a name never used before, and remove it when the block ends."""
-        child = Folder(self._spark, f"{self.uri}/{prefix}-{uuid.uuid4().hex}")
+        child = self.child(f"{prefix}-{uuid.uuid4().hex}")
         try:
             yield child
         finally:

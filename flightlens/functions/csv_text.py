@@ -22,6 +22,11 @@ def split_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD), 1)
 
 
+def field_values(line: Column) -> Column:
+    """The text of all fields of a line; an empty one is null."""
+    return F.transform(split_fields(line), lambda text: F.when(text != "", _undouble_quotes(text)))
+
+
 def header_names(header: Column) -> Column:
     """The names in a header line, without outer spaces; none for a null header."""
     names = F.transform(split_fields(header), lambda name: F.trim(_undouble_quotes(name)))
@@ -48,7 +53,7 @@ def missing_names(keys: Column, wanted: Sequence[str]) -> Column:
 
 def repeated_names(keys: Column, wanted: Sequence[str]) -> Column:
     """The wanted names that the header has more than once, in the wanted order."""
-    return F.filter(name_list(wanted), lambda name: _occurrences(keys, name) > 1)
+    return F.filter(name_list(wanted), lambda name: occurrences(keys, name) > 1)
 
 
 def names_each_once(keys: Column, wanted: Sequence[str]) -> Column:
@@ -57,9 +62,15 @@ def names_each_once(keys: Column, wanted: Sequence[str]) -> Column:
     return F.sort_array(found) == F.sort_array(name_list(wanted))
 
 
-def _undouble_quotes(field: Column) -> Column:
-    return F.replace(field, F.lit('""'), F.lit('"'))
+def occurrences(keys: Column, name: Column) -> Column:
+    """How often the header has the name."""
+    return F.size(keys) - F.size(F.array_remove(keys, name))
 
 
-def _occurrences(keys: Column, name: Column) -> Column:
-    return F.size(keys) - F.size(F.array_remove(keys, name))
+def split_lines(text: Column) -> Column:
+    """The lines of a text without their LF or CRLF."""
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+
+
+def _undouble_quotes(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))

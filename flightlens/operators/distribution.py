@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.scratch import checkpoint
@@ -16,6 +16,7 @@ TASK_BYTES = 128 << 20
 
 # What opening one more file costs a task, expressed as bytes read.
 _OPEN_COST_BYTES = 64 << 10
+_ROWS_PACKED_TOGETHER = 100_000
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -25,8 +26,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     rows sent. A larger table is joined by shuffle, where adaptive execution splits hot keys.
     """
     table = checkpoint(table)
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table's rows, as JSON, are within the limit for a broadcast."""
     (size,) = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()
-    return F.broadcast(table) if (size or 0) <= BROADCAST_LIMIT_BYTES else table.hint("merge")
+    return (size or 0) <= BROADCAST_LIMIT_BYTES
 
 
 def join_null_safe(
@@ -58,17 +64,28 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(core_count(scan)) if leaves_cores_idle(scan) else scan
 
 
-def plan_tasks(work: DataFrame, size: Column | str = "size_bytes") -> tuple[int, int]:
-    """How many tasks to use for rows that each stand for ``size`` bytes, and the bytes per task."""
-    count, total = work.agg(F.count("*"), F.sum(size)).first()
-    total = (total or 0) + count * _OPEN_COST_BYTES
-    tasks = max(1, min(core_count(work), total // _OPEN_COST_BYTES), math.ceil(total / TASK_BYTES))
-    return tasks, total // tasks
+def task_count(work: DataFrame, rows: int, size_bytes: int) -> int:
+    """How many tasks to use for so many rows of ``work`` that stand for so many bytes in all."""
+    cost = size_bytes + rows * _OPEN_COST_BYTES
+    return max(1, min(core_count(work), cost // _OPEN_COST_BYTES), math.ceil(cost / TASK_BYTES))
 
 
-def spread_by_size(work: DataFrame, size: Column | str = "size_bytes") -> DataFrame:
-    """Deal out rows that each stand for ``size`` bytes of work.
+def spread_by_size(
+    work: DataFrame, size: Column | str = "size_bytes", totals: tuple[int, int] | None = None
+) -> DataFrame:
+    """Pack rows that each stand for ``size`` bytes of work into tasks with equal shares of it.
 
-    Spark would go by the size of the rows themselves and give them all to one task.
+    Spark would go by the size of the rows themselves and give them all to one task. Here the rows
+    are lined up, in groups of bounded length, and the line is cut by the running total of their
+    cost. ``totals`` are the number of rows and their bytes, if the caller knows them.
     """
-    return work.repartition(plan_tasks(work, size)[0])
+    size = F.col(size) if isinstance(size, str) else size
+    rows, size_bytes = totals or work.agg(F.count("*"), F.zeroifnull(F.sum(size))).first()
+    tasks, cost = task_count(work, rows, int(size_bytes)), size + _OPEN_COST_BYTES
+    scatter = F.xxhash64(*work.columns)
+    group = F.pmod(scatter, rows // _ROWS_PACKED_TOGETHER + 1)
+    line = Window.partitionBy(group).orderBy(cost.desc(), scatter)
+    middle = F.sum(cost).over(line.rowsBetween(Window.unboundedPreceding, 0)) - cost / 2
+    length = F.sum(cost).over(line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    task = F.pmod(group + F.floor(middle / length * tasks), tasks).cast("int")
+    return work.withColumn("_task", task).repartitionById(tasks, "_task").drop("_task")

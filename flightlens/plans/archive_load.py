@@ -44,8 +44,8 @@ STAGING_LOG = schema_of(
 # About a quarter of an hour of work, which is the most that a stopped load has to do again.
 STEP_RECORDS_PER_CORE = 20_000_000
 
-# How much of an archive's name a staged file keeps, leaving room within the usual 255 bytes.
-_STEM_BYTES = 200
+# The usual limit on the length of a file name.
+_NAME_BYTES = 255
 
 
 def load_archives(root: str, table: FactTable, pattern: str = FLIGHT_ARCHIVES) -> DataFrame:
@@ -56,16 +56,25 @@ def load_archives(root: str, table: FactTable, pattern: str = FLIGHT_ARCHIVES) -
     and statuses at once, so a run that stops can be started again and keeps its finished steps.
     """
     inspected = _inspect_new(table.spark, root, pattern, table.receipts(ARCHIVE_STATUS))
+    for portion in in_steps(inspected):
+        table.append(flights_in(portion), archive_status(portion))
+    return archive_status(inspected)
+
+
+def in_steps(inspected: DataFrame) -> list[DataFrame]:
+    """Divide inspected archives into portions that are each a bounded amount of work."""
     totals = inspected.agg(F.count("*"), F.count("fault"), F.sum(_record_count()))
     count, refused, records = totals.first()
     log.info("%d new archives, of which %d cannot be loaded", count, refused)
     steps = min(count, 1 + (records or 0) // (STEP_RECORDS_PER_CORE * core_count(inspected)))
-    for step in range(steps):
-        portion = inspected.where(F.pmod(F.xxhash64("archive_path"), steps) == step)
-        members = archives.csv_members(portion.where("fault IS NULL"))
-        raw = archives.read_members(members, archives.MEMBER_ID, FACT_COLUMNS)
-        table.append(clean_records(raw, within=archives.MEMBER_ID), archive_status(portion))
-    return archive_status(inspected)
+    return [inspected.where(F.pmod(F.xxhash64("archive_path"), steps) == n) for n in range(steps)]
+
+
+def flights_in(inspected: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The clean flights of the faultless archives, after the archives' ``keep`` columns."""
+    labels = [*archives.MEMBER_ID, *keep]
+    members = archives.csv_members(inspected.where("fault IS NULL"))
+    return clean_records(archives.read_members(members, labels, FACT_COLUMNS), within=labels)
 
 
 def load_and_report(root: str, table: FactTable, pattern: str = FLIGHT_ARCHIVES) -> DataFrame:
@@ -136,11 +145,14 @@ def _record_count() -> Column:
 
 
 def _staged_name() -> Column:
-    """``<archive name>.<hash of its path>-<member number>.csv``, which no other member shares."""
-    stem = F.regexp_replace(base_name("archive_path"), r"\.zip\z", "")
-    # A character takes up to four bytes.
-    stem = F.when(F.octet_length(stem) <= _STEM_BYTES, stem).otherwise(
-        F.substring(stem, 1, _STEM_BYTES // 4)
-    )
+    """``<archive name>.<hash of its path>-<member number>.csv``, which no other member shares.
+
+    A name that would be too long loses only its end, so the loads' patterns still match it.
+    """
     path_hash = F.substring(F.sha2("archive_path", 256), 1, 16)
-    return F.format_string("%s.%s-%d.csv", stem, path_hash, "member_no")
+    ending = F.format_string(".%s-%d.csv", path_hash, "member_no")
+    stem = F.regexp_replace(base_name("archive_path"), r"\.zip\z", "").cast("binary")
+    fitting = F.substring(stem, F.lit(1), _NAME_BYTES - F.length(ending)).cast("string")
+    # A cut through a character leaves a broken last one.
+    mended = F.regexp_replace(F.make_valid_utf8(fitting), r"\x{FFFD}\z", "")
+    return F.concat(mended, ending)

@@ -36,7 +36,7 @@ class DelaySummary:
         )
         if not new_files.isEmpty():
             flights = clean_records(raw.join(new_files, "source_file", "left_semi"))
-            merge(self.table, _summarise(flights), _add_up, receipts=new_files)
+            merge(self.table, _summarise(flights), _add_up, new_files)
 
     def read(self) -> DataFrame:
         """Flights and the mean of each cause per year, month and origin."""

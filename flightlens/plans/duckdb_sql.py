@@ -11,7 +11,7 @@ from flightlens.operators.duckdb_sql import (
     LATEST_FLIGHT_VERSIONS,
     each,
 )
-from flightlens.schemas import ACTUALS, CAUSES, CLOCKS
+from flightlens.schemas import ACTUALS, CAUSES, CLOCKS, ROUTE
 
 _RULES = {
     "calendar": """year <> year(flightdate) OR month <> month(flightdate)
@@ -96,3 +96,29 @@ SELECT year, month, operating_airline, count(*) AS flights,
        coalesce(sum(distance), 0)::BIGINT AS miles,
        sum({each("coalesce($, 0)::BIGINT", CAUSES, " + ")})::BIGINT AS delay_minutes
 FROM ({CLEAN_FLIGHTS}) GROUP BY ALL"""
+
+
+def _most_frequent(column: str, keys: tuple[str, ...]) -> str:
+    return f"""(
+        SELECT o.{column} FROM on_time_performance o
+        WHERE o.{column} > 0 AND {each("o.$ = f.$", keys, " AND ")}
+        GROUP BY o.{column} ORDER BY count(*) DESC, o.{column} LIMIT 1)"""
+
+
+_FILLERS = {
+    "flightdate": "if(year BETWEEN 1 AND 9999, try(make_date(year, month, dayofmonth)), NULL)",
+    "year": "year(flightdate)::INT",
+    "month": "month(flightdate)::INT",
+    "dayofmonth": "day(flightdate)::INT",
+    "dayofweek": "isodow(flightdate)::INT",
+    "crselapsedtime": _most_frequent("crselapsedtime", (*ROUTE, "crsdeptime", "crsarrtime")),
+    "distance": _most_frequent("distance", ROUTE),
+}
+
+REPAIRED_FLIGHTS = f"""
+SELECT {FACTS}, repaired_columns FROM (
+    SELECT * REPLACE ({each("coalesce($, new_$) AS $", _FILLERS)}) FROM (
+        SELECT *, concat_ws(',', {each("if($ IS NULL AND new_$ IS NOT NULL, '$', NULL)", _FILLERS)})
+                  AS repaired_columns
+        FROM (SELECT *, {", ".join(f"{value} AS new_{name}" for name, value in _FILLERS.items())}
+              FROM on_time_performance f)))"""

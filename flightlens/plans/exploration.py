@@ -38,7 +38,7 @@ def explore(
     same relative path below ``root/done``; a run that stopped before moving them catches up.
     """
     listing = list_files(spark, root, pattern)
-    records = csv_files.read_records(listing, EXPLORATION.names)
+    records = csv_files.read_records(csv_files.read_headers(listing), EXPLORATION.names)
     table = save_if_absent(convert_text(records, EXPLORATION), table_name, table_path, listing)
     for row in preview(table).collect():
         log.info("%s: %s", table_name, row.asDict())

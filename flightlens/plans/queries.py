@@ -6,22 +6,21 @@ what was stored. To keep a table across runs, call the job itself with a path of
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.database import Database
 from flightlens.operators import dimensions
-from flightlens.operators.cleaning import clean_records, convert_traffic
+from flightlens.operators.cleaning import clean_records
 from flightlens.operators.columns import convert_text
 from flightlens.operators.distribution import union_all
+from flightlens.operators.repairs import fill_gaps
 from flightlens.plans import dimension_load, fact_table
 from flightlens.plans.current_flights import CurrentFlights
 from flightlens.plans.delay_summary import DelaySummary
-from flightlens.plans.star_schema import StarSchema
+from flightlens.plans.star_schema import DatabaseSchema, StarSchema, read_candidates
 from flightlens.schemas import EXPLORATION, FACT, PRIMARY_KEYS
-from flightlens.scratch import scratch_folder
+from flightlens.scratch import checkpoint, scratch_folder
 from flightlens.sinks import catalog, csv_chunks
 from flightlens.sinks.merging import append_unseen
 from flightlens.sinks.parquet_table import ParquetTable
@@ -71,17 +70,15 @@ def load_carrier_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all five tables, holding back the rows that would break their keys."""
-    preparations = {
-        "world_area_codes": dimensions.current_areas,
-        "master_coordinates": dimensions.current_airports,
-        "carrier_decode": dimensions.distinct_carriers,
-        "t_100_carrier": convert_traffic,
-    }
-    candidates = {
-        name: prepare(read_table(spark, data_dir, name)) for name, prepare in preparations.items()
-    }
-    candidates["on_time_performance"] = _delivered_flights(spark, data_dir)
-    return StarSchema(spark, scratch_folder(spark, "star")).load(candidates, load_id="initial")
+    schema = StarSchema(spark, scratch_folder(spark, "star"))
+    return schema.load(read_candidates(spark, data_dir), load_id="initial")
+
+
+def publish_schema_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all five tables into a database that enforces their keys, and describe its columns."""
+    schema = DatabaseSchema(spark, Database.configured_or_embedded(spark))
+    schema.load(read_candidates(spark, data_dir), load_id=data_dir)
+    return schema.describe()
 
 
 def create_table_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +97,8 @@ def save_table_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_unseen_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append only the delivered flights that the fact table does not hold yet, and return them."""
-    table = fact_table.parquet_facts(spark, scratch_folder(spark, "flights"))
-    fact_table.import_history(table, read_flights(spark, data_dir))
+    history = read_flights(spark, data_dir)
+    table = fact_table.parquet_facts(spark, scratch_folder(spark, "flights"), history)
     return append_unseen(table, _delivered_flights(spark, data_dir))
 
 
@@ -119,6 +116,14 @@ def validate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return faulty.withColumn("broken_rule", rule).drop("broken_rules")
 
 
+def repair_missing_flight_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a copy of the stored flights with gaps filled from what the table already knows."""
+    repaired = fill_gaps(read_flights(spark, data_dir))
+    table = ParquetTable(spark, scratch_folder(spark, "repaired-flights"), repaired.schema)
+    table.replace(repaired)
+    return table.read()
+
+
 def enrich_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a wide flight table with the carrier's name and both airports' whereabouts."""
     wide = dimensions.with_names(
@@ -156,10 +161,9 @@ def csv_chunked_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jdbc_bulk_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the cleaned flights to a new database table, and confirm them with control totals."""
-    database = Database.configured_or_embedded(spark)
-    table = fact_table.database_facts(spark, database, f"flights_{uuid.uuid4().hex[:12]}")
-    table.append(_delivered_flights(spark, data_dir))
-    return fact_table.carrier_control_totals(table.read())
+    with fact_table.trial_database_facts(spark) as table:
+        table.append(_delivered_flights(spark, data_dir))
+        return checkpoint(fact_table.carrier_control_totals(table.read()))
 
 
 def _delivered_flights(spark: SparkSession, data_dir: str) -> DataFrame:

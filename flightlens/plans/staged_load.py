@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,14 @@ from flightlens.functions.text_values import canonical_number
 from flightlens.operators.cleaning import clean_records
 from flightlens.plans.archive_load import status_from
 from flightlens.plans.fact_table import FactTable
-from flightlens.schemas import DATASET_PREFIX, EXTRA_NUMBERS, FACT_COLUMNS, STRING, schema_of
+from flightlens.schemas import (
+    DATASET_PREFIX,
+    DOWNLOAD_PREFIX,
+    EXTRA_NUMBERS,
+    FACT_COLUMNS,
+    STRING,
+    schema_of,
+)
 from flightlens.scratch import checkpoint
 from flightlens.sources import csv_files
 from flightlens.sources.listing import list_files, without_paths
@@ -21,6 +29,10 @@ from flightlens.sources.listing import list_files, without_paths
 log = logging.getLogger(__name__)
 
 STAGED_FILES = f"staging/{DATASET_PREFIX}*.csv"
+ARRIVING_FILES = f"staging/{DOWNLOAD_PREFIX}*.csv"
+
+# Spark plans a scan from the names of its files, so a large backlog is loaded in steps.
+FILES_PER_STEP = 20_000
 
 FILE_STATUS = schema_of(file_path=STRING, status=STRING, reason=STRING)
 
@@ -40,21 +52,27 @@ def load_listed_files(
     """Append ``to_rows`` of the part of the listing that the table has no receipt for.
 
     A file whose header lacks or repeats a fact column loads nothing and is recorded as an error.
-    Rows and statuses are stored in one step. Returns the statuses of this call.
+    Each step stores its rows and statuses at once. Returns the statuses of this call.
     """
     waiting = without_paths(listing, table.receipts(FILE_STATUS).select("file_path"))
-    headers = csv_files.read_headers(waiting.select("path", "uri", "size_bytes"))
-    checked = checkpoint(_with_header_fault(headers))
-    status = checked.select("path", status_from("reason"), "reason").toDF(*FILE_STATUS.names)
+    checked = check_headers(waiting)
+    for files, statuses in in_steps(checked):
+        table.append(to_rows(files), statuses)
+    return _file_status(checked)
+
+
+def in_steps(checked: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Bounded portions of checked files: those that can be loaded, and the status of all."""
     count, refused = checked.agg(F.count("*"), F.count("reason")).first()
     log.info("%d new files, of which %d cannot be loaded", count, refused)
-    if count:
-        table.append(to_rows(checked.where("reason IS NULL")), status)
-    return status
+    steps = math.ceil(count / FILES_PER_STEP)
+    for step in range(steps):
+        portion = checked.where(F.pmod(F.xxhash64("path"), steps) == step)
+        yield portion.where("reason IS NULL"), _file_status(portion)
 
 
-def _with_header_fault(headers: DataFrame) -> DataFrame:
-    """Replace ``header`` by ``reason``, which says what is wrong with it, if anything."""
+def check_headers(listing: DataFrame) -> DataFrame:
+    """Read the files' headers, and add a ``reason`` where one lacks or repeats a fact column."""
     keys = F.col("keys")
     complaints = [
         F.when(F.size(names) > 0, F.concat(F.lit(verb), F.array_join(names, ", ")))
@@ -66,15 +84,20 @@ def _with_header_fault(headers: DataFrame) -> DataFrame:
     reason = F.when(F.col("header").isNull(), "no header").otherwise(
         F.nullif(F.concat_ws("; ", *complaints), F.lit(""))
     )
+    headers = csv_files.read_headers(listing.select("path", "uri", "size_bytes"))
     keyed = headers.withColumn("keys", csv_text.column_keys(F.col("header")))
-    return keyed.withColumn("reason", reason).drop("header", "keys")
+    return checkpoint(keyed.withColumn("reason", reason).drop("keys"))
+
+
+def _file_status(checked: DataFrame) -> DataFrame:
+    return checked.select("path", status_from("reason"), "reason").toDF(*FILE_STATUS.names)
 
 
-def _clean_cautiously(listing: DataFrame) -> DataFrame:
+def _clean_cautiously(files: DataFrame) -> DataFrame:
     others = {
-        "other_numbers": lambda name: name in EXTRA_NUMBERS,
-        "other_texts": lambda name: name not in FACT_COLUMNS + EXTRA_NUMBERS,
+        "other_numbers": lambda name: name.isin(*EXTRA_NUMBERS),
+        "other_texts": lambda name: ~name.isin(*FACT_COLUMNS, *EXTRA_NUMBERS),
     }
-    records = csv_files.read_records(listing, FACT_COLUMNS, others)
+    records = csv_files.read_records(files, FACT_COLUMNS, others)
     compared = [F.transform("other_numbers", canonical_number), F.col("other_texts")]
     return clean_records(records, ["file_path"], compared)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -44,13 +44,40 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
 
 
 @contextmanager
-def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply the settings whatever the session had."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def few_listing_tasks(spark: SparkSession) -> dict[str, str]:
+    """The setting without which Spark starts a task per named file, only to look up its size."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+
+
+def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Apply ``few_listing_tasks`` within a block that opens many files or folders."""
+    return default_settings(spark, few_listing_tasks(spark))
+
+
+@contextmanager
+def side_by_side(spark: SparkSession, at_once: int | None = None) -> Iterator[Callable[..., Future]]:
     """Yield a function that starts a step in a thread, under the caller's job group.
 
     Steps start in the order given, and the block ends when all have ended. A step's error is raised
     by the ``result`` of its future.
     """
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_once) as pool:
 
         def start(step: Callable, *arguments: object) -> Future:
             return pool.submit(inheritable_thread_target(spark)(step), *arguments)

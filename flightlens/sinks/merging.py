@@ -11,7 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.scratch import temporary_copy
+from flightlens.operators.distribution import fits_broadcast
+from flightlens.schemas import DATE
+from flightlens.scratch import checkpoint, temporary_copy
 from flightlens.sinks.parquet_table import ParquetTable
 
 
@@ -19,14 +21,14 @@ def merge(
     table: ParquetTable,
     updates: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
-    receipts: DataFrame | None = None,
+    *receipts: DataFrame,
 ) -> None:
     """Replace the touched partitions by ``combine`` of their stored rows and the updates."""
     if table.is_new or not table.partition_by:
-        table.replace(combine(updates.unionByName(table.read())), receipts)
+        table.replace(combine(updates.unionByName(table.read())), *receipts)
         return
     with temporary_copy(table.spark, updates) as copy:
-        table.replace(combine(copy.unionByName(table.read_partitions_of(copy))), receipts)
+        table.replace(combine(copy.unionByName(table.read_partitions_of(copy))), *receipts)
 
 
 def unseen_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -41,11 +43,30 @@ def unseen_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:
     return seen.where("NOT _stored").drop("_stored")
 
 
+def rows_not_in(table: ParquetTable, offered: DataFrame) -> DataFrame:
+    """``unseen_rows`` against a table, for offered rows that are stored and so cheap to re-read.
+
+    Only stored rows that could match are shuffled: those in the offered partitions and range of
+    dates and, if the offered rows' hashes are few enough to broadcast, with one of those hashes.
+    """
+    if table.is_new:
+        return offered.distinct()
+    stored = table.read_partitions_of(offered)
+    for day in (F.col(field.name) for field in table.schema if field.dataType == DATE):
+        first, last = offered.agg(F.min(day), F.max(day)).first()
+        stored = stored.where(day.isNull() | day.between(first, last))
+    digest = F.xxhash64(*table.schema.names)
+    digests = checkpoint(offered.to(table.schema).select(digest.alias("_digest")).distinct())
+    if fits_broadcast(digests):
+        stored = stored.join(F.broadcast(digests), digest == F.col("_digest"), "left_semi")
+    return unseen_rows(offered, stored)
+
+
 def append_unseen(table: ParquetTable, offered: DataFrame) -> DataFrame:
     """Append the distinct rows that the table does not hold yet, and return them."""
-    if table.is_new or not table.partition_by:
-        table.append(unseen_rows(offered, table.read()))
+    if table.is_new:
+        table.append(offered.distinct())
     else:
         with temporary_copy(table.spark, offered) as copy:
-            table.append(unseen_rows(copy, table.read_partitions_of(copy)))
+            table.append(rows_not_in(table, copy))
     return table.last_written()

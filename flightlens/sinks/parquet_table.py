@@ -1,23 +1,26 @@
-"""Parquet tables that change in all-or-nothing steps.
+"""Ordinary Parquet tables that change in all-or-nothing steps.
 
-Each write is an ordinary Spark write into a hidden folder that one rename then publishes::
+Any Parquet reader finds exactly the current rows, because all else is under names that start
+with ``_``::
 
-    flights/_definition/table.json             the schema and the partition columns
-    flights/commit=1/year=2020/month=4/...     appended rows
-    flights/commit=1/_receipts/...             the inputs that these rows came from
-    flights/commit=2/year=2020/month=4/...     a new version of that month
-    flights/commit=2/_replaces
+    flights/year=2020/month=4/...      the rows
+    flights/_definition/table.json     the schema and the partition columns
+    flights/_receipts/...              the inputs that the rows came from
+    flights/_commits/7/replaced/...    the files that the seventh write replaced
 
-A job that stops midway leaves the table as it was, and rows are never stored without their
-receipts. Nothing published is deleted, so a running query keeps the version it started with. The
-file system must rename folders atomically, as HDFS and hierarchical object stores do.
+A write is an ordinary Spark write into a hidden folder. One rename makes that folder a commit, and
+its files are then moved into place. A job that stops before the rename has changed nothing; after
+it, whoever opens the table next finishes the moves. So rows are never stored without their
+receipts, and nothing is ever deleted. The file system must rename atomically, as HDFS and
+hierarchical object stores do.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +28,20 @@ from pyspark.sql.types import StructType
 
 from flightlens.folders import Folder, escape_glob
 from flightlens.operators.columns import keep_columns, no_rows
+from flightlens.session import listing_in_few_tasks, side_by_side
 
 _WRITERS_PER_PARTITION = 8
+_MAX_NAMED_PARTITIONS = 10_000
+_COMMITS_PER_RECEIPT_FILE = 32
 
+_COMMITS = "_commits"
 _DEFINITION = "_definition"
 _DEFINITION_FILE = "table.json"
-_LOAD_MARKER = "_load-"
+_LOADS = "_loads"
+_MANIFEST = "files.json"
+_PUBLISHED = "published"
 _RECEIPTS = "_receipts"
-_REPLACES = "_replaces"
+_VISIBLE = "[!_.]*"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -40,131 +49,209 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class ParquetTable:
-    """Opens the table at ``path``, creating it empty unless it exists."""
+    """Opens the table at ``path``: a new one, one of ours, or one that another tool has written.
+
+    ``history`` stands for earlier rows that are kept elsewhere. They are read with the table's own
+    but never copied, so such a table can only be appended to.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        history: DataFrame | None = None,
     ):
         self.spark = spark
         self.schema = schema.toNullable()
         self.partition_by = list(partition_by)
+        self._history = history
         self._folder = Folder(spark, path)
+        self._partitions = "".join(f"{column}=*/" for column in self.partition_by)
         self.uri = self._folder.uri
-        self._create_or_check()
-        self._last_commit = max(map(_commit_no, self._folder.find("commit=*")), default=0)
+        self._define_or_check()
+        self._last_commit = self._find_last_commit()
+        if self._last_commit:
+            self._publish()
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
         return Folder(spark, f"{path}/{_DEFINITION}").exists()
 
+    @staticmethod
+    def was_rewritten(spark: SparkSession, path: str) -> bool:
+        """Whether stored rows have been replaced, so that new files need not mean new rows."""
+        return bool(Folder(spark, path).find(f"{_COMMITS}/*/replaced/{_VISIBLE}"))
+
     @property
     def is_new(self) -> bool:
-        """Whether nothing has been written yet."""
-        return self._last_commit == 0
+        """Whether the table has no data file yet."""
+        return self._history is None and not self._folder.find(_VISIBLE)
+
+    @property
+    def size_bytes(self) -> int:
+        """The size of the table's own data files."""
+        return sum(self._folder.child(name).size_bytes() for name in self._folder.find(_VISIBLE))
 
     def read(self) -> DataFrame:
-        """The current rows. Filters on the partition columns skip whole folders."""
-        current, superseded = self._partition_folders()
-        # A commit that is current as a whole is read as one folder, which keeps the list short.
-        partly_replaced = set(map(_commit_no, superseded))
-        return self._read_folders(
-            {f if _commit_no(f) in partly_replaced else f.partition("/")[0] for f in current}
-        )
+        """The current rows. Filters on the partition columns skip whole folders.
+
+        Like any read of Parquet files, the result is valid until its rows are replaced.
+        """
+        with listing_in_few_tasks(self.spark):
+            own = self.spark.read.schema(self.schema).parquet(escape_glob(self.uri))
+        own = own.to(self.schema)
+        return own if self._history is None else own.unionByName(self._history.to(self.schema))
 
     def last_written(self) -> DataFrame:
         """The rows of the latest write."""
-        return self._read_folders(self._folder.find(f"commit={self._last_commit}"))
+        names = self._manifest()["added"] if self._last_commit else []
+        if not names:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.uri)
+        with listing_in_few_tasks(self.spark):
+            return reader.parquet(*(escape_glob(f"{self.uri}/{n}") for n in names)).to(self.schema)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The current rows of only those partitions that ``rows`` fall in."""
+        """The current rows of only those partitions that ``rows`` fall in.
+
+        Up to a limit the partitions are named, so that the others are not opened; more are joined.
+        """
         if not self.partition_by:
             return self.read()
         partition = F.to_json(F.struct(*self.partition_by))
-        touched = [name for (name,) in rows.select(partition).distinct().collect()]
-        return self.read().where(partition.isin(touched))
+        touched = rows.select(partition.alias("_partition")).distinct()
+        names = [name for (name,) in touched.take(_MAX_NAMED_PARTITIONS + 1)]
+        if len(names) > _MAX_NAMED_PARTITIONS:
+            return self.read().join(touched, partition == F.col("_partition"), "left_semi")
+        return self.read().where(partition.isin(names))
 
     def receipts(self, schema: StructType) -> DataFrame:
         """All receipts of one kind so far. Kinds differ in the name of their first column."""
-        folders = self._folder.find(f"commit=*/{_RECEIPTS}/{schema.names[0]}")
-        if not folders:
+        folder = self._folder.child(f"{_RECEIPTS}/{schema.names[0]}")
+        if not folder.exists():
             return no_rows(self.spark, schema)
-        paths = [escape_glob(f"{self.uri}/{name}") for name in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(escape_glob(folder.uri))
 
-    def append(self, rows: DataFrame, receipts: DataFrame | None = None) -> None:
-        """Add rows, together with ``receipts`` that name the inputs they came from."""
-        self._commit(rows, receipts)
+    def append(self, rows: DataFrame, *receipts: DataFrame) -> None:
+        """Add rows, together with ``receipts`` of different kinds that name their inputs."""
+        if (self._last_commit + 1) % _COMMITS_PER_RECEIPT_FILE:
+            self._commit(rows, receipts)
+        else:
+            gathered = [new.unionByName(self.receipts(new.schema)) for new in receipts]
+            self._commit(rows, gathered, replace_receipts=True)
+
+    def append_with_summary(self, rows: DataFrame, summary: DataFrame) -> None:
+        """Add rows, and make ``summary`` the only receipts of its kind."""
+        self._commit(rows, [summary], replace_receipts=True)
 
     def append_once(self, rows: DataFrame, load_id: str) -> None:
         """Add rows unless an earlier call has done so under the same ``load_id``."""
-        marker = _LOAD_MARKER + hashlib.sha256(load_id.encode()).hexdigest()
-        if not self._folder.find(f"commit=*/{marker}"):
+        marker = f"{_LOADS}/{hashlib.sha256(load_id.encode()).hexdigest()}"
+        if not self._folder.child(marker).exists():
             self._commit(rows, marker=marker)
 
-    def replace(self, rows: DataFrame, receipts: DataFrame | None = None) -> None:
+    def replace(self, rows: DataFrame, *receipts: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, or all of a table without partitions."""
-        self._commit(rows, receipts, _REPLACES)
+        if self._history is not None:
+            raise ValueError(f"The history of {self.uri} is kept elsewhere and cannot be replaced")
+        self._commit(rows, receipts, replace_rows=True)
 
     def superseded_folders(self) -> list[str]:
-        """Replaced data that a retention job may remove once no query is reading it any more."""
-        bookkeeping = self._folder.find(f"commit=*/{{{_RECEIPTS},{_LOAD_MARKER}*}}")
-        needed = {path.partition("/")[0] for path in bookkeeping}
-        return [f"{self.uri}/{name}" for name in self._partition_folders()[1] if name not in needed]
+        """Replaced files, which nothing reads any more and a retention job may remove."""
+        return [f"{self.uri}/{name}" for name in self._folder.find(f"{_COMMITS}/*/replaced")]
 
-    def _read_folders(self, names: Collection[str]) -> DataFrame:
-        if not names:
-            return no_rows(self.spark, self.schema)
-        paths = [escape_glob(f"{self.uri}/{name}") for name in sorted(names)]
-        reader = self.spark.read.schema(self.schema).option("basePath", self.uri)
-        return reader.parquet(*paths).to(self.schema)
-
-    def _create_or_check(self) -> None:
+    def _define_or_check(self) -> None:
         wanted = {"schema": self.schema.simpleString(), "partition_by": self.partition_by}
-        definition = Folder(self.spark, f"{self.uri}/{_DEFINITION}")
-        if definition.exists():
-            found = json.loads(definition.read_text(_DEFINITION_FILE))
-            if found != wanted:
-                raise ValueError(f"{self.uri} is defined as {found}, not as {wanted}")
-        elif self._folder.find("[!_.]*"):
-            raise ValueError(f"{self.uri} holds other files; give the table a folder of its own")
-        else:
-            with definition.create_atomically() as draft:
+        definition = self._folder.child(_DEFINITION)
+        if not definition.exists():
+            if self._folder.find(_VISIBLE):
+                self._check_foreign_files()
+            with suppress(FileExistsError), definition.create_atomically() as draft:
                 draft.write_text(_DEFINITION_FILE, json.dumps(wanted))
+        found = json.loads(definition.read_text(_DEFINITION_FILE))
+        if found != wanted:
+            raise ValueError(f"{self.uri} is defined as {found}, not as {wanted}")
+
+    def _check_foreign_files(self) -> None:
+        """Refuse another tool's folder unless its layout, columns and types are the table's."""
+        pattern = ""
+        for column in self.partition_by:
+            names = self._folder.find(pattern + _VISIBLE)
+            if not all(name.rpartition("/")[2].startswith(f"{column}=") for name in names):
+                raise ValueError(f"{self.uri} holds other files than folders by {column}")
+            pattern += f"{column}=*/"
+        found = self.spark.read.option("mergeSchema", True).parquet(escape_glob(self.uri)).schema
+        found, wanted = (
+            {f.name.lower(): f.dataType.simpleString() for f in s if f.name not in self.partition_by}
+            for s in (found, self.schema)
+        )
+        if differences := sorted({name for name, _ in found.items() ^ wanted.items()}):
+            raise ValueError(f"{self.uri} does not fit the table in: {', '.join(differences)}")
 
     def _commit(
-        self, rows: DataFrame, receipts: DataFrame | None = None, marker: str | None = None
+        self,
+        rows: DataFrame,
+        receipts: Sequence[DataFrame] = (),
+        marker: str | None = None,
+        replace_rows: bool = False,
+        replace_receipts: bool = False,
     ) -> None:
+        kinds = {f"{_RECEIPTS}/{own.columns[0]}": own for own in receipts}
+        try:
+            with self._commit_folder(self._last_commit + 1).create_atomically() as draft:
+                with side_by_side(self.spark) as start:
+                    writes = [start(self._write_rows, rows, f"{draft.uri}/rows")]
+                    for name, own in kinds.items():
+                        writer = own.hint("rebalance").write
+                        writes.append(start(writer.parquet, f"{draft.uri}/notes/{name}"))
+                for write in writes:
+                    write.result()
+                if marker:
+                    draft.write_text(f"notes/{marker}")
+
+                added = draft.child("rows").find(self._partitions + _VISIBLE)
+                emptied = {f"{name}/" for name in kinds if replace_receipts}
+                emptied |= {name[: name.rfind("/") + 1] for name in added if replace_rows}
+                replaced = [f for own in emptied for f in self._folder.find(escape_glob(own) + _VISIBLE)]
+                draft.write_text(_MANIFEST, json.dumps({"added": added, "replaced": replaced}))
+        except FileExistsError as error:
+            raise ConcurrentWriteError(self.uri) from error
+        self._last_commit += 1
+        self._publish()
+
+    def _write_rows(self, rows: DataFrame, path: str) -> None:
         rows = keep_columns(rows, self.schema.names).to(self.schema)
         if self.partition_by:
             # Gathering each partition keeps the files few. The salt shares a busy one among several
             # writers, and adaptive execution splits whatever is still too large for one task.
             salted = rows.withColumn("_salt", F.spark_partition_id() % _WRITERS_PER_PARTITION)
             rows = salted.hint("rebalance", *self.partition_by, "_salt").drop("_salt")
-        commit = Folder(self.spark, f"{self.uri}/commit={self._last_commit + 1}")
-        try:
-            with commit.create_atomically() as draft:
-                rows.write.partitionBy(self.partition_by).parquet(draft.uri)
-                if receipts is not None:
-                    kind = receipts.columns[0]
-                    receipts.hint("rebalance").write.parquet(f"{draft.uri}/{_RECEIPTS}/{kind}")
-                if marker:
-                    draft.write_text(marker)
-        except FileExistsError as error:
-            raise ConcurrentWriteError(self.uri) from error
-        self._last_commit += 1
+        rows.write.partitionBy(self.partition_by).parquet(path)
+
+    def _publish(self) -> None:
+        """Move the last commit's files into place. Any part of this may have been done before."""
+        commit = self._commit_folder(self._last_commit)
+        if commit.child(_PUBLISHED).exists():
+            return
+        for name in self._manifest()["replaced"]:
+            self._folder.child(name).move_into(commit.child(f"replaced/{name}"))
+        commit.child("rows").move_into(self._folder)
+        commit.child("notes").move_into(self._folder)
+        commit.child(_PUBLISHED).create()
+
+    def _manifest(self) -> dict[str, list[str]]:
+        return json.loads(self._commit_folder(self._last_commit).read_text(_MANIFEST))
+
+    def _commit_folder(self, number: int) -> Folder:
+        return self._folder.child(f"{_COMMITS}/{number}")
 
-    def _partition_folders(self) -> tuple[list[str], list[str]]:
-        """The relative paths of the current data folders, and those of the superseded ones."""
-        folders = self._folder.find("/".join(f"{c}=*" for c in ("commit", *self.partition_by)))
-        replacing = set(map(_commit_no, self._folder.find(f"commit=*/{_REPLACES}")))
-        current, superseded, replaced = [], [], set()
-        for folder in sorted(folders, key=_commit_no, reverse=True):
-            partition = folder.partition("/")[2]
-            (superseded if partition in replaced else current).append(folder)
-            if _commit_no(folder) in replacing:
-                replaced.add(partition)
-        return current, superseded
-
-
-def _commit_no(relative_path: str) -> int:
-    return int(relative_path.partition("/")[0].removeprefix("commit="))
+    def _find_last_commit(self) -> int:
+        """Commits are numbered without gaps, so doubling and halving find the last in few looks."""
+        last, step = 0, 1
+        while self._commit_folder(last + step).exists():
+            last, step = last + step, step * 2
+        while step := step // 2:
+            last += step * self._commit_folder(last + step).exists()
+        return last

@@ -3,22 +3,23 @@
 Reading takes two passes. ``inspect_archives`` verifies the checksums and describes the members, so
 an archive is accepted or refused as a whole before any of its records is used. ``read_members``
 then streams the accepted members. Inflating twice is far cheaper than storing the text in between.
+Python only inflates; Spark splits the text into lines and parses them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.functions import csv_text
-from flightlens.operators.distribution import core_count, plan_tasks, spread_by_size
+from flightlens.operators.distribution import core_count, spread_by_size, task_count
 from flightlens.schemas import RAW_COLUMNS
 from flightlens.scratch import checkpoint
 from flightlens.sources import file_tasks
-from flightlens.sources.csv_records import parse_records
-from flightlens.sources.file_tasks import Rows
+from flightlens.sources.csv_records import parse_records, with_layout
 from flightlens.sources.listing import list_files
 
 LARGE_MEMBER_BYTES = 2 << 20
@@ -28,7 +29,7 @@ MEMBER_ID = ("archive_no", "member_no")
 
 _MEMBERS = "member_no: int, member: string, size_bytes: bigint, header: string, records: bigint"
 _INSPECTED = f"archive_path string, uri string, members array<struct<{_MEMBERS}>>"
-_BLOCK = "header string, records_before bigint, text binary"
+_BLOCK = "block_no bigint, records_before bigint, text binary"
 _UNPACKED = "archive_path string, member string, target string, size_bytes bigint, sha256 string"
 
 
@@ -40,7 +41,7 @@ def read_zipped_csv(
     Members ending in ``.csv`` are read at any depth. A corrupt archive gives no rows.
     """
     members = csv_members(inspect_archives(list_files(spark, root, pattern)))
-    return read_members(members, ["archive_path", "member"], columns)
+    return read_members(members, ["archive_path", "member", "record_no"], columns)
 
 
 def inspect_archives(listing: DataFrame, required_columns: Sequence[str] = ()) -> DataFrame:
@@ -61,37 +62,41 @@ def csv_members(inspected: DataFrame) -> DataFrame:
 
 
 def read_members(members: DataFrame, labels: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per record: its member's ``labels`` columns, ``record_no``, and ``columns`` as text.
+    """One row per record: ``labels``, which are member columns or ``record_no``, and ``columns``.
 
     A compressed stream can only be inflated from its start, by one task. If a member is a large
     part of one core's work, that task only inflates it, and its blocks are shuffled to the others.
     """
-    tasks, task_bytes = plan_tasks(members)
-    core_bytes = tasks * task_bytes // core_count(members)
-    is_large = F.col("size_bytes") > max(LARGE_MEMBER_BYTES, core_bytes // 4)
-
-    def parse(work: DataFrame, read: Callable[[Rows], Rows]) -> DataFrame:
-        return parse_records(work, read, labels, columns, numbered=True)
-
-    records = parse(_deal_out(members.where(~is_large), tasks), file_tasks.read_members)
-    large = members.where(is_large)
-    if large.isEmpty():
-        return records
-    work = _deal_out(large, tasks)
-    blocks = file_tasks.run_task(work, file_tasks.read_members, f"{work.schema.toDDL()}, {_BLOCK}")
-    shared = blocks.repartition(tasks, *MEMBER_ID, "records_before")
-    return records.unionByName(parse(shared, iter))
+    most_fields = F.size(F.split("header", ","))
+    measures = (F.count("*"), F.sum("size_bytes"), F.max("size_bytes"), F.max(most_fields))
+    count, size_bytes, largest, width = members.agg(*map(F.zeroifnull, measures)).first()
+    limit = max(LARGE_MEMBER_BYTES, size_bytes // core_count(members) // 4)
+
+    def inflate(work: DataFrame) -> DataFrame:
+        task = partial(file_tasks.read_members, numbered="record_no" in labels)
+        schema = f"{work.schema.toDDL()}, {_BLOCK}"
+        return file_tasks.run_task(_deal_out(work, (count, size_bytes)), task, schema)
+
+    blocks = inflate(members.where(F.col("size_bytes") <= limit))
+    if largest > limit:
+        large = inflate(members.where(F.col("size_bytes") > limit))
+        tasks = task_count(members, count, size_bytes)
+        blocks = blocks.unionByName(large.repartition(tasks, *MEMBER_ID, "block_no"))
+    filled = F.array_remove(csv_text.split_lines(F.col("text").cast("string")), "")
+    lines = with_layout(blocks, columns).select("*", F.posexplode(filled).alias("place", "line"))
+    numbered = lines.withColumn("record_no", F.expr("records_before + place + 1"))
+    return parse_records(numbered, max(width, 0), labels, columns)
 
 
 def unpack_members(members: DataFrame, target: Column) -> DataFrame:
     """Write each member to the URI ``target``; returns their ``size_bytes`` and ``sha256``."""
-    work = _deal_out(members.withColumn("target", target), plan_tasks(members)[0])
+    work = _deal_out(members.withColumn("target", target))
     return checkpoint(file_tasks.run_task(work, file_tasks.unpack_members, _UNPACKED))
 
 
-def _deal_out(members: DataFrame, tasks: int) -> DataFrame:
-    """Share members among tasks, ordered so that a task opens each archive once."""
-    return members.drop("header").repartition(tasks).sortWithinPartitions("uri", "member_no")
+def _deal_out(members: DataFrame, totals: tuple[int, int] | None = None) -> DataFrame:
+    """Share members among tasks by size, ordered so that a task opens each archive once."""
+    return spread_by_size(members, totals=totals).sortWithinPartitions("uri", "member_no")
 
 
 def _fault(required_columns: Sequence[str]) -> Column:

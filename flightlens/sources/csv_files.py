@@ -1,7 +1,7 @@
 """CSV files, in folders or kept as rows of a table, read as records or as blocks of lines.
 
 Lines end in LF or CRLF. A leading byte-order mark and empty lines are ignored, and the first other
-line is the header.
+line is the header. Headers are read first; the records are then scanned and parsed by Spark.
 
 Checks on a file's form need its lines as written. They take *blocks*: rows of ``file_path``,
 ``header`` (null if the file has none), ``block_no`` (ascending within the file) and ``lines``.
@@ -10,22 +10,32 @@ Every file has at least one block, and every line is in one, the header as an em
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.operators.distribution import core_count, plan_tasks, spread_by_size
-from flightlens.schemas import RAW_COLUMNS
+from flightlens.folders import escape_glob
+from flightlens.functions.csv_text import split_lines
+from flightlens.operators.columns import no_rows, trim_names
+from flightlens.operators.distribution import (
+    BROADCAST_LIMIT_BYTES,
+    core_count,
+    spread_by_size,
+    union_all,
+)
+from flightlens.schemas import RAW_COLUMNS, STRING, schema_of
+from flightlens.scratch import checkpoint
+from flightlens.session import listing_in_few_tasks
 from flightlens.sources import file_tasks
-from flightlens.sources.csv_records import FieldGroups, parse_records
+from flightlens.sources.csv_records import FieldGroups, parse_records, with_layout
 from flightlens.sources.listing import list_files
 
-SPLITS_PER_TASK = 8
-MIN_SPLIT_BYTES = 1 << 20
 BLOCK_LINES = 2000
 
-_BLOCK = "file_path string, header string, block_no bigint, lines array<string>"
+# Spark passes over names that look hidden or unfinished, and Hadoop cannot open one with a colon.
+_BEYOND_SPARK = re.compile(r"(?s)/[_.][^/]*\Z|\._COPYING_\Z|[^:/]/.*:")
 
 # The start of a text up to the end of its header line, which is the second group.
 _UP_TO_HEADER = r"\A\x{FEFF}?+((?:\r?\n)*+)((?:[^\r\n]++|\r(?!\n))*+)"
@@ -35,30 +45,63 @@ def read_csv(
     spark: SparkSession, root: str, pattern: str, columns: Sequence[str] = RAW_COLUMNS
 ) -> DataFrame:
     """Read the matching files below ``root`` as one table of ``file_path`` and text columns."""
-    return read_records(list_files(spark, root, pattern), columns)
+    return read_records(read_headers(list_files(spark, root, pattern)), columns)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read files of one layout with Spark's own type inference; another layout is an error."""
-    return spark.read.csv(path, header=True, inferSchema=True, enforceSchema=False, escape='"')
+    reader = spark.read.options(header=True, inferSchema=True, enforceSchema=False, escape='"')
+    return trim_names(reader.csv(path))
+
+
+def read_headers(listing: DataFrame) -> DataFrame:
+    """Add each listed file's ``header`` and the ``header_lines`` up to it; no record is read."""
+    schema = f"{listing.schema.toDDL()}, header string, header_lines bigint"
+    files = listing.repartition(core_count(listing))
+    return checkpoint(file_tasks.run_task(files, file_tasks.read_headers, schema))
 
 
 def read_records(
-    listing: DataFrame, columns: Sequence[str], groups: FieldGroups | None = None
+    files: DataFrame, columns: Sequence[str], groups: FieldGroups | None = None
 ) -> DataFrame:
-    """The listed files' records: ``file_path`` and the columns as ``parse_records`` binds them."""
-    return parse_records(_ranges(listing), file_tasks.read_ranges, ["file_path"], columns, groups)
+    """The records of files from ``read_headers``: ``file_path``, the columns and the groups.
 
-
-def read_blocks(listing: DataFrame) -> DataFrame:
-    """Cut the listed files into blocks of lines."""
-    return file_tasks.run_task(_ranges(listing), file_tasks.read_range_lines, _BLOCK)
+    Spark plans a scan from the files' names, so those are collected. A file is read whole if it
+    fits half a task, and otherwise line by line by as many tasks as Spark sees fit.
+    """
+    spark = files.sparkSession
+    files = files.selectExpr("path AS file_path", "uri", "size_bytes", "header", "header_lines")
+    layouts = with_layout(files, columns, groups)
+    listed = layouts.select("uri", "size_bytes", "layout.width").collect()
+    lookup_bytes = sum(2 * len(uri) + 4 * (len(columns) + width) for uri, _, width in listed)
+    lookup = F.broadcast(layouts) if lookup_bytes <= BROADCAST_LIMIT_BYTES else layouts
+
+    beyond = {uri for uri, _, _ in listed if _BEYOND_SPARK.search(uri)}
+    sizes = {uri: size for uri, size, _ in listed if size and uri not in beyond}
+    limit = _task_bytes(spark) // 2
+    parts = [no_rows(spark, schema_of(layouts.schema, line=STRING))]
+    if small := [uri for uri, size in sizes.items() if size <= limit]:
+        texts = _scan(lookup, small, wholetext=True)
+        lines = texts.select("*", F.posexplode(split_lines(F.col("value"))).alias("row_no", "line"))
+        parts.append(lines.where("row_no >= header_lines"))
+    if large := [uri for uri, size in sizes.items() if size > limit]:
+        parts.append(_lines_after_header(_scan(lookup, large, lineSep="\n")))
+    if beyond:
+        texts = _text_blocks(files.where(F.col("uri").isin(beyond))).select("uri", "text")
+        lines = F.explode(split_lines(F.col("text").cast("string")))
+        parts.append(texts.join(lookup, "uri").withColumn("line", lines))
+
+    lines = union_all(part.select("file_path", "layout", "line") for part in parts)
+    return parse_records(lines, max((row.width for row in listed), default=0), ["file_path"], columns)
 
 
-def read_headers(listing: DataFrame) -> DataFrame:
-    """Add each listed file's ``header`` without reading its records."""
-    schema = f"{listing.schema.toDDL()}, header string"
-    return file_tasks.run_task(spread_by_size(listing, F.lit(0)), file_tasks.read_headers, schema)
+def read_blocks(listing: DataFrame) -> DataFrame:
+    """Cut the listed files into blocks of lines, which are shuffled to share out a large file."""
+    text = F.regexp_replace(F.col("text").cast("string"), r"\r?\n\z", "")
+    blocks = _text_blocks(read_headers(listing)).repartition("path", "block_no")
+    return blocks.select(
+        F.col("path").alias("file_path"), "header", "block_no", split_lines(text).alias("lines")
+    )
 
 
 def stored_blocks(files: DataFrame) -> DataFrame:
@@ -67,7 +110,7 @@ def stored_blocks(files: DataFrame) -> DataFrame:
     A row cannot be split as a file can, so the blocks are shuffled to share out a large one.
     """
     body = F.regexp_replace("content", _UP_TO_HEADER, "$1")
-    lines = F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
+    lines = split_lines(body)
     texts = files.select("file_path", _stored_header().alias("header"), lines.alias("lines"))
     pieces = F.transform(
         F.sequence(F.lit(1), F.size("lines"), F.lit(BLOCK_LINES)),
@@ -85,15 +128,47 @@ def stored_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def _ranges(listing: DataFrame) -> DataFrame:
-    """Deal the listed files out to tasks as byte ranges, so that many tasks share a large one."""
-    tasks, task_bytes = plan_tasks(listing)
-    split = max(MIN_SPLIT_BYTES, task_bytes // SPLITS_PER_TASK)
-    starts = F.expr(f"explode(sequence(0, greatest(size_bytes - 1, 0), {split}))")
-    ranges = listing.withColumn("start", starts).selectExpr(
-        "path AS file_path", "uri", "start", f"least(start + {split}, size_bytes) AS stop"
+def _scan(layouts: DataFrame, uris: list[str], **options: object) -> DataFrame:
+    """Spark's text scan of the files, each ``value`` with its file's row of ``layouts``."""
+    spark = layouts.sparkSession
+    with listing_in_few_tasks(spark):
+        scanned = spark.read.text(list(map(escape_glob, uris)), recursiveFileLookup=True, **options)
+    path = F.col("_metadata.file_path")
+    uri = F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))))
+    named = scanned.select(
+        "value",
+        "_metadata.file_block_start",
+        (F.monotonically_increasing_id() % (1 << 33)).alias("row_in_task"),
+        uri.otherwise(path).alias("uri"),
     )
-    return ranges.repartition(tasks)
+    unlisted = F.raise_error(F.concat(F.lit("Spark has read a file that was not listed: "), "uri"))
+    known = F.coalesce("header_lines", unlisted.cast("bigint"))
+    return named.join(layouts, "uri", "left").withColumn("header_lines", known)
+
+
+def _lines_after_header(scanned: DataFrame) -> DataFrame:
+    """Drop each file's header by its place, since a later line that equals it is a record.
+
+    Spark fills a task with its longest split first, so the start of a file that is larger than half
+    a task is also the start of a task.
+    """
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    records = scanned.where("row_in_task >= header_lines OR file_block_start > 0")
+    return records.withColumn("line", line)
+
+
+def _text_blocks(files: DataFrame) -> DataFrame:
+    schema = f"{files.schema.toDDL()}, block_no bigint, text binary"
+    return file_tasks.run_task(spread_by_size(files), file_tasks.read_blocks, schema)
+
+
+def _task_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that Spark gives to one task."""
+    if spark.conf.get("spark.sql.files.maxPartitionNum", None):
+        raise ValueError("Reading CSV files needs spark.sql.files.maxPartitionNum to be unset")
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(limit)
 
 
 def _stored_header() -> Column:

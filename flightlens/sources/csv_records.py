@@ -1,121 +1,73 @@
-"""From blocks of CSV text to records, with columns bound by each block's own header.
+"""From CSV lines to records, with columns bound by each file's own header.
 
 Spark's CSV source gives all files of a scan one column order, so it swaps values when deliveries
-disagree. Here Arrow parses each block inside the task that has read it. That needs no join with the
-headers, so files in any number of layouts are read in one pass and without a shuffle.
+disagree. Here Spark's CSV parser splits each line by position, and the positions of the wanted
+columns come from the file's header. Files in any number of layouts are thus read in one pass, and a
+ragged line costs no more than any other.
 """
 
 from __future__ import annotations
 
-import re
-import sys
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyarrow import csv
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flightlens.functions.csv_text import FIELD
-from flightlens.schemas import BIGINT, STRING, schema_of
-from flightlens.sources.file_tasks import Rows, count_records, decode_lines
-
-# These functions travel with the task, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from flightlens.functions import csv_text
+from flightlens.functions.text_values import quoted
 
 # Array columns to add, each with a test on the header names of the fields that it gathers.
-FieldGroups = Mapping[str, Callable[[str], bool]]
+FieldGroups = Mapping[str, Callable[[Column], Column]]
 
 
-def parse_records(
-    work: DataFrame,
-    read: Callable[[Rows], Rows],
-    labels: Sequence[str],
-    columns: Sequence[str],
-    groups: FieldGroups | None = None,
-    numbered: bool = False,
+def with_layout(
+    files: DataFrame, columns: Sequence[str], groups: FieldGroups | None = None
 ) -> DataFrame:
-    """One row per record: ``labels``, ``record_no`` if ``numbered``, ``columns`` and ``groups``.
-
-    ``read`` turns rows of ``work`` into blocks, which have the same ``labels`` columns, a
-    ``header``, a ``text`` of whole lines and, if numbered, ``records_before``.
+    """Replace ``header`` by ``layout``: its ``width`` and the places of the columns and groups.
 
-    Columns are named in lower case and found whatever the header's case and outer spaces. Their
-    text is untrimmed. Absent and repeated names, empty fields and the fields that a short record
-    lacks give null; surplus fields are dropped.
+    Columns are found whatever the header's case and outer spaces. Places count from 1; an absent
+    or repeated name has none.
     """
-    groups = groups or {}
-    schema = schema_of(
-        work.select(*labels).schema,
-        **({"record_no": BIGINT} if numbered else {}),
-        **dict.fromkeys(columns, STRING),
-        **dict.fromkeys(groups, ArrayType(STRING)),
+    keys = F.col("keys")
+
+    def place(name: Column) -> Column:
+        return F.when(csv_text.occurrences(keys, name) == 1, F.array_position(keys, name)).cast("int")
+
+    def places(belongs: Callable[[Column], Column]) -> Column:
+        return F.array_compact(F.transform(keys, lambda key, at: F.when(belongs(key), at + 1)))
+
+    layout = F.struct(
+        F.size(keys).alias("width"),
+        F.transform(csv_text.name_list(columns), place).alias("columns"),
+        *(places(belongs).alias(name) for name, belongs in (groups or {}).items()),
     )
+    keyed = files.withColumn("keys", csv_text.column_keys(F.col("header")))
+    return keyed.withColumn("layout", layout).drop("keys", "header")
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in read(iter(batch.to_pylist())):
-                if count := count_records(block["text"]):
-                    arrays = [pa.repeat(pa.scalar(block[n], batch[n].type), count) for n in labels]
-                    if numbered:
-                        arrays.append(pa.array(np.arange(count) + block["records_before"] + 1))
-                    arrays += bind_block(block["header"], block["text"], count, columns, groups)
-                    yield pa.record_batch(arrays, schema.names)
-
-    return work.mapInArrow(parse, schema)
-
-
-def bind_block(
-    header: str, text: bytes, count: int, columns: Sequence[str], groups: FieldGroups
-) -> list[pa.Array]:
-    """An array for each of ``columns`` and ``groups``, from a text of ``count`` records."""
-    names = [(name or "").strip(" ").lower() for name in _split_line(header)]
-    fields = _split_regular(text, count, len(names)) or _split_irregular(text, len(names))
-    absent = pa.nulls(count, pa.string())
-    bound = [fields[names.index(name)] if names.count(name) == 1 else absent for name in columns]
-    for belongs in groups.values():
-        members = [field for name, field in zip(names, fields) if belongs(name)]
-        bound.append(_side_by_side(members, count))
-    return bound
-
-
-def _split_regular(text: bytes, count: int, width: int) -> list[pa.Array] | None:
-    """The fields by position as Arrow reads them, or None where it would fail or misread."""
-    # Arrow would end a line at a lone CR, and skip a byte-order mark that starts a record.
-    if text.count(b"\r") != text.count(b"\r\n") or not text[:1].isascii():
-        return None
-    positions = [str(position) for position in range(width)]
-    try:
-        table = csv.read_csv(
-            pa.py_buffer(text),
-            csv.ReadOptions(column_names=positions, use_threads=False, block_size=len(text) + 1),
-            convert_options=csv.ConvertOptions(
-                column_types=dict.fromkeys(positions, pa.string()),
-                null_values=[""],
-                strings_can_be_null=True,
-            ),
-        )
-    except pa.ArrowInvalid:
-        return None
-    # A quote that is never closed swallows the following lines.
-    return [field.combine_chunks() for field in table.columns] if len(table) == count else None
-
-
-def _split_irregular(text: bytes, width: int) -> list[pa.Array]:
-    """The fields by position, line by line, with short records padded and long ones cut."""
-    records = [(_split_line(line) + [None] * width)[:width] for line in decode_lines(text) if line]
-    return [pa.array(field, pa.string()) for field in zip(*records)]
-
-
-def _split_line(line: str) -> list[str | None]:
-    return [field.replace('""', '"') or None for field in re.findall(FIELD, line + ",")]
-
-
-def _side_by_side(fields: Sequence[pa.Array], count: int) -> pa.Array:
-    """One list per record, holding that record's value of each field."""
-    values = pa.concat_arrays([pa.nulls(0, pa.string()), *fields])
-    by_record = np.arange(len(values)).reshape(len(fields), count).T.ravel()
-    offsets = np.arange(count + 1, dtype=np.int32) * len(fields)
-    return pa.ListArray.from_arrays(offsets, values.take(by_record))
+
+def parse_records(
+    lines: DataFrame, width: int, labels: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """One row per ``line`` that is not empty: ``labels``, ``columns``, and its layout's groups.
+
+    ``width`` is that of the widest layout. Text is untrimmed. Empty fields and the fields that a
+    short record lacks give null; surplus fields are dropped.
+    """
+    names = [f"field_{place}" for place in range(width + 1)]
+    # The leading empty field makes places count from 1, and keeps the parser from taking the line's
+    # first character for a byte-order mark.
+    line = F.concat(F.lit(","), "line")
+    options = {"escape": '"', "maxColumns": str(max(2 * width, 20_480))}
+    parsed = F.from_csv(line, ", ".join(f"{name} string" for name in names), options)
+    # The parser reserves two characters for itself, so a pattern splits the lines that have one.
+    is_special = F.col("line").contains("\x00") | F.col("line").contains("\uffff")
+    fields = F.when(is_special, csv_text.field_values(line)).otherwise(F.array(*names))
+
+    # As the output of a generator, a line is parsed once however many filters use its fields.
+    split = lines.where("line != ''").select("*", F.inline(F.array(parsed)))
+    groups = lines.schema["layout"].dataType.names[2:]
+    return split.select(*labels, "layout", fields.alias("fields")).selectExpr(
+        *labels,
+        *(f"get(fields, layout.columns[{n}]) AS {quoted(name)}" for n, name in enumerate(columns)),
+        *(f"transform(layout.{name}, place -> get(fields, place)) AS {name}" for name in groups),
+    )

@@ -1,4 +1,4 @@
-"""The byte-level file work that executors do: list, read, unzip, write and move.
+"""The byte-level file work that executors do: list, unzip, read headers, write and move.
 
 Spark's own file sources cannot open ZIP archives, and they pass over empty files and names that
 start with ``_`` or ``.``, all of which a load has to account for. Each task here takes rows that
@@ -14,9 +14,11 @@ import re
 import sys
 import uuid
 import zipfile
+from collections import deque
 from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
+import numpy as np
 import pandas as pd
 from pyarrow import fs
 from pyspark import cloudpickle
@@ -31,6 +33,8 @@ Rows = Iterator[dict]
 BLOCK_BYTES = 256 << 10
 BATCH_ROWS = 128
 
+FOLDERS_PER_WALK = 64
+
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _URI = re.compile(r"(?s)([a-z0-9+.-]+):(?://([^/]*))?(/.*)")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -117,20 +121,26 @@ def write_file(uri: str, content: BinaryIO) -> dict:
     return {"size_bytes": size, "sha256": digest.hexdigest()}
 
 
-def list_entries(folders: Rows, name_regex: str, want_files: bool, recursive: bool) -> Rows:
-    """The files, or else the folders, below each folder whose relative path matches."""
+def list_entries(folders: Rows, name_regex: str, want_files: bool) -> Rows:
+    """The files, or else the folders, in each folder whose name matches."""
     for folder in folders:
-        system, path = locate(folder["uri"])
-        if system.get_file_info(path).type != fs.FileType.Directory:
-            continue
-        for entry in system.get_file_info(fs.FileSelector(path, recursive=recursive)):
-            name = entry.path[len(path) :].lstrip("/")
-            if entry.is_file == want_files and re.match(name_regex, name):
-                yield {
-                    "uri": f"{folder['uri']}/{name}",
-                    "size_bytes": entry.size or 0,
-                    "modified_micros": (entry.mtime_ns or 0) // 1000,
-                }
+        for entry in _entries(folder["uri"]):
+            name = entry["uri"].rpartition("/")[2]
+            if entry["is_file"] == want_files and re.match(name_regex, name):
+                yield entry
+
+
+def walk_folders(folders: Rows) -> Rows:
+    """The files in a bounded part of the tree below each folder, and the folders not yet opened."""
+    for folder in folders:
+        waiting = deque([folder])
+        for _ in range(FOLDERS_PER_WALK):
+            for entry in _entries(waiting.popleft()["uri"]) if waiting else ():
+                if entry["is_file"]:
+                    yield entry
+                else:
+                    waiting.append(entry)
+        yield from waiting
 
 
 def move_files(moves: Rows) -> Rows:
@@ -147,39 +157,43 @@ def move_files(moves: Rows) -> Rows:
         yield {"uri": move["uri"], "blocked": present and taken}
 
 
+def file_away(moves: Rows) -> Rows:
+    """Move each ``uri`` to ``folder`` under its ``name``, or if taken to a numbered subfolder.
+
+    A file that is gone was moved by a lost attempt, and lies in the last place that is taken.
+    """
+    for move in moves:
+        system, source = locate(move["uri"])
+        taken = free = f"{move['folder']}/{move['name']}"
+        for number in itertools.count(2):
+            if not _exists(free):
+                break
+            taken, free = free, f"{move['folder']}/{number}/{move['name']}"
+        if _exists(move["uri"]):
+            taken, (_, target) = free, locate(free)
+            system.create_dir(target.rpartition("/")[0])
+            system.move(source, target)
+        yield {"uri": move["uri"], "target": taken}
+
+
 def read_headers(files: Rows) -> Rows:
-    """Each row with the ``header`` of its file; nothing beyond the header is read."""
+    """Each row with its file's ``header`` and the ``header_lines`` up to it; no more is read."""
     for file in files:
         with open_file(file["uri"]) as stream:
-            yield {**file, "header": _read_header(stream)[0]}
+            header, header_lines = _read_header(stream)
+        yield {**file, "header": header, "header_lines": header_lines}
 
 
-def read_ranges(ranges: Rows) -> Rows:
-    """Blocks of the lines that start from byte ``start`` to just before ``stop`` of each file.
+def read_blocks(files: Rows) -> Rows:
+    """Each row once per block of its file's lines, with ``block_no`` and ``text``.
 
     A file's first block stands for the header and the empty lines before it, as empty lines.
     """
-    for piece in ranges:
-        with open_file(piece["uri"]) as stream:
-            header, header_lines = _read_header(stream)
-            block = {"file_path": piece["file_path"], "header": header}
-            if piece["start"] == 0:
-                yield {**block, "block_no": -1, "text": b"\n" * header_lines}
-            if piece["start"] > stream.tell():
-                stream.seek(piece["start"] - 1)
-                stream.readline()
-            while (position := stream.tell()) < piece["stop"]:
-                text = _read_lines(stream, min(BLOCK_BYTES, piece["stop"] - position))
-                if not text:
-                    raise StorageError(f"{piece['uri']} has shrunk since it was listed")
-                yield {**block, "block_no": position, "text": text}
-
-
-def read_range_lines(ranges: Rows) -> Rows:
-    """``read_ranges``, with each block's text as a list of ``lines``."""
-    for block in read_ranges(ranges):
-        block["lines"] = decode_lines(block.pop("text"))
-        yield block
+    for file in files:
+        with open_file(file["uri"]) as stream:
+            texts = itertools.chain([b"\n" * _read_header(stream)[1]], _blocks(stream))
+            for block_no, text in enumerate(texts):
+                yield {**file, "block_no": block_no, "text": text}
 
 
 def inspect_archives(archives: Rows) -> Rows:
@@ -196,14 +210,14 @@ def inspect_archives(archives: Rows) -> Rows:
         yield {**archive, "members": members}
 
 
-def read_members(members: Rows) -> Rows:
-    """Blocks of each member's lines, with the number of records before the block."""
+def read_members(members: Rows, numbered: bool) -> Rows:
+    """Blocks of each member's lines; if ``numbered``, with the number of records before them."""
     for member, stream in _open_members(members):
-        header, _ = _read_header(stream)
+        _read_header(stream)
         before = 0
-        while text := _read_lines(stream, BLOCK_BYTES):
-            yield {**member, "header": header, "records_before": before, "text": text}
-            before += count_records(text)
+        for block_no, text in enumerate(_blocks(stream)):
+            yield {**member, "block_no": block_no, "records_before": before, "text": text}
+            before += count_records(text) if numbered else 0
 
 
 def unpack_members(members: Rows) -> Rows:
@@ -213,16 +227,30 @@ def unpack_members(members: Rows) -> Rows:
         yield {**described, **write_file(member["target"], stream)}
 
 
-def decode_lines(text: bytes) -> list[str]:
-    """The lines of a block without their LF or CRLF; bytes that are not UTF-8 are replaced."""
-    decoded = text.decode("utf-8", errors="replace")
-    return decoded.replace("\r\n", "\n").removesuffix("\n").split("\n")
-
-
 def count_records(text: bytes) -> int:
     """The number of lines in a block that are not empty."""
-    *ended, rest = text.split(b"\n")
-    return len(ended) - ended.count(b"") - ended.count(b"\r") + bool(rest)
+    data = np.frombuffer(text, np.uint8)
+    ends = np.flatnonzero(data == ord("\n"))
+    lengths = np.diff(ends, prepend=-1) - 1
+    is_empty = (lengths == 0) | (lengths == 1) & (data[ends - 1] == ord("\r"))
+    return len(ends) - int(is_empty.sum()) + (not text.endswith(b"\n") and bool(text))
+
+
+def _entries(folder: str) -> Rows:
+    system, path = locate(folder)
+    if system.get_file_info(path).type == fs.FileType.Directory:
+        for entry in system.get_file_info(fs.FileSelector(path)):
+            yield {
+                "uri": f"{folder}/{entry.base_name}",
+                "is_file": entry.is_file,
+                "size_bytes": entry.size or 0,
+                "modified_micros": (entry.mtime_ns or 0) // 1000,
+            }
+
+
+def _exists(uri: str) -> bool:
+    system, path = locate(uri)
+    return system.get_file_info(path).type != fs.FileType.NotFound
 
 
 def _describe_members(archive: zipfile.ZipFile) -> Rows:
@@ -233,9 +261,7 @@ def _describe_members(archive: zipfile.ZipFile) -> Rows:
                     pass
                 continue
             header, _ = _read_header(stream)
-            records = 0
-            while text := _read_lines(stream, BLOCK_BYTES):
-                records += count_records(text)
+            records = sum(map(count_records, _blocks(stream)))
         yield {
             "member_no": member_no,
             "member": entry.filename,
@@ -258,10 +284,11 @@ def _read_header(stream: BinaryIO) -> tuple[str | None, int]:
     line, count = stream.readline().removeprefix(_BYTE_ORDER_MARK), 1
     while line in (b"\n", b"\r\n"):
         line, count = stream.readline(), count + 1
-    return (decode_lines(line)[0] if line else None), count
+    header = line.removesuffix(b"\r\n").removesuffix(b"\n").decode(errors="replace")
+    return header or None, count
 
 
-def _read_lines(stream: BinaryIO, size: int) -> bytes:
-    """The whole lines that start within the next ``size`` bytes."""
-    text = stream.read(size)
-    return text if text.endswith(b"\n") else text + stream.readline()
+def _blocks(stream: BinaryIO) -> Iterator[bytes]:
+    """The rest of a stream, in pieces of whole lines."""
+    while text := stream.read(BLOCK_BYTES):
+        yield text if text.endswith(b"\n") else text + stream.readline()

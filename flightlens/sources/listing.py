@@ -9,15 +9,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.folders import Folder
 from flightlens.functions import paths
+from flightlens.operators.distribution import core_count, union_all
 from flightlens.scratch import checkpoint
 from flightlens.sources import file_tasks
 
-_ENTRY = "uri string, size_bytes bigint, modified_micros bigint"
+_ENTRY = "uri string, is_file boolean, size_bytes bigint, modified_micros bigint"
 
 
 def list_files(spark: SparkSession, root: str, pattern: str = "**") -> DataFrame:
@@ -35,17 +36,15 @@ def list_files(spark: SparkSession, root: str, pattern: str = "**") -> DataFrame
     folders = spark.range(1, numPartitions=1).select(F.lit(start).alias("uri"))
     while len(names) > 1 and "**" not in names[0]:
         folders = _list_level(folders, names.pop(0), want_files=False)
-        folders = folders.repartition(spark.sparkContext.defaultParallelism)
-    files = _list_level(folders, "/".join(names), want_files=True)
-
-    return checkpoint(
-        files.selectExpr(
-            f"substring(uri, {len(base) + 2}) AS path",
-            "size_bytes",
-            "timestampadd(MICROSECOND, modified_micros, TIMESTAMP_NTZ'1970-01-01') AS modified_at",
-            "uri",
-        )
-    )
+        folders = folders.repartition(core_count(folders))
+
+    path = F.expr(f"substring(uri, {len(base) + 2})")
+    if "**" in names[0]:
+        files = _walk(folders, path.rlike(paths.pattern_regex(pattern)))
+    else:
+        files = checkpoint(_list_level(folders, names[0], want_files=True))
+    modified = F.expr("timestampadd(MICROSECOND, modified_micros, TIMESTAMP_NTZ'1970-01-01')")
+    return files.select(path.alias("path"), "size_bytes", modified.alias("modified_at"), "uri")
 
 
 def list_stored_files(files: DataFrame, pattern: str = "**") -> DataFrame:
@@ -78,10 +77,18 @@ def manifest(listing: DataFrame, extensions: Sequence[str] = ("csv",)) -> DataFr
 
 
 def _list_level(folders: DataFrame, pattern: str, want_files: bool) -> DataFrame:
-    task = partial(
-        file_tasks.list_entries,
-        name_regex=paths.pattern_regex(pattern),
-        want_files=want_files,
-        recursive="**" in pattern,
-    )
+    name_regex = paths.pattern_regex(pattern)
+    task = partial(file_tasks.list_entries, name_regex=name_regex, want_files=want_files)
     return file_tasks.run_task(folders.select("uri"), task, _ENTRY)
+
+
+def _walk(folders: DataFrame, is_wanted: Column) -> DataFrame:
+    """The wanted files at any depth. What one pass leaves unopened is shared out for the next."""
+    passes = []
+    while True:
+        entries = file_tasks.run_task(folders.select("uri"), file_tasks.walk_folders, _ENTRY)
+        passes.append(checkpoint(entries.where(~F.col("is_file") | is_wanted)))
+        folders = passes[-1].where("NOT is_file")
+        if folders.isEmpty():
+            return union_all(passes).where("is_file")
+        folders = folders.repartition(core_count(folders))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlens.folders import escape_glob
+from flightlens.folders import Folder, escape_glob
 from flightlens.operators.distribution import (
     TASK_BYTES,
     core_count,
@@ -17,7 +17,8 @@ from flightlens.sinks.parquet_table import ParquetTable
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet")
+    schema = INPUT_TABLES[name]
+    return spark.read.schema(schema).parquet(f"{escape_glob(data_dir)}/{name}.parquet").to(schema)
 
 
 def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,19 +34,25 @@ def read_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "flight_extracts"))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table's files as a stream with its declared schema.
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, from_scratch: bool = False
+) -> DataFrame:
+    """Read a table's files, and those appended later, as a stream with its declared schema.
 
     A backlog is taken in batches of about one task per core, so a restart repeats little work.
+    Compaction gives old rows new files, which a resumed stream would count again. A table that has
+    been rewritten can therefore only be streamed ``from_scratch``, with a new checkpoint.
     """
+    path, schema = f"{data_dir}/{name}.parquet", INPUT_TABLES[name]
     if escape_glob(data_dir) != str(data_dir):
         raise ValueError(f"A file stream repeats rows if its path looks like a glob: {data_dir}")
-    if ParquetTable.exists(spark, f"{data_dir}/{name}.parquet"):
-        raise ValueError(f"{name} can be rewritten in place, so its new files are not new rows")
+    if not from_scratch and ParquetTable.was_rewritten(spark, path):
+        raise ValueError(f"{name} has been rewritten; stream it from scratch")
     batch_bytes = spark.sparkContext.defaultParallelism * TASK_BYTES
-    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # A file stream takes a folder or a pattern; the braces make a single file a pattern too.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    is_folder = Folder(spark, path).is_folder()
+    return reader.parquet(path if is_folder else f"{data_dir}/{{{name}.parquet}}").to(schema)
 
 
 def stream_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

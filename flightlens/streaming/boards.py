@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flightlens.analytics.profiles import chart_series
+from flightlens.analytics.profiles import SERIES_POINT, series_totals
 from flightlens.analytics.punctuality import with_departure_times
 from flightlens.functions.clocks import month_number
 from flightlens.functions.delays import flight_counts, total_delay
-from flightlens.operators.cleaning import clean_records
-from flightlens.schemas import BIGINT, DOUBLE, FACT_COLUMNS, INT, STRING, TIMESTAMP, schema_of
+from flightlens.operators.cleaning import comparable_records, mask_cancelled
+from flightlens.schemas import BIGINT, DOUBLE, INT, MONTH, STRING, TIMESTAMP, schema_of
+from flightlens.scratch import temporary_copy
+from flightlens.sinks.merging import rows_not_in
 from flightlens.sinks.parquet_table import ParquetTable
 from flightlens.streaming.runner import StreamRun
 
 _REPORT = schema_of(analysis=STRING, group_key=INT, cause=STRING, avg_delay=DOUBLE)
+_TOTALS = schema_of(_REPORT[:3], minutes=BIGINT, reports=BIGINT)
 _BOARD = schema_of(
     originairportid=BIGINT,
     period_start=TIMESTAMP,
@@ -42,11 +42,22 @@ def board_table(spark: SparkSession, path: str) -> ParquetTable:
 def keep_report_current(records: DataFrame, report: ParquetTable, run: StreamRun) -> StreamingQuery:
     """Clean a stream of text records and store both delay analyses anew after each batch.
 
-    A file's repeats may come in any later batch, so the state remembers every different record. It
-    is keyed by the whole record and thus spreads evenly, however large one file is.
+    A file's repeats may come in any later batch, so a table beside the report remembers every
+    different record. The running totals are stored in the same step as a batch's new records, so a
+    replayed batch finds nothing new and adds nothing.
     """
-    flights = clean_records(_thin_out_repeats(records.select("source_file", *FACT_COLUMNS)))
-    return run.for_each_batch(chart_series(flights), report.replace, "complete")
+    comparable = comparable_records(records, ["source_file"])
+    seen = ParquetTable(report.spark, f"{report.uri}/_state/records", comparable.schema, MONTH)
+
+    def store(batch: DataFrame) -> None:
+        with temporary_copy(seen.spark, rows_not_in(seen, batch)) as new:
+            parts = series_totals(mask_cancelled(new)).unionByName(seen.receipts(_TOTALS))
+            sums = (F.sum(name).alias(name) for name in ("minutes", "reports"))
+            seen.append_with_summary(new, parts.groupBy(*SERIES_POINT).agg(*sums))
+        mean = F.try_divide("minutes", "reports")
+        report.replace(seen.receipts(_TOTALS).withColumn("avg_delay", mean))
+
+    return run.for_each_batch(comparable, store)
 
 
 def airport_periods(
@@ -75,17 +86,3 @@ def keep_board_current(flights: DataFrame, board: ParquetTable, run: StreamRun)
 
     periods = airport_periods(flights).withColumn("period_month", month_number("period_start"))
     return run.for_each_batch(periods, store, "update")
-
-
-def _thin_out_repeats(rows: DataFrame) -> DataFrame:
-    """Drop the repeats within each Arrow batch, without a shuffle.
-
-    On a stream, ``distinct`` shuffles every row, so a much repeated one would flood a single task.
-    """
-
-    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).combine_chunks().to_batches()
-
-    return rows.mapInArrow(distinct_rows, rows.schema)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flightlens.operators.cleaning import convert_records
 from flightlens.operators.dimensions import flag_unknown, known_keys
 from flightlens.schemas import BIGINT, BOOLEAN, FACT, STRING, schema_of
-from flightlens.sinks.merging import append_unseen
+from flightlens.sinks.merging import rows_not_in
 from flightlens.sinks.parquet_table import ParquetTable
 from flightlens.streaming.runner import StreamRun
 
@@ -22,10 +22,11 @@ _CHECKED = schema_of(_RECORD, FACT, **dict.fromkeys(UNKNOWN_FLAGS, BOOLEAN), ver
 def pass_on_once(records: DataFrame, table: ParquetTable, run: StreamRun) -> StreamingQuery:
     """Convert a stream of text records and append each different flight once, from whatever file.
 
-    The table itself is the memory of what has passed, and a batch is compared only with the months
-    it touches. So a copy is recognised however late it comes, without any state that keeps growing.
+    The table itself is the memory of what has passed, and a batch is compared only with the stored
+    rows that could match it. So a copy is recognised however late it comes, without any state.
     """
-    return run.for_each_batch(convert_records(records), lambda rows: append_unseen(table, rows))
+    flights = convert_records(records)
+    return run.for_each_batch(flights, lambda rows: table.append(rows_not_in(table, rows)))
 
 
 def divert_unknown_keys(

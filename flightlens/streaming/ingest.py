@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,14 @@ from flightlens.folders import Folder, escape_glob
 from flightlens.functions.paths import matches_pattern
 from flightlens.operators.cleaning import clean_records
 from flightlens.plans.fact_table import FactTable
-from flightlens.plans.staged_load import load_listed_files
-from flightlens.schemas import DOWNLOAD_PREFIX, FACT, MONTH, RAW_COLUMNS, STRING, schema_of
+from flightlens.plans.staged_load import ARRIVING_FILES, FILES_PER_STEP, load_listed_files
+from flightlens.schemas import FACT, MONTH, RAW_COLUMNS, STRING, schema_of
 from flightlens.sinks.parquet_table import ParquetTable
 from flightlens.sources.csv_files import read_records
 from flightlens.sources.listing import list_files
 from flightlens.streaming.runner import StreamRun
 
-ARRIVING_FILES = f"staging/{DOWNLOAD_PREFIX}*.csv"
+EMPTY_FILE_SEARCH_SECONDS = 3600
 
 # By default a file stream ignores files that are a week older than the newest it has seen.
 _NO_AGE_LIMIT = "1000000d"
@@ -42,24 +43,30 @@ def ingest_arriving_files(
     run: StreamRun,
     clean: Callable[[DataFrame], DataFrame] = clean_each_file,
     pattern: str = ARRIVING_FILES,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_STEP,
 ) -> StreamingQuery:
     """Append each file that arrives below ``root`` exactly once, and record its status.
 
     ``clean`` gets the records of whole files, as ``file_path`` and the raw text columns, and
     returns rows for the table. The table's receipts decide what is new, so nothing is loaded twice
     even if the checkpoint is lost. Files must appear whole, for instance by being renamed.
+
+    Spark's file stream does not report empty files. They get their status from a listing of their
+    own, which is made with the first batch of a run and then at most once an hour.
     """
+    next_search = time.monotonic()
 
     def to_rows(files: DataFrame) -> DataFrame:
         return clean(read_records(files, RAW_COLUMNS))
 
     def store(arrived: DataFrame) -> None:
-        # An empty file starts a batch but has no row in it, and it too needs its status. And if a
-        # path in the batch has square brackets, Spark's file stream names every file repeatedly.
-        empty = list_files(table.spark, root, pattern).where("size_bytes = 0")
-        files = arrived.unionByName(empty.select(*arrived.columns)).distinct()
-        load_listed_files(files, table, to_rows)
+        nonlocal next_search
+        if time.monotonic() >= next_search:
+            next_search = time.monotonic() + EMPTY_FILE_SEARCH_SECONDS
+            empty = list_files(table.spark, root, pattern).where("size_bytes = 0")
+            arrived = arrived.unionByName(empty.select(*arrived.columns))
+        # If a path in the batch has square brackets, the stream names every file repeatedly.
+        load_listed_files(arrived.distinct(), table, to_rows)
 
     return run.for_each_batch(arriving_files(table.spark, root, pattern, files_per_batch), store)
 

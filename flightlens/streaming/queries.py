@@ -26,7 +26,7 @@ def stream_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_airport_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a board of departures and delay per airport in overlapping six-hour periods."""
     board = boards.board_table(spark, scratch_folder(spark, "board"))
-    flights = stream_table(spark, data_dir, "on_time_performance")
+    flights = stream_table(spark, data_dir, "on_time_performance", from_scratch=True)
     boards.keep_board_current(flights, board, _first_run(spark)).awaitTermination()
     return board.read().drop("period_month")
 

@@ -9,8 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flightlens.scratch import temporary_copy
-from flightlens.session import COMPILABLE_CODE, default_settings
+from flightlens.session import (
+    COMPILABLE_CODE,
+    changed_settings,
+    default_settings,
+    few_listing_tasks,
+)
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -21,27 +27,32 @@ class StreamRun:
     A job that is started again with the same ``checkpoint`` folder resumes where it stopped. With
     an ``interval`` such as ``"1 minute"`` it keeps running; without, it takes in what has arrived
     and then ends.
+
+    ``state_partitions`` is fixed for good at the first start, so choose it for the state that the
+    job will come to have. Without it the session's shuffle partitions are used, or on a single
+    machine, if those are not set, its cores.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a query, with its state in one RocksDB per core unless the session says otherwise.
+        """Start a query, with its state in RocksDB unless the session says otherwise.
 
         No row is too late for these jobs, so state never expires and must not be bound by the heap.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        cores = str(spark.sparkContext.defaultParallelism)
         defaults = {
             **COMPILABLE_CODE,
+            **few_listing_tasks(spark),
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-            "spark.sql.shuffle.partitions": cores,
-            # Otherwise Spark starts a task per file of a batch, only to look up its size.
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         }
+        if spark.sparkContext.master.startswith("local"):
+            defaults[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+        chosen = {_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
         # A query copies the session's settings as it starts.
-        with default_settings(spark, defaults):
+        with changed_settings(spark, chosen), default_settings(spark, defaults):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def for_each_batch(

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from flightlens import scratch
 from flightlens.analytics import queries as analytics
+from flightlens.folders import Folder
 from flightlens.operators import dimensions, distribution
 from flightlens.operators.cleaning import clean_records
 from flightlens.operators.ordering import with_running_total
 from flightlens.plans.duckdb_sql import WIDE_FLIGHTS
 from flightlens.plans.fact_table import parquet_facts
 from flightlens.schemas import CAUSES, PRIMARY_KEYS
+from flightlens.sinks.merging import rows_not_in
 from flightlens.sources.tables import read_flights, read_table
-from tests.support import assert_same_rows, flight, flights, run_sql
+from tests.support import assert_same_rows, flight, flights, run_sql, values_of
 
 
 @pytest.fixture
@@ -83,3 +85,22 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_stored_rows_that_cannot_match_are_not_shuffled(spark, tmp_path, plan_of):
+    table = parquet_facts(spark, str(tmp_path))
+    table.append(flights(spark, flight(distance=1), flight(distance=2)))
+    plan = plan_of(rows_not_in(table, flights(spark, flight(distance=2))))
+    assert "BroadcastHashJoin LeftSemi" in plan and re.search("PushedFilters: .*flightdate", plan)
+
+
+def test_work_is_packed_into_tasks_by_its_size(spark):
+    work = spark.range(13).selectExpr("id", "if(id < 3, 20000000, 2000000) AS size_bytes")
+    packed = distribution.spread_by_size(work).groupBy(F.spark_partition_id()).sum("size_bytes")
+    assert values_of(packed, "sum(size_bytes)") == [20_000_000] * 4
+
+
+def test_the_steps_of_a_job_leave_nothing_behind(spark):
+    with scratch.intermediates(spark) as store:
+        (file,) = store(spark.range(3, numPartitions=1)).inputFiles()
+    assert not Folder(spark, file).exists()

@@ -5,9 +5,9 @@ from pathlib import Path
 
 from pyspark import TaskContext
 
-from flightlens.plans import archive_load, exploration
-from flightlens.plans.fact_table import import_history, parquet_facts
-from flightlens.plans.staged_load import FILE_STATUS, load_staged_files
+from flightlens.plans import archive_load, draining, exploration
+from flightlens.plans.fact_table import parquet_facts
+from flightlens.plans.staged_load import ARRIVING_FILES, FILE_STATUS, load_staged_files
 from flightlens.schemas import DATASET_PREFIX, RAW_COLUMNS
 from flightlens.sinks.catalog import scratch_namespace
 from flightlens.sinks.parquet_table import ParquetTable
@@ -74,11 +74,10 @@ def test_the_report_covers_old_and_new_flights(spark, tmp_path):
     archive = zip_bytes({"a.csv": csv_text(record(nasdelay=30))})
     root = write_files(tmp_path, {archive_name("1"): archive})
     for _ in range(2):
-        table = parquet_facts(spark, f"{root}/flights")
-        import_history(table, flights(spark, flight(nasdelay=0), flight(nasdelay=0)))
+        table = parquet_facts(spark, f"{root}/flights", flights(spark, *[flight(nasdelay=0)] * 2))
         series = archive_load.load_and_report(root, table).where("cause = 'NAS Delay'")
         assert rows_of(series, "group_key", "avg_delay") == [(9, 10.0), (700, 10.0)]
-        assert table.read().count() == 3
+        assert table.read().count() == 3 and spark.read.parquet(table.uri).count() == 1
 
 
 def test_the_status_table_grows_only_by_new_archives(spark, tmp_path):
@@ -171,3 +170,42 @@ def test_exploring_sets_aside_only_the_files_in_the_table(spark, tmp_path):
     assert rows_of(spark.sql(f"SELECT cancelled, nasdelay FROM {name}")) == [(1.0, 2.5)] * 2
     left = {str(file.relative_to(tmp_path)) for file in tmp_path.rglob("*.csv")}
     assert left == {f"done/{first}", later}
+
+
+def test_an_archive_with_a_very_long_name_is_staged_where_the_loads_find_it(spark, tmp_path):
+    names = {archive_name("x" * 137): 1, archive_name("x" * 182): 2, archive_name("é" * 91): 3}
+    root = write_files(tmp_path, {name: zip_bytes({"a.csv": miles(n)}) for name, n in names.items()})
+    archive_load.stage_members(spark, root, f"{root}/staging", f"{root}/log")
+    table = parquet_facts(spark, f"{root}/flights")
+    load_staged_files(root, table, ARRIVING_FILES)
+    assert values_of(table.read(), "distance") == [1, 2, 3]
+
+
+def test_draining_finishes_its_moves_after_a_stop_and_overwrites_nothing(spark, tmp_path):
+    root = write_files(tmp_path / "landing", {staged_name("0"): miles(9)})
+    table = parquet_facts(spark, str(tmp_path / "flights"))
+    load_staged_files(root, table)
+    files = {
+        archive_name("1"): zip_bytes({"a.csv": miles(1, 1), "b.csv": miles(1)}),
+        archive_name("2"): b"",
+        staged_name("3"): miles(3),
+        staged_name("4"): LACKING_A_COLUMN,
+        "staging/other.csv": miles(666),
+    }
+    write_files(Path(root), files)
+    with stopping_at(draining, "base_name"):
+        draining.drain(table, root)
+    assert table.read().count() == 3 and Path(root, archive_name("1")).exists()
+
+    def drained():
+        report = rows_of(draining.drain(table, root), "source_path", "final_path", "loaded_rows")
+        assert all(Path(root, final).name == Path(source).name for source, final, _ in report)
+        assert all(Path(root, final).exists() for _, final, _ in report)
+        return [(str(Path(final).parent), rows) for _, final, rows in report]
+
+    archived = [("input/completed", 2), ("input/error", 0)]
+    assert drained() == [*archived, ("completed", None), ("completed", 1), ("error", 0)]
+    write_files(Path(root), {staged_name("3"): miles(4, 5)})
+    assert drained() == [("completed/2", 2)]
+    assert values_of(table.read(), "distance") == [1, 1, 3, 4, 5, 9]
+    assert [file.name for file in Path(root, "staging").iterdir()] == ["other.csv"]

@@ -2,25 +2,28 @@
 
 import csv
 import io
+import itertools
 import os
+import random
 import re
 import zipfile
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from flightlens.functions.paths import pattern_regex
 from flightlens.quality import layouts
 from flightlens.quality.queries import csv_scan_infer, header_drift_report, ragged_record_report
 from flightlens.sources import archives, csv_files, file_tasks
-from flightlens.sources.csv_records import bind_block
 from flightlens.sources.listing import list_files, manifest
 from tests import awkward_tables
-from tests.support import assert_same_rows, rows_of, values_of, write_files, zip_bytes
+from tests.support import assert_same_rows, rows_of, setting, values_of, write_files, zip_bytes
 
-FIELD_TEXTS = st.text('a ,"\\é\r\0\N{BYTE ORDER MARK}', max_size=4) | st.just("NA")
+FIELD_TEXTS = [
+    "".join(characters)
+    for length in range(5)
+    for characters in itertools.product([*'a ,"\\é\r\0\N{BYTE ORDER MARK}', "NA"], repeat=length)
+]
 
 
 @pytest.mark.parametrize(
@@ -75,32 +78,38 @@ def test_a_repeated_header_line_is_a_record(spark, tmp_path):
 
 
 def test_inferring_reader_refuses_to_swap_columns(spark, tmp_path):
-    root = write_files(tmp_path, {"1.csv": "a,b\n1,2.5\n"})
+    root = write_files(tmp_path, {"1.csv": "a, b \n1,2.5\n"})
     assert csv_files.read_csv_inferred(spark, root).dtypes == [("a", "int"), ("b", "double")]
     write_files(tmp_path, {"2.csv": "b,a\n2,1\n"})
     with pytest.raises(Exception, match="header does not conform"):
         csv_files.read_csv_inferred(spark, root).collect()
 
 
-@settings(max_examples=500, deadline=None, database=None, derandomize=True)
-@given(
-    st.lists(st.lists(FIELD_TEXTS, min_size=2, max_size=2), min_size=1)
-    | st.lists(st.lists(FIELD_TEXTS, min_size=1, max_size=3), min_size=1),
-    st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
-)
-def test_fields_come_back_as_the_standard_library_wrote_them(records, quoting):
-    written = io.StringIO()
-    csv.writer(written, quoting=quoting).writerows(records)
-    text = written.getvalue().encode()
-    count, groups = file_tasks.count_records(text), {"all": bool, "none": str.isdigit}
-    first, both, nothing = (a.to_pylist() for a in bind_block("A,b", text, count, ["a"], groups))
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_fields_come_back_as_the_standard_library_wrote_them(spark, tmp_path, quoting):
+    draw, written = random.Random(1), io.StringIO()
+    records = [[text, *draw.choices(FIELD_TEXTS, k=draw.randrange(3))] for text in FIELD_TEXTS]
+    csv.writer(written, quoting=quoting).writerows([["A", "b"], *records])
+    listing = list_files(spark, write_files(tmp_path, {"a.csv": written.getvalue()}))
+    groups = {"both": F.isnotnull, "none": F.isnull}
+    read = csv_files.read_records(csv_files.read_headers(listing), ["a"], groups)
+    first, both, nothing = read.drop("file_path").toArrow().to_pydict().values()
     assert both == [[value or None for value in [*record, ""][:2]] for record in records]
-    assert first == [pair[0] for pair in both] and nothing == [[]] * count
+    assert first == [pair[0] for pair in both] and nothing == [[]] * len(records)
+
+
+def test_an_open_quote_or_a_bad_byte_spoils_only_its_own_line(spark, tmp_path):
+    root = write_files(tmp_path, {"1": b'a,b\n1,"x\n2,y"\n3,z', "2": b"a,b\n4,\xff\n5,y\n6,z"})
+    assert values_of(csv_files.read_csv(spark, root, "*", ["a"]), "a") == list("123456")
 
 
-def test_an_open_quote_or_a_bad_byte_spoils_only_its_own_line():
-    for text in (b'1,"x\n2,y"\n3,z', b"1,\xff\n2,y\n3,z"):
-        assert bind_block("a,b", text, 3, ["a"], {})[0].to_pylist() == ["1", "2", "3"]
+def test_no_python_step_handles_the_records_of_plain_files(spark, tmp_path, capsys):
+    root = write_files(tmp_path, {"k=v/a [1] +%20é{,}.csv": "a\n1\n"})
+    read = csv_files.read_csv(spark, root, "*/*", ["a"])
+    read.where("a = '1'").explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("from_csv") == 1 and not re.search("Python|Pandas|Arrow", plan)
+    assert rows_of(read) == [("k=v/a [1] +%20é{,}.csv", "1")]
 
 
 def test_a_huge_quoted_field_is_read_whole(spark, tmp_path):
@@ -110,21 +119,27 @@ def test_a_huge_quoted_field_is_read_whole(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("split", range(1, 12))
-def test_every_line_is_in_exactly_one_range(tmp_path, split):
-    write_files(tmp_path, {"a": "\N{BYTE ORDER MARK}\n\r\nhead\r\néa\n\nb\r\r\nc"})
-    ranges = (
-        {"file_path": "a", "uri": f"file:{tmp_path}/a", "start": at, "stop": min(at + split, 22)}
-        for at in range(0, 22, split)
-    )
-    blocks = list(file_tasks.read_range_lines(ranges))
-    assert {block["header"] for block in blocks} == {"head"}
-    assert [line for b in blocks for line in b["lines"]] == ["", "", "", "éa", "", "b\r", "c"]
+@pytest.mark.parametrize("task_bytes", [16, 41, 90, 4000])
+def test_every_record_is_read_once_however_files_are_split(spark, tmp_path, task_bytes):
+    text = "\N{BYTE ORDER MARK}\n\r\nhead\r\néa\n\n  \nhead\nb\r\r\n"
+    root = write_files(tmp_path, {f"{size}.csv": text + "c\n" * size for size in range(0, 40, 5)})
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", str(task_bytes)),
+        setting(spark, "spark.sql.files.openCostInBytes", "0"),
+    ):
+        found = values_of(csv_files.read_csv(spark, root, "*", ["head"]), "head")
+    assert found == sorted(["éa", "  ", "head", "b\r"] * 8 + ["c"] * 140)
+
+
+def test_a_deep_tree_is_listed_in_several_passes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_tasks, "FOLDERS_PER_WALK", 2)
+    names = sorted(f"{a}/{b}/{c}/x.csv" for a, b, c in itertools.product("12", repeat=3))
+    root = write_files(tmp_path, dict.fromkeys([*names, "1/x.txt"], ""))
+    assert values_of(list_files(spark, root, "**.csv"), "path") == names
 
 
 def test_reports_agree_on_real_and_stored_files(spark, tmp_path, awkward_dir, monkeypatch):
-    monkeypatch.setattr(csv_files, "MIN_SPLIT_BYTES", 3000)
-    monkeypatch.setattr(csv_files, "SPLITS_PER_TASK", 10_000)
+    monkeypatch.setattr(file_tasks, "BLOCK_BYTES", 3000)
     stored = {row["file_path"]: row["content"] for row in awkward_tables.build()["landed_files"]}
     listing = list_files(spark, write_files(tmp_path, stored), "**.csv")
     blocks = csv_files.read_blocks(listing)

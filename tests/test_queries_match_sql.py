@@ -56,6 +56,7 @@ SQL = {
     plans.append_unseen_flights: plans_sql.UNSEEN_FLIGHTS,
     plans.compact_fact_table: plans_sql.COMPACTION_COUNTS,
     plans.validate_flights: plans_sql.BROKEN_RULES,
+    plans.repair_missing_flight_values: plans_sql.REPAIRED_FLIGHTS,
     plans.enrich_flights: plans_sql.WIDE_FLIGHTS,
     plans.upsert_flight_corrections: plans_sql.CURRENT_FLIGHTS,
     plans.refresh_delay_summary: plans_sql.DELAY_SUMMARY,

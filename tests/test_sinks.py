@@ -1,7 +1,7 @@
 """Parquet tables, database tables, the catalog and CSV exports."""
 
+import dataclasses
 import datetime
-import uuid
 from pathlib import Path
 
 import duckdb
@@ -9,14 +9,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlens.database import Database
+from flightlens.folders import Folder, escape_glob
 from flightlens.plans.fact_table import configured_facts, database_facts, parquet_facts
 from flightlens.schemas import FACT, STRING, TRAFFIC, schema_of
-from flightlens.sinks import catalog, csv_chunks
+from flightlens.sinks import catalog, csv_chunks, parquet_table
 from flightlens.sinks.jdbc_table import JdbcTable
 from flightlens.sinks.parquet_table import ConcurrentWriteError, ParquetTable
 from flightlens.sources.jdbc import balanced_predicates
 from flightlens.sources.tables import read_flights
-from tests.support import assert_same_rows, flight, flights, frame, rows_of, values_of, write_files
+from tests.support import (
+    assert_same_rows,
+    flight,
+    flights,
+    frame,
+    rows_of,
+    stopping_at,
+    values_of,
+    write_files,
+)
 
 RECEIPT = schema_of(name=STRING)
 
@@ -52,23 +62,33 @@ def test_rows_and_receipts_are_stored_together_or_not_at_all(spark, open_table):
 def test_replacing_touches_only_the_partitions_given(spark, tmp_path):
     table = parquet_facts(spark, str(tmp_path / "flights [1]"))
     table.append(flights(spark, *(flight(month=month, distance=1) for month in (1, 2, None))))
-    before = table.read()
     table.replace(flights(spark, flight(month=None, distance=2)))
     table.append(flights(spark, flight(month=None, distance=3)))
     assert rows_of(table.read(), "month", "distance") == [(None, 2), (None, 3), (1, 1), (2, 1)]
-    assert values_of(before, "distance") == [1, 1, 1]
+    assert_same_rows(spark.read.parquet(escape_glob(table.uri)).select(FACT.names), table.read())
     (superseded,) = table.superseded_folders()
-    assert "commit=1/year=2019/month=_" in superseded
+    assert rows_of(spark.read.parquet(escape_glob(superseded)), "month", "distance") == [(None, 1)]
 
 
-def test_superseded_folders_leave_out_those_with_receipts(spark, tmp_path):
-    table = ParquetTable(spark, str(tmp_path), RECEIPT)
-    rows = frame(spark, RECEIPT, [{"name": "a"}])
-    table.append(rows, receipts=rows)
-    table.append_once(rows, "a load")
-    table.replace(rows)
-    table.replace(rows)
-    assert table.superseded_folders() == [f"{table.uri}/commit=3"]
+@pytest.mark.parametrize("moves", range(7))
+def test_a_write_that_stops_while_files_move_is_finished_by_the_next_reader(spark, tmp_path, moves):
+    table = parquet_facts(spark, str(tmp_path))
+    table.append(flights(spark, flight(month=1), flight(month=2)))
+    rows = flights(spark, *(flight(month=month, distance=1) for month in (1, 2, 3)))
+    with stopping_at(Folder, "move_into", after_calls=moves):
+        table.replace(rows, frame(spark, RECEIPT, [{"name": "a"}]))
+    table = parquet_facts(spark, str(tmp_path))
+    assert values_of(table.receipts(RECEIPT), "name") == ["a"]
+    assert_same_rows(table.read(), rows)
+
+
+def test_receipts_are_gathered_from_time_to_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet_table, "_COMMITS_PER_RECEIPT_FILE", 5)
+    for name in "abcde":
+        rows = frame(spark, RECEIPT, [{"name": name}])
+        ParquetTable(spark, str(tmp_path), RECEIPT).append(rows, rows)
+    receipts = ParquetTable(spark, str(tmp_path), RECEIPT).receipts(RECEIPT)
+    assert values_of(receipts, "name") == list("abcde") and len(receipts.inputFiles()) == 1
 
 
 def test_a_load_id_counts_once(spark, tmp_path):
@@ -93,18 +113,34 @@ def test_a_table_never_takes_over_a_foreign_folder(spark, tmp_path):
         parquet_facts(spark, write_files(tmp_path / "notes", {"a.txt": ""}))
 
 
-def test_a_chunk_inserted_twice_is_not_published_twice(spark, monkeypatch):
-    table = database_facts(spark, Database.embedded(spark), f"flights_{uuid.uuid4().hex}")
-    write, repeats = JdbcTable._write, [True]
+@pytest.fixture
+def open_database_table(spark):
+    database = dataclasses.replace(Database.embedded(spark), connections=3)
+    return lambda: database_facts(spark, database)
+
+
+def test_a_chunk_that_is_inserted_or_published_twice_counts_once(
+    spark, monkeypatch, open_database_table
+):
+    write, publish = JdbcTable._write, JdbcTable._publish_chunk
 
     def write_and_lose_executor(self, rows, name, mode):
-        write(self, rows, name, mode)
-        if mode == "append" and repeats and repeats.pop():
-            write(self, rows.limit(1), name, mode)
+        for _ in range(2 if mode == "append" else 1):
+            write(self, rows, name, mode)
 
     monkeypatch.setattr(JdbcTable, "_write", write_and_lose_executor)
-    table.append(flights(spark, flight(), flight()))
-    assert not repeats and table.read().count() == 2
+    monkeypatch.setattr(JdbcTable, "_publish_chunk", lambda *chunk: [publish(*chunk) for _ in "12"])
+    open_database_table().append(flights(spark, *[flight()] * 7))
+    assert open_database_table().read().where("operating_airline = 'AA'").count() == 7
+
+
+def test_a_failed_chunk_is_an_error_and_is_made_up_for_later(spark, open_database_table):
+    rows = flights(spark, *(flight(distance=miles) for miles in range(30)))
+    table = open_database_table()
+    with stopping_at(JdbcTable, "_publish_chunk", after_calls=2):
+        table.append(rows)
+    assert 0 < table.read().count() < 30
+    assert_same_rows(open_database_table().read(), rows)
 
 
 def test_read_slices_stay_even_with_a_busy_day_and_a_stray_date():
@@ -122,6 +158,7 @@ def test_connection_settings_come_from_the_environment(spark):
     database = Database.from_environment({"DB_HOST": "db.invalid", "DB_PASSWORD": "made-up"})
     assert database.url.startswith("jdbc:postgresql://db.invalid:5432/postgres")
     assert database.properties["password"] == "made-up" and "made-up" not in repr(database)
+    assert Database.from_environment({"DB_CONNECTIONS": "3"}).connections == 3
     assert "password" not in Database.from_environment({}).properties
     with pytest.raises(ValueError, match="FACT_TABLE_PATH"):
         configured_facts(spark, {})

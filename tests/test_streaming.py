@@ -16,6 +16,8 @@ from flightlens.streaming.runner import StreamRun
 from tests.support import (
     assert_same_rows,
     csv_text,
+    flight,
+    flights,
     record,
     rows_of,
     run_sql,
@@ -113,3 +115,19 @@ def test_the_caller_gives_the_cleaning_step(tmp_path, open_table):
     run = StreamRun(f"{root}/progress")
     ingest.ingest_arriving_files(root, open_table(), run, without_cancelled).awaitTermination()
     assert rows_of(open_table().read(), "cancelled") == [(False,)]
+
+
+def test_the_board_follows_the_table_that_the_loads_keep(spark, tmp_path):
+    table = parquet_facts(spark, f"{tmp_path}/on_time_performance.parquet")
+    board = boards.board_table(spark, f"{tmp_path}/board")
+    run = StreamRun(f"{tmp_path}/progress", state_partitions=3)
+    for month in (1, 2):
+        table.append(flights(spark, flight(month=month)))
+        stream = stream_table(spark, str(tmp_path), "on_time_performance")
+        boards.keep_board_current(stream, board, run).awaitTermination()
+    assert values_of(board.read(), "flights") == [2, 2]
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 3
+
+    table.replace(table.read())
+    with pytest.raises(ValueError, match="from scratch"):
+        stream_table(spark, str(tmp_path), "on_time_performance")

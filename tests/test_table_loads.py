@@ -2,16 +2,19 @@
 
 import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from flightlens import schemas
+from flightlens.database import Database
 from flightlens.folders import Folder
 from flightlens.plans import dimension_load, fact_table, queries
 from flightlens.plans.current_flights import CurrentFlights
 from flightlens.plans.delay_summary import DelaySummary
-from flightlens.plans.star_schema import StarSchema
+from flightlens.plans.star_schema import DatabaseSchema, StarSchema
 from flightlens.quality.keys import foreign_key_violations, primary_key_violations
+from flightlens.sinks.jdbc_table import JdbcTable
 from flightlens.sinks.merging import append_unseen
 from flightlens.sinks.parquet_table import ParquetTable
 from flightlens.sources.tables import read_flights, read_table
@@ -140,3 +143,63 @@ def test_star_schema_keeps_its_keys_through_a_stop_and_a_second_load(spark, tmp_
         "on_time_performance": ["unknown_destairportid"],
         "t_100_carrier": ["unknown_destairportid,unknown_uniquecarrier"],
     }
+
+
+def test_the_database_keeps_declared_types_and_enforces_the_keys(spark):
+    def areas(*rows):
+        names = ("wac", "wacseqid2", "countrycode")
+        return frame(spark, schemas.AREAS, [dict(zip(names, row)) for row in rows])
+
+    airports = [{"airportid": n, "airportseqid": n, "airportwac": n} for n in (1, 2)]
+    candidates = {
+        "world_area_codes": areas((1, 1, None), (2, 2, "USA")),
+        "master_coordinates": frame(spark, schemas.AIRPORTS, airports),
+        "t_100_carrier": frame(spark, schemas.TRAFFIC, [{"month": n} for n in (99, 99, -100)]),
+    }
+    database = Database.embedded(spark)
+    with stopping_at(JdbcTable, "_publish_chunk", after_calls=20):
+        DatabaseSchema(spark, database).load(candidates, "first")
+    schema = DatabaseSchema(spark, database)
+    schema.load(candidates, "first")
+    schema.load({"world_area_codes": areas((1, 5, "NA"))}, "second")
+
+    assert rows_of(schema.tables["world_area_codes"].read(), "wac", "countrycode") == [(1, "NA")]
+    assert [values_of(schema.quarantines[name].read(), "reason") for name in candidates] == [
+        ["too_wide_countrycode"],
+        ["unknown_airportwac"],
+        ["too_wide_month"],
+    ]
+    columns = {row[:2]: row[2:] for row in rows_of(schema.describe())}
+    assert len(columns) == 61 and sum(bool(column[3]) for column in columns.values()) == 8
+    assert columns["world_area_codes", "countrycode"] == (5, "char(2)", False, None, 1, 1)
+    assert columns["carrier_decode", "uniquecarrier"] == (1, "text", True, None, 0, 0)
+    assert columns["t_100_carrier", "month"] == (2, "numeric(2)", False, None, 2, 2)
+    assert columns["t_100_carrier", "uniquecarrier"] == (5, "text", False, "carrier_decode", 2, 0)
+    with pytest.raises(Exception, match="foreign key"):
+        schema.tables["on_time_performance"].append(flights(spark, flight()))
+
+
+def test_another_tools_folder_is_extended_in_place(spark, tmp_path):
+    history = flights(spark, flight(month=1), flight(month=None))
+    history.write.partitionBy("year", "month").parquet(f"{tmp_path}/flights")
+    earlier = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet")}
+    raw = extracts(spark, record(month=1), record(month=2, source_file="b.csv"))
+
+    fact_table.extend_folder(raw.where("source_file = 'b.csv'"), f"{tmp_path}/flights")
+    totals = fact_table.extend_folder(raw, f"{tmp_path}/flights")
+    assert rows_of(totals, "month", "rows_before", "rows_added") == [(None, 1, 0), (1, 1, 1), (2, 1, 0)]
+    assert all(file.read_bytes() == content for file, content in earlier.items())
+    assert pq.read_table(tmp_path / "flights").shape == (4, 25)
+
+
+@pytest.mark.parametrize(
+    ("column", "partition_by"),
+    [("string(distance)", ["year", "month"]), ("distance", ["month", "year"]), ("distance", [])],
+)
+def test_a_folder_that_does_not_fit_is_refused_untouched(spark, tmp_path, column, partition_by):
+    history = flights(spark, flight()).withColumn("distance", F.expr(column))
+    history.write.partitionBy(partition_by).parquet(f"{tmp_path}/flights")
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(ValueError, match="does not fit|holds other files"):
+        fact_table.extend_folder(extracts(spark, record()), f"{tmp_path}/flights")
+    assert set(tmp_path.rglob("*")) == before
