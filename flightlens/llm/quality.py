@@ -36,6 +36,7 @@ _PUNCTUATION = {
     **dict.fromkeys("!！", _EXCLAMATION),
 }
 _SHAPE_SIZE = 2 * (len(_KINDS) + 4) + 6
+_TRAINING_CHAIN_LINES = 64
 
 
 @dataclass(frozen=True)
@@ -60,9 +61,9 @@ class QualityModel:
         """Learn the 0/1 column ``label`` of ``labels`` from a sample of texts within ``limit``.
 
         Lines inherit their document's label. Single documents would never show a change of label,
-        so they are spliced at random into chains of one to three. The conditional likelihood of
-        those chains is maximised under an L2 ``penalty``. Without labelled texts every line gets
-        the probability 0.5.
+        so they are spliced at random into chains of one to three, and long chains are divided. The
+        conditional likelihood of the chains is maximised under an L2 ``penalty``. Without labelled
+        texts every line gets the probability 0.5.
         """
 
         def describe(texts: pa.Array) -> Columns:
@@ -77,8 +78,9 @@ class QualityModel:
         shapes, bounds = shapes.reshape(-1, _SHAPE_SIZE), bounds // _SHAPE_SIZE
         is_good = np.repeat(examples["label"].to_numpy() > 0, np.diff(bounds))
         cuts = np.minimum(bounds_of(random.integers(1, 4, len(examples))), len(examples))
+        chains = np.union1d(bounds[cuts], np.arange(0, len(shapes), _TRAINING_CHAIN_LINES))
 
-        loss = _Loss(shapes.astype(float), np.unique(bounds[cuts]), is_good, penalty)
+        loss = _Loss(shapes, chains, is_good, penalty)
         point = minimise(loss, np.zeros(3 * _SHAPE_SIZE + 1), steps=150)
         return cls(point[:-1].reshape(3, _SHAPE_SIZE), float(point[-1]))
 

@@ -55,11 +55,11 @@ def labelled_sample(
 
 
 def _fits(sizes: list[int], room: int) -> pa.Array:
-    """Which of the sizes, taken in order, still find room."""
-    fits = []
-    for size in sizes:
-        fits.append(size <= room)
-        room -= size * fits[-1]
+    """Which of the sizes still find room: in order, but last those that would crowd out many."""
+    fits, large = [False] * len(sizes), room // 32
+    for place in sorted(range(len(sizes)), key=lambda place: sizes[place] > large):
+        if sizes[place] <= room:
+            fits[place], room = True, room - sizes[place]
     return pa.array(fits, pa.bool_())
 
 
