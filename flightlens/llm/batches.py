@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -49,14 +50,14 @@ def annotate(
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
-    def apply(*arrays: pa.Array) -> pa.Array:
-        batch = pa.record_batch(list(arrays), [str(number) for number in range(len(arrays))])
-        results = [_batch(function(*piece.columns), layout) for piece in pieces(batch, piece_size)]
-        return pa.concat_arrays([result.to_struct_array() for result in results])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in map(pa.RecordBatch.from_struct_array, batches):
+            for piece in pieces(batch, piece_size):
+                yield _batch(function(*piece.columns), layout).to_struct_array()
 
     # Spark would evaluate a deterministic function a second time for a filter on its result.
-    result = F.arrow_udf(apply, fields).asNondeterministic()(*inputs)
-    holder = "_".join(["result", *rows.columns]).encode().hex()
+    result = F.arrow_udf(apply, fields).asNondeterministic()(F.struct(*inputs))
+    holder = f"result_{uuid.uuid4().hex}"
     added = {name: F.col(holder)[name] for name in fields.names}
     return rows.withColumn(holder, result).withColumns(added).drop(holder)
 

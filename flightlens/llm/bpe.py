@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -66,15 +66,30 @@ class ByteBpe:
 
         It is null if the list is null or holds a null or an id outside the vocabulary.
         """
-        tokens = pa.array([_as_bytes(piece) for piece in self.pieces], pa.binary())
+        decode = partial(_decode, self._tokens)
+        return annotate(encoded, decode, "decoded binary", inputs=["token_ids"])
 
-        def decode(lists: pa.Array) -> Columns:
-            ids = lists.flatten()
-            is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-            parts = tokens.take(pc.if_else(is_known, ids, None))
-            return [pc.binary_join(to_lists(parts, from_lists(lists)[1], lists.is_null()), b"")]
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """``encode`` and then ``decode``, without sending the ids to Spark and back in between."""
+        encode, tokens = _Encoder(self.model, self.pattern), self._tokens
 
-        return annotate(encoded, decode, "decoded binary", inputs=["token_ids"])
+        def both(texts: pa.Array) -> Columns:
+            (ids,) = encode(texts)
+            return ids, *_decode(tokens, ids)
+
+        return annotate(documents, both, "token_ids array<int>, decoded binary")
+
+    @cached_property
+    def _tokens(self) -> pa.Array:
+        """The bytes of each id, by the inverse mapping of its piece."""
+        return pa.array([_as_bytes(piece) for piece in self.pieces], pa.binary())
+
+
+def _decode(tokens: pa.Array, lists: pa.Array) -> Columns:
+    ids = lists.flatten()
+    is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
+    parts = tokens.take(pc.if_else(is_known, ids, None))
+    return [pc.binary_join(to_lists(parts, from_lists(lists)[1], lists.is_null()), b"")]
 
 
 class _Encoder:

@@ -119,8 +119,7 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of the text decoded from them."""
-    tokenizer = load_tokenizer()
-    coded = tokenizer.decode(tokenizer.encode(read_corpus_table(spark, data_dir, "documents")))
+    coded = load_tokenizer().round_trip(read_corpus_table(spark, data_dir, "documents"))
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
