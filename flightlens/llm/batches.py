@@ -72,7 +72,7 @@ def map_batches(
 
 
 def map_pieces(rows: DataFrame, function: Callable[..., Columns], schema: str) -> DataFrame:
-    """Replace each of the ``pieces`` by any number of rows that ``function`` makes of its columns."""
+    """Replace each of the ``pieces`` by the rows that ``function`` makes of its columns."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (function(*piece.columns) for batch in batches for piece in pieces(batch))

@@ -160,7 +160,7 @@ def _count_ngrams(texts: pa.Array) -> SparseRows:
     points, bounds = code_points(texts)
     letters = np.pad(map_characters(points, _folded_letter), (1, _LONGEST_NGRAM))
     is_letter, size = letters != 0, len(points)
-    # Padding moves all letters up by one, so the blank before a text's first word counts as its own.
+    # Padding moves all letters up by one, so the blank before a text's first word is its own.
     row = row_numbers(bounds).astype(np.uint32)
 
     rows, columns = [], []

@@ -107,7 +107,7 @@ def _overlap_needed(words: Sequence[str], threshold: float) -> int:
 
 
 def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
-    """The start and label of every occurrence; only texts with all of a phrase's words are walked."""
+    """The start and label of each occurrence; only texts with all of its words are walked."""
 
     def places(phrase: list[str], label: str) -> Column:
         has_all_words = F.lit(True)

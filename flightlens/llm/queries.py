@@ -58,7 +58,8 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license phrases and notices in each document."""
     scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
-    return scanned.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+    joined = {name: F.array_join(name, ",") for name in ("base_labels", "labels")}
+    return scanned.withColumns(joined)
 
 
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,10 +103,11 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in each document: counts and a digest for the base rules, and all spans."""
     scanned = find_secrets(read_corpus_table(spark, data_dir, "documents"))
-    base = _of_kinds(*(rule.kind for rule in BASE_RULES))
+    kinds = [rule.kind for rule in BASE_RULES]
+    base = _of_kinds(*kinds)
     return scanned.select(
         "doc_id",
-        *(F.size(_of_kinds(rule.kind)).cast("bigint").alias(f"n_{rule.kind}") for rule in BASE_RULES),
+        *(F.size(_of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(_joined(base, "kind", "start", "end"), 256).alias("base_sha256"),
         _joined(F.col("secrets"), "kind", "start", "end").alias("spans"),
         _joined(F.col("secrets"), "kind", "value_start", "end").alias("value_spans"),
@@ -118,12 +120,12 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens, with digests of the ids and of the text decoded from them."""
+    """Each document's number of tokens, with digests of the ids and of what they decode to."""
     coded = load_tokenizer().round_trip(read_corpus_table(spark, data_dir, "documents"))
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -139,8 +141,8 @@ def _learn_and_score(
     held_out = _in_fold(0, of=5)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     scored = model.fit(documents, labels).score(documents)
-    predicted = (F.col("score") >= cutoff).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= cutoff).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def _of_kinds(*kinds: str) -> Column:

@@ -1,6 +1,6 @@
 """Toxicity scores from a factorization machine over hashed words and word stems.
 
-A text's log-odds are ``bias + Σ wᵢxᵢ + Σᵢ<ⱼ ⟨vᵢ, vⱼ⟩ xᵢxⱼ`` (Rendle, 2010). The factors ``v`` let two
+A text's log-odds are ``bias + Σ wᵢxᵢ + Σᵢ<ⱼ ⟨vᵢ, vⱼ⟩ xᵢxⱼ`` (Rendle, 2010). The factors let two
 terms that are harmless apart, such as a slur and the name of a group, be toxic together. Terms are
 counted on the executors, and scoring is one pass without a shuffle.
 """

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 _SYLLABLES = ["ka", "lo", "mi", "ne", "ru", "sa", "ti", "vo", "pe", "du", "fa", "gé", "hi", "jo"]
-VOCABULARY = ["".join(parts) for n in (1, 2, 3) for parts in itertools.product(_SYLLABLES, repeat=n)]
+VOCABULARY = ["".join(own) for n in (1, 2, 3) for own in itertools.product(_SYLLABLES, repeat=n)]
 _ZIPF = list(itertools.accumulate(1 / (rank + 5) for rank in range(len(VOCABULARY))))
 
 # Names that operators add or use on the way; as extra input columns they must do no harm.
@@ -44,7 +44,8 @@ LONG_TEXT = "\n".join(prose(f"long {line}", 100) for line in range(1_000))
 
 def documents(spark: SparkSession, texts: Iterable[str | None] | Mapping) -> DataFrame:
     """Texts numbered from 0, or by the keys of a mapping."""
-    return rows_as_documents(spark, texts.items() if isinstance(texts, Mapping) else enumerate(texts))
+    numbered = texts.items() if isinstance(texts, Mapping) else enumerate(texts)
+    return rows_as_documents(spark, numbered)
 
 
 def rows_as_documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

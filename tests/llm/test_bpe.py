@@ -32,7 +32,9 @@ def sha256(text):
 def test_ids_equal_those_of_tiktoken(spark, tmp_path):
     lines = Path(os.environ["TOKENIZER_DIR"], queries.RANK_FILE).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
     draw = random.Random(2)
     marks = [*" \n\r\t\x0b\x1c\x1f\x85\xa0 　﻿▁'!.09aAé½中😀", "'ll", "'S", "<unk>"]

@@ -44,7 +44,8 @@ def assert_gradient(loss, point):
 def test_a_sample_keeps_its_limits_and_its_rare_class(spark):
     texts = documents(spark, [f"text {number:05}" for number in range(1000)] + ["x" * 5000, None])
     known = labels(spark, [0] * 995 + [1] * 4 + [None, 1, 1])
-    sample = labelled_sample(texts.union(texts), known.union(known), "label", SampleLimit(200, 1000))
+    limit = SampleLimit(rows=200, text_bytes=1000)
+    sample = labelled_sample(texts.union(texts), known.union(known), "label", limit)
     totals = sample.groupBy("label").agg({"weight": "sum", "*": "count"})
     assert rows_of(totals, "label", "count(1)") == [(0, 96), (1, 4)]
     assert sum(weight for (weight,) in rows_of(totals, "sum(weight)")) == pytest.approx(1000)
@@ -72,7 +73,8 @@ def test_new_forms_of_an_insult_count_also_at_the_end_of_a_long_text(spark):
     known = labels(spark, [int(number % 8 == 0) for number in range(400)])
     model = ToxicityModel.fit(documents(spark, texts), known, "label")
     tirade = " ".join(map(insults, range(900, 930)))
-    held_out = [prose("a", 90), LONG_TEXT, f"{prose('a', 90)} {insults(999)}", f"{LONG_TEXT} {tirade}"]
+    short = prose("a", 90)
+    held_out = [short, LONG_TEXT, f"{short} {insults(999)}", f"{LONG_TEXT} {tirade}"]
     assert list(scores_of(model, spark, held_out) >= 0.5) == [False, False, True, True]
 
 
@@ -113,7 +115,9 @@ def test_a_mixed_document_scores_the_share_of_its_good_characters(spark):
         text = prose(seed, size)
         return f"{text.capitalize()}." if is_good else text.upper().replace(" ", "!! ")
 
-    texts = ["\n".join(line((n, k), n % 3, 5 + n % 40) for k in range(1 + n % 4)) for n in range(300)]
+    texts = [
+        "\n".join(line((n, k), n % 3, 5 + n % 40) for k in range(1 + n % 4)) for n in range(300)
+    ]
     known = labels(spark, [int(number % 3 > 0) for number in range(300)])
     model = QualityModel.fit(documents(spark, texts), known, "label")
     lines = [line("a", True, 40), line("b", True), line("c", False), line("d", False)]
@@ -159,7 +163,8 @@ def test_scores_are_probabilities_whatever_the_input(spark, kind, rows):
 
 @pytest.mark.parametrize(("lang", "learned"), [("string(NULL)", "und"), ("'xx'", "xx")])
 def test_language_of_odd_rows_with_one_or_no_language(spark, lang, learned):
-    corpus = with_clashing_columns(rows_as_documents(spark, ODD_ROWS)).selectExpr("*", f"{lang} lang")
+    corpus = with_clashing_columns(rows_as_documents(spark, ODD_ROWS))
+    corpus = corpus.selectExpr("*", f"{lang} AS lang")
     model = LanguageModel.fit(corpus)
     predicted = [name for _, name in rows_of(model.predict(corpus), "doc_id", "lang_pred")]
     assert predicted == [learned, *["und"] * 5, *[learned] * 6]

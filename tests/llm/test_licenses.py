@@ -34,7 +34,8 @@ def scan_by_brute_force(text, templates, threshold):
         for start in range(0, len(words), stride)
         for wording, label in templates.items()
         for wanted in [set(split(wording))]
-        if (share := len(wanted & set(words[start : start + 2 * stride])) / len(wanted)) >= threshold
+        for share in [len(wanted & set(words[start : start + 2 * stride])) / len(wanted)]
+        if share >= threshold
     ]
     starts = [start for start, _ in places]
     return (
@@ -54,8 +55,11 @@ def test_no_filter_loses_a_match(spark, threshold):
     templates = {" ".join(draw.choices(terms, k=size)): f"label {size}" for size in range(3, 13)}
     parts = [*terms, "CC", "by", "CC-BY", "All rights\nreserved.", "General Public License", "bÿ_"]
     texts = [" ".join(draw.choices(parts, k=draw.randrange(70))) for _ in range(300)]
-    expected = [(n, *scan_by_brute_force(text, templates, threshold)) for n, text in enumerate(texts)]
-    assert rows_of(scan_licenses(documents(spark, texts), templates, threshold=threshold)) == expected
+    expected = [
+        (n, *scan_by_brute_force(text, templates, threshold)) for n, text in enumerate(texts)
+    ]
+    found = scan_licenses(documents(spark, texts), templates, threshold=threshold)
+    assert rows_of(found) == expected
     assert 30 < sum(row[5] != row[6] for row in expected) < 290
 
 

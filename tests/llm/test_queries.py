@@ -24,14 +24,16 @@ def tasks_need_no_installed_package(monkeypatch):
 
     def checked(context, function, *arguments, **options):
         steps = pickletools.genops(cloudpickle.dumps(function, protocol=3))
-        assert not [name for code, name, _ in steps if code.name == "GLOBAL" and "flightlens" in name]
+        imported = [name for code, name, _ in steps if code.name == "GLOBAL"]
+        assert not any(name.startswith("flightlens") for name in imported)
         return wrap(context, function, *arguments, **options)
 
     monkeypatch.setattr(udf, "_wrap_function", checked)
 
 
 def held_out_share(result, truth, condition):
-    return result.where("held_out").join(truth, "doc_id").selectExpr(f"avg(int({condition}))").first()[0]
+    compared = result.where("held_out").join(truth, "doc_id")
+    return compared.selectExpr(f"avg(int({condition}))").first()[0]
 
 
 def test_toxicity_is_found_in_held_out_documents(spark):
@@ -66,7 +68,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tmp_path
     items = read_corpus_table(spark, sample_dir, "benchmark")
     item = items.orderBy("item_id").first().text
     lines = sample.where("lang = 'en'").selectExpr("explode(split(text, '\n')) AS line").distinct()
-    lines = values_of(lines.where("line RLIKE '^[A-Z][A-Za-z ,.]{900,}$' AND line LIKE '%, %'"), "line")
+    is_prose = "line RLIKE '^[A-Z][A-Za-z ,.]{900,}$' AND line LIKE '%, %'"
+    lines = values_of(lines.where(is_prose), "line")
     clean, leaking, careless = (" ".join(line.split()[::-1]) for line in lines[:3])
     # The password is made up for the test.
     planted = {

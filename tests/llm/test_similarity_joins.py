@@ -38,7 +38,8 @@ def test_documents_link_as_by_brute_force_also_across_blocks(spark):
     texts = [edited(prose("crowd", 150), 50 + n % 40, seed=n) for n in range(60)]
     texts += [" ".join(drifting[start : start + 100]) for start in range(0, 300, 8)]
     texts += [prose(n, 80) for n in range(30)] + [prose("copied", 30)] * 40
-    texts += [" ".join(unique[:size]) for size in (14, 12, 10)] + ["Two words", "two, WORDS!", "two"]
+    texts += [" ".join(unique[:size]) for size in (14, 12, 10)]
+    texts += ["Two words", "two, WORDS!", "two"]
     texts += [*ODD_TEXTS, *ODD_TEXTS, LONG_TEXT, LONG_TEXT + " more", LONG_TEXT[:300_000]]
     random.Random(4).shuffle(texts)
     by_id = {7 * number - 50: text for number, text in enumerate(texts)}

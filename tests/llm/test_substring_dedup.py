@@ -32,7 +32,8 @@ def repeated_words(texts):
         passages = [shingle_set(parts[start : start + 50]) for start in range(len(parts) - 49)]
         repeated.append(set())
         for start, own in enumerate(passages):
-            rivals = (rival for token in sorted(own)[: len(own) // 5 + 1] for rival in earlier[token])
+            prefix = sorted(own)[: len(own) // 5 + 1]
+            rivals = (rival for token in prefix for rival in earlier[token])
             if any(5 * len(own & rival) >= 4 * len(own | rival) for rival in rivals):
                 repeated[-1].update(range(start, start + 50))
         for own in passages:
@@ -79,7 +80,7 @@ def test_cuts_are_sound_and_nearly_complete(spark):
     found = remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
     cut_words = shared_words = 0
     for text, row, repeated in zip(texts, found, repeated_words(texts), strict=True):
-        spans = [(text[: span.start].count(" "), text[: span.end].count(" ")) for span in row.removed]
+        spans = [[text[:edge].count(" ") for edge in span[:2]] for span in row.removed]
         cut = {place for first, last in spans for place in range(first, last + 1)}
         shared = {place for place in repeated if "x" not in text.split()[place]}
         assert cut <= repeated and bool(cut) == bool(repeated)
@@ -92,7 +93,7 @@ def test_fragments_in_earlier_texts_do_not_hide_a_repeat(spark):
     passage = filler("p", 50)
     fragments = [" ".join(passage.split()[start : start + 20]) for start in range(0, 31, 5)]
     # One word fills the rest, so a fragment's tokens hold nearly all min-hashes of its text.
-    texts = [f"pad{n} " * 50 + fragment + f" pad{n}" * 50 for n, fragment in enumerate(fragments * 3)]
+    texts = [f"pad{n} " * 50 + part + f" pad{n}" * 50 for n, part in enumerate(fragments * 3)]
     texts += [f"{filler(name, 70)} {passage} {filler(name * 2, 70)}" for name in "ab"]
     found = remove_repeated_passages(documents(spark, texts)).where("size(removed) > 0").collect()
     ((span,),) = [row.removed for row in found]
