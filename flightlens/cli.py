@@ -122,7 +122,8 @@ def _load_schema(spark: SparkSession, options: Namespace) -> DataFrame:
         schema = StarSchema(spark, options.folder)
     else:
         schema = DatabaseSchema(spark, Database.from_environment())
-    return schema.load(read_candidates(spark, options.data_dir), options.load_id or options.data_dir)
+    load_id = options.load_id or options.data_dir
+    return schema.load(read_candidates(spark, options.data_dir), load_id)
 
 
 def _extend(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -89,4 +89,5 @@ def _with_effects(cells: DataFrame, effects: Mapping[str, DataFrame]) -> DataFra
 
 def _fitted(formula: Formula, number: int, known: Collection[str]) -> str:
     """The sum of the formula's effects so far, as SQL."""
-    return " + ".join(f"{name}_effect[{number}]" for name in known if name in formula.factors) or "0D"
+    terms = [f"{name}_effect[{number}]" for name in known if name in formula.factors]
+    return " + ".join(terms) or "0D"

@@ -74,7 +74,7 @@ class AirTimeModel:
             tolerance = 0.01 * (routes.agg(F.sum("weight")).first()[0] or 1.0)
             fit = backfit(routes, [Formula("excess", ROUTE, shrinkage=1)], [tolerance], store)
             airports = union_all(
-                effects.selectExpr(f"'{side}' AS side", "level AS airportid", "effect[0] AS minutes")
+                effects.selectExpr(f"'{side}' side", "level airportid", "effect[0] minutes")
                 for side, effects in fit.effects.items()
             )
             return cls(line, materialize(airports), baseline)
@@ -83,7 +83,8 @@ class AirTimeModel:
     def load(cls, spark: SparkSession, path: str) -> AirTimeModel:
         """Read a model that ``save`` has stored."""
         line, baseline = json.loads(Folder(spark, path).read_text("lines.json"))
-        return cls(Line(*line), spark.read.parquet(f"{escape_glob(path)}/airports"), Line(*baseline))
+        airports = spark.read.parquet(f"{escape_glob(path)}/airports")
+        return cls(Line(*line), airports, Line(*baseline))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a new folder."""
@@ -98,7 +99,8 @@ class AirTimeModel:
             effects = self.airports.where(F.col("side") == side).select("airportid", "minutes")
             known = known.join(broadcast_if_small(effects.toDF(side, f"_{side}")), side, "left")
             minutes += F.zeroifnull(f"_{side}")
-        return known.select(*legs.columns, F.greatest(minutes, F.lit(1.0)).alias("predicted_airtime"))
+        predicted = F.greatest(minutes, F.lit(1.0)).alias("predicted_airtime")
+        return known.select(*legs.columns, predicted)
 
     def evaluate(self, times: DataFrame) -> DataFrame:
         """The mean absolute error of model and baseline, over rows weighted by ``flights``."""

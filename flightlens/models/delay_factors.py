@@ -138,7 +138,7 @@ def _effect_summaries(effects: Mapping[str, DataFrame]) -> dict[str, Row]:
         table.selectExpr(f"'{factor}' AS factor", "string(level) AS level", "weight", "effect")
         for factor, table in effects.items()
     )
-    measures = ["count(*) AS groups", "count(level) AS levels", *starmap(summary, enumerate(CAUSES))]
+    measures = ["count(*) groups", "count(level) levels", *starmap(summary, enumerate(CAUSES))]
     summaries = levels.groupBy("factor").agg(*map(F.expr, measures))
     nothing = Row(groups=0, levels=0, **dict.fromkeys(CAUSES, Row(worst_level=None)))
     return dict.fromkeys(effects, nothing) | {row.factor: row for row in summaries.collect()}

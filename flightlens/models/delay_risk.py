@@ -151,7 +151,8 @@ def _with_own_effects(cells: DataFrame) -> DataFrame:
     (usual,) = cells.agg(F.avg("flights")).first()
     slot = F.pmod(F.xxhash64(*_CATEGORIES), len(_OWN_EFFECTS))
     crowding = F.greatest(F.log(F.col("flights") / (usual or 1)), F.lit(0.0))
-    return cells.withColumns({name: F.when(slot == n, crowding) for n, name in enumerate(_OWN_EFFECTS)})
+    effects = {name: F.when(slot == number, crowding) for number, name in enumerate(_OWN_EFFECTS)}
+    return cells.withColumns(effects)
 
 
 def _weighted_examples(cells: DataFrame) -> DataFrame:

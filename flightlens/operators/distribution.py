@@ -86,6 +86,7 @@ def spread_by_size(
     group = F.pmod(scatter, rows // _ROWS_PACKED_TOGETHER + 1)
     line = Window.partitionBy(group).orderBy(cost.desc(), scatter)
     middle = F.sum(cost).over(line.rowsBetween(Window.unboundedPreceding, 0)) - cost / 2
-    length = F.sum(cost).over(line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    whole_line = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    length = F.sum(cost).over(whole_line)
     task = F.pmod(group + F.floor(middle / length * tasks), tasks).cast("int")
     return work.withColumn("_task", task).repartitionById(tasks, "_task").drop("_task")

@@ -115,5 +115,7 @@ def _staged_steps(listing: DataFrame) -> Iterable[tuple[DataFrame, DataFrame]]:
         yield rows.withColumnRenamed("file_path", "path"), statuses
 
 
-_ARCHIVES = _Inbox(archive_load.FLIGHT_ARCHIVES, "input/", archive_load.ARCHIVE_STATUS, _archive_steps)
+_ARCHIVES = _Inbox(
+    archive_load.FLIGHT_ARCHIVES, "input/", archive_load.ARCHIVE_STATUS, _archive_steps
+)
 _STAGED = _Inbox(staged_load.ARRIVING_FILES, "", staged_load.FILE_STATUS, _staged_steps)

@@ -71,7 +71,9 @@ def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 @contextmanager
-def side_by_side(spark: SparkSession, at_once: int | None = None) -> Iterator[Callable[..., Future]]:
+def side_by_side(
+    spark: SparkSession, at_once: int | None = None
+) -> Iterator[Callable[..., Future]]:
     """Yield a function that starts a step in a thread, under the caller's job group.
 
     Steps start in the order given, and the block ends when all have ended. A step's error is raised

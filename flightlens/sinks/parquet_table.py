@@ -184,7 +184,7 @@ class ParquetTable:
             pattern += f"{column}=*/"
         found = self.spark.read.option("mergeSchema", True).parquet(escape_glob(self.uri)).schema
         found, wanted = (
-            {f.name.lower(): f.dataType.simpleString() for f in s if f.name not in self.partition_by}
+            {f.name.lower(): f.dataType for f in s if f.name not in self.partition_by}
             for s in (found, self.schema)
         )
         if differences := sorted({name for name, _ in found.items() ^ wanted.items()}):
@@ -214,7 +214,8 @@ class ParquetTable:
                 added = draft.child("rows").find(self._partitions + _VISIBLE)
                 emptied = {f"{name}/" for name in kinds if replace_receipts}
                 emptied |= {name[: name.rfind("/") + 1] for name in added if replace_rows}
-                replaced = [f for own in emptied for f in self._folder.find(escape_glob(own) + _VISIBLE)]
+                patterns = [escape_glob(folder) + _VISIBLE for folder in emptied]
+                replaced = [name for pattern in patterns for name in self._folder.find(pattern)]
                 draft.write_text(_MANIFEST, json.dumps({"added": added, "replaced": replaced}))
         except FileExistsError as error:
             raise ConcurrentWriteError(self.uri) from error

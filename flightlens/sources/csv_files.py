@@ -92,7 +92,8 @@ def read_records(
         parts.append(texts.join(lookup, "uri").withColumn("line", lines))
 
     lines = union_all(part.select("file_path", "layout", "line") for part in parts)
-    return parse_records(lines, max((row.width for row in listed), default=0), ["file_path"], columns)
+    widest = max((width for _, _, width in listed), default=0)
+    return parse_records(lines, widest, ["file_path"], columns)
 
 
 def read_blocks(listing: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ def with_layout(
     keys = F.col("keys")
 
     def place(name: Column) -> Column:
-        return F.when(csv_text.occurrences(keys, name) == 1, F.array_position(keys, name)).cast("int")
+        is_unique = csv_text.occurrences(keys, name) == 1
+        return F.when(is_unique, F.array_position(keys, name)).cast("int")
 
     def places(belongs: Callable[[Column], Column]) -> Column:
         return F.array_compact(F.transform(keys, lambda key, at: F.when(belongs(key), at + 1)))

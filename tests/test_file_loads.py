@@ -174,7 +174,8 @@ def test_exploring_sets_aside_only_the_files_in_the_table(spark, tmp_path):
 
 def test_an_archive_with_a_very_long_name_is_staged_where_the_loads_find_it(spark, tmp_path):
     names = {archive_name("x" * 137): 1, archive_name("x" * 182): 2, archive_name("é" * 91): 3}
-    root = write_files(tmp_path, {name: zip_bytes({"a.csv": miles(n)}) for name, n in names.items()})
+    files = {name: zip_bytes({"a.csv": miles(distance)}) for name, distance in names.items()}
+    root = write_files(tmp_path, files)
     archive_load.stage_members(spark, root, f"{root}/staging", f"{root}/log")
     table = parquet_facts(spark, f"{root}/flights")
     load_staged_files(root, table, ARRIVING_FILES)

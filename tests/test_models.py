@@ -147,7 +147,8 @@ def test_additive_fit_equals_ridge_regression(spark):
         found = [e[0] for name in "ab" for _, e in rows_of(fit.effects[name], "level", "effect")]
 
     data = rows.toPandas().fillna(0)
-    design = np.column_stack([data.a == n for n in range(3)] + [data.b == n for n in range(5)]) * 1.0
+    levels = [data.a == level for level in range(3)] + [data.b == level for level in range(5)]
+    design = np.column_stack(levels).astype(float)
     ridge = np.linalg.pinv(design.T @ design + 300 * np.eye(8), hermitian=True) @ design.T @ data.y
     plain = np.linalg.pinv(design.T @ design, 1e-9, hermitian=True) @ design.T @ data.y
     assert found == pytest.approx(ridge, abs=1e-3)

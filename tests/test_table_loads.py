@@ -187,7 +187,8 @@ def test_another_tools_folder_is_extended_in_place(spark, tmp_path):
 
     fact_table.extend_folder(raw.where("source_file = 'b.csv'"), f"{tmp_path}/flights")
     totals = fact_table.extend_folder(raw, f"{tmp_path}/flights")
-    assert rows_of(totals, "month", "rows_before", "rows_added") == [(None, 1, 0), (1, 1, 1), (2, 1, 0)]
+    counts = rows_of(totals, "month", "rows_before", "rows_added")
+    assert counts == [(None, 1, 0), (1, 1, 1), (2, 1, 0)]
     assert all(file.read_bytes() == content for file, content in earlier.items())
     assert pq.read_table(tmp_path / "flights").shape == (4, 25)
 
