@@ -1,3 +1,3 @@
 """Load, check and analyse flight on-time records with Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

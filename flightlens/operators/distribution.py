@@ -16,6 +16,9 @@ TASK_BYTES = 128 << 20
 
 # What opening one more file costs a task, expressed as bytes read.
 _OPEN_COST_BYTES = 64 << 10
+
+# Less work than this is done sooner, however unevenly, than the shuffle that would even it out.
+_WORTH_PACKING_BYTES = 16 << 20
 _ROWS_PACKED_TOGETHER = 100_000
 
 
@@ -82,6 +85,8 @@ def spread_by_size(
     size = F.col(size) if isinstance(size, str) else size
     rows, size_bytes = totals or work.agg(F.count("*"), F.zeroifnull(F.sum(size))).first()
     tasks, cost = task_count(work, rows, int(size_bytes)), size + _OPEN_COST_BYTES
+    if size_bytes < _WORTH_PACKING_BYTES:
+        return work.repartition(tasks)
     scatter = F.xxhash64(*work.columns)
     group = F.pmod(scatter, rows // _ROWS_PACKED_TOGETHER + 1)
     line = Window.partitionBy(group).orderBy(cost.desc(), scatter)

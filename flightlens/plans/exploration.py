@@ -11,6 +11,7 @@ from flightlens.folders import Folder
 from flightlens.operators.columns import convert_text
 from flightlens.operators.ordering import preview
 from flightlens.schemas import DATASET_PREFIX, EXPLORATION
+from flightlens.scratch import checkpoint
 from flightlens.sinks.catalog import save_if_absent, saved_receipts
 from flightlens.sources import csv_files, file_tasks
 from flightlens.sources.listing import list_files
@@ -38,7 +39,7 @@ def explore(
     same relative path below ``root/done``; a run that stopped before moving them catches up.
     """
     listing = list_files(spark, root, pattern)
-    records = csv_files.read_records(csv_files.read_headers(listing), EXPLORATION.names)
+    records = csv_files.read_records(checkpoint(csv_files.read_headers(listing)), EXPLORATION.names)
     table = save_if_absent(convert_text(records, EXPLORATION), table_name, table_path, listing)
     for row in preview(table).collect():
         log.info("%s: %s", table_name, row.asDict())

@@ -16,6 +16,11 @@ COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 _SETTINGS = {
     **COMPILABLE_CODE,
     "spark.ui.enabled": "false",
+    # The loads are many short jobs over wide rows. These let them share generated code, and spare
+    # every column expression the calls that note where in Python it was written.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Keeps a stream that runs for months from piling up checkpoints that it no longer needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -45,7 +45,7 @@ def read_csv(
     spark: SparkSession, root: str, pattern: str, columns: Sequence[str] = RAW_COLUMNS
 ) -> DataFrame:
     """Read the matching files below ``root`` as one table of ``file_path`` and text columns."""
-    return read_records(read_headers(list_files(spark, root, pattern)), columns)
+    return read_records(checkpoint(read_headers(list_files(spark, root, pattern))), columns)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -58,13 +58,13 @@ def read_headers(listing: DataFrame) -> DataFrame:
     """Add each listed file's ``header`` and the ``header_lines`` up to it; no record is read."""
     schema = f"{listing.schema.toDDL()}, header string, header_lines bigint"
     files = listing.repartition(core_count(listing))
-    return checkpoint(file_tasks.run_task(files, file_tasks.read_headers, schema))
+    return file_tasks.run_task(files, file_tasks.read_headers, schema)
 
 
 def read_records(
     files: DataFrame, columns: Sequence[str], groups: FieldGroups | None = None
 ) -> DataFrame:
-    """The records of files from ``read_headers``: ``file_path``, the columns and the groups.
+    """For a stored result of ``read_headers``: ``file_path``, the columns and the groups.
 
     Spark plans a scan from the files' names, so those are collected. A file is read whole if it
     fits half a task, and otherwise line by line by as many tasks as Spark sees fit.
@@ -99,7 +99,7 @@ def read_records(
 def read_blocks(listing: DataFrame) -> DataFrame:
     """Cut the listed files into blocks of lines, which are shuffled to share out a large file."""
     text = F.regexp_replace(F.col("text").cast("string"), r"\r?\n\z", "")
-    blocks = _text_blocks(read_headers(listing)).repartition("path", "block_no")
+    blocks = _text_blocks(checkpoint(read_headers(listing))).repartition("path", "block_no")
     return blocks.select(
         F.col("path").alias("file_path"), "header", "block_no", split_lines(text).alias("lines")
     )

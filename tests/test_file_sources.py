@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flightlens.functions.paths import pattern_regex
 from flightlens.quality import layouts
 from flightlens.quality.queries import csv_scan_infer, header_drift_report, ragged_record_report
+from flightlens.scratch import checkpoint
 from flightlens.sources import archives, csv_files, file_tasks
 from flightlens.sources.listing import list_files, manifest
 from tests import awkward_tables
@@ -92,7 +93,7 @@ def test_fields_come_back_as_the_standard_library_wrote_them(spark, tmp_path, qu
     csv.writer(written, quoting=quoting).writerows([["A", "b"], *records])
     listing = list_files(spark, write_files(tmp_path, {"a.csv": written.getvalue()}))
     groups = {"both": F.isnotnull, "none": F.isnull}
-    read = csv_files.read_records(csv_files.read_headers(listing), ["a"], groups)
+    read = csv_files.read_records(checkpoint(csv_files.read_headers(listing)), ["a"], groups)
     first, both, nothing = read.drop("file_path").toArrow().to_pydict().values()
     assert both == [[value or None for value in [*record, ""][:2]] for record in records]
     assert first == [pair[0] for pair in both] and nothing == [[]] * len(records)
