@@ -100,6 +100,13 @@ class SparseRows:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
+    def __add__(self, other: SparseRows) -> SparseRows:
+        cells = [row_numbers(own.bounds) << 32 | own.columns for own in (self, other)]
+        cells, place = np.unique(np.concatenate(cells), return_inverse=True)
+        values = np.bincount(place, np.concatenate([self.values, other.values]))
+        bounds = np.searchsorted(cells, np.arange(len(self) + 1) << 32)
+        return SparseRows(cells.astype(np.int32), values.astype(np.float32), bounds)
+
     def take(self, rows: np.ndarray) -> SparseRows:
         sizes = self.bounds[rows + 1] - self.bounds[rows]
         cells = ranges(self.bounds[rows], sizes)

@@ -7,9 +7,10 @@ exactly zero, and a temperature fitted on texts that it has not seen calibrates
 
 from __future__ import annotations
 
+import operator
 import unicodedata
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ SAMPLE_LIMIT = SampleLimit(rows=10_000, text_bytes=3 << 20)
 _LONGEST_NGRAM = 3
 _BITS = 18
 _CALIBRATION_SHARE = 8
+_CHARACTERS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -158,9 +160,20 @@ def _folded_letter(character: str) -> int:
 def _count_ngrams(texts: pa.Array) -> SparseRows:
     """Count the n-grams of each lower-cased word, with a blank at either end of it."""
     points, bounds = code_points(texts)
-    letters = np.pad(map_characters(points, _folded_letter), (1, _LONGEST_NGRAM))
-    is_letter, size = letters != 0, len(points)
     # Padding moves all letters up by one, so the blank before a text's first word is its own.
+    padded = np.pad(points, (1, _LONGEST_NGRAM))
+    stretches = (
+        _count_stretch(padded[start:], np.clip(bounds - start, 0, _CHARACTERS_AT_ONCE))
+        for start in range(0, len(points), _CHARACTERS_AT_ONCE)
+    )
+    return reduce(operator.add, stretches)
+
+
+def _count_stretch(points: np.ndarray, bounds: np.ndarray) -> SparseRows:
+    """Count the n-grams that begin within the bounds."""
+    size = bounds[-1]
+    letters = map_characters(points[: size + _LONGEST_NGRAM], _folded_letter)
+    is_letter = letters != 0
     row = row_numbers(bounds).astype(np.uint32)
 
     rows, columns = [], []
@@ -173,7 +186,7 @@ def _count_ngrams(texts: pa.Array) -> SparseRows:
             is_ngram = is_ngram & is_letter[last - 1 : last - 1 + size]
         rows.append(row[is_ngram])
         columns.append(hashes[is_ngram] >> (32 - _BITS))
-    return SparseRows.counting(np.concatenate(rows), np.concatenate(columns), len(texts), _BITS)
+    return SparseRows.counting(*map(np.concatenate, (rows, columns)), len(bounds) - 1, _BITS)
 
 
 def _tf_idf(texts: pa.Array, idf: np.ndarray) -> SparseRows:

@@ -144,6 +144,13 @@ def test_n_grams_do_not_depend_on_neighbouring_texts():
     assert np.diff(together.bounds).tolist() == [7, 0, 11, 4]
 
 
+def test_counting_in_stretches_changes_nothing(monkeypatch):
+    texts = pa.array([prose(1, 30), None, prose(2, 50), "?"])
+    whole = language._count_ngrams(texts).to_arrow()
+    monkeypatch.setattr(language, "_CHARACTERS_AT_ONCE", 7)
+    assert language._count_ngrams(texts).to_arrow() == whole
+
+
 def test_the_temperature_undoes_overconfidence():
     draw = np.random.default_rng(17)
     logits = draw.normal(0, 2, (3, 5000))

@@ -85,8 +85,8 @@ def test_empty_tables_give_no_rows(spark):
 
 
 def collision_rate(similarity, left, right):
-    buckets = [np.array(similarity.sketch(pa.array(side))[1].to_pylist()) for side in (left, right)]
-    return (buckets[0] == buckets[1]).any(axis=1).mean()
+    buckets = [similarity.sketch(pa.array(side))[1].flatten().to_numpy() for side in (left, right)]
+    return (buckets[0] == buckets[1]).reshape(len(left), -1).any(axis=1).mean()
 
 
 @pytest.mark.parametrize("vectors", [1_000, 100_000_000])
