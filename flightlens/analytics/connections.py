@@ -67,7 +67,8 @@ def _movements(flights: DataFrame, event: str, near: str, far: str, *keep: Colum
     """Flights counted by hub and times: once for all far airports, and once for each on its own."""
 
     def minutes(kind: str) -> Column:
-        return F.expr(f"timestampdiff(MINUTE, TIMESTAMP_NTZ'1970-01-01', {kind}_{event})")
+        # Unlike timestampdiff, subtraction ignores the daylight saving of the session's zone.
+        return F.expr(f"({kind}_{event} - TIMESTAMP_NTZ'1970-01-01') DIV INTERVAL 1 MINUTE")
 
     return (
         flights.where(f"scheduled_{event} IS NOT NULL")

@@ -30,6 +30,7 @@ from flightlens.folders import Folder, escape_glob
 from flightlens.operators.columns import keep_columns, no_rows
 from flightlens.session import listing_in_few_tasks, side_by_side
 
+_LAYOUT_VERSION = 2
 _WRITERS_PER_PARTITION = 8
 _MAX_NAMED_PARTITIONS = 10_000
 _COMMITS_PER_RECEIPT_FILE = 32
@@ -163,7 +164,8 @@ class ParquetTable:
         return [f"{self.uri}/{name}" for name in self._folder.find(f"{_COMMITS}/*/replaced")]
 
     def _define_or_check(self) -> None:
-        wanted = {"schema": self.schema.simpleString(), "partition_by": self.partition_by}
+        columns = self.schema.simpleString()
+        wanted = {"layout": _LAYOUT_VERSION, "schema": columns, "partition_by": self.partition_by}
         definition = self._folder.child(_DEFINITION)
         if not definition.exists():
             if self._folder.find(_VISIBLE):

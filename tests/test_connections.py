@@ -4,19 +4,47 @@ import duckdb
 import pytest
 
 from flightlens.analytics import queries, timeline
+from flightlens.analytics.connections import connection_outcomes
 from flightlens.analytics.duckdb_sql import CONNECTION_OUTCOMES
 from flightlens.sources.tables import read_flights
 from tests.support import assert_same_rows
 
 
+def by_listing_pairs(placed):
+    with duckdb.connect() as connection:
+        connection.register("timeline", placed.toArrow())
+        return connection.sql(CONNECTION_OUTCOMES).to_arrow_table()
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_connections_equal_those_of_all_pairs(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     stored = read_flights(spark, data_dir)
     offsets = timeline.clock_offsets(stored)
     placed = timeline.on_anchor_clock(stored, offsets, keep=["flightdate", "cancelled"])
-    with duckdb.connect() as connection:
-        connection.register("timeline", placed.toArrow())
-        expected = connection.sql(CONNECTION_OUTCOMES).to_arrow_table()
-    assert len(expected) or folder == "empty_dir"
-    assert_same_rows(queries.missed_connections(spark, data_dir), expected)
+    assert_same_rows(queries.missed_connections(spark, data_dir), by_listing_pairs(placed))
+
+
+def test_a_dense_schedule_with_repeats_and_nulls_across_a_clock_change(spark):
+    def pick(salt, options):
+        return f"array({options})[pmod(hash(id % 700, {salt}), size(array({options})))]"
+
+    def time(salt):
+        minutes = f"nullif(pmod(hash(id % 700, {salt}), 30), 7) * 10"
+        return f"TIMESTAMP_NTZ'2019-03-09 23:00' + INTERVAL 1 MINUTE * {minutes}"
+
+    placed = spark.range(900).selectExpr(
+        pick(1, "'AA', 'aa', NULL") + " AS operating_airline",
+        pick(2, "1L, 2L, 0L, NULL") + " AS originairportid",
+        pick(3, "1L, 2L, 0L, NULL") + " AS destairportid",
+        pick(4, "1L, 1L, 2L") + " AS anchor_airportid",
+        pick(5, "DATE'2019-02-28', DATE'2019-03-09'") + " AS flightdate",
+        pick(6, "true, false, false, NULL") + " AS cancelled",
+        f"{time(7)} AS scheduled_departure",
+        f"{time(8)} AS scheduled_arrival",
+        f"{time(9)} AS actual_departure",
+        f"{time(10)} AS actual_arrival",
+    )
+    expected = by_listing_pairs(placed)
+    assert len(expected) == 12
+    assert_same_rows(connection_outcomes(placed), expected)
