@@ -138,7 +138,7 @@ class LanguageModel:
     def keep_identified(self, documents: DataFrame, min_score: float = 0.5) -> DataFrame:
         """``predict``, keeping the rows in which one language is likelier than ``min_score``.
 
-        A model without languages cannot judge, and rejects only the texts without letters.
+        A model without languages cannot tell, and rejects only the texts without letters.
         """
         is_kept = F.col("score") > min_score if self.languages else F.col("text").rlike(r"\p{L}")
         return self.predict(documents).where(is_kept)
