@@ -1,7 +1,7 @@
 """Min-hashing all passages of a text at once, and comparing all passages of two stretches of text.
 
 A passage is a fixed number of consecutive words, and its tokens are their hashed shingles. In the
-Cartesian tree of the tokens' hash values, the node at ``centre`` whose subtree spans ``[low, high)``
+Cartesian tree of the tokens' hash values, the node at ``centre`` that spans ``[low, high)``
 is the minimum of every passage within that span that covers the centre. Such a *compact window*
 (Peng, Wang and Deng, 2023) stands for all those passages, and a text of n tokens has only about
 ``2n / t`` windows that are wide enough for a passage of t tokens.
@@ -49,7 +49,7 @@ def cartesian_nodes(values: np.ndarray, bounds: np.ndarray, width: int) -> np.nd
 
 @dataclass(frozen=True)
 class PassageShape:
-    """Passages have ``words`` words, and match if their shingle sets reach the Jaccard threshold."""
+    """Passages have ``words`` words, and match if their shingles reach the Jaccard threshold."""
 
     words: int = 50
     shingle_words: int = SHINGLE_WORDS
@@ -91,40 +91,64 @@ class PassageShape:
     def matches(self, own: np.ndarray, other: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """Which ``wanted`` passages of ``own`` reach the threshold with any passage of ``other``.
 
-        A pair of equal tokens adds one to the intersection for a rectangle of passage pairs, so
-        two running sums give the exact intersections of all pairs.
+        Two bounds settle most passages: the tokens that occur anywhere in ``other``, and those that
+        line up under the prevailing shift. The rest are compared with every passage.
         """
-        own_places, other_places = np.divmod(np.flatnonzero(own[:, None] == other), len(other))
+        order = np.argsort(other)
+        places = order.take(other[order].searchsorted(own), mode="clip")
+        shared = np.flatnonzero(other[places] == own)
         top, bottom = self._reach(own)
         own_sizes = _coverage(top, bottom, len(wanted))
-        shared = np.flatnonzero(np.bincount(own_places))
         at_most = _coverage(top[shared], bottom[shared], len(wanted))
         possible = wanted & (at_most >= self.threshold * own_sizes - 1e-9)
         if not possible.any():
             return possible
 
-        left, right = self._reach(other)
-        width = len(other) - self.tokens + 2
-        steps = np.zeros((len(wanted) + 1) * width, np.int32)
-        for rows, row_sign in ((top, 1), (bottom, -1)):
-            for columns, sign in ((left, row_sign), (right, -row_sign)):
-                np.add.at(steps, rows[own_places] * width + columns[other_places], np.int32(sign))
-        common = steps.reshape(-1, width).cumsum(0, np.int32)[:-1][possible].cumsum(1, np.int32)
+        # common / (a + b - common) >= t is the same as common >= (a + b) * t / (1 + t).
         share = self.threshold / (1 + self.threshold)
-        surplus = common[:, :-1] - share * _coverage(left, right, width - 1)
-        possible[possible] = surplus.max(axis=1) >= share * own_sizes[possible] - 1e-9
-        return possible
+        left, right = self._reach(other)
+        own_due = share * own_sizes - 1e-9
+        other_due = share * _coverage(left, right, len(other) - self.tokens + 1)
+        shifts = places[shared] - shared
+        shift = np.sort(shifts)[len(shifts) // 2]
+        aligned, partners = shared[shifts == shift], np.arange(len(wanted)) + shift
+        at_least = _coverage(top[aligned], bottom[aligned], len(wanted))
+        matched = possible & (partners >= 0) & (partners < len(other_due))
+        matched &= at_least >= own_due + other_due.take(partners, mode="clip")
+
+        if (undecided := possible & ~matched & (at_most >= own_due + other_due.min())).any():
+            own_places, other_places = np.nonzero(own[:, None] == other)
+            corners = (top[own_places], bottom[own_places], left[other_places], right[other_places])
+            common = _rectangle_counts(*corners, len(wanted), len(other_due))[undecided]
+            matched[undecided] = (common - other_due).max(axis=1) >= own_due[undecided]
+        return matched
 
     def _reach(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each token, the range of passages in which it is the first of its value."""
-        order, place = np.argsort(tokens, kind="stable"), np.arange(len(tokens))
+        place, ordered = np.arange(len(tokens)), np.sort(tokens)
         start = np.maximum(place - self.tokens + 1, 0)
-        repeats = np.flatnonzero(tokens[order[1:]] == tokens[order[:-1]])
-        start[order[repeats + 1]] = np.maximum(start[order[repeats + 1]], order[repeats] + 1)
         stop = np.minimum(place, len(tokens) - self.tokens) + 1
+        if len(repeats := np.flatnonzero(ordered[1:] == ordered[:-1])):
+            order = np.argsort(tokens, kind="stable")
+            start[order[repeats + 1]] = np.maximum(start[order[repeats + 1]], order[repeats] + 1)
         return np.minimum(start, stop), stop
 
 
+def _rectangle_counts(
+    top: np.ndarray, bottom: np.ndarray, left: np.ndarray, right: np.ndarray, *shape: int
+) -> np.ndarray:
+    """How many rectangles hold each cell.
+
+    A pair of equal tokens adds one to the intersections of a rectangle of passage pairs, so this
+    gives the exact intersections of all pairs.
+    """
+    steps = np.zeros(np.add(shape, 1), np.int32)
+    corners = [(top, left, 1), (top, right, -1), (bottom, left, -1), (bottom, right, 1)]
+    for rows, columns, sign in corners:
+        np.add.at(steps, (rows, columns), np.int32(sign))
+    return steps.cumsum(0, np.int32).cumsum(1, np.int32)[:-1, :-1]
+
+
 def _coverage(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
     """How many of the ranges hold each of the first ``size`` integers."""
     steps = np.bincount(starts, minlength=size + 1) - np.bincount(stops, minlength=size + 1)

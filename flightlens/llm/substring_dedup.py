@@ -14,15 +14,16 @@ Work is divided by *segments* of a text, so neither a long text nor a common pas
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlens.llm.arrays import bounds_of, ranges, to_lists
 from flightlens.llm.batches import Columns, annotate, map_pieces
 from flightlens.llm.compact_windows import WINDOWS, PassageShape
 from flightlens.llm.text import Words, sliding_hashes
@@ -95,7 +96,7 @@ def _identified(documents: DataFrame) -> DataFrame:
 
 
 def _matches(windows: DataFrame, store: Store) -> DataFrame:
-    """Each window that repeats a min-hash, with the ``source`` and the ``shift`` to its earliest."""
+    """Each window that repeats a min-hash, with ``source`` and ``shift`` of the earliest one."""
     earliest = (
         windows.where("is_earliest")
         .groupBy("key")
@@ -160,7 +161,9 @@ def _candidates(matches: DataFrame, shape: PassageShape, hashes: int, votes: int
     )
 
 
-def _verdicts(texts: DataFrame, segments: DataFrame, shape: PassageShape, store: Store) -> DataFrame:
+def _verdicts(
+    texts: DataFrame, segments: DataFrame, shape: PassageShape, store: Store
+) -> DataFrame:
     """Bring each segment's words together with those of its sources, and compare them."""
     own_size = _SEGMENT_WORDS + shape.words - 1
     source_size = own_size + _GRID_WORDS + 2 * shape.tokens
@@ -205,40 +208,63 @@ def _stretches(texts: pa.Array, doc_ids: pa.Array, requests: pa.ListArray) -> Co
     return doc_ids.take(rows), starts, sizes, packed
 
 
-def _compare(shape: PassageShape, words: pa.Array, doc_ids: pa.Array, *rest: pa.Array) -> Columns:
-    rows = zip(*(column.to_pylist() for column in (words, *rest)), strict=True)
-    spans, unsettled = zip(*(_compare_segment(shape, *row) for row in rows), strict=True)
-    return doc_ids, list(spans), list(unsettled)
-
-
-def _compare_segment(
-    shape: PassageShape, words: bytes, segment: int, sources: list[dict] | None, suspects: list[dict]
-) -> tuple[list[tuple], list[tuple]]:
-    """The matched spans of words, and the suspect passages that have no verbatim source yet."""
-    own = sliding_hashes(np.frombuffer(words, np.uint32), shape.shingle_words)
-    fingerprints = shape.fingerprints(own)
-    is_matched, is_unsettled = np.zeros((2, len(fingerprints)), bool)
-    for suspect in suspects:
-        is_unsettled[suspect["since"] - segment : suspect["until"] - segment] = True
-
-    spans = []
-    for source in sources or ():
-        other = sliding_hashes(np.frombuffer(source["words"], np.uint32), shape.shingle_words)
-        is_verbatim = _is_among(fingerprints, shape.fingerprints(other))
-        is_unsettled &= ~is_verbatim
-        is_new, is_open = is_verbatim & ~is_matched, ~is_verbatim & ~is_matched
-        if is_open.any():
-            is_new |= shape.matches(own, other, is_open)
-        if is_new.any():
-            is_matched |= is_new
-            shared = np.flatnonzero(_is_among(own, other))
-            for first, stop in np.flatnonzero(np.diff(is_new, prepend=0, append=0)).reshape(-1, 2):
-                inside = shared[(shared >= first) & (shared < stop - 1 + shape.tokens)] + segment
-                spans.append((inside[0], inside[-1] + shape.shingle_words, source["source"]))
-
-    unsettled = np.flatnonzero(is_unsettled)
-    columns = (unsettled + segment, fingerprints[unsettled], is_matched[unsettled])
-    return spans, list(zip(*(column.tolist() for column in columns), strict=True))
+def _compare(
+    shape: PassageShape,
+    words: pa.Array,
+    doc_ids: pa.Array,
+    segments: pa.Array,
+    sources: pa.ListArray,
+    suspects: pa.ListArray,
+) -> Columns:
+    """Per segment, the matched spans of words, and the suspects without a verbatim source yet."""
+    segments = segments.to_numpy()
+    is_matched, is_unsettled = np.zeros((2, len(segments), _SEGMENT_WORDS), bool)
+    rows = np.repeat(np.arange(len(segments)), suspects.value_lengths())
+    since, until, _ = (field.to_numpy() for field in suspects.flatten().flatten())
+    is_unsettled.flat[ranges(rows * _SEGMENT_WORDS + since - segments[rows], until - since)] = True
+
+    source_ids, _, source_words = sources.flatten().flatten()
+    offered = zip(source_ids.to_pylist(), _unpack(shape, source_words), strict=True)
+    offers = sources.value_lengths().fill_null(0).to_pylist()
+    fingerprints, spans = np.zeros(is_matched.shape, np.int64), [[] for _ in segments]
+    for row, (own, own_prints) in enumerate(_unpack(shape, words)):
+        cells = row, slice(len(own_prints))
+        fingerprints[cells] = own_prints
+        for source_id, (other, other_prints) in islice(offered, offers[row]):
+            is_found = _is_among(own_prints, other_prints)
+            is_unsettled[cells] &= ~is_found
+            if (is_open := ~is_found & ~is_matched[cells]).any():
+                is_found |= shape.matches(own, other, is_open)
+            if (is_new := is_found & ~is_matched[cells]).any():
+                is_matched[cells] |= is_new
+                found = _shared_spans(shape, is_new, _is_among(own, other)) + segments[row]
+                spans[row] += [(*span, source_id) for span in found.tolist()]
+
+    rows, places = np.nonzero(is_unsettled)
+    unsettled = pa.StructArray.from_arrays(
+        [segments[rows] + places, fingerprints[is_unsettled], is_matched[is_unsettled]],
+        ["start", "fingerprint", "is_matched"],
+    )
+    return doc_ids, spans, to_lists(unsettled, bounds_of(is_unsettled.sum(axis=1)))
+
+
+def _unpack(shape: PassageShape, stretches: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The tokens of each stretch, and the fingerprints of its passages."""
+    packed = stretches.to_pylist()
+    words = np.frombuffer(b"".join(packed), np.uint32)
+    tokens = sliding_hashes(words, shape.shingle_words)
+    prints = shape.fingerprints(tokens)
+    for start, end in pairwise(bounds_of([len(own) // words.itemsize for own in packed]).tolist()):
+        yield tokens[start : end - shape.shingle_words + 1], prints[start : end - shape.words + 1]
+
+
+def _shared_spans(shape: PassageShape, is_match: np.ndarray, is_shared: np.ndarray) -> np.ndarray:
+    """For each run of matching passages, the words from its first shared token to its last."""
+    padded = np.concatenate([[False], is_match, [False]])
+    first, stop = np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2).T
+    shared = np.flatnonzero(is_shared)
+    last = shared[shared.searchsorted(stop - 1 + shape.tokens) - 1]
+    return np.array([shared[shared.searchsorted(first)], last + shape.shingle_words]).T
 
 
 def _is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
