@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 
 from flightlens.llm.compact_windows import PassageShape, cartesian_nodes
+from flightlens.llm.jaccard_join import drop_near_duplicates
 from flightlens.llm.substring_dedup import remove_repeated_passages
+from flightlens.operators import distribution
 from tests.llm.corpus import (
     LONG_TEXT,
     ODD_TEXTS,
@@ -19,6 +21,7 @@ from tests.llm.corpus import (
     shingle_set,
     with_clashing_columns,
 )
+from tests.support import rows_of
 
 
 def filler(name, count):
@@ -120,3 +123,11 @@ def test_odd_rows_and_extra_columns(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
+
+
+def test_the_result_is_the_same_when_nothing_is_small_enough_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(distribution, "BROADCAST_LIMIT_BYTES", -1)
+    texts = [prose("shared", 200), f"{prose('shared', 200)} and more", prose("own", 60)]
+    cut = remove_repeated_passages(documents(spark, texts))
+    assert rows_of(cut, "doc_id", "text") == [(0, texts[0]), (1, " and more"), (2, texts[2])]
+    assert rows_of(drop_near_duplicates(documents(spark, texts)), "doc_id") == [(0,), (2,)]
