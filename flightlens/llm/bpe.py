@@ -30,7 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _BYTE_TO_LETTER = {byte: 0x100 + byte for byte in range(256)}
 _LETTER_TO_BYTE = {letter: byte for byte, letter in _BYTE_TO_LETTER.items()}
 
-_REMEMBERED_CHARACTERS = 4_000_000
+_REMEMBERED_CHARACTERS = 800_000
 
 
 class ByteBpe:
@@ -93,7 +93,10 @@ def _decode(tokens: pa.Array, lists: pa.Array) -> Columns:
 
 
 class _Encoder:
-    """Encodes each different pre-token once, and remembers a bounded number of them."""
+    """Encodes a batch's different pre-tokens once, and remembers a bounded number for later ones.
+
+    Those that are met first stay, since they include nearly all the frequent ones.
+    """
 
     def __init__(self, model: bytes, pattern: str):
         self._model = model
@@ -112,10 +115,10 @@ class _Encoder:
 
     def __call__(self, texts: pa.Array) -> Columns:
         split_texts = [self._split.findall(text or "") for text in texts.to_pylist()]
-        if self._remembered > _REMEMBERED_CHARACTERS:
-            self._packed_ids, self._remembered = {}, 0
         self._learn(list(set().union(*split_texts).difference(self._packed_ids)))
         packed = [b"".join(map(self._packed_ids.__getitem__, parts)) for parts in split_texts]
+        while self._remembered > _REMEMBERED_CHARACTERS:
+            self._remembered -= len(self._packed_ids.popitem()[0])
         ids = np.frombuffer(b"".join(packed), np.int32)
         return [to_lists(ids, bounds_of([len(row) // ids.itemsize for row in packed]))]
 
@@ -126,7 +129,7 @@ class _Encoder:
             # A pre-token that is in the vocabulary is one token, even if no merges lead to it.
             ids = [self._ranks[letters]] if letters in self._ranks else ids
             self._packed_ids[pre_token] = struct.pack(f"{len(ids)}i", *ids)
-        self._remembered += sum(map(len, spelled))
+        self._remembered += sum(map(len, pre_tokens))
 
 
 def _as_letters(token: bytes) -> str:
