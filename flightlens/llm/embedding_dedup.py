@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -104,6 +104,10 @@ class StableHashing:
             linked[np.ix_(rows, columns)] = cosines >= self.threshold
         return linked
 
+    def halved(self) -> StableHashing:
+        # The cosine of half the angle, with a margin for rounding.
+        return replace(self, threshold=math.sqrt((1 + self.threshold) / 2) + 1e-12)
+
     def _buckets(self, vectors: np.ndarray) -> np.ndarray:
         """One bucket per vector and table. The projections depend only on the vectors' length."""
         count, size = vectors.shape

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -42,13 +42,15 @@ def jaccard_classes(
     recall: float = 0.999,
     max_hashes: int = 144,
     block_rows: int = BLOCK_ROWS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose n-gram sets are similar, and give each its class.
 
     Returns ``doc_id``, ``n_links`` (other documents linked directly), ``class_id`` (the smallest id
-    that links lead to) and ``kept`` (it is that document). Every link is verified on the full sets
+    that links lead to) and ``kept`` (it is that document). Every link is proven on the full sets
     of 64-bit n-gram hashes. A pair exactly at the threshold is found with probability ``recall``,
-    and closer pairs far more surely.
+    and closer pairs far more surely. Without ``count_links``, ``n_links`` is null, and the members
+    of a very large class are no longer compared once they are known to be connected.
 
     Case and punctuation are ignored, and a text shorter than an n-gram is one n-gram. Texts without
     words, the empty one too, link only with identical texts; null texts link with nothing. Rows
@@ -56,14 +58,15 @@ def jaccard_classes(
     """
     banding = choose_banding(threshold, recall, max_hashes)
     rows = documents.select(F.col("doc_id").alias("id"), F.col("text").alias("value"))
-    classes = similarity_classes(rows, _MinHash(threshold, shingle_words, *banding), block_rows)
+    hashing = _MinHash(threshold, shingle_words, *banding)
+    classes = similarity_classes(rows, hashing, block_rows, count_links)
     return classes.selectExpr("id AS doc_id", "n_links", "class_id", "id = class_id AS kept")
 
 
 def drop_near_duplicates(documents: DataFrame, **settings: float) -> DataFrame:
     """The rows of ``documents`` but those whose id ``jaccard_classes`` does not keep."""
-    dropped = jaccard_classes(documents, **settings).where(~F.col("kept")).select("doc_id")
-    dropped = broadcast_if_small(dropped)
+    classes = jaccard_classes(documents, count_links=False, **settings)
+    dropped = broadcast_if_small(classes.where(~F.col("kept")).select("doc_id"))
     return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
 
 
@@ -103,6 +106,9 @@ class _MinHash:
         needed = np.add.outer(*([share * len(own) for own in side] for side in (left, right)))
         return _intersection_sizes(left, right) >= needed
 
+    def halved(self) -> _MinHash:
+        return replace(self, threshold=(1 + self.threshold) / 2)
+
 
 def _intersection_sizes(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
     """The size of every left set's intersection with every right set.

@@ -8,8 +8,9 @@
 4. A tile is verified as one matrix and returns a row per member: its number of links and the
    smallest member that it is connected to. Those rows add up to exact degrees and components.
 
-No link is dropped for a crowded bucket. A cluster of n different values costs (n / 2048)² tiles,
-which are spread over the cluster and each need bounded memory.
+No link is dropped for a crowded bucket. A cluster of many blocks is first searched, in linear time,
+for a *core*: members that are proven to belong together, and so meet only the rows outside it. The
+n members that remain cost (n / 2048)² tiles, which spread over the executors in bounded memory.
 """
 
 from __future__ import annotations
@@ -32,6 +33,14 @@ from flightlens.scratch import intermediates, materialize
 BLOCK_ROWS = 2_048
 BLOCK_ELEMENTS = 1 << 20
 
+# Comparing all tiles of so few blocks is cheaper than another pass over the values to find a core.
+_FEW_BLOCKS = 16
+_GUESTS = 16
+
+_SEAT = ["id", "digest", "copies"]
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 class Similarity(Protocol):
     """A way to hash values so that similar ones collide, and to compare them exactly."""
@@ -45,14 +54,18 @@ class Similarity(Protocol):
     def links(self, left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
         """A boolean matrix that says which left value is similar enough to which right one."""
 
+    def halved(self) -> Similarity:
+        """The same metric with half the distance allowed: values that near to one value link."""
+
 
 def similarity_classes(
-    rows: DataFrame, similarity: Similarity, block_rows: int = BLOCK_ROWS
+    rows: DataFrame, similarity: Similarity, block_rows: int = BLOCK_ROWS, count_links: bool = True
 ) -> DataFrame:
     """For rows of ``id`` and ``value``: each id with its ``n_links`` and its ``class_id``.
 
     The class is the smallest id that links lead to. Rows without an id are left out. Rows with the
-    same id count as one; if their values differ, a hash of the values picks which.
+    same id count as one; if their values differ, a hash of the values picks which. Without
+    ``count_links`` the classes are the same, ``n_links`` is null, and large clusters cost less.
     """
     digest = F.struct(F.xxhash64("value").alias("a"), F.xxhash64(F.lit(1), "value").alias("b"))
     rows = rows.where(F.col("id").isNotNull()).select(
@@ -72,8 +85,8 @@ def similarity_classes(
             .agg(F.min("id").alias("original"), F.count("*").alias("copies"))
         )
         distinct = members.join(originals.selectExpr("original AS id", "copies"), "id")
-        meetings = _meetings(store(distinct), block_rows, store)
-        verified = store(_verify(rows.join(meetings, ["id", "digest"]), similarity))
+        candidates = store(_candidates(store(distinct), block_rows))
+        verified = store(_links(rows, candidates, similarity, count_links, store))
 
         roots = component_roots(verified.selectExpr("least AS low", "id AS high"))
         degrees = verified.groupBy(F.col("id").alias("original")).agg(F.sum("links").alias("links"))
@@ -84,16 +97,14 @@ def similarity_classes(
         return materialize(
             members.join(store(classes), ["is_void", "digest"], "left").select(
                 "id",
-                n_links.alias("n_links"),
+                F.when(F.lit(count_links), n_links).alias("n_links"),
                 F.coalesce("component", "original", "id").alias("class_id"),
             )
         )
 
 
-def _meetings(
-    distinct: DataFrame, block_rows: int, store: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Each candidate with every ``tile`` that it is in, and its ``side``: 0 in its own block."""
+def _candidates(distinct: DataFrame, block_rows: int) -> DataFrame:
+    """The rows that share ``buckets``, with their cluster's ``anchor`` and their block ``load``."""
     shared = (
         distinct.select("id", F.explode("buckets").alias("bucket"))
         .groupBy("bucket")
@@ -110,31 +121,96 @@ def _meetings(
     # A row's crowded buckets are those of its cluster; the small ones may be chance collisions.
     crowded = F.filter("shared", lambda bucket: 2 * bucket["crowd"] >= F.col("largest"))
     load = F.greatest(F.col("size") / BLOCK_ELEMENTS, F.lit(1 / block_rows)).cast("decimal(18,9)")
-    candidates = store(
-        mates.join(distinct, "id").select(
-            "id",
-            "digest",
-            "copies",
-            load.alias("load"),
-            F.array_min(crowded)["least"].alias("anchor"),
-            F.col("shared.bucket").alias("buckets"),
-        )
+    return mates.join(distinct, "id").select(
+        *_SEAT,
+        load.alias("load"),
+        F.array_min(crowded)["least"].alias("anchor"),
+        F.col("shared.bucket").alias("buckets"),
+    )
+
+
+def _links(
+    rows: DataFrame, candidates: DataFrame, similarity: Similarity, count_links: bool, store: Store
+) -> DataFrame:
+    """Rows of ``id``, ``links`` and ``least`` that add up to all degrees and components."""
+    placed = _in_blocks(candidates, store)
+    crowds = placed.where(F.col("salts") > _FEW_BLOCKS)
+    if not crowds.count():
+        return _verify(rows, _meetings(placed, _blocks_by_bucket(placed, store)), similarity)
+
+    cores = store(_cores(rows, crowds, similarity, count_links, store))
+    outside = _in_blocks(candidates.join(cores, "id", "left_anti"), store)
+    inside = candidates.join(cores, "id").withColumn("anchor", F.xxhash64("least"))
+    inside = _in_blocks(inside.select(*candidates.columns), store)
+    blocks = _blocks_by_bucket(outside.unionByName(inside), store)
+    meetings = _meetings(outside, blocks).unionByName(_meetings_beyond_core(inside, blocks))
+    return _verify(rows, meetings, similarity).unionByName(cores)
+
+
+def _cores(
+    rows: DataFrame, crowds: DataFrame, similarity: Similarity, count_links: bool, store: Store
+) -> DataFrame:
+    """The members of cores, with the ``least`` id that names the core and their ``links`` in it.
+
+    Every block of a cluster is compared with the same guests from that cluster. For classes alone,
+    a core is whatever links lead to from a guest. For counts it is the rows within half the allowed
+    distance of a single guest, which by the triangle inequality all link with each other.
+    """
+    draw = F.pmod(F.xxhash64("id"), 1 if count_links else _GUESTS).alias("draw")
+    guests = crowds.groupBy("anchor", draw).agg(F.min(F.struct(*_SEAT)).alias("guest"))
+    visits = crowds.select("anchor", "block").distinct().join(guests, "anchor")
+    side = F.lit(1 if count_links else 0)
+    hosts = crowds.select(*_SEAT, F.col("block").alias("tile"), side.alias("side"))
+    meetings = hosts.union(visits.select("guest.*", "block", -side))
+    near = _verify(rows, meetings, similarity.halved() if count_links else similarity)
+
+    members = near.groupBy("id").agg(F.min("least").alias("least"))
+    members = store(members.join(crowds.select("id", "copies", "load"), "id"))
+    sizes = members.groupBy("least").agg(
+        F.sum("copies").alias("total"), F.sum("load").alias("load")
     )
+    # A core gets blocks of its own, so a small one would add more tiles than it saves.
+    large = store(sizes.where("load >= 0.5").drop("load"))
+    return members.join(large, "least").selectExpr("id", "total - copies AS links", "least")
+
 
+def _in_blocks(candidates: DataFrame, store: Store) -> DataFrame:
+    """Add each row's ``block``, one of the ``salts`` among which its anchor's rows are dealt."""
     salts = candidates.groupBy("anchor").agg(F.ceil(F.sum("load")).alias("salts"))
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("id"), "salts"))
-    placed = store(candidates.join(store(salts), "anchor").withColumn("block", block))
-    seats = placed.select("id", "digest", "copies", "block", F.explode("buckets").alias("bucket"))
-    others = store(seats.select("bucket", F.col("block").alias("other")).distinct())
-    away = seats.join(others, "bucket").where("other != block").drop("bucket").distinct()
-    home = placed.select("id", "digest", "copies", "block", F.col("block").alias("other"))
+    return store(candidates.join(store(salts), "anchor").withColumn("block", block))
+
+
+def _seats(placed: DataFrame) -> DataFrame:
+    return placed.select(*_SEAT, "anchor", "block", F.explode("buckets").alias("bucket"))
+
+
+def _blocks_by_bucket(placed: DataFrame, store: Store) -> DataFrame:
+    present = _seats(placed).selectExpr("bucket", "anchor AS other_anchor", "block AS other")
+    return store(present.distinct())
+
+
+def _meetings(placed: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each row's tiles: with its own block, and with every block in which it has a bucket mate."""
+    away = _seats(placed).join(blocks, "bucket").where("other != block")
+    return _tiles(placed.withColumn("other", F.col("block"))).union(_tiles(away).distinct())
+
+
+def _meetings_beyond_core(placed: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The tiles of core members. Joining by anchor first never pairs a core's own blocks."""
+    anchors = blocks.select("bucket", "other_anchor").distinct()
+    foreign = _seats(placed).join(anchors, "bucket").where("other_anchor != anchor")
+    return _tiles(foreign.join(blocks, ["bucket", "other_anchor"])).distinct()
+
+
+def _tiles(visits: DataFrame) -> DataFrame:
+    """Name the ``tile`` of each row's block and the ``other``, and its ``side``: 0 in its own."""
     tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
     side = F.when(F.expr("block < other"), -1).when(F.expr("block > other"), 1).otherwise(0)
-    meetings = home.unionByName(away).withColumns({"tile": tile, "side": side})
-    return broadcast_if_small(meetings.drop("block", "other"))
+    return visits.select(*_SEAT, tile.alias("tile"), side.alias("side"))
 
 
-def _verify(seated: DataFrame, similarity: Similarity) -> DataFrame:
+def _verify(rows: DataFrame, meetings: DataFrame, similarity: Similarity) -> DataFrame:
     """Each tile member that has links, their number, and the ``least`` member connected to it."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -149,6 +225,7 @@ def _verify(seated: DataFrame, similarity: Similarity) -> DataFrame:
                     least[start:end] = _least_connected(graph, ids[start:end])
             yield ids[links > 0], links[links > 0], least[links > 0]
 
+    seated = rows.join(broadcast_if_small(meetings), ["id", "digest"])
     tiles = seated.select("value", "tile", "side", "id", "copies").repartition("tile")
     ordered = tiles.sortWithinPartitions("tile", "side", "id")
     return map_batches(ordered, verify, "id bigint, links bigint, least bigint")

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from flightlens.llm import jaccard_join
+from flightlens.llm import jaccard_join, linking
 from flightlens.llm.batches import whole_groups
 from flightlens.llm.embedding_dedup import StableHashing, embedding_classes
 from flightlens.llm.jaccard_join import choose_banding, jaccard_classes
@@ -57,6 +57,42 @@ def test_documents_link_as_by_brute_force_also_across_blocks(spark):
     assert rows_of(found) == classes_of(by_id, links)
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_large_cluster_with_a_core_and_a_fringe_links_as_by_brute_force(spark, count_links):
+    crowd = prose("crowd", 300)
+    texts = [edited(crowd, 300, seed=n) for n in range(70)] * 2
+    texts += [edited(crowd, 35 + n, seed=n) for n in range(40)]
+    drifting = [*crowd.split(), *words("drift", 200)]
+    texts += [" ".join(drifting[start : start + 300]) for start in range(15, 200, 15)]
+    sets = [shingle_set(plain_words(text)) for text in texts]
+    pairs = itertools.combinations(enumerate(sets), 2)
+    links = [(m, n) for (m, a), (n, b) in pairs if 5 * len(a & b) >= 4 * len(a | b)]
+
+    found = jaccard_classes(documents(spark, texts), block_rows=4, count_links=count_links)
+    assert rows_of(found) == [
+        (doc_id, n_links if count_links else None, *rest)
+        for doc_id, n_links, *rest in classes_of(range(len(texts)), links)
+    ]
+
+
+def test_a_tight_cluster_is_counted_in_linear_work(spark, monkeypatch):
+    seats, verify = [], linking._verify
+
+    def counting(rows, meetings, similarity):
+        seats.append(meetings.count())
+        return verify(rows, meetings, similarity)
+
+    monkeypatch.setattr(linking, "_verify", counting)
+    # Vectors link up to an angle of 0.3176. The two on the fringe reach only some of the others.
+    angles = np.array([0, *np.linspace(-0.15, 0.15, 400), 0.25, -0.4])
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])
+    links = np.argwhere(np.triu(vectors @ vectors.T >= 0.95, 1)).tolist()
+    given = embeddings(spark, enumerate(vectors.tolist()))
+    found = embedding_classes(given, recall=0.999_999, block_rows=8)
+    assert rows_of(found) == classes_of(range(len(angles)), links)
+    assert sum(seats) < 4 * len(angles)
+
+
 def test_an_id_with_two_texts_counts_once(spark):
     rows = [(1, "one text"), (1, "another text"), (2, "one text"), (3, "another text")]
     found = rows_of(jaccard_classes(rows_as_documents(spark, rows)), "doc_id", "n_links")
