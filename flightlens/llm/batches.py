@@ -23,6 +23,10 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 
 _LEAST_ROW_SIZE = 128
 
+# Spark's default of 64 MB is held several times over per task, all of it outside the JVM's heap.
+BATCH_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def pieces(rows: pa.RecordBatch, size: int = PIECE_SIZE) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that a piece's first column has about ``size`` bytes or list entries.
@@ -57,6 +61,7 @@ def annotate(
 
     # Spark would evaluate a deterministic function a second time for a filter on its result.
     result = F.arrow_udf(apply, fields).asNondeterministic()(F.struct(*inputs))
+    _limit_batches(rows)
     holder = f"result_{uuid.uuid4().hex}"
     added = {name: F.col(holder)[name] for name in fields.names}
     return rows.withColumn(holder, result).withColumns(added).drop(holder)
@@ -68,6 +73,7 @@ def map_batches(
     """``mapInArrow`` for a function that yields the columns of ``schema`` as plain arrays."""
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
+    _limit_batches(rows)
     return rows.mapInArrow(lambda batches: (_batch(c, layout) for c in function(batches)), fields)
 
 
@@ -93,6 +99,16 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(held)
 
 
+def _limit_batches(rows: DataFrame) -> None:
+    """Give the session a limit on Arrow batches unless it has one.
+
+    The setting stays, because Spark reads it only when the caller runs the result.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     typed = [
         column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
