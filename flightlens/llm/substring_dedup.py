@@ -5,9 +5,11 @@
    documents share costs a million matches, not their pairs.
 3. An interval join keeps the matches that overlap matches under enough other hash functions.
 4. The stretches of text on both sides of such a match are cut out and compared exactly.
-5. The earliest window of a min-hash may belong to a mere fragment of the passage. Passages that
-   share all their min-hashes but found no verbatim source are therefore also grouped by their full
-   content, so no verbatim repeat is ever missed.
+5. The earliest window of a min-hash may belong to a mere fragment of the passage, and the larger
+   the corpus, the more often it does. Passages that are still unmatched are therefore compared with
+   the earliest one that shares two of their min-hashes at once.
+6. Passages whose min-hashes all recur but which found no verbatim source are also grouped by their
+   full content, so no verbatim repeat is ever missed.
 
 Work is divided by *segments* of a text, so neither a long text nor a common passage fills a task.
 """
@@ -23,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlens.llm.arrays import bounds_of, ranges, to_lists
+from flightlens.llm.arrays import bounds_of, ranges, scramble, to_lists
 from flightlens.llm.batches import Columns, annotate, map_pieces
 from flightlens.llm.compact_windows import WINDOWS, PassageShape
 from flightlens.llm.text import Words, sliding_hashes
@@ -38,8 +40,9 @@ _GRID_WORDS = 32
 _SEGMENT = ["doc_id", "segment"]
 _SPANS = "array<struct<start: int, end: int, source_id: bigint>>"
 _VERDICTS = (
-    f"doc_id bigint, spans {_SPANS}, "
-    "unsettled array<struct<start: int, fingerprint: bigint, is_matched: boolean>>"
+    f"doc_id bigint, segment int, spans {_SPANS}, "
+    "unsettled array<struct<start: int, fingerprint: bigint, is_matched: boolean>>, "
+    "signatures array<struct<signature: bigint, centre: int>>"
 )
 
 Store = Callable[[DataFrame], DataFrame]
@@ -56,7 +59,8 @@ def remove_repeated_passages(
     has. Case and punctuation are ignored, and repeats within one text stay.
 
     Every cut passage is verified. A verbatim repeat is always found. A reworded one is found if
-    ``votes`` of its ``hashes`` min-hashes recur and one of them first occurs in a matching passage.
+    ``votes`` of its ``hashes`` min-hashes recur, and one of them or a pair of them first occurs in
+    a matching passage.
 
     Every row stays, and so does every column that is not named like the new ones. Null, empty and
     short texts are unchanged, and repeated rows are treated alike. A row whose id is null, or is
@@ -69,7 +73,9 @@ def remove_repeated_passages(
         windows = map_pieces(texts, partial(shape.windows, hashes=hashes), WINDOWS)
         segments = store(_candidates(store(_matches(windows, store)), shape, hashes, votes))
         verdicts = store(_verdicts(texts, segments, shape, store))
-        verified = verdicts.select("doc_id", F.explode("spans").alias("span"))
+        retried = store(_signature_candidates(verdicts, shape, store).to(segments.schema))
+        verified = verdicts.union(_verdicts(texts, retried, shape, store))
+        verified = verified.select("doc_id", F.explode("spans").alias("span"))
         spans = store(verified.unionByName(_verbatim_spans(verdicts, shape, store)))
         sources = spans.select(F.col("span.source_id").alias("doc_id")).distinct()
         found = materialize(
@@ -110,16 +116,29 @@ def _matches(windows: DataFrame, store: Store) -> DataFrame:
     return (
         windows.drop("is_earliest")
         .join(store(earliest.drop("documents")), "key")
-        .selectExpr("doc_id", "first", "last", "source", "source_centre - centre AS shift")
+        .select("doc_id", "first", "last", "centre", "source", _shift())
         .where("source != doc_id OR shift != 0")
     )
 
 
+def _shift() -> Column:
+    """How many words later a passage stands in its source."""
+    return (F.col("source_centre") - F.col("centre")).alias("shift")
+
+
+def _source_stretch(shape: PassageShape) -> Column:
+    """The ``source`` and the ``start`` of its words that lie opposite a segment, with a margin."""
+    aligned = F.col("segment") + F.col("shift") - shape.tokens
+    start = F.greatest(aligned - F.pmod(aligned, _GRID_WORDS), F.lit(0))
+    return F.struct("source", start.alias("start")).alias("stretch")
+
+
 def _candidates(matches: DataFrame, shape: PassageShape, hashes: int, votes: int) -> DataFrame:
     """Per segment, the stretches of ``sources`` to compare, and the ``suspects`` ranges of starts.
 
     A sweep over the matches' ends finds the intervals of starts with a constant number of matches.
-    Suspects are the passages that match under every hash function.
+    Suspects are the passages that match under every hash function. The matches themselves are kept
+    as ``mixed`` where they do not all point to one place.
     """
     first_segment = F.col("first") - F.col("first") % _SEGMENT_WORDS
     segments = F.sequence(first_segment, "last", F.lit(_SEGMENT_WORDS))
@@ -142,22 +161,42 @@ def _candidates(matches: DataFrame, shape: PassageShape, hashes: int, votes: int
         .groupBy(*_SEGMENT)
         .agg(F.collect_list(F.struct("since", "until", "depth")).alias("intervals"))
     )
-    aligned = F.col("segment") + F.col("shift") - shape.tokens
-    start = F.greatest(aligned - F.pmod(aligned, _GRID_WORDS), F.lit(0))
-    match = F.struct("first", "stop", F.struct("source", start.alias("start")).alias("stretch"))
+    match = F.struct("first", "stop", "centre", "shift", _source_stretch(shape))
     offers = (
-        parts.repartition(*_SEGMENT)
-        .groupBy(*_SEGMENT)
-        .agg(F.collect_set(F.when(F.col("source") != F.col("doc_id"), match)).alias("offers"))
+        parts.repartition(*_SEGMENT).groupBy(*_SEGMENT).agg(F.collect_set(match).alias("offers"))
     )
 
     def has_votes(offer: Column) -> Column:
         return F.exists("intervals", lambda i: (i.since < offer.stop) & (offer.first < i.until))
 
+    def varies(field: str) -> Column:
+        return F.array_min(f"offers.{field}") < F.array_max(f"offers.{field}")
+
+    stretches = F.array_distinct(F.filter("offers", has_votes)["stretch"])
     return intervals.join(offers, _SEGMENT).select(
         *_SEGMENT,
-        F.array_distinct(F.filter("offers", has_votes)["stretch"]).alias("sources"),
+        F.filter(stretches, lambda stretch: stretch.source != F.col("doc_id")).alias("sources"),
         F.filter("intervals", lambda interval: interval.depth >= hashes).alias("suspects"),
+        F.when(varies("shift") | varies("stretch.source"), F.col("offers")).alias("mixed"),
+    )
+
+
+def _signature_candidates(verdicts: DataFrame, shape: PassageShape, store: Store) -> DataFrame:
+    """Per segment, the stretches of the ``sources`` that are the earliest with its signatures."""
+    signed = verdicts.select(*_SEGMENT, F.inline("signatures"))
+    place = F.struct(F.col("doc_id").alias("source"), F.col("centre").alias("source_centre"))
+    earliest = (
+        signed.groupBy("signature")
+        .agg(F.min(place).alias("place"), F.max("doc_id").alias("latest"))
+        .where("place.source < latest")
+        .select("signature", "place.*")
+    )
+    return (
+        signed.join(store(earliest), "signature")
+        .where("source < doc_id")
+        .select(*_SEGMENT, "source", _shift())
+        .groupBy(*_SEGMENT)
+        .agg(F.collect_set(_source_stretch(shape)).alias("sources"))
     )
 
 
@@ -192,16 +231,22 @@ def _verdicts(
     )
     own = stretches.where(F.col("size") == own_size).withColumnRenamed("start", "segment")
     together = segments.drop("sources").join(own, _SEGMENT).join(sources, _SEGMENT, "left")
-    together = together.select("words", *_SEGMENT, "sources", "suspects")
+    together = together.select("words", *_SEGMENT, "sources", "suspects", "mixed")
     return map_pieces(together, partial(_compare, shape), _VERDICTS)
 
 
+def _entries(lists: pa.ListArray) -> list[np.ndarray]:
+    """The row of each struct in the lists, then each of its fields; nested ones are unpacked."""
+    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0))
+    fields = pa.table({"entry": lists.flatten()}).flatten().flatten()
+    return [rows, *(field.to_numpy() for field in fields.columns)]
+
+
 def _stretches(texts: pa.Array, doc_ids: pa.Array, requests: pa.ListArray) -> Columns:
     """The requested stretches of the texts, as packed 32-bit word hashes."""
     words = Words.of(texts)
     hashes = words.hashes().astype(np.uint32)
-    rows = np.repeat(np.arange(len(texts)), requests.value_lengths())
-    starts, sizes = (field.to_numpy() for field in requests.flatten().flatten())
+    rows, starts, sizes = _entries(requests)
     firsts = words.bounds[rows] + starts
     ends = np.minimum(firsts + sizes, words.bounds[rows + 1])
     packed = [hashes[first:end].tobytes() for first, end in zip(firsts, ends, strict=True)]
@@ -215,12 +260,12 @@ def _compare(
     segments: pa.Array,
     sources: pa.ListArray,
     suspects: pa.ListArray,
+    mixed: pa.ListArray,
 ) -> Columns:
-    """Per segment, the matched spans of words, and the suspects without a verbatim source yet."""
+    """Per segment: matched spans of words, suspects without a verbatim source, and signatures."""
     segments = segments.to_numpy()
     is_matched, is_unsettled = np.zeros((2, len(segments), _SEGMENT_WORDS), bool)
-    rows = np.repeat(np.arange(len(segments)), suspects.value_lengths())
-    since, until, _ = (field.to_numpy() for field in suspects.flatten().flatten())
+    rows, since, until, _ = _entries(suspects)
     is_unsettled.flat[ranges(rows * _SEGMENT_WORDS + since - segments[rows], until - since)] = True
 
     source_ids, _, source_words = sources.flatten().flatten()
@@ -245,7 +290,35 @@ def _compare(
         [segments[rows] + places, fingerprints[is_unsettled], is_matched[is_unsettled]],
         ["start", "fingerprint", "is_matched"],
     )
-    return doc_ids, spans, to_lists(unsettled, bounds_of(is_unsettled.sum(axis=1)))
+    unsettled = to_lists(unsettled, bounds_of(is_unsettled.sum(axis=1)))
+    return doc_ids, segments, spans, unsettled, _signatures(shape, segments, mixed, is_matched)
+
+
+def _signatures(
+    shape: PassageShape, segments: np.ndarray, mixed: pa.ListArray, is_matched: np.ndarray
+) -> pa.ListArray:
+    """Per segment, a signature for each two matches that overlap in an unmatched passage.
+
+    A min-hash is named by the place where it first occurs. Two that first occur in one passage get
+    no signature, because that passage has been compared already.
+    """
+    entries = np.array(_entries(mixed))
+    rows, first, stop, centre, shift, source, _ = entries[:, np.lexsort(entries[1::-1])]
+    first, stop = (rows * _SEGMENT_WORDS + edge - segments[rows] for edge in (first, stop))
+    following = np.arange(len(rows)) + 1
+    overlaps = first.searchsorted(stop) - following
+    one, other = np.repeat(following - 1, overlaps), ranges(following, overlaps)
+
+    unmatched_before, place = bounds_of(~is_matched.ravel()), centre + shift
+    is_open = unmatched_before[np.minimum(stop[one], stop[other])] > unmatched_before[first[other]]
+    is_apart = (source[one] != source[other]) | (abs(place[one] - place[other]) >= shape.tokens)
+    one, other = one[is_open & is_apart], other[is_open & is_apart]
+
+    names = scramble(scramble(source.astype(np.uint64)) + place.astype(np.uint64)).view(np.int64)
+    signatures = pa.StructArray.from_arrays(
+        [names[one] + names[other], (centre[one] + centre[other]) // 2], ["signature", "centre"]
+    )
+    return to_lists(signatures, bounds_of(np.bincount(rows[one], minlength=len(segments))))
 
 
 def _unpack(shape: PassageShape, stretches: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

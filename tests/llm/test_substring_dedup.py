@@ -103,6 +103,25 @@ def test_fragments_in_earlier_texts_do_not_hide_a_repeat(spark):
     assert (found[0].doc_id, span.source_id, texts[-1][span.start : span.end]) == (22, 21, passage)
 
 
+def test_a_reworded_passage_is_found_although_each_of_its_shingles_is_older(spark):
+    # As in a very large corpus, every five words of the passages also stand in some earlier text.
+    passages = [filler(f"p{number}", 70).split() for number in range(20)]
+    fragments = [" ".join(own[start : start + 8]) for own in passages for start in range(0, 66, 4)]
+    texts = [f"pad{n} " * 50 + part + f" pad{n}" * 50 for n, part in enumerate(fragments)]
+    expected = []
+    for number, own in enumerate(passages):
+        reworded = " ".join([*own[:35], "changed", *own[36:]])
+        expected.append((len(texts) + 1, len(texts), reworded))
+        texts.append(f"{filler(f'a{number}', 11 * number)} {' '.join(own)}")
+        texts.append(f"{filler(f'b{number}', number)} {reworded} {filler(f'c{number}', 60)}")
+    found = remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [
+        (row.doc_id, span.source_id, texts[row.doc_id][span.start : span.end])
+        for row in found
+        for span in row.removed
+    ] == expected
+
+
 def test_odd_rows_and_extra_columns(spark):
     tail = LONG_TEXT.rpartition("\n")[2]
     rows = [
