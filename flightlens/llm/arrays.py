@@ -39,6 +39,12 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """``np.isin`` without its fixed costs, for short arrays; ``others`` must not be empty."""
+    others = np.sort(others)
+    return others.take(others.searchsorted(values), mode="clip") == values
+
+
 def slots_of(chosen: np.ndarray, bits: int) -> np.ndarray:
     """For each number below ``2 ** bits``, its place among the chosen ones, or -1."""
     slots = np.full(1 << bits, -1, np.int32)

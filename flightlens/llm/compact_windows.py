@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from flightlens.llm.arrays import ranges, scramble
+from flightlens.llm.arrays import is_among, ranges, scramble
 from flightlens.llm.batches import Columns
 from flightlens.llm.text import SHINGLE_WORDS, Words, shingles
 
@@ -94,6 +94,11 @@ class PassageShape:
         Two bounds settle most passages: the tokens that occur anywhere in ``other``, and those that
         line up under the prevailing shift. The rest are compared with every passage.
         """
+        ordered = np.sort(own)
+        fewest_distinct = self.tokens - np.count_nonzero(ordered[1:] == ordered[:-1])
+        if np.count_nonzero(is_among(ordered, other)) < self.threshold * fewest_distinct - 1e-9:
+            return np.zeros(len(wanted), bool)
+
         order = np.argsort(other)
         places = order.take(other[order].searchsorted(own), mode="clip")
         shared = np.flatnonzero(other[places] == own)

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlens.llm.arrays import bounds_of, ranges, scramble, to_lists
+from flightlens.llm.arrays import bounds_of, is_among, ranges, scramble, to_lists
 from flightlens.llm.batches import Columns, annotate, map_pieces
 from flightlens.llm.compact_windows import WINDOWS, PassageShape
 from flightlens.llm.text import Words, sliding_hashes
@@ -276,13 +276,13 @@ def _compare(
         cells = row, slice(len(own_prints))
         fingerprints[cells] = own_prints
         for source_id, (other, other_prints) in islice(offered, offers[row]):
-            is_found = _is_among(own_prints, other_prints)
+            is_found = is_among(own_prints, other_prints)
             is_unsettled[cells] &= ~is_found
             if (is_open := ~is_found & ~is_matched[cells]).any():
                 is_found |= shape.matches(own, other, is_open)
             if (is_new := is_found & ~is_matched[cells]).any():
                 is_matched[cells] |= is_new
-                found = _shared_spans(shape, is_new, _is_among(own, other)) + segments[row]
+                found = _shared_spans(shape, is_new, is_among(own, other)) + segments[row]
                 spans[row] += [(*span, source_id) for span in found.tolist()]
 
     rows, places = np.nonzero(is_unsettled)
@@ -340,11 +340,6 @@ def _shared_spans(shape: PassageShape, is_match: np.ndarray, is_shared: np.ndarr
     return np.array([shared[shared.searchsorted(first)], last + shape.shingle_words]).T
 
 
-def _is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
-    others = np.sort(others)
-    return others.take(others.searchsorted(values), mode="clip") == values
-
-
 def _verbatim_spans(verdicts: DataFrame, shape: PassageShape, store: Store) -> DataFrame:
     """The passages that matched no source, but are equal to another unsettled passage."""
     unsettled = verdicts.select("doc_id", F.inline("unsettled"))
