@@ -17,7 +17,9 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    folder = tmp_path_factory.mktemp("spark")
+    # A process has one session, so every folder that imports this fixture must name the same paths.
+    folder = tmp_path_factory.getbasetemp() / "spark"
+    folder.mkdir(exist_ok=True)
     session = build_session(
         {
             # Four cores, and a second attempt for a task that fails, as on a cluster.
