@@ -9,6 +9,7 @@ is the minimum of every passage within that span that covers the centre. Such a
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -139,6 +140,56 @@ class PassageShape:
         return np.minimum(start, stop), stop
 
 
+class StretchIndex:
+    """Many stretches by their tokens, so that exact bounds rule most of them out at once."""
+
+    def __init__(self, shape: PassageShape, stretches: Sequence[np.ndarray]):
+        self._shape, self._stretches = shape, stretches
+        tokens = np.concatenate(stretches)
+        order = np.argsort(tokens, kind="stable")
+        owners = np.repeat(np.arange(len(stretches)), [len(own) for own in stretches])
+        self._tokens, self._owners = tokens, owners = tokens[order], owners[order]
+        self._fewest_distinct = np.full(len(stretches), shape.tokens)
+        is_repeat = (tokens[1:] == tokens[:-1]) & (owners[1:] == owners[:-1])
+        for number in set(owners[1:][is_repeat].tolist()):
+            own = stretches[number]
+            sizes = _coverage(*shape._reach(own), len(own) - shape.tokens + 1)
+            self._fewest_distinct[number] = sizes.min()
+
+    def first_matches(
+        self, own: np.ndarray, wanted: np.ndarray, count: int
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Which of the first ``count`` stretches is the first to match which wanted passages."""
+        shape = self._shape
+        low = self._tokens.searchsorted(own).clip(max=len(self._tokens) - 1)
+        shared = np.flatnonzero((self._tokens[low] == own) & (self._owners[low] < count))
+        if not len(shared):
+            return
+        top, bottom = shape._reach(own)
+        sizes = _coverage(top, bottom, len(wanted))
+        top, bottom, low = top[shared], bottom[shared], low[shared]
+        share, fewest = shape.threshold / (1 + shape.threshold), self._fewest_distinct[:count]
+        due = share * (sizes + np.maximum(fewest.min(), shape.threshold * sizes)) - 1e-9
+        passages = np.flatnonzero(wanted & (_coverage(top, bottom, len(wanted)) >= due))
+        if not len(passages):
+            return
+
+        width = len(passages)
+        top, bottom = passages.searchsorted(top), passages.searchsorted(bottom)
+        holders = (self._tokens.searchsorted(own[shared], "right") - low) * (top < bottom)
+        origins = self._owners[ranges(low, holders)] * width
+        top, bottom = (origins + np.repeat(edge, holders) for edge in (top, bottom))
+        at_most = _coverage(top, bottom, len(self._stretches) * width).reshape(-1, width)[:count]
+        possible = at_most >= share * (sizes[passages] + fewest[:, None]) - 1e-9
+        while possible.any():
+            number, asked = possible.argmax() // width, np.zeros(len(wanted), bool)
+            asked[passages] = possible[number]
+            possible[number] = False
+            if (matched := shape.matches(own, self._stretches[number], asked)).any():
+                possible[:, matched[passages]] = False
+                yield number, matched
+
+
 def _rectangle_counts(
     top: np.ndarray, bottom: np.ndarray, left: np.ndarray, right: np.ndarray, *shape: int
 ) -> np.ndarray:

@@ -5,9 +5,9 @@
    documents share costs a million matches, not their pairs.
 3. An interval join keeps the matches that overlap matches under enough other hash functions.
 4. The stretches of text on both sides of such a match are cut out and compared exactly.
-5. The earliest window of a min-hash may belong to a mere fragment of the passage, and the larger
-   the corpus, the more often it does. Passages that are still unmatched are therefore compared with
-   the earliest one that shares two of their min-hashes at once.
+5. The earliest window of a min-hash may belong to a mere fragment or a looser variant of the
+   passage. Passages that are still unmatched are therefore compared with all different earlier
+   ones that share enough of their min-hashes. That is quadratic, in tiles of bounded size.
 6. Passages whose min-hashes all recur but which found no verbatim source are also grouped by their
    full content, so no verbatim repeat is ever missed.
 
@@ -16,6 +16,7 @@ Work is divided by *segments* of a text, so neither a long text nor a common pas
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import islice, pairwise
@@ -25,9 +26,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlens.llm.arrays import bounds_of, is_among, ranges, scramble, to_lists
-from flightlens.llm.batches import Columns, annotate, map_pieces
-from flightlens.llm.compact_windows import WINDOWS, PassageShape
+from flightlens.llm.arrays import bounds_of, is_among, ranges, run_bounds, scramble, to_lists
+from flightlens.llm.batches import Columns, annotate, map_batches, map_pieces, whole_groups
+from flightlens.llm.compact_windows import WINDOWS, PassageShape, StretchIndex
 from flightlens.llm.text import Words, sliding_hashes
 from flightlens.operators.distribution import broadcast_if_small
 from flightlens.scratch import intermediates, materialize
@@ -37,12 +38,16 @@ from flightlens.scratch import intermediates, materialize
 _SEGMENT_WORDS = 128
 _GRID_WORDS = 32
 
+# A tile compares about this many segments with as many earlier ones.
+TILE_SEGMENTS = 1_024
+
 _SEGMENT = ["doc_id", "segment"]
 _SPANS = "array<struct<start: int, end: int, source_id: bigint>>"
 _VERDICTS = (
     f"doc_id bigint, segment int, spans {_SPANS}, "
     "unsettled array<struct<start: int, fingerprint: bigint, is_matched: boolean>>, "
-    "signatures array<struct<signature: bigint, centre: int>>"
+    "digest bigint, unmatched binary, "
+    "signatures array<struct<signature: bigint, is_open: boolean>>"
 )
 
 Store = Callable[[DataFrame], DataFrame]
@@ -59,8 +64,7 @@ def remove_repeated_passages(
     has. Case and punctuation are ignored, and repeats within one text stay.
 
     Every cut passage is verified. A verbatim repeat is always found. A reworded one is found if
-    ``votes`` of its ``hashes`` min-hashes recur, and one of them or a pair of them first occurs in
-    a matching passage.
+    it shares ``votes`` of its ``hashes`` min-hashes with any earlier passage that it matches.
 
     Every row stays, and so does every column that is not named like the new ones. Null, empty and
     short texts are unchanged, and repeated rows are treated alike. A row whose id is null, or is
@@ -72,9 +76,12 @@ def remove_repeated_passages(
     with intermediates(documents.sparkSession) as store:
         windows = map_pieces(texts, partial(shape.windows, hashes=hashes), WINDOWS)
         segments = store(_candidates(store(_matches(windows, store)), shape, hashes, votes))
-        verdicts = store(_verdicts(texts, segments, shape, store))
-        retried = store(_signature_candidates(verdicts, shape, store).to(segments.schema))
-        verified = verdicts.union(_verdicts(texts, retried, shape, store))
+        own, given = _cut_out(texts, segments, shape, store)
+        verdicts = store(_verdicts(segments, own, given, shape, votes))
+        meetings = _meetings(_seats(verdicts, store), store)
+        unmatched = verdicts.select(*_SEGMENT, "unmatched")
+        searched = _search(meetings.join(unmatched, _SEGMENT).join(own, _SEGMENT), shape)
+        verified = verdicts.select("doc_id", "spans").union(searched)
         verified = verified.select("doc_id", F.explode("spans").alias("span"))
         spans = store(verified.unionByName(_verbatim_spans(verdicts, shape, store)))
         sources = spans.select(F.col("span.source_id").alias("doc_id")).distinct()
@@ -137,8 +144,8 @@ def _candidates(matches: DataFrame, shape: PassageShape, hashes: int, votes: int
     """Per segment, the stretches of ``sources`` to compare, and the ``suspects`` ranges of starts.
 
     A sweep over the matches' ends finds the intervals of starts with a constant number of matches.
-    Suspects are the passages that match under every hash function. The matches themselves are kept
-    as ``mixed`` where they do not all point to one place.
+    Suspects are the passages that match under every hash function. The matches that have enough
+    votes are kept as ``offers``.
     """
     first_segment = F.col("first") - F.col("first") % _SEGMENT_WORDS
     segments = F.sequence(first_segment, "last", F.lit(_SEGMENT_WORDS))
@@ -169,41 +176,20 @@ def _candidates(matches: DataFrame, shape: PassageShape, hashes: int, votes: int
     def has_votes(offer: Column) -> Column:
         return F.exists("intervals", lambda i: (i.since < offer.stop) & (offer.first < i.until))
 
-    def varies(field: str) -> Column:
-        return F.array_min(f"offers.{field}") < F.array_max(f"offers.{field}")
-
-    stretches = F.array_distinct(F.filter("offers", has_votes)["stretch"])
-    return intervals.join(offers, _SEGMENT).select(
+    stretches = F.array_distinct("offers.stretch")
+    voted = intervals.join(offers, _SEGMENT).withColumn("offers", F.filter("offers", has_votes))
+    return voted.select(
         *_SEGMENT,
         F.filter(stretches, lambda stretch: stretch.source != F.col("doc_id")).alias("sources"),
         F.filter("intervals", lambda interval: interval.depth >= hashes).alias("suspects"),
-        F.when(varies("shift") | varies("stretch.source"), F.col("offers")).alias("mixed"),
-    )
-
-
-def _signature_candidates(verdicts: DataFrame, shape: PassageShape, store: Store) -> DataFrame:
-    """Per segment, the stretches of the ``sources`` that are the earliest with its signatures."""
-    signed = verdicts.select(*_SEGMENT, F.inline("signatures"))
-    place = F.struct(F.col("doc_id").alias("source"), F.col("centre").alias("source_centre"))
-    earliest = (
-        signed.groupBy("signature")
-        .agg(F.min(place).alias("place"), F.max("doc_id").alias("latest"))
-        .where("place.source < latest")
-        .select("signature", "place.*")
-    )
-    return (
-        signed.join(store(earliest), "signature")
-        .where("source < doc_id")
-        .select(*_SEGMENT, "source", _shift())
-        .groupBy(*_SEGMENT)
-        .agg(F.collect_set(_source_stretch(shape)).alias("sources"))
+        "offers",
     )
 
 
-def _verdicts(
+def _cut_out(
     texts: DataFrame, segments: DataFrame, shape: PassageShape, store: Store
-) -> DataFrame:
-    """Bring each segment's words together with those of its sources, and compare them."""
+) -> tuple[DataFrame, DataFrame]:
+    """The ``words`` of the segments, and those of the stretches that they name as sources."""
     own_size = _SEGMENT_WORDS + shape.words - 1
     source_size = own_size + _GRID_WORDS + 2 * shape.tokens
     asked = segments.select(*_SEGMENT, F.inline("sources"))
@@ -223,16 +209,90 @@ def _verdicts(
     )
 
     given = stretches.where(F.col("size") == source_size).withColumnRenamed("doc_id", "source")
+    own = stretches.where(F.col("size") == own_size).withColumnRenamed("start", "segment")
+    return own, given
+
+
+def _verdicts(
+    segments: DataFrame, own: DataFrame, given: DataFrame, shape: PassageShape, votes: int
+) -> DataFrame:
+    """Bring each segment's words together with those of its sources, and compare them."""
+    asked = segments.select(*_SEGMENT, F.inline("sources"))
     sources = (
         asked.join(given, ["source", "start"])
         .repartition(*_SEGMENT)
         .groupBy(*_SEGMENT)
         .agg(F.sort_array(F.collect_list(F.struct("source", "start", "words"))).alias("sources"))
     )
-    own = stretches.where(F.col("size") == own_size).withColumnRenamed("start", "segment")
     together = segments.drop("sources").join(own, _SEGMENT).join(sources, _SEGMENT, "left")
-    together = together.select("words", *_SEGMENT, "sources", "suspects", "mixed")
-    return map_pieces(together, partial(_compare, shape), _VERDICTS)
+    together = together.select("words", *_SEGMENT, "sources", "suspects", "offers")
+    return map_pieces(together, partial(_compare, shape, votes), _VERDICTS)
+
+
+def _seats(verdicts: DataFrame, store: Store) -> DataFrame:
+    """The signatures that a segment ``asks`` earlier texts for, or ``holds`` for a later one.
+
+    A segment that repeats one of an earlier text takes no part: it is cut as a verbatim repeat, and
+    offers nothing that the earlier one does not.
+    """
+    originals = verdicts.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    distinct = verdicts.join(store(originals), ["digest", "doc_id"])
+    signed = distinct.select(*_SEGMENT, F.inline("signatures"))
+    wanted = (
+        signed.groupBy("signature")
+        .agg(
+            F.min("doc_id").alias("earliest"),
+            F.max(F.when(F.col("is_open"), F.col("doc_id"))).alias("latest"),
+            F.count("*").alias("crowd"),
+        )
+        .where("earliest < latest")
+    )
+    roles = ["is_open AND earliest < doc_id AS asks", "doc_id < latest AS holds"]
+    seats = signed.join(store(wanted), "signature")
+    return store(seats.selectExpr(*_SEGMENT, "signature", "crowd", *roles).where("asks OR holds"))
+
+
+def _meetings(seats: DataFrame, store: Store) -> DataFrame:
+    """Deal segments into tiles, so that each meets every holder of what it ``asks`` for once.
+
+    Holders are grouped by their most crowded signature, the *anchor*. An anchor's holders and those
+    who ask for them are both salted into blocks, and each two such blocks form a ``tile``.
+    """
+    held = seats.where("holds")
+    most_crowded = F.max(F.struct("crowd", "signature"))["signature"]
+    holders = store(held.groupBy(*_SEGMENT).agg(most_crowded.alias("anchor")))
+    anchors = held.join(holders, _SEGMENT).select("signature", "anchor").distinct()
+    askers = seats.where("asks").join(store(anchors), "signature")
+    askers = askers.select(*_SEGMENT, "anchor", "asks").distinct()
+    members = store(askers.union(holders.withColumn("asks", F.lit(False))))
+
+    asks = F.col("asks")
+    salts = members.groupBy("anchor").agg(
+        F.ceil(F.count_if(asks) / TILE_SEGMENTS).alias("rows"),
+        F.ceil(F.count_if(~asks) / TILE_SEGMENTS).alias("columns"),
+    )
+
+    def blocks(count: str, is_own_side: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64(*_SEGMENT), count))
+        return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+
+    return (
+        members.join(store(salts), "anchor")
+        .withColumn("row", blocks("rows", asks))
+        .withColumn("column", blocks("columns", ~asks))
+        .select(*_SEGMENT, "asks", F.xxhash64("anchor", "row", "column").alias("tile"))
+    )
+
+
+def _search(seated: DataFrame, shape: PassageShape) -> DataFrame:
+    """The ``spans`` in which unmatched passages match any earlier holder in one of their tiles."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return (_search_tiles(shape, *tiles.columns) for tiles in whole_groups(batches, "tile"))
+
+    seated = seated.select("words", "unmatched", "tile", "asks", *_SEGMENT)
+    ordered = seated.repartition("tile").sortWithinPartitions("tile", "asks", *_SEGMENT)
+    return map_batches(ordered, search, f"doc_id bigint, spans {_SPANS}")
 
 
 def _entries(lists: pa.ListArray) -> list[np.ndarray]:
@@ -255,14 +315,18 @@ def _stretches(texts: pa.Array, doc_ids: pa.Array, requests: pa.ListArray) -> Co
 
 def _compare(
     shape: PassageShape,
+    votes: int,
     words: pa.Array,
     doc_ids: pa.Array,
     segments: pa.Array,
     sources: pa.ListArray,
     suspects: pa.ListArray,
-    mixed: pa.ListArray,
+    matches: pa.ListArray,
 ) -> Columns:
-    """Per segment: matched spans of words, suspects without a verbatim source, and signatures."""
+    """Per segment: matched spans of words, and suspects without a verbatim source.
+
+    For the search in tiles follow a digest of its passages, the unmatched ones, and signatures.
+    """
     segments = segments.to_numpy()
     is_matched, is_unsettled = np.zeros((2, len(segments), _SEGMENT_WORDS), bool)
     rows, since, until, _ = _entries(suspects)
@@ -291,36 +355,58 @@ def _compare(
         ["start", "fingerprint", "is_matched"],
     )
     unsettled = to_lists(unsettled, bounds_of(is_unsettled.sum(axis=1)))
-    return doc_ids, segments, spans, unsettled, _signatures(shape, segments, mixed, is_matched)
+    digests = scramble(fingerprints.view(np.uint64)).sum(axis=1).view(np.int64)
+    unmatched = [bits.tobytes() for bits in np.packbits(~is_matched, axis=1)]
+    signatures = _signatures(segments, matches, is_matched, votes)
+    return doc_ids, segments, spans, unsettled, digests, unmatched, signatures
 
 
 def _signatures(
-    shape: PassageShape, segments: np.ndarray, mixed: pa.ListArray, is_matched: np.ndarray
+    segments: np.ndarray, matches: pa.ListArray, is_matched: np.ndarray, votes: int
 ) -> pa.ListArray:
-    """Per segment, a signature for each two matches that overlap in an unmatched passage.
+    """Per segment, a signature for each two matches that overlap, or each one if a vote is enough.
 
-    A min-hash is named by the place where it first occurs. Two that first occur in one passage get
-    no signature, because that passage has been compared already.
+    A min-hash is named by the place where it first occurs. A signature ``is_open`` if one of its
+    passages is unmatched. The others are needed too, as a matched passage can be another's source.
     """
-    entries = np.array(_entries(mixed))
+    entries = np.array(_entries(matches))
     rows, first, stop, centre, shift, source, _ = entries[:, np.lexsort(entries[1::-1])]
     first, stop = (rows * _SEGMENT_WORDS + edge - segments[rows] for edge in (first, stop))
-    following = np.arange(len(rows)) + 1
-    overlaps = first.searchsorted(stop) - following
-    one, other = np.repeat(following - 1, overlaps), ranges(following, overlaps)
+    one = other = np.arange(len(rows))
+    if votes > 1:
+        overlaps = first.searchsorted(stop) - one - 1
+        one, other = np.repeat(one, overlaps), ranges(one + 1, overlaps)
 
     unmatched_before, place = bounds_of(~is_matched.ravel()), centre + shift
     is_open = unmatched_before[np.minimum(stop[one], stop[other])] > unmatched_before[first[other]]
-    is_apart = (source[one] != source[other]) | (abs(place[one] - place[other]) >= shape.tokens)
-    one, other = one[is_open & is_apart], other[is_open & is_apart]
-
     names = scramble(scramble(source.astype(np.uint64)) + place.astype(np.uint64)).view(np.int64)
     signatures = pa.StructArray.from_arrays(
-        [names[one] + names[other], (centre[one] + centre[other]) // 2], ["signature", "centre"]
+        [names[one] + names[other], is_open], ["signature", "is_open"]
     )
     return to_lists(signatures, bounds_of(np.bincount(rows[one], minlength=len(segments))))
 
 
+def _search_tiles(
+    shape: PassageShape, words: pa.Array, unmatched: pa.Array, *keys: pa.Array
+) -> Columns:
+    """The spans found in whole tiles, each of which lists its holders first, the earliest ahead."""
+    tiles, asks, doc_ids, segments = (key.to_numpy(zero_copy_only=False) for key in keys)
+    tokens = [own for own, _ in _unpack(shape, words)]
+    bits = np.unpackbits(np.frombuffer(b"".join(unmatched.to_pylist()), np.uint8))
+    is_open, spans = bits.view(bool).reshape(-1, _SEGMENT_WORDS), defaultdict(list)
+    for start, end in pairwise(run_bounds(tiles).tolist()):
+        middle = end - np.count_nonzero(asks[start:end])
+        holders, holder_ids = StretchIndex(shape, tokens[start:middle]), doc_ids[start:middle]
+        for row, earlier in enumerate(holder_ids.searchsorted(doc_ids[middle:end]), middle):
+            own = tokens[row]
+            wanted = is_open[row, : len(own) - shape.tokens + 1]
+            for number, is_new in holders.first_matches(own, wanted, earlier):
+                is_shared = is_among(own, tokens[start + number])
+                found = _shared_spans(shape, is_new, is_shared) + segments[row]
+                spans[doc_ids[row]] += [(*span, holder_ids[number]) for span in found.tolist()]
+    return list(spans), list(spans.values())
+
+
 def _unpack(shape: PassageShape, stretches: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The tokens of each stretch, and the fingerprints of its passages."""
     packed = stretches.to_pylist()

@@ -6,7 +6,8 @@ import random
 import numpy as np
 import pytest
 
-from flightlens.llm.compact_windows import PassageShape, cartesian_nodes
+from flightlens.llm import substring_dedup
+from flightlens.llm.compact_windows import PassageShape, StretchIndex, cartesian_nodes
 from flightlens.llm.jaccard_join import drop_near_duplicates
 from flightlens.llm.substring_dedup import remove_repeated_passages
 from flightlens.operators import distribution
@@ -70,6 +71,23 @@ def test_passages_match_as_by_brute_force(different_tokens):
         assert shape.matches(own, other, np.ones(len(expected), bool)).tolist() == expected
 
 
+@pytest.mark.parametrize("different_tokens", [3, 12, 30])
+def test_the_first_matching_stretch_is_that_of_brute_force(different_tokens):
+    draw, shape = np.random.default_rng(9), PassageShape(words=8, shingle_words=1, threshold=0.6)
+    for count in [*range(7)] * 6:
+        sides = [draw.integers(different_tokens, size=draw.integers(8, 40)) for _ in range(7)]
+        own, *others = [[set(side[n : n + 8]) for n in range(len(side) - 7)] for side in sides]
+        wanted = draw.random(len(own)) < 0.8
+        expected = {
+            place: number
+            for number in reversed(range(count))
+            for place, a in enumerate(own)
+            if wanted[place] and any(5 * len(a & b) >= 3 * len(a | b) for b in others[number])
+        }
+        found = StretchIndex(shape, sides[1:]).first_matches(sides[0], wanted, count)
+        assert {place: n for n, matched in found for place in np.flatnonzero(matched)} == expected
+
+
 def test_cuts_are_sound_and_nearly_complete(spark):
     draw = random.Random(10)
     passages = [prose(f"passage {size}", size) for size in (30, 55, 90, 300)]
@@ -122,6 +140,27 @@ def test_a_reworded_passage_is_found_although_each_of_its_shingles_is_older(spar
     ] == expected
 
 
+@pytest.mark.parametrize("tile_segments, votes", [(1_024, 2), (4, 2), (1_024, 1)])
+def test_earlier_looser_variants_do_not_hide_a_source(spark, monkeypatch, tile_segments, votes):
+    monkeypatch.setattr(substring_dedup, "TILE_SEGMENTS", tile_segments)
+    # Made-up boilerplate: 32 loose variants, then the original, and a close variant with its copy.
+    texts, close_variants = [], []
+    for number in range(8):
+        original = filler(f"p{number}", 60).split()
+        loose = [(30, other) for other in (*range(14, 26), *range(35, 39))] * 2
+        for places in [*loose, (), (30,)]:
+            changes = {place: f"new{len(texts)}at{place}" for place in places}
+            texts.append(" ".join(changes.get(n, word) for n, word in enumerate(original)))
+        close_variants.append(len(texts) - 1)
+        texts.append(texts[-1])
+
+    cut = remove_repeated_passages(documents(spark, texts), votes=votes)
+    found = cut.orderBy("doc_id").collect()
+    for text, row, repeated in zip(texts, found, repeated_words(texts), strict=True):
+        assert row.text.split() == [w for n, w in enumerate(text.split()) if n not in repeated]
+    assert all(found[close].removed[0].source_id == close - 1 for close in close_variants)
+
+
 def test_odd_rows_and_extra_columns(spark):
     tail = LONG_TEXT.rpartition("\n")[2]
     rows = [
