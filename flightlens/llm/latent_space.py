@@ -38,6 +38,7 @@ class Passages:
 
     A passage has ``sizes`` words from word ``offsets`` of text ``rows``. Its vector is the sum of
     one weight per word, at that word's term; a term used n times gets ``sqrt(n)`` times its IDF.
+    ``lengths`` are the vectors' lengths before they were scaled to one.
     """
 
     rows: np.ndarray
@@ -45,6 +46,7 @@ class Passages:
     sizes: np.ndarray
     terms: np.ndarray
     weights: np.ndarray
+    lengths: np.ndarray
 
     @classmethod
     def of(cls, words: Words, idf: np.ndarray) -> Passages:
@@ -63,7 +65,7 @@ class Passages:
         damping = np.repeat(1 / np.sqrt(uses, dtype=np.float32), uses).reshape(terms.shape)
         weights = idf[terms] * (terms >= 0)
         lengths = np.sqrt(np.einsum("pw,pw->p", weights, weights))
-        return cls(rows, offsets, sizes, terms, weights * damping / lengths[:, None])
+        return cls(rows, offsets, sizes, terms, weights * damping / lengths[:, None], lengths)
 
 
 @dataclass(frozen=True)
