@@ -6,6 +6,8 @@ import random
 import numpy as np
 import pytest
 
+from flightlens import scratch
+from flightlens.folders import Folder
 from flightlens.llm import substring_dedup
 from flightlens.llm.compact_windows import PassageShape, StretchIndex, cartesian_nodes
 from flightlens.llm.jaccard_join import drop_near_duplicates
@@ -161,6 +163,30 @@ def test_earlier_looser_variants_do_not_hide_a_source(spark, monkeypatch, tile_s
     assert all(found[close].removed[0].source_id == close - 1 for close in close_variants)
 
 
+def test_several_passes_give_the_same_cuts_and_free_their_steps(spark, monkeypatch):
+    steps, write_through = [], scratch._write_through
+
+    def noted(spark, rows, path):
+        held = {name for columns, folder, _ in steps if folder.exists() for name in columns}
+        steps.append((rows.columns, Folder(spark, path), held))
+        return write_through(spark, rows, path)
+
+    monkeypatch.setattr(scratch, "_write_through", noted)
+    monkeypatch.setattr(substring_dedup, "pass_count", lambda size, room: 2)
+    # The passage crosses the edge of a block of words at a different place in each text.
+    passage = filler("p", 300)
+    variants = [passage, passage, passage.replace("px150", "changed"), passage, passage]
+    sides = [(filler(f"a{n}", 800 + 45 * n), filler(f"b{n}", 60)) for n in range(5)]
+    texts = [f"{a} {variant} {b}" for (a, b), variant in zip(sides, variants, strict=True)]
+    cut = remove_repeated_passages(documents(spark, texts))
+
+    expected = [texts[0], *(f"{a}  {b}" for a, b in sides[1:])]
+    assert rows_of(cut, "doc_id", "text") == list(enumerate(expected))
+    comparisons = [held for columns, _, held in steps if "signatures" in columns]
+    assert len(comparisons) == 2 and not any(held & {"key", "shift"} for held in comparisons)
+    assert not steps[-1][2] & {"offers", "read_by", "signature"}
+
+
 def test_odd_rows_and_extra_columns(spark):
     tail = LONG_TEXT.rpartition("\n")[2]
     rows = [
