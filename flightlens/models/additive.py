@@ -1,20 +1,31 @@
 """Least-squares models in which a value is the sum of one effect per categorical factor.
 
 The models are fitted by backfitting: in turn, each factor's effects become the group means of what
-the other factors leave over, until the residuals stop shrinking. Every step is a join and an
-aggregation, and effects are tables, so a factor may have any number of levels. Several models on
-the same rows are fitted in the same steps, as the entries of array columns.
+the other factors leave over, until the residuals stop shrinking. Those means depend on the rows
+only through each level's totals and the weight that each two levels share. Both are summed once,
+so a sweep does not read the rows again. Every step is a join and an aggregation, and effects are
+tables, so a factor may have any number of levels. Several models on the same rows are fitted in the
+same steps.
+
+Where levels of two factors nearly always occur together, plain sweeps creep, and the more rows
+there are, the longer their gains exceed the tolerance. A fit that is slow to settle therefore
+starts its sweeps ahead of its latest effects, by Nesterov's momentum. It ends on a plain sweep.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.operators.distribution import union_all
+
+PLAIN_SWEEPS = 25
+
 
 @dataclass(frozen=True)
 class Formula:
@@ -50,44 +61,99 @@ def backfit(
     as Parquet, by whose size Spark decides whether to broadcast them.
     """
     factors = list(dict.fromkeys(factor for formula in formulas for factor in formula.factors))
-    effects: dict[str, DataFrame] = {}
-    explained = [0.0] * len(formulas)
-    while True:
-        for factor in factors:
-            others = {name: table for name, table in effects.items() if name != factor}
-            means = (
-                f"sum({formula.target} - weight * ({_fitted(formula, number, others)}))"
-                f" / (sum(weight) + {formula.shrinkage}D)"
-                if factor in formula.factors
-                else "0D"
-                for number, formula in enumerate(formulas)
-            )
-            levels = _with_effects(cells, others).groupBy(F.col(factor).alias("level"))
-            effect = F.expr(f"array({', '.join(means)}) AS effect")
-            effects[factor] = store(levels.agg(effect, F.sum("weight").alias("weight")))
-
-        before, explained = explained, _explained(cells, effects, formulas)
+    levels = {factor: store(_level_totals(cells, factor, formulas)) for factor in factors}
+    pairs = store(_shared_weights(cells, factors))
+    steps: dict[str, DataFrame] = {}
+    previous: dict[str, DataFrame] = {}
+    explained, streaks = [0.0] * len(formulas), [0] * len(formulas)
+    for sweep in itertools.count(1):
+        starts = {name: _ahead(step, previous.get(name), streaks) for name, step in steps.items()}
+        previous = dict(steps)
+        for turn, factor in enumerate(factors):
+            others = [start for name, start in starts.items() if name != factor]
+            step = _step(levels[factor], pairs.where(f"turn = {turn}"), others)
+            starts[factor] = steps[factor] = store(step)
+
+        gains = dict(union_all(steps.values()).groupBy("formula").sum("gain").collect())
+        before, explained = explained, [gains.get(n) or 0.0 for n in range(len(formulas))]
         changes = zip(before, explained, tolerances, strict=True)
-        if all(math.isclose(old, new, rel_tol=1e-9, abs_tol=most) for old, new, most in changes):
+        settled = [math.isclose(old, new, rel_tol=1e-9, abs_tol=most) for old, new, most in changes]
+        if all(settled) and not any(streaks):
+            effects = {name: store(_by_level(levels[name], step)) for name, step in steps.items()}
             return AdditiveFit(effects, explained)
-
-
-def _explained(
-    cells: DataFrame, effects: Mapping[str, DataFrame], formulas: Sequence[Formula]
-) -> list[float]:
-    fitted = ((f.target, _fitted(f, number, effects)) for number, f in enumerate(formulas))
-    sums = (f"sum(({value}) * (2 * {target} - weight * ({value})))" for target, value in fitted)
-    return [total or 0.0 for total in _with_effects(cells, effects).selectExpr(*sums).first()]
-
-
-def _with_effects(cells: DataFrame, effects: Mapping[str, DataFrame]) -> DataFrame:
-    for factor, table in effects.items():
-        own = table.select("level", F.col("effect").alias(f"{factor}_effect"))
-        cells = cells.join(own, F.col(factor).eqNullSafe(F.col("level")), "left").drop("level")
-    return cells
-
-
-def _fitted(formula: Formula, number: int, known: Collection[str]) -> str:
-    """The sum of the formula's effects so far, as SQL."""
-    terms = [f"{name}_effect[{number}]" for name in known if name in formula.factors]
-    return " + ".join(terms) or "0D"
+        if sweep >= PLAIN_SWEEPS:
+            streaks = [
+                0 if is_settled or new < old else streak + 1
+                for streak, is_settled, old, new in zip(streaks, settled, before, explained)
+            ]
+
+
+def _ahead(step: DataFrame, previous: DataFrame | None, streaks: Sequence[int]) -> DataFrame:
+    """Carry on each effect's last move, the further the longer its formula has kept gaining."""
+    if not any(streaks):
+        return step
+    momentum = f"array({', '.join(f'{streak / (streak + 3)}D' for streak in streaks)})[formula]"
+    both = step.join(previous.selectExpr("key", "formula", "effect AS before"), ["key", "formula"])
+    return both.withColumn("effect", F.expr(f"effect + {momentum} * (effect - before)"))
+
+
+def _key(factor: str) -> Column:
+    """A name for the row's level that lets factors of different types share a column."""
+    return F.to_json(F.struct(factor), {"ignoreNullFields": "false"})
+
+
+def _level_totals(cells: DataFrame, factor: str, formulas: Sequence[Formula]) -> DataFrame:
+    """Per level and formula, the ``total`` of the target; null if the formula lacks the factor."""
+    totals = ", ".join(
+        f"struct({number} AS formula, {formula.shrinkage}D AS shrinkage, double("
+        f"{f'sum({formula.target})' if factor in formula.factors else 'NULL'}) AS total)"
+        for number, formula in enumerate(formulas)
+    )
+    levels = cells.groupBy(factor).agg(
+        F.expr(f"array({totals}) AS totals"), F.sum("weight").alias("weight")
+    )
+    level = F.col(factor).alias("level")
+    return levels.select(_key(factor).alias("key"), level, "weight", F.inline("totals"))
+
+
+def _shared_weights(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """The weight ``shared`` by a level of the factor whose ``turn`` it is and each ``other``."""
+    keyed = cells.select("weight", F.array(*map(_key, factors)).alias("keys"))
+    return (
+        keyed.selectExpr("*", "posexplode(keys) AS (turn, key)")
+        .selectExpr("*", "posexplode(keys) AS (other_turn, other)")
+        .where("turn != other_turn")
+        .groupBy("turn", "key", "other", F.expr("other_turn < turn AS is_earlier"))
+        .agg(F.sum("weight").alias("shared"))
+    )
+
+
+def _step(levels: DataFrame, pairs: DataFrame, others: Sequence[DataFrame]) -> DataFrame:
+    """One factor's new ``effect`` per level and formula, given the latest steps of the others.
+
+    ``gain`` is by how much an effect lowers the sum of squares that the sweep's earlier factors
+    leave, so the gains of a sweep add up to what its effects explain together.
+    """
+    parts = levels.selectExpr(
+        "key", "formula", "total", "weight", "shrinkage", "0D AS fitted", "true AS is_earlier"
+    )
+    if others:
+        effects = union_all(step.selectExpr("key AS other", "formula", "effect") for step in others)
+        fitted = pairs.join(effects, "other").selectExpr(
+            "key", "formula", "shared * effect AS fitted", "is_earlier"
+        )
+        parts = parts.unionByName(fitted, allowMissingColumns=True)
+    sums = parts.groupBy("key", "formula").agg(
+        F.expr("coalesce((sum(total) - sum(fitted)) / sum(weight + shrinkage), 0D) AS effect"),
+        F.expr("sum(total) - sum(if(is_earlier, fitted, 0D)) AS left_over"),
+        F.expr("sum(weight) AS weight"),
+    )
+    gain = "effect * (2 * left_over - weight * effect) AS gain"
+    return sums.selectExpr("key", "formula", "effect", gain)
+
+
+def _by_level(levels: DataFrame, step: DataFrame) -> DataFrame:
+    """A step as one row per level, with the formulas' effects in an array."""
+    effect = F.expr("sort_array(collect_list(struct(formula, effect))).effect AS effect")
+    joined = levels.join(step, ["key", "formula"])
+    return joined.groupBy("level").agg(effect, F.max("weight").alias("weight"))

@@ -155,6 +155,38 @@ def test_additive_fit_equals_ridge_regression(spark):
     assert fit.explained[1] == pytest.approx(((design @ plain) ** 2).sum())
 
 
+def test_more_sweeps_do_not_read_the_cells_more_often(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    cells = spark.range(40).selectExpr("id % 3 a", "id % 7 div 2 b", "1 + id % 5 weight", "id y")
+    cells, formulas = cells.mapInArrow(counted, cells.schema), [additive.Formula("y", "ab")]
+    with intermediates(spark) as store:
+        rough = additive.backfit(cells, formulas, [1e9], store)
+        rough_reads = reads.value
+        settled = additive.backfit(cells, formulas, [0.01], store)
+    assert settled.explained[0] > rough.explained[0] and reads.value == 2 * rough_reads
+
+
+def test_factors_that_nearly_coincide_settle_in_few_sweeps(spark):
+    # The value is 1 or -1 by b alone, and a differs from b in one row of 201.
+    cells = spark.range(4).selectExpr("id div 2 a", "id % 2 b", "if(a = b, 200, 1) weight")
+    cells, stored = cells.selectExpr("*", "weight * (2 * b - 1) y"), []
+    with intermediates(spark) as store:
+
+        def counted(rows):
+            stored.append(rows)
+            assert len(stored) < 2 * 100
+            return store(rows)
+
+        fit = additive.backfit(cells, [additive.Formula("y", "ab")], [1e-3], counted)
+    assert fit.explained[0] == pytest.approx(402, abs=0.03)
+
+
 def test_every_airport_gets_an_effect_however_many_there_are(spark):
     delays = [(n % 1200, n % 7 + 60 * (800 <= n % 1200 < 1000)) for n in range(6000)]
     stored = flights(spark, *(flight(originairportid=a, weatherdelay=d) for a, d in delays))
