@@ -3,7 +3,8 @@
 Every passage of every document is projected into a latent space and compared by cosine with the
 items' passages. Around each hit, the longest common subsequence of words and a check for the item's
 answer decide. The benchmark is taken in blocks of bounded size that travel to the tasks, so the
-corpus is only scanned: once for its term statistics and once per block.
+corpus is only scanned: for its size and term statistics, then per block twice to fit the space and
+once to search it.
 """
 
 from __future__ import annotations
@@ -25,11 +26,10 @@ from flightlens.llm.latent_space import (
     word_terms,
 )
 from flightlens.llm.text import Words
-from flightlens.llm.training import SampleLimit, inverse_document_frequencies, labelled_sample
+from flightlens.llm.training import inverse_document_frequencies
 from flightlens.operators.distribution import broadcast_if_small, union_all
 from flightlens.scratch import intermediates, materialize
 
-SAMPLE_LIMIT = SampleLimit(rows=1_000, text_bytes=1 << 20)
 BLOCK_CHARACTERS = 256 << 10
 
 _LEAKS = (
@@ -68,7 +68,6 @@ def find_leaks(
     benchmark: DataFrame,
     thresholds: Thresholds = Thresholds(),
     rank: int = 128,
-    limit: SampleLimit = SAMPLE_LIMIT,
     block_characters: int = BLOCK_CHARACTERS,
 ) -> DataFrame:
     """One row for each document and each item of ``benchmark`` that its whole ``text`` contains.
@@ -78,7 +77,7 @@ def find_leaks(
     ``has_answer``, and the ``start`` and ``end`` of a stretch of the text that holds the leak.
 
     Term weights come from all documents. The space of ``rank`` dimensions is fitted, with equal
-    weight, on a block's items and on a sample of documents within ``limit``.
+    weight, on a block's items and on every passage of every document.
 
     Case and punctuation are ignored. Null and empty texts and items match nothing. Repeated items
     count once, a repeated document row repeats its leaks, null ids are reported as they are, and
@@ -88,19 +87,16 @@ def find_leaks(
     documents = documents.select("text", F.col("doc_id").cast("bigint"))
     idf = inverse_document_frequencies(documents, count_terms, TERM_BITS)
     common_terms = np.argsort(idf, kind="stable")[:_COMMON_TERMS]
+    characters = documents.agg(F.sum(F.length("text"))).first()[0] or 1
     with intermediates(spark) as store:
-        alike = documents.select("doc_id", F.lit(0).alias("label"))
-        sample = store(labelled_sample(documents, alike, "label", limit).select("text"))
-        sample_characters = sample.agg(F.sum(F.length("text"))).first()[0] or 1
-
         leaks = [spark.createDataFrame([], _LEAKS)]
         for items in _blocks(store(_items(benchmark, thresholds.item_words)), block_characters):
             texts = pa.array([item.text for item in items])
             own = spark.createDataFrame(pa.table({"text": texts, "weight": np.ones(len(texts))}))
-            balance = sum(len(item.text) for item in items) / sample_characters
-            fitted_on = own.unionByName(sample.withColumn("weight", F.lit(balance)))
+            balance = sum(len(item.text) for item in items) / characters
+            fitted_on = own.unionByName(documents.select("text", F.lit(balance).alias("weight")))
             vocabulary = np.union1d(word_terms(Words.of(texts)), common_terms)
-            space = LatentSpace.fit(fitted_on.hint("rebalance"), idf, vocabulary, rank)
+            space = LatentSpace.fit(fitted_on, idf, vocabulary, rank)
             leaks.append(store(map_pieces(documents, _Search(items, space, thresholds), _LEAKS)))
         return materialize(union_all(leaks))
 

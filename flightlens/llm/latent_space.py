@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -108,20 +109,36 @@ class LatentSpace:
             np.matmul(weights[part], self.basis.take(slots[part], axis=0), out=projected[part])
         return projected[:, 0]
 
+    def _add_product(self, total: np.ndarray, passages: Passages, counts: np.ndarray) -> None:
+        """Add AᵀA times the basis to ``total``, for passages that count so many times each.
+
+        A term's row is a weighted sum of the coordinates of the passages that use it. Terms with
+        the same number of uses are summed in one stacked matrix product.
+        """
+        projected = self.project(passages)
+        projected *= counts.astype(np.float32)[:, None]
+        slots = self.slots[passages.terms].ravel().astype(np.min_scalar_type(len(total)))
+        uses = np.bincount(slots, minlength=len(total))[: len(total)]
+        starts = bounds_of(uses)
+        cells = np.argsort(slots, kind="stable")[: starts[-1]]
+        rows, weights = cells // PASSAGE_WORDS, passages.weights.take(cells)
+        used = np.argsort(uses)[np.count_nonzero(uses == 0) :]
+        for first, stop in pairwise(run_bounds(uses[used]).tolist()):
+            terms = used[first:stop]
+            places = starts[terms, None] + np.arange(uses[terms[0]])
+            total[terms] += (weights[places][:, None] @ projected.take(rows[places], axis=0))[:, 0]
+
     def _gram_product(self, texts: DataFrame) -> np.ndarray:
         """AᵀA times the basis: each task multiplies its own passages, and Spark adds them up."""
         axes = [f"axis_{number}" for number in range(self.basis.shape[1])]
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            product = np.zeros(self.basis.T.shape)
+            product = np.zeros((len(self.basis) - 1, len(axes)))
             for piece in (piece for batch in batches for piece in pieces(batch)):
                 passages = Passages.of(Words.of(piece["text"]), self.idf)
-                slots = self.slots[passages.terms].ravel().astype(np.intp)
-                weights = passages.weights * piece["weight"].to_numpy()[passages.rows, None]
-                for total, along in zip(product, self.project(passages).T, strict=True):
-                    total += np.bincount(slots, (weights * along[:, None]).ravel(), len(total))
-            touched = np.flatnonzero(product[:, :-1].any(axis=0))
-            yield touched, *product[:, touched]
+                self._add_product(product, passages, piece["weight"].to_numpy()[passages.rows])
+            touched = np.flatnonzero(product.any(axis=1))
+            yield touched, *np.ascontiguousarray(product[touched].T)
 
         schema = ", ".join(["slot int", *(f"{axis} double" for axis in axes)])
         partial = map_batches(texts.select("text", "weight"), multiply, schema)

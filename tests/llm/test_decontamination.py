@@ -59,6 +59,20 @@ def test_the_space_has_the_leading_singular_values(spark):
     assert np.linalg.norm(space.project(passages), axis=0) == pytest.approx(exact, rel=1e-3)
 
 
+def test_the_space_is_fitted_on_every_document(spark, monkeypatch):
+    fitted_on, fit = [], LatentSpace.fit
+
+    def noted(texts, *settings):
+        fitted_on.extend(texts.select("text", "weight").collect())
+        return fit(texts, *settings)
+
+    monkeypatch.setattr(LatentSpace, "fit", noted)
+    item, texts = prose("item", 30), [prose(f"clean {n}", 200) for n in range(1_500)]
+    assert find_leaks(documents(spark, texts), benchmark(spark, [(1, item)])).isEmpty()
+    assert sorted(text for text, _ in fitted_on) == sorted([item, *texts])
+    assert sum(len(text) * weight for text, weight in fitted_on) == pytest.approx(2 * len(item))
+
+
 def test_copies_and_paraphrases_are_found_in_every_block_of_the_benchmark(spark):
     draw = random.Random(12)
     items = [prose(f"item {number}", draw.choice([12, 20, 40, 90])) for number in range(400)]
