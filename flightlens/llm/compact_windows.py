@@ -129,6 +129,39 @@ class PassageShape:
             matched[undecided] = (common - other_due).max(axis=1) >= own_due[undecided]
         return matched
 
+    def prefixes(
+        self, own: np.ndarray, wanted: np.ndarray, recurring: np.ndarray, fewest: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens that can be the rarest one that a passage of ``own`` shares with a match.
+
+        ``recurring`` are the tokens of ``own`` that other texts have too, the commonest first, and
+        a passage with such a token has at least ``fewest`` different ones. This is the prefix and
+        position filter of Xiao et al. (2008): the token and the commoner ones must be enough.
+
+        Each token comes with a *variant*, and with whether a ``wanted`` passage needs it. The
+        variant digests the sizes and the commoner tokens of its passages. Nothing else counts in a
+        match of which it is the rarest token, so stretches of one variant can stand for each other.
+        """
+        order = np.argsort(recurring)
+        ranks = order.take(recurring[order].searchsorted(own), mode="clip")
+        shared = np.flatnonzero(recurring[ranks] == own)
+        top, bottom = self._reach(own)
+        sizes = _coverage(top, bottom, len(wanted))
+        at_most = _coverage(top[shared], bottom[shared], len(wanted))
+        passages = np.flatnonzero(at_most >= self.threshold * sizes - 1e-9)
+
+        top, bottom = passages.searchsorted(top[shared]), passages.searchsorted(bottom[shared])
+        has, sizes = np.zeros((len(passages), len(recurring)), bool), sizes[passages, None]
+        has[ranges(top, bottom - top), np.repeat(ranks[shared], bottom - top)] = True
+        share = self.threshold / (1 + self.threshold)
+        due = share * (sizes + np.maximum(fewest, self.threshold * sizes)) - 1e-9
+        is_prefix = has & (has.cumsum(axis=1) >= due)
+
+        chosen = np.flatnonzero(is_prefix.any(axis=0))
+        is_prefix, contents = is_prefix[:, chosen], (has * recurring).cumsum(axis=1)[:, chosen]
+        variants = (scramble(contents + sizes.astype(np.uint64)) * is_prefix).sum(axis=0)
+        return recurring[chosen], variants, is_prefix[wanted[passages]].any(axis=0)
+
     def _reach(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each token, the range of passages in which it is the first of its value."""
         place, ordered = np.arange(len(tokens)), np.sort(tokens)
@@ -156,6 +189,13 @@ class StretchIndex:
             sizes = _coverage(*shape._reach(own), len(own) - shape.tokens + 1)
             self._fewest_distinct[number] = sizes.min()
 
+    def postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token once per stretch, that stretch, and the size of its least varied passage."""
+        is_new = np.ones(len(self._tokens), bool)
+        is_new[1:] = (np.diff(self._tokens) != 0) | (np.diff(self._owners) != 0)
+        owners = self._owners[is_new]
+        return self._tokens[is_new], owners, self._fewest_distinct[owners]
+
     def first_matches(
         self, own: np.ndarray, wanted: np.ndarray, count: int
     ) -> Iterator[tuple[int, np.ndarray]]:

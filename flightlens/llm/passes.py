@@ -17,7 +17,7 @@ def pass_count(size_bytes: int, room_bytes: int) -> int:
     return size_bytes // room_bytes + 1
 
 
-def pass_of(keys: Sequence[str], passes: int) -> Column:
+def pass_of(keys: Sequence[Column | str], passes: int) -> Column:
     """The number of the pass that a row belongs to."""
     return F.pmod(F.xxhash64(*keys), passes).cast("int")
 

@@ -9,6 +9,7 @@ import pytest
 from flightlens import scratch
 from flightlens.folders import Folder
 from flightlens.llm import substring_dedup
+from flightlens.llm.arrays import scramble
 from flightlens.llm.compact_windows import PassageShape, StretchIndex, cartesian_nodes
 from flightlens.llm.jaccard_join import drop_near_duplicates
 from flightlens.llm.substring_dedup import remove_repeated_passages
@@ -90,6 +91,29 @@ def test_the_first_matching_stretch_is_that_of_brute_force(different_tokens):
         assert {place: n for n, matched in found for place in np.flatnonzero(matched)} == expected
 
 
+@pytest.mark.parametrize("different_tokens", [3, 12, 1_000])
+def test_the_earliest_match_is_the_first_of_its_variant_under_a_shared_prefix(different_tokens):
+    draw, shape = np.random.default_rng(9), PassageShape(words=8, shingle_words=1, threshold=0.6)
+    sides = np.tile(draw.integers(different_tokens, size=14), (60, 1))
+    is_changed = draw.random(sides.shape) < 0.2
+    sides[is_changed] = draw.integers(different_tokens, size=is_changed.sum())
+    sides = scramble(sides.astype(np.uint64) + np.uint64(1))
+    sets = [[set(side[n : n + 8]) for n in range(7)] for side in sides]
+    tokens, _, least = StretchIndex(shape, sides).postings()
+    uses, holders = collections.Counter(tokens), collections.defaultdict(dict)
+    for number, own in enumerate(sides):
+        recurring = sorted({t for t in own if uses[t] > 1}, key=lambda t: (-uses[t], t))
+        known = np.array(recurring), np.array([least[tokens == t].min() for t in recurring])
+        for place, a in enumerate(sets[number]):
+            chosen, variants, is_asked = shape.prefixes(own, np.arange(7) == place, *known)
+            met = {n for token in chosen[is_asked] for n in holders[token].values()}
+            earlier = ((n, b) for n in range(number) for b in sets[n])
+            similar = [n for n, b in earlier if 5 * len(a & b) >= 3 * len(a | b)]
+            assert met.issuperset(similar[:1])
+        for token, variant in zip(chosen, variants, strict=True):
+            holders[token].setdefault(variant, number)
+
+
 def test_cuts_are_sound_and_nearly_complete(spark):
     draw = random.Random(10)
     passages = [prose(f"passage {size}", size) for size in (30, 55, 90, 300)]
@@ -163,6 +187,31 @@ def test_earlier_looser_variants_do_not_hide_a_source(spark, monkeypatch, tile_s
     assert all(found[close].removed[0].source_id == close - 1 for close in close_variants)
 
 
+@pytest.mark.parametrize("common_words, passes", [(35, 1), (60, 2)])
+def test_work_on_boilerplate_grows_with_the_texts(spark, monkeypatch, common_words, passes):
+    compared, search = [], substring_dedup._search
+
+    def counted(seated, shape):
+        compared.append(seated.count())
+        return search(seated, shape)
+
+    monkeypatch.setattr(substring_dedup, "_search", counted)
+    monkeypatch.setattr(substring_dedup, "TILE_SEGMENTS", 8)
+    monkeypatch.setattr(substring_dedup, "pass_count", lambda size, room: passes)
+    # Made-up boilerplate, shorter or longer than a passage, after one of three words.
+    common = filler("p", common_words)
+    sides = [(filler(f"a{n}", 20), filler(f"b{n}", 20)) for n in range(300)]
+    texts = [f"{a} lead{n % 3} {common} {b}" for n, (a, b) in enumerate(sides)]
+    cut = remove_repeated_passages(documents(spark, texts))
+
+    expected = list(texts)
+    if common_words >= 50:
+        expected[1:3] = [text.replace(common, "") for text in texts[1:3]]
+        expected[3:] = [f"{a}  {b}" for a, b in sides[3:]]
+    assert rows_of(cut, "doc_id", "text") == list(enumerate(expected))
+    assert sum(compared) <= 3 * len(texts)
+
+
 def test_several_passes_give_the_same_cuts_and_free_their_steps(spark, monkeypatch):
     steps, write_through = [], scratch._write_through
 
