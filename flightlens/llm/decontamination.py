@@ -38,6 +38,9 @@ _LEAKS = (
 )
 _COMMON_TERMS = 4_096
 _SCORES_AT_ONCE = 1 << 19
+_BAND_PASSAGES = 32
+# A bound on a score must allow for rounding in single precision.
+_ROUNDING = 1e-3
 # Fewer words than this line up by chance, whatever share of a short item they are.
 _CONVINCING_WORDS = 8
 
@@ -162,6 +165,37 @@ def _rarities(passages: Passages) -> np.ndarray:
     return passages.lengths / np.sqrt(passages.sizes, dtype=np.float32)
 
 
+@dataclass(frozen=True)
+class _Band:
+    """Passages of items, by which those of documents can be ruled out together.
+
+    No score exceeds the product of the two vectors' lengths, and most passages are too short in the
+    latent space to reach the threshold with most bands.
+    """
+
+    directions: np.ndarray
+    least_rarity: float
+    longest: float
+    longest_per_rarity: float
+
+    @classmethod
+    def of(cls, directions: np.ndarray, rarities: np.ndarray) -> _Band:
+        lengths = np.linalg.norm(directions, axis=0)
+        return cls(directions, rarities.min(), lengths.max(), (lengths / rarities).max())
+
+    def in_reach(
+        self, projected: np.ndarray, lengths: np.ndarray, rarities: np.ndarray, least: float
+    ) -> np.ndarray:
+        """Rows of ``projected``, among them all that score ``least`` or more within the band."""
+        least -= _ROUNDING
+        if least <= 0:
+            return np.arange(len(projected))
+        most = lengths * np.maximum(rarities * self.longest_per_rarity, self.longest)
+        rows = np.flatnonzero(most >= least)
+        best = (self.directions.T @ projected.take(rows, axis=0).T).max(axis=0)
+        return rows[best * np.maximum(rarities[rows] / self.least_rarity, 1) >= least]
+
+
 class _Search:
     """One block of the benchmark, ready to be looked for in batches of documents."""
 
@@ -184,10 +218,15 @@ class _Search:
         self._passages = Passages.of(words, space.idf)
         projected = space.project(self._passages)
         own_cosines = np.maximum(np.linalg.norm(projected, axis=1), 1e-6)
-        self._directions = np.ascontiguousarray(projected.T / own_cosines)
         # Within a longer passage, a copy's cosine falls with the root of its share of the words.
-        self._copy_cosines = (own_cosines * np.sqrt(self._passages.sizes)).astype(np.float32)
+        copy_cosines = (own_cosines * np.sqrt(self._passages.sizes)).astype(np.float32)
+        self._directions = np.ascontiguousarray(projected.T / own_cosines / copy_cosines)
         self._rarities = _rarities(self._passages)
+        alike = np.argsort(np.linalg.norm(self._directions, axis=0) / self._rarities)
+        self._bands = [
+            _Band.of(self._directions.take(band, axis=1), self._rarities[band])
+            for band in np.array_split(alike, -(-len(alike) // _BAND_PASSAGES))
+        ]
 
     def __call__(self, texts: pa.Array, doc_ids: pa.Array) -> Columns:
         words, limits = Words.of(texts), self._thresholds
@@ -210,19 +249,21 @@ class _Search:
         passages, own = Passages.of(words, self._space.idf), self._passages
         projected = self._space.project(passages)
         projected *= np.sqrt(passages.sizes, dtype=np.float32)[:, None]
-        directions, rarities = self._directions / self._copy_cosines, _rarities(passages)
+        rarities = _rarities(passages)
+        is_near = self._may_match(projected, rarities)
         lengths = np.array([(len(item.words), len(item.answer)) for item in self._items])
         step = _SCORES_AT_ONCE // len(own.rows) + 1
         for first in range(0, len(projected), step):
-            scores = (projected[first : first + step] @ directions).ravel()
+            near = first + np.flatnonzero(is_near[first : first + step])
+            scores = (projected[near] @ self._directions).ravel()
             # Words rarer than the item's dilute a cosine more than their number says, so TF-IDF
             # lengths set the scale. Word counts remain the floor, for rewording in common words.
-            dilution = (rarities[first : first + step, None] / self._rarities).ravel()
+            dilution = (rarities[near, None] / self._rarities).ravel()
             scores *= np.maximum(dilution, 1, out=dilution)
             hits = np.flatnonzero(scores >= self._thresholds.similarity)
             hits = hits[np.argsort(-scores[hits], kind="stable")]
             found, sought = np.divmod(hits, len(own.rows))
-            found += first
+            found = near[found]
 
             rows, (length, answer_length) = passages.rows[found], lengths[own.rows[sought]].T
             start = words.bounds[rows] + passages.offsets[found] - own.offsets[sought]
@@ -232,3 +273,11 @@ class _Search:
             end = np.minimum(np.maximum(end + slack, start + 1), words.bounds[rows + 1])
             columns = (rows, own.rows[sought], scores[hits], start, end)
             yield from zip(*(column.tolist() for column in columns), strict=True)
+
+    def _may_match(self, projected: np.ndarray, rarities: np.ndarray) -> np.ndarray:
+        """False only for passages that are not similar enough to any passage of any item."""
+        lengths = np.sqrt(np.einsum("pa,pa->p", projected, projected))
+        is_near = np.zeros(len(projected), bool)
+        for band in self._bands:
+            is_near[band.in_reach(projected, lengths, rarities, self._thresholds.similarity)] = True
+        return is_near

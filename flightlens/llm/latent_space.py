@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -19,7 +19,9 @@ TERM_BITS = 18
 
 _STRIDE = PASSAGE_WORDS // 2
 _OVERSAMPLING = 8
-_PASSAGES_AT_ONCE = 32
+# So many rows of a matrix can be gathered, or added to, within the processor's cache.
+_GATHERED_AT_ONCE = 512
+_ADDED_AT_ONCE = 128
 
 
 def word_terms(words: Words) -> np.ndarray:
@@ -38,8 +40,8 @@ class Passages:
     """Half-overlapping windows that cover each text, as TF-IDF vectors of unit length.
 
     A passage has ``sizes`` words from word ``offsets`` of text ``rows``. Its vector is the sum of
-    one weight per word, at that word's term; a term used n times gets ``sqrt(n)`` times its IDF.
-    ``lengths`` are the vectors' lengths before they were scaled to one.
+    one weight per word, at that word's term; a term used n times gets ``sqrt(n)`` times its IDF,
+    all at its first use. ``lengths`` are the vectors' lengths before they were scaled to one.
     """
 
     rows: np.ndarray
@@ -60,13 +62,21 @@ class Passages:
         padded = np.pad(word_terms(words), (0, PASSAGE_WORDS))
         windows = np.lib.stride_tricks.sliding_window_view(padded, PASSAGE_WORDS)
         terms = windows[words.bounds[rows] + offsets]
-        terms[np.arange(PASSAGE_WORDS) >= sizes[:, None]] = -1
+        short = np.flatnonzero(sizes < PASSAGE_WORDS)
+        terms[short] = np.where(np.arange(PASSAGE_WORDS) < sizes[short, None], terms[short], -1)
         terms.sort(axis=1)
-        uses = np.diff(run_bounds((2 * terms + (np.arange(len(rows)) & 1)[:, None]).ravel()))
-        damping = np.repeat(1 / np.sqrt(uses, dtype=np.float32), uses).reshape(terms.shape)
-        weights = idf[terms] * (terms >= 0)
+        weights = idf.take(terms)
+        weights[short] *= terms[short] >= 0
         lengths = np.sqrt(np.einsum("pw,pw->p", weights, weights))
-        return cls(rows, offsets, sizes, terms, weights * damping / lengths[:, None], lengths)
+        weights /= lengths[:, None]
+
+        is_repeated = terms.ravel()[:-1] == terms.ravel()[1:]
+        is_repeated[PASSAGE_WORDS - 1 :: PASSAGE_WORDS] = False
+        repeated, cells = np.flatnonzero(is_repeated), weights.ravel()
+        runs = run_bounds(repeated - np.arange(len(repeated)))
+        cells[repeated[runs[:-1]]] *= np.sqrt(np.diff(runs) + 1, dtype=np.float32)
+        cells[repeated + 1] = 0
+        return cls(rows, offsets, sizes, terms, cells.reshape(terms.shape), lengths)
 
 
 @dataclass(frozen=True)
@@ -85,7 +95,7 @@ class LatentSpace:
 
         ``texts`` has the columns ``text`` and ``weight``, the number of times that its passages
         count. As in Halko et al. (2011), a random basis is multiplied ``passes`` times by AᵀA and
-        orthonormalised; one more product gives the small matrix whose eigenvectors rotate it onto
+        orthonormalised; one more scan gives the small matrix whose eigenvectors rotate it onto
         the singular vectors. A itself stays distributed, and only the products are collected.
         """
         slots = np.full(len(idf), len(vocabulary), np.int32)
@@ -97,17 +107,12 @@ class LatentSpace:
         basis = np.random.default_rng(0).standard_normal((len(vocabulary), rank + _OVERSAMPLING))
         for _ in range(passes):
             basis = _orthonormal(spanned_by(basis)._gram_product(texts))
-        rotation = np.linalg.eigh(basis.T @ spanned_by(basis)._gram_product(texts))[1]
+        rotation = np.linalg.eigh(spanned_by(basis)._projected_gram(texts))[1]
         return spanned_by(basis @ rotation[:, ::-1][:, :rank])
 
     def project(self, passages: Passages) -> np.ndarray:
         """The passages' coordinates in the space."""
-        slots, weights = self.slots[passages.terms], passages.weights[:, None]
-        projected = np.empty((len(slots), 1, self.basis.shape[1]), np.float32)
-        for start in range(0, len(slots), _PASSAGES_AT_ONCE):
-            part = slice(start, start + _PASSAGES_AT_ONCE)
-            np.matmul(weights[part], self.basis.take(slots[part], axis=0), out=projected[part])
-        return projected[:, 0]
+        return _weighted_sums(self.basis, self.slots.take(passages.terms), passages.weights)
 
     def _add_product(self, total: np.ndarray, passages: Passages, counts: np.ndarray) -> None:
         """Add AᵀA times the basis to ``total``, for passages that count so many times each.
@@ -116,38 +121,77 @@ class LatentSpace:
         the same number of uses are summed in one stacked matrix product.
         """
         projected = self.project(passages)
-        projected *= counts.astype(np.float32)[:, None]
-        slots = self.slots[passages.terms].ravel().astype(np.min_scalar_type(len(total)))
-        uses = np.bincount(slots, minlength=len(total))[: len(total)]
-        starts = bounds_of(uses)
-        cells = np.argsort(slots, kind="stable")[: starts[-1]]
-        rows, weights = cells // PASSAGE_WORDS, passages.weights.take(cells)
+        weights = passages.weights * counts.astype(np.float32)[:, None]
+        slots = self.slots.take(passages.terms)
+        cells = np.flatnonzero((slots < len(total)) & (weights != 0))
+        slots = slots.take(cells)
+        uses = np.bincount(slots)
         used = np.argsort(uses)[np.count_nonzero(uses == 0) :]
+        places = np.empty(len(uses), np.min_scalar_type(len(used)))
+        places[used] = np.arange(len(used))
+        cells = cells.take(np.argsort(places.take(slots), kind="stable"))
+        rows, weights = cells // PASSAGE_WORDS, weights.take(cells)
+
+        sums, starts = np.empty((len(used), total.shape[1]), np.float32), bounds_of(uses[used])
         for first, stop in pairwise(run_bounds(uses[used]).tolist()):
-            terms = used[first:stop]
-            places = starts[terms, None] + np.arange(uses[terms[0]])
-            total[terms] += (weights[places][:, None] @ projected.take(rows[places], axis=0))[:, 0]
+            own, shape = slice(starts[first], starts[stop]), (stop - first, -1)
+            own_rows, own_weights = rows[own].reshape(shape), weights[own].reshape(shape)
+            sums[first:stop] = _weighted_sums(projected, own_rows, own_weights)
+        for first in range(0, len(used), _ADDED_AT_ONCE):
+            part = slice(first, first + _ADDED_AT_ONCE)
+            total[used[part]] += sums[part]
+
+    def _add_projected(self, total: np.ndarray, passages: Passages, counts: np.ndarray) -> None:
+        """Add the products of each two of the passages' coordinates to ``total``."""
+        projected = self.project(passages)
+        projected *= np.sqrt(counts).astype(np.float32)[:, None]
+        total += projected.T @ projected
 
     def _gram_product(self, texts: DataFrame) -> np.ndarray:
-        """AᵀA times the basis: each task multiplies its own passages, and Spark adds them up."""
+        """AᵀA times the basis, which has a row for each term."""
+        return self._sum_over_passages(texts, self._add_product, len(self.basis) - 1)
+
+    def _projected_gram(self, texts: DataFrame) -> np.ndarray:
+        """BᵀB, where B is A times the basis. Its size does not depend on the vocabulary."""
+        return self._sum_over_passages(texts, self._add_projected, self.basis.shape[1])
+
+    def _sum_over_passages(
+        self, texts: DataFrame, add: Callable[[np.ndarray, Passages, np.ndarray], None], height: int
+    ) -> np.ndarray:
+        """A matrix with a column per axis: each task sums its own passages, and Spark adds them up.
+
+        ``add`` is given a task's matrix, some passages and the number of times that each counts.
+        """
         axes = [f"axis_{number}" for number in range(self.basis.shape[1])]
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            product = np.zeros((len(self.basis) - 1, len(axes)))
+            product = np.zeros((height, len(axes)))
             for piece in (piece for batch in batches for piece in pieces(batch)):
                 passages = Passages.of(Words.of(piece["text"]), self.idf)
-                self._add_product(product, passages, piece["weight"].to_numpy()[passages.rows])
+                add(product, passages, piece["weight"].to_numpy()[passages.rows])
             touched = np.flatnonzero(product.any(axis=1))
             yield touched, *np.ascontiguousarray(product[touched].T)
 
         schema = ", ".join(["slot int", *(f"{axis} double" for axis in axes)])
         partial = map_batches(texts.select("text", "weight"), multiply, schema)
         summed = partial.groupBy("slot").sum(*axes).toArrow()
-        product = np.zeros((len(self.basis) - 1, len(axes)))
+        product = np.zeros((height, len(axes)))
         product[summed["slot"].to_numpy()] = np.column_stack(summed.columns[1:])
         return product
 
 
+def _weighted_sums(matrix: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each line of ``rows``, the sum of those rows of the matrix times their ``weights``."""
+    if rows.shape[1] == 1:
+        return matrix.take(rows[:, 0], axis=0) * weights
+    sums = np.empty((len(rows), 1, matrix.shape[1]), np.float32)
+    step = max(_GATHERED_AT_ONCE // rows.shape[1], 1)
+    for start in range(0, len(rows), step):
+        part = slice(start, start + step)
+        np.matmul(weights[part, None], matrix.take(rows[part], axis=0), out=sums[part])
+    return sums[:, 0]
+
+
 def _orthonormal(vectors: np.ndarray) -> np.ndarray:
     """An orthonormal basis of the columns' span, without directions that are only rounding."""
     strengths, rotation = np.linalg.eigh(vectors.T @ vectors)

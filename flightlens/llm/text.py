@@ -16,6 +16,7 @@ SHINGLE_WORDS = 5
 # The odd base of the polynomial hashes, and its inverse modulo 2 ** 64.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE_BASE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_FINE_BITS = 12
 
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,6 +46,26 @@ def _folded(character: str) -> int:
     return ord(character.lower()[0]) if is_word_character(character) else 0
 
 
+_FOLDED_BASIC_PLANE = map_characters(np.arange(1 << 16), _folded)
+
+
+def _fold(points: np.ndarray) -> np.ndarray:
+    """Word characters in lower case, and zero for all others."""
+    folded = _FOLDED_BASIC_PLANE.take(points, mode="clip")
+    beyond = np.flatnonzero(points >= len(_FOLDED_BASIC_PLANE))
+    folded[beyond] = map_characters(points[beyond], _folded)
+    return folded
+
+
+def _power_factors(base: np.uint64, last: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two short vectors whose outer product lists ``base ** (n + 1)`` for n up to ``last`` or more.
+
+    That is much faster than a running product, in which each step waits for the one before.
+    """
+    fine = np.cumprod(np.full(1 << _FINE_BITS, base))
+    return fine[-1] ** np.arange((last >> _FINE_BITS) + 1, dtype=np.uint64), fine
+
+
 @dataclass(frozen=True)
 class Words:
     """The runs of word characters in a batch of texts, without regard to case.
@@ -66,13 +87,13 @@ class Words:
 
     @classmethod
     def of_points(cls, points: np.ndarray, text_bounds: np.ndarray) -> Words:
-        folded = map_characters(points, _folded)
+        folded = _fold(points)
         edges = np.flatnonzero(np.diff(folded != 0, prepend=False))
         starts, ends = edges[::2], edges[1::2]
-        sums = np.full(len(points) + 1, _INVERSE_BASE)
-        rewinds = np.cumprod(sums, out=sums)[starts]
-        sums.fill(_BASE)
-        np.cumprod(sums, out=sums)[1:] *= folded
+        coarse, fine = _power_factors(_INVERSE_BASE, len(points))
+        rewinds = coarse.take(starts >> _FINE_BITS) * fine.take(starts & (len(fine) - 1))
+        sums = np.outer(*_power_factors(_BASE, len(points))).ravel()[: len(points) + 1]
+        sums[1:] *= folded
         bounds = np.searchsorted(starts, text_bounds)
         return cls(starts, ends, bounds, text_bounds[:-1], np.cumsum(sums, out=sums), rewinds)
 

@@ -7,8 +7,15 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-
-from flightlens.llm.decontamination import common_subsequence_length, find_leaks
+from pyspark.sql import Row
+
+from flightlens.llm import latent_space
+from flightlens.llm.decontamination import (
+    Thresholds,
+    _Search,
+    common_subsequence_length,
+    find_leaks,
+)
 from flightlens.llm.latent_space import TERM_BITS, LatentSpace, Passages, count_terms, word_terms
 from flightlens.llm.text import Words
 from flightlens.llm.training import inverse_document_frequencies
@@ -59,6 +66,64 @@ def test_the_space_has_the_leading_singular_values(spark):
     assert np.linalg.norm(space.project(passages), axis=0) == pytest.approx(exact, rel=1e-3)
 
 
+def test_only_one_scan_of_a_fit_shuffles_a_row_per_term(spark, monkeypatch):
+    heights, map_batches = [], latent_space.map_batches
+
+    def noted(*arguments):
+        partial = map_batches(*arguments)
+        heights.append(partial.select("slot").distinct().count())
+        return partial
+
+    monkeypatch.setattr(latent_space, "map_batches", noted)
+    texts, counts = [prose(number, 100) for number in range(60)], np.arange(60) % 4 / 2
+    corpus = table(spark, zip(texts, counts), text=pa.string(), weight=pa.float64())
+    words, idf = Words.of(pa.array(texts)), np.ones(1 << TERM_BITS, np.float32)
+    space = LatentSpace.fit(corpus, idf, np.unique(word_terms(words)), rank=4)
+    assert len(heights) == 2 and heights[0] > 1_000 and heights[1] <= 12
+
+    passages = Passages.of(words, idf)
+    projected = space.project(passages)
+    products = projected.T * counts[passages.rows] @ projected
+    assert products == pytest.approx(np.diag(np.sort(products.diagonal())[::-1]), abs=1e-3)
+
+
+def test_a_repeated_term_has_one_damped_weight_in_each_passage():
+    texts = ["a a a b", "a", "a " * 40, None, "b b a a c", prose("long", 90)]
+    words = Words.of(pa.array(texts))
+    idf = np.random.default_rng(14).uniform(1, 9, 1 << TERM_BITS).astype(np.float32)
+    passages = Passages.of(words, idf)
+    starts = words.bounds[passages.rows] + passages.offsets
+    for number, (start, size) in enumerate(zip(starts, passages.sizes)):
+        terms, uses = np.unique(word_terms(words)[start : start + size], return_counts=True)
+        expected, filled = np.sqrt(uses) * idf[terms], passages.weights[number] != 0
+        assert passages.terms[number, filled].tolist() == terms.tolist()
+        length = np.linalg.norm(expected)
+        assert passages.lengths[number] == pytest.approx(length)
+        assert passages.weights[number, filled] == pytest.approx(expected / length)
+
+
+@pytest.mark.parametrize("similarity", [-0.1, 0.1, 0.4, 0.9])
+def test_ruling_passages_out_early_loses_no_candidate(similarity, monkeypatch):
+    draw, vocabulary = random.Random(15), [f"w{number}" for number in range(3_000)]
+    items = [" ".join(draw.sample(vocabulary, draw.choice([6, 20, 70]))) for _ in range(60)]
+    texts = [" ".join(draw.sample(vocabulary, draw.choice([3, 900]))) for _ in range(60)]
+    texts = [f"{text} {edited(item, draw.randrange(2, 6))}" for text, item in zip(texts, items)]
+    idf = np.random.default_rng(15).uniform(1, 9, 1 << TERM_BITS).astype(np.float32)
+    terms = np.unique(word_terms(Words.of(pa.array(items))))
+    slots = np.full(len(idf), len(terms))
+    slots[terms] = np.arange(len(terms))
+    space = LatentSpace(idf, slots, np.eye(len(terms) + 1, len(terms), dtype=np.float32))
+    rows = [Row(item_id=number, text=item, answer=None) for number, item in enumerate(items)]
+    search, words = _Search(rows, space, Thresholds(similarity)), Words.of(pa.array(texts))
+
+    def candidates():
+        return sorted((row, item, *span) for row, item, _, *span in search._candidates(words))
+
+    found = candidates()
+    monkeypatch.setattr(search, "_may_match", lambda projected, _: np.ones(len(projected), bool))
+    assert found and found == candidates()
+
+
 def test_the_space_is_fitted_on_every_document(spark, monkeypatch):
     fitted_on, fit = [], LatentSpace.fit
 
