dedup_raw_rows: shuffle each record once instead of twice

Symptom: Counting the copies among 1.03 million records (29 MB) wrote and read 314 MB of shuffle.
Evidence: The distinct count of files sent all 34 text columns through two exchanges, of 154 and 159 MB, and the first merged only 1% of the rows.
Fix: Shuffle once and read both counts off one sort. A scan of five key columns first finds very frequent keys, which are still aggregated so that they overload no task.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 452 -> 481 s, shuffle 3.50 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.31 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 638 -> 252 MB; at 6 GB of input CPU 2364 -> 1794 s, shuffle 20.60 -> 9.88 GB, spill 7.82 -> 0.00 GB, read 1.61 -> 1.88 GB, longest task 52 -> 20 s, peak JVM execution memory of a task 885 -> 210 MB; with hot keys, at 1 GB of input CPU 459 -> 487 s, shuffle 3.52 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.31 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 638 -> 252 MB.

@@ -8,17 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.text_values import canonical_number, inexact_numbers, whole_number
 from flightlens.operators.columns import convert_text, null_where
+from flightlens.operators.distribution import crowded_keys
 from flightlens.schemas import (
     ACTUALS,
     EXTRA_COLUMNS,
     EXTRA_NUMBERS,
     FACT,
     FACT_COLUMNS,
+    SCHEDULED_FLIGHT,
     TRAFFIC_MEASURES,
 )
 
@@ -92,6 +94,35 @@ def convert_traffic(downloaded: DataFrame) -> DataFrame:
 
 def count_copies(raw: DataFrame, columns: Sequence[str], file: str = "source_file") -> DataFrame:
     """Each distinct combination of ``columns`` with its number of ``copies`` and of ``files``."""
-    return raw.groupBy(*columns).agg(
-        F.count("*").alias("copies"), F.count_distinct(file).alias("files")
+    return count_variants(raw, columns, file).withColumnRenamed("variants", "files")
+
+
+def count_variants(records: DataFrame, columns: Sequence[str], variant: str) -> DataFrame:
+    """Each distinct combination of ``columns`` with its number of ``copies`` and of ``variants``.
+
+    Variants are the different non-null values of the column ``variant``. An aggregation shuffles
+    every distinct record twice to count them, where a sort needs one shuffle. Only crowded keys are
+    therefore aggregated, which merges their repeats in each task and spreads their variants.
+    """
+    crowded = crowded_keys(records, [c for c in SCHEDULED_FLIGHT if c in columns] or columns)
+    if crowded is None:
+        return _count_by_sorting(records, columns, variant)
+    aggregated = (
+        records.where(crowded)
+        .groupBy(*columns)
+        .agg(F.count("*").alias("copies"), F.count_distinct(variant).alias("variants"))
+    )
+    return _count_by_sorting(records.where(~crowded), columns, variant).unionByName(aggregated)
+
+
+def _count_by_sorting(records: DataFrame, columns: Sequence[str], variant: str) -> DataFrame:
+    """Read both counts off each group's last row: its number, and its rank among the variants."""
+    group = Window.partitionBy(*columns).orderBy(F.asc_nulls_first(variant))
+    null_variants = F.first(variant).over(group).isNull().cast("bigint")
+    counted = records.select(
+        *columns,
+        F.row_number().over(group).cast("bigint").alias("copies"),
+        (F.dense_rank().over(group) - null_variants).alias("variants"),
+        F.lead(F.lit(False), default=True).over(group).alias("_is_last"),
     )
+    return counted.where("_is_last").drop("_is_last")

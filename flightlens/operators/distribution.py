@@ -21,6 +21,10 @@ _OPEN_COST_BYTES = 64 << 10
 _WORTH_PACKING_BYTES = 16 << 20
 _ROWS_PACKED_TOGETHER = 100_000
 
+# Keys are counted in hash slots. A slot is crowded beyond this part of a task's even share of rows.
+_SLOTS_PER_TASK = 16
+_CROWDED_SHARE = 0.25
+
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Prepare the lookup side of a join: measure it, and broadcast it only if it is small.
@@ -67,6 +71,20 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(core_count(scan)) if leaves_cores_idle(scan) else scan
 
 
+def crowded_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A condition that is true for every key frequent enough to overload its task in a shuffle.
+
+    It also holds for the keys that share a hash slot with one, and is None if there is no such key.
+    This scans the key columns at once; only a few counts per shuffle partition leave the tasks.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slot = F.pmod(F.xxhash64(*key), tasks * _SLOTS_PER_TASK)
+    sizes = dict(rows.groupBy(slot).count().collect())
+    limit = _CROWDED_SHARE * sum(sizes.values()) / tasks
+    crowded = sorted(number for number, size in sizes.items() if size > limit)
+    return slot.isin(crowded) if crowded else None
+
+
 def task_count(work: DataFrame, rows: int, size_bytes: int) -> int:
     """How many tasks to use for so many rows of ``work`` that stand for so many bytes in all."""
     cost = size_bytes + rows * _OPEN_COST_BYTES

@@ -5,7 +5,8 @@ import pytest
 from flightlens.analytics import profiles
 from flightlens.analytics.queries import avg_delay_by_distance, sort_by_distance
 from flightlens.operators import columns
-from flightlens.operators.cleaning import clean_records, discarded_values
+from flightlens.operators.cleaning import clean_records, count_copies, discarded_values
+from flightlens.schemas import RAW_COLUMNS
 from tests.support import extracts, flight, flights, record, rows_of
 
 FIELDS = ("flight_number_marketing_airline", "operating_airline", "deptime", "wheelsoff")
@@ -58,6 +59,28 @@ def test_repeats_are_found_per_file_and_before_truncation(spark):
     assert rows_of(clean_records(raw), "source_file", "airtime") == expected
 
 
+@pytest.mark.parametrize("repeats", [1, 100])
+def test_copies_compare_as_text_and_an_unknown_file_is_not_counted(spark, repeats):
+    others = [record(crsdeptime=clock, remarks="other") for clock in range(400)]
+    files = ["a.csv", "a.csv", "b.csv", None] * repeats
+    blank = dict.fromkeys(RAW_COLUMNS)
+    raw = extracts(
+        spark,
+        *others,
+        *(record(airtime="12.0", source_file=name) for name in files),
+        record(airtime="12.00"),
+        record(airtime="12.0", remarks=""),
+        *[record(**blank, source_file=None)] * 2,
+    )
+    assert rows_of(count_copies(raw, RAW_COLUMNS), "remarks", "airtime", "copies", "files") == [
+        (None, None, 2, 0),
+        (None, "12.0", 4 * repeats, 2),
+        (None, "12.00", 1, 1),
+        ("", "12.0", 1, 1),
+        *[("other", "100", 1, 1)] * 400,
+    ]
+
+
 @pytest.mark.parametrize("query", [avg_delay_by_distance, sort_by_distance])
 def test_distances_arrive_in_order_with_null_last(spark, awkward_dir, query):
     *known, last = (row.distance for row in query(spark, awkward_dir).collect())

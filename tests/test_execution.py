@@ -10,14 +10,14 @@ from flightlens import scratch
 from flightlens.analytics import queries as analytics
 from flightlens.folders import Folder
 from flightlens.operators import dimensions, distribution
-from flightlens.operators.cleaning import clean_records
+from flightlens.operators.cleaning import clean_records, count_copies
 from flightlens.operators.ordering import with_running_total
 from flightlens.plans.duckdb_sql import WIDE_FLIGHTS
 from flightlens.plans.fact_table import parquet_facts
-from flightlens.schemas import CAUSES, PRIMARY_KEYS
+from flightlens.schemas import CAUSES, PRIMARY_KEYS, RAW_COLUMNS
 from flightlens.sinks.merging import rows_not_in
 from flightlens.sources.tables import read_flights, read_table
-from tests.support import assert_same_rows, flight, flights, run_sql, values_of
+from tests.support import assert_same_rows, extracts, flight, flights, record, run_sql, values_of
 
 
 @pytest.fixture
@@ -47,6 +47,27 @@ def test_cleaning_shuffles_once_and_stays_in_the_jvm(spark, sample_dir, plan_of)
     assert "Python" not in plan and "remarks" not in plan
 
 
+def test_copies_are_counted_with_one_shuffle(spark, sample_dir, plan_of):
+    plan = plan_of(count_copies(read_table(spark, sample_dir, "flight_extracts"), RAW_COLUMNS))
+    assert count_nodes(plan, "Exchange") == 1 and count_nodes(plan, "Scan") == 1
+
+
+def test_a_much_repeated_record_is_merged_before_the_shuffle(spark, plan_of):
+    raw = extracts(spark, *(record(crsdeptime=min(clock, 400)) for clock in range(500)))
+    plan = plan_of(count_copies(raw, RAW_COLUMNS))
+    assert "partial_count" in plan and count_nodes(plan, "Window") == 1
+
+
+@pytest.mark.parametrize("frequent", ["-1", "NULL"])
+def test_crowded_keys_are_told_from_the_rest(spark, frequent):
+    rows = spark.range(5000).selectExpr("id", f"if(id < 1000, {frequent}, id) AS key")
+    crowded = distribution.crowded_keys(rows, ["key"])
+    assert rows.where(crowded).where("id < 1000").count() == 1000
+    assert rows.where(~crowded).count() > 3800
+    assert distribution.crowded_keys(rows, ["id"]) is None
+    assert distribution.crowded_keys(rows.limit(0), ["key"]) is None
+
+
 def test_top_routes_are_cut_down_before_the_shuffle(spark, sample_dir, plan_of):
     assert count_nodes(plan_of(analytics.worst_routes(spark, sample_dir)), "WindowGroupLimit") == 2
 
