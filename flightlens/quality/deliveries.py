load_reconciliation: find both kinds of repeat in one shuffle

Symptom: Accounting for 1.03 million records (29 MB) wrote and read 213 MB of shuffle to return 97 rows.
Evidence: Records were shuffled by all their values (133 MB), and 1.01 million of them again by their fact values (80 MB).
Fix: Shuffle once by file and fact values, and count each flight's copies and variants in one sort. Very frequent flights, found by a scan of five key columns, are still aggregated.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 535 -> 459 s, shuffle 2.29 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.31 GB, longest task 35 -> 22 s, peak JVM execution memory of a task 503 -> 252 MB; at 6 GB of input CPU 2290 -> 1843 s, shuffle 13.59 -> 8.52 GB, spill 6.46 -> 0.00 GB, read 1.61 -> 1.88 GB, longest task 77 -> 48 s, peak JVM execution memory of a task 885 -> 210 MB; with hot keys, at 1 GB of input CPU 503 -> 498 s, shuffle 2.29 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.31 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 503 -> 252 MB.

@@ -22,14 +22,11 @@ _FILES_PER_PORTION = 64
 
 def reconcile(raw: DataFrame) -> DataFrame:
     """Per file: records dropped as repeats of either kind, loaded, cancelled, and blanked."""
-    flight = ["source_file", *cleaning.LOST_DETAIL, *FACT_COLUMNS]
-    records = cleaning.comparable_records(raw, ["source_file", *cleaning.discarded_values()])
-    loaded = (
-        records.groupBy(*records.columns)
-        .agg(F.count("*").alias("copies"))
-        .groupBy(*flight)
-        .agg(F.sum("copies").alias("copies"), F.count("*").alias("variants"))
-    )
+    # File names are long and much alike, so a sort had better compare them last.
+    flight = [*FACT_COLUMNS, *cleaning.LOST_DETAIL, "source_file"]
+    discarded = F.struct(*cleaning.discarded_values()).alias("discarded")
+    records = cleaning.comparable_records(raw, ["source_file", discarded])
+    loaded = cleaning.count_variants(records, flight, "discarded")
     had_actuals = F.coalesce(*ACTUALS).isNotNull()
     return loaded.groupBy("source_file").agg(
         F.sum("copies").alias("raw_rows"),

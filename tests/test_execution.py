@@ -14,6 +14,7 @@ from flightlens.operators.cleaning import clean_records, count_copies
 from flightlens.operators.ordering import with_running_total
 from flightlens.plans.duckdb_sql import WIDE_FLIGHTS
 from flightlens.plans.fact_table import parquet_facts
+from flightlens.quality.deliveries import reconcile
 from flightlens.schemas import CAUSES, PRIMARY_KEYS, RAW_COLUMNS
 from flightlens.sinks.merging import rows_not_in
 from flightlens.sources.tables import read_flights, read_table
@@ -52,6 +53,12 @@ def test_copies_are_counted_with_one_shuffle(spark, sample_dir, plan_of):
     assert count_nodes(plan, "Exchange") == 1 and count_nodes(plan, "Scan") == 1
 
 
+def test_reconciling_shuffles_the_records_once_and_then_only_totals(spark, sample_dir, plan_of):
+    plan = plan_of(reconcile(read_table(spark, sample_dir, "flight_extracts")))
+    assert count_nodes(plan, "Exchange") == 2 and count_nodes(plan, "Scan") == 1
+    assert re.search(r"hashpartitioning\(source_file#\d+, \d+\)", plan)
+
+
 def test_a_much_repeated_record_is_merged_before_the_shuffle(spark, plan_of):
     raw = extracts(spark, *(record(crsdeptime=min(clock, 400)) for clock in range(500)))
     plan = plan_of(count_copies(raw, RAW_COLUMNS))

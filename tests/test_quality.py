@@ -2,7 +2,10 @@
 
 import itertools
 
-from flightlens.quality.deliveries import file_overlaps
+import pytest
+
+from flightlens.quality.deliveries import file_overlaps, reconcile
+from flightlens.schemas import RAW_COLUMNS
 from tests.support import extracts, record, rows_of
 
 
@@ -11,3 +14,23 @@ def test_a_flight_in_many_files_counts_once_for_each_pair(spark):
     raw = extracts(spark, *(record(source_file=name) for name in names * 2))
     expected = [(*pair, 1, 1, 1, 1.0) for pair in itertools.combinations(names, 2)]
     assert rows_of(file_overlaps(raw)) == expected
+
+
+@pytest.mark.parametrize("variants", [2, 100])
+def test_every_record_is_accounted_for_however_often_a_flight_repeats(spark, variants):
+    others = [record(crsdeptime=clock, source_file="b.csv") for clock in range(400)]
+    numbers = [spelling for n in range(variants) for spelling in (f"{n}", f"{n}.0")]
+    blank = dict.fromkeys([*RAW_COLUMNS, "source_file"])
+    raw = extracts(
+        spark,
+        *others,
+        *(record(cancelled=1, flight_number_marketing_airline=number) for number in numbers),
+        *(record(airtime=text) for text in ("12.2", "12.7")),
+        *(record(**blank | {"remarks": text}) for text in (None, None, "")),
+        record(**blank | {"cancelled": 1}),
+    )
+    assert rows_of(reconcile(raw)) == [
+        (None, 4, 1, 1, 2, 1, 0),
+        ("a.csv", 2 * variants + 2, variants, variants - 1, 3, 1, 1),
+        ("b.csv", 400, 0, 0, 400, 0, 0),
+    ]
