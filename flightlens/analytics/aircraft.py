late_aircraft_chains: trace legs in two narrower shuffles

Symptom: Tracing delays through 1.03 million records (29 MB) wrote and read 155 MB of shuffle.
Evidence: Three exchanges moved 66, 68 and 21 MB. The first two carried file name, line and delivery time twice, plus unused columns; the third only regrouped legs by aircraft and day.
Fix: Pick the latest record by rank, so rows travel flat and pruned, and pick and chain legs in one partitioning by aircraft and day. Crowded days are cut down first, and legs in no chain are dropped before summing.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 395 -> 355 s, shuffle 1.67 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.13 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 570 -> 235 MB; at 6 GB of input CPU 1474 -> 1086 s, shuffle 10.61 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.77 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 940 -> 570 MB; with hot keys, at 1 GB of input CPU 410 -> 333 s, shuffle 1.68 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.13 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 570 -> 235 MB.

@@ -9,6 +9,7 @@ from flightlens.functions.clocks import minutes_between
 from flightlens.functions.delays import total_delay
 from flightlens.operators.columns import keep_all_filled
 from flightlens.operators.corrections import IDENTITY, RECENCY, current_flights, flight_versions
+from flightlens.operators.distribution import crowded_keys, shuffle_partitions
 from flightlens.operators.ordering import latest_per_key
 
 AIRCRAFT_DAY = ("tail_number", "flightdate")
@@ -21,14 +22,23 @@ _LONGEST_OVERLAP_MINUTES = 360
 def legs(raw: DataFrame) -> DataFrame:
     """The current flights, with at most one per aircraft, date and scheduled departure.
 
-    An aircraft's day thus has no more legs than a clock has readings, whatever was delivered.
+    An aircraft's day thus has no more legs than a clock has readings, whatever was delivered. Its
+    legs lie together in flying order, so a window over the day needs no further shuffle or sort.
     """
     versions = (
         flight_versions(raw, ["tail_number"])
         .withColumn("delay", total_delay())
         .select(*IDENTITY, *RECENCY, "tail_number", "crsdeptime", "lateaircraftdelay", *_ARRIVAL)
     )
-    return latest_per_key(keep_all_filled(current_flights(versions), LEG), LEG, RECENCY)
+    flights = keep_all_filled(current_flights(versions), LEG)
+    crowded = crowded_keys(keep_all_filled(versions, AIRCRAFT_DAY), AIRCRAFT_DAY)
+    if crowded is not None:
+        # Such days, as of a placeholder tail number, are cut down before they meet in one task.
+        thinned = latest_per_key(flights.where(crowded), LEG, RECENCY)
+        flights = flights.where(~crowded).unionByName(thinned)
+    # Without a count, Spark merges these well-compressed partitions into fewer and larger sorts.
+    by_day = flights.repartition(shuffle_partitions(flights), *AIRCRAFT_DAY)
+    return latest_per_key(by_day, LEG, RECENCY)
 
 
 def knock_on_chains(raw: DataFrame) -> DataFrame:
@@ -45,6 +55,8 @@ def knock_on_chains(raw: DataFrame) -> DataFrame:
         legs(raw)
         .withColumn("is_root", ~follows_on.eqNullSafe(True))
         .withColumn("root_time", F.max(F.when(is_root, F.col("crsdeptime"))).over(day))
+        .withColumn("is_followed", ~F.lead(is_root, default=True).over(day))
+        .where(~is_root | F.col("is_followed"))
         .groupBy(*AIRCRAFT_DAY, F.col("root_time").alias("crsdeptime"))
         .agg(
             F.max(F.when(is_root, F.col("originairportid"))).alias("originairportid"),
@@ -52,7 +64,6 @@ def knock_on_chains(raw: DataFrame) -> DataFrame:
             F.count_if(~is_root).cast("int").alias("knock_on_legs"),
             F.sum(F.when(~is_root, F.col("lateaircraftdelay"))).alias("knock_on_minutes"),
         )
-        .where("knock_on_legs > 0")
     )
 
 

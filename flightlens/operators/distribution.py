@@ -61,6 +61,11 @@ def core_count(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Over how many tasks the table's session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a scan has tasks for at most half of the cores."""
     return 2 * scan.rdd.getNumPartitions() <= core_count(scan)
@@ -77,7 +82,7 @@ def crowded_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     It also holds for the keys that share a hash slot with one, and is None if there is no such key.
     This scans the key columns at once; only a few counts per shuffle partition leave the tasks.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows)
     slot = F.pmod(F.xxhash64(*key), tasks * _SLOTS_PER_TASK)
     sizes = dict(rows.groupBy(slot).count().collect())
     limit = _CROWDED_SHARE * sum(sizes.values()) / tasks

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlens.functions.text_values import quoted
 from flightlens.operators.distribution import join_null_safe
 from flightlens.scratch import checkpoint
 
@@ -20,14 +19,11 @@ def latest_per_key(
     """The whole row with the greatest ``recency`` values for each key.
 
     Each task passes on only its own best row per key, so a key may have any number of versions.
+    Columns that no later step uses are not shuffled.
     """
-    values = ", ".join(quoted(name) for name in rows.columns if name not in key)
-    best = F.max_by(F.expr(f"struct({values})"), F.struct(*recency))
-    return (
-        rows.groupBy(*key)
-        .agg(best.alias("_best"))
-        .selectExpr(*(quoted(c) if c in key else f"_best.{quoted(c)}" for c in rows.columns))
-    )
+    latest_first = Window.partitionBy(*key).orderBy(*map(F.desc_nulls_last, recency))
+    ranked = rows.withColumn("_place", F.row_number().over(latest_first))
+    return ranked.where("_place = 1").drop("_place")
 
 
 def top_per_group(

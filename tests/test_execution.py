@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flightlens import scratch
 from flightlens.analytics import queries as analytics
+from flightlens.analytics.aircraft import knock_on_chains
 from flightlens.folders import Folder
 from flightlens.operators import dimensions, distribution
 from flightlens.operators.cleaning import clean_records, count_copies
@@ -75,6 +76,19 @@ def test_crowded_keys_are_told_from_the_rest(spark, frequent):
     assert distribution.crowded_keys(rows.limit(0), ["key"]) is None
 
 
+def test_chains_take_two_shuffles_of_only_the_columns_they_use(spark, sample_dir, plan_of):
+    plan = plan_of(knock_on_chains(read_table(spark, sample_dir, "flight_extracts")))
+    assert count_nodes(plan, "Exchange") == 2 and count_nodes(plan, "Sort") == 3
+    assert "crsarrtime" not in plan
+
+
+def test_a_crowded_aircraft_day_is_cut_down_before_the_shuffle(spark, plan_of):
+    tails = (f"N{min(number, 400)}" for number in range(500))
+    plan = plan_of(knock_on_chains(extracts(spark, *(record(tail_number=t) for t in tails))))
+    assert re.search(r"Arguments: \[flightdate.*, 1, Partial", plan)
+    assert re.search(r"Arguments: \[tail_number.*, 1, Partial", plan)
+
+
 def test_top_routes_are_cut_down_before_the_shuffle(spark, sample_dir, plan_of):
     assert count_nodes(plan_of(analytics.worst_routes(spark, sample_dir)), "WindowGroupLimit") == 2
 
