load_reconciliation: merge repeats first in files full of them

Symptom: Where most records repeat within their file, the single shuffle moved more data and took more memory than aggregating.
Evidence: The sort takes every row unmerged (1,028,494 in and out), and evenly spread repeats make no key stand out as frequent.
Fix: The key scan also estimates rows per flight and file, and above 1.25 all records are aggregated, in dedup_raw_rows too. Counts are exact either way.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 535 -> 459 s, shuffle 2.29 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.31 GB, longest task 35 -> 22 s, peak JVM execution memory of a task 503 -> 252 MB; at 6 GB of input CPU 2290 -> 1843 s, shuffle 13.59 -> 8.52 GB, spill 6.46 -> 0.00 GB, read 1.61 -> 1.88 GB, longest task 77 -> 48 s, peak JVM execution memory of a task 885 -> 210 MB; with hot keys, at 1 GB of input CPU 503 -> 498 s, shuffle 2.29 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.31 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 503 -> 252 MB.

@@ -102,9 +102,12 @@ def count_variants(records: DataFrame, columns: Sequence[str], variant: str) ->
 
     Variants are the different non-null values of the column ``variant``. An aggregation shuffles
     every distinct record twice to count them, where a sort needs one shuffle. Only crowded keys are
-    therefore aggregated, which merges their repeats in each task and spreads their variants.
+    therefore aggregated, which merges their repeats in each task and spreads their variants. So are
+    all records if the files are full of repeats. The counts are exact either way.
     """
-    crowded = crowded_keys(records, [c for c in SCHEDULED_FLIGHT if c in columns] or columns)
+    key = [name for name in SCHEDULED_FLIGHT if name in columns] or columns
+    key_in_file = [name for name in records.columns if name in (*key, "source_file")]
+    crowded = crowded_keys(records, key, record=key_in_file)
     if crowded is None:
         return _count_by_sorting(records, columns, variant)
     aggregated = (

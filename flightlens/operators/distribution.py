@@ -25,6 +25,9 @@ _ROWS_PACKED_TOGETHER = 100_000
 _SLOTS_PER_TASK = 16
 _CROWDED_SHARE = 0.25
 
+# With more rows than this per different record, repeats are worth merging before any shuffle.
+_WORTH_MERGING_COPIES = 1.25
+
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Prepare the lookup side of a join: measure it, and broadcast it only if it is small.
@@ -76,17 +79,21 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(core_count(scan)) if leaves_cores_idle(scan) else scan
 
 
-def crowded_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
+def crowded_keys(rows: DataFrame, key: Sequence[str], record: Sequence[str] = ()) -> Column | None:
     """A condition that is true for every key frequent enough to overload its task in a shuffle.
 
     It also holds for the keys that share a hash slot with one, and is None if there is no such key.
-    This scans the key columns at once; only a few counts per shuffle partition leave the tasks.
+    If many rows repeat in the ``record`` columns, however evenly, it holds for all keys.
+    This scans the named columns at once; only a few counts per shuffle partition leave the tasks.
     """
     tasks = shuffle_partitions(rows)
     slot = F.pmod(F.xxhash64(*key), tasks * _SLOTS_PER_TASK)
-    sizes = dict(rows.groupBy(slot).count().collect())
-    limit = _CROWDED_SHARE * sum(sizes.values()) / tasks
-    crowded = sorted(number for number, size in sizes.items() if size > limit)
+    distinct = F.approx_count_distinct(F.xxhash64(*record), rsd=0.2) if record else F.count("*")
+    slots = rows.groupBy(slot).agg(F.count("*"), distinct).collect()
+    total = sum(size for _, size, _ in slots)
+    if total > _WORTH_MERGING_COPIES * sum(records for _, _, records in slots):
+        return F.lit(True)
+    crowded = sorted(number for number, size, _ in slots if size > _CROWDED_SHARE * total / tasks)
     return slot.isin(crowded) if crowded else None
 
 

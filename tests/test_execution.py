@@ -66,6 +66,13 @@ def test_a_much_repeated_record_is_merged_before_the_shuffle(spark, plan_of):
     assert "partial_count" in plan and count_nodes(plan, "Window") == 1
 
 
+def test_files_full_of_repeats_are_merged_before_the_shuffle(spark, plan_of):
+    raw = extracts(spark, *(record(crsdeptime=line // 2) for line in range(800)))
+    accounts, copies = reconcile(raw), count_copies(raw, RAW_COLUMNS)
+    assert "Window" not in plan_of(accounts) + plan_of(copies)
+    assert values_of(accounts, "raw_repeats") == [400] and values_of(copies, "copies") == [2] * 400
+
+
 @pytest.mark.parametrize("frequent", ["-1", "NULL"])
 def test_crowded_keys_are_told_from_the_rest(spark, frequent):
     rows = spark.range(5000).selectExpr("id", f"if(id < 1000, {frequent}, id) AS key")
