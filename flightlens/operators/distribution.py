dedup_raw_rows: keep the single shuffle beside a frequent record

Symptom: One record holding a fifth of the rows sent all other records through two shuffles again, in load_reconciliation too.
Evidence: Its copies alone lifted the estimate of repeats over the limit, though they are merged separately anyway.
Fix: Estimate repeats only over the rows that would be sorted, leaving frequent keys out.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 452 -> 481 s, shuffle 3.50 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.31 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 638 -> 252 MB; at 6 GB of input CPU 2364 -> 1794 s, shuffle 20.60 -> 9.88 GB, spill 7.82 -> 0.00 GB, read 1.61 -> 1.88 GB, longest task 52 -> 20 s, peak JVM execution memory of a task 885 -> 210 MB; with hot keys, at 1 GB of input CPU 459 -> 487 s, shuffle 3.52 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.31 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 638 -> 252 MB.

@@ -83,17 +83,19 @@ def crowded_keys(rows: DataFrame, key: Sequence[str], record: Sequence[str] = ()
     """A condition that is true for every key frequent enough to overload its task in a shuffle.
 
     It also holds for the keys that share a hash slot with one, and is None if there is no such key.
-    If many rows repeat in the ``record`` columns, however evenly, it holds for all keys.
+    If many of the other rows repeat in the ``record`` columns, however evenly, it holds for all keys.
     This scans the named columns at once; only a few counts per shuffle partition leave the tasks.
     """
     tasks = shuffle_partitions(rows)
     slot = F.pmod(F.xxhash64(*key), tasks * _SLOTS_PER_TASK)
     distinct = F.approx_count_distinct(F.xxhash64(*record), rsd=0.2) if record else F.count("*")
     slots = rows.groupBy(slot).agg(F.count("*"), distinct).collect()
-    total = sum(size for _, size, _ in slots)
-    if total > _WORTH_MERGING_COPIES * sum(records for _, _, records in slots):
+    limit = _CROWDED_SHARE * sum(size for _, size, _ in slots) / tasks
+    other_rows = sum(size for _, size, _ in slots if size <= limit)
+    other_records = sum(records for _, size, records in slots if size <= limit)
+    if other_rows > _WORTH_MERGING_COPIES * other_records:
         return F.lit(True)
-    crowded = sorted(number for number, size, _ in slots if size > _CROWDED_SHARE * total / tasks)
+    crowded = sorted(number for number, size, _ in slots if size > limit)
     return slot.isin(crowded) if crowded else None
 
 

@@ -60,8 +60,9 @@ def test_reconciling_shuffles_the_records_once_and_then_only_totals(spark, sampl
     assert re.search(r"hashpartitioning\(source_file#\d+, \d+\)", plan)
 
 
-def test_a_much_repeated_record_is_merged_before_the_shuffle(spark, plan_of):
-    raw = extracts(spark, *(record(crsdeptime=min(clock, 400)) for clock in range(500)))
+@pytest.mark.parametrize("copies", [100, 400])
+def test_a_much_repeated_record_is_merged_before_the_shuffle(spark, plan_of, copies):
+    raw = extracts(spark, *(record(crsdeptime=min(clock, 400)) for clock in range(400 + copies)))
     plan = plan_of(count_copies(raw, RAW_COLUMNS))
     assert "partial_count" in plan and count_nodes(plan, "Window") == 1
 
